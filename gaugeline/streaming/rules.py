@@ -1,0 +1,256 @@
+"""What the stateful jobs do with one sensor's events, which they get one by one and in order."""
+
+from __future__ import annotations
+
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
+from datetime import timedelta
+from typing import Any, ClassVar
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessorHandle
+
+from gaugeline.functions.clock import micros
+from gaugeline.functions.smoothing import halfway
+from gaugeline.operators.entries import entry, unnest_entries
+from gaugeline.schemas import AVERAGE, AVERAGER_CONFIG, FILTER_CONFIG, RESULTS, SETTINGS, column_names
+from gaugeline.streaming.events import Event
+
+SETTINGS_TYPE = "struct<sensor_name: string, enabled: boolean, unit: string>"
+NAME, ENABLED, UNIT = range(3)
+Settings = tuple[str | None, bool | None, str | None]
+
+
+class Rule(ABC):
+    """The logic of a stateful job.
+
+    ``State`` is a dataclass whose fields match ``state_schema``; one that equals ``State()`` is not
+    stored. Output rows are tuples that match ``output_schema``, with times as epoch microseconds.
+    A rule with a ``timeout`` has a state field ``due``, and ``on_due`` is called once arrivals have
+    moved past it, whether or not that sensor sends anything more.
+    """
+
+    name: ClassVar[str]
+    State: ClassVar[type]
+    state_schema: ClassVar[str]
+    output_schema: ClassVar[str]
+    # The leading fields of an event that its state is kept under.
+    key_schema: ClassVar[str] = "sensor_id string"
+    # False if only pauses matter, so that most of a hot sensor's readings can go unseen.
+    answers_every_reading: ClassVar[bool] = True
+    timeout: int | None = None
+
+    @property
+    def key_columns(self) -> tuple[str, ...]:
+        return column_names(self.key_schema)
+
+    def open(self, handle: StatefulProcessorHandle) -> None:
+        """Declare any state variables beyond ``State``."""
+
+    def restore(self, state: Any, saved: Any) -> None:
+        """Take one row of initial state in."""
+        raise NotImplementedError(f"{self.name} can't start from saved state")
+
+    def on_update(self, state: Any, update: Event) -> Iterable[tuple]:
+        return ()
+
+    @abstractmethod
+    def on_reading(self, state: Any, reading: Event) -> tuple | None:
+        """Take a reading in and return its output row, if it has one."""
+
+    def on_due(self, state: Any, sensor_id: str, now: int) -> Iterable[tuple]:
+        """Must clear ``state.due`` or move it to ``now`` or later."""
+        return ()
+
+
+class Gate(Rule):
+    """Says of each reading whether its sensor is known and enabled."""
+
+    name = "reading-filter"
+    state_schema = "enabled boolean"
+    output_schema = "seq bigint, sensor_id string, timestamp_ms bigint, raw_value double, route string"
+    ROUTES = {None: "unannounced", False: "disabled", True: "accepted"}
+
+    @dataclass
+    class State:
+        enabled: bool | None = None
+
+    def on_update(self, state: State, update: Event) -> Iterable[tuple]:
+        state.enabled = update.enabled
+        return ()
+
+    def on_reading(self, state: State, reading: Event) -> tuple:
+        return reading.seq, reading.sensor_id, reading.timestamp_ms, reading.raw_value, self.ROUTES[state.enabled]
+
+
+class Averager(Rule):
+    """The main job: gate, running average and enrichment.
+
+    The settings exist twice. The filter's copy decides what passes. The averager's copy supplies unit
+    and name, and a sensor missing from it gets nothing through. An update overwrites both, so they
+    differ only in state that came from a savepoint.
+    """
+
+    name = "reading-averager"
+    state_schema = f"{FILTER_CONFIG} {SETTINGS_TYPE}, {AVERAGER_CONFIG} {SETTINGS_TYPE}, average double"
+    output_schema = RESULTS
+
+    @dataclass
+    class State:
+        filter_config: Settings | None = None
+        averager_config: Settings | None = None
+        average: float | None = None
+
+    def on_update(self, state: State, update: Event) -> Iterable[tuple]:
+        state.filter_config = state.averager_config = update.sensor_name, update.enabled, update.unit
+        return ()
+
+    def on_reading(self, state: State, reading: Event) -> tuple | None:
+        if state.filter_config and state.filter_config[ENABLED] and state.averager_config:
+            return self.on_accepted(state, reading)
+        return None
+
+    def on_accepted(self, state: State, reading: Event) -> tuple:
+        state.average = halfway(state.average, reading.raw_value)
+        settings = state.averager_config
+        return reading.seq, reading.sensor_id, reading.timestamp_ms, state.average, settings[UNIT], settings[NAME]
+
+    def restore(self, state: State, saved: Any) -> None:
+        if saved.kind == AVERAGE:
+            self.restore_average(state, saved)
+        else:
+            setattr(state, saved.kind, (saved.sensor_name, saved.enabled, saved.unit))
+
+    def restore_average(self, state: State, saved: Any) -> None:
+        state.average = saved.average
+
+    def to_entries(self, states: DataFrame) -> DataFrame:
+        """The inverse of ``restore``: savepoint entries for a table of ``sensor_id`` and ``state_schema``."""
+        copies = [
+            F.when(F.col(kind).isNotNull(), entry(kind, *(F.col(kind)[name] for name in SETTINGS)))
+            for kind in (FILTER_CONFIG, AVERAGER_CONFIG)
+        ]
+        return unnest_entries(states, F.concat(self.average_entries(), F.array(*copies)))
+
+    def average_entries(self) -> Column:
+        return F.array(F.when(F.col("average").isNotNull(), entry(AVERAGE, average=F.col("average"))))
+
+
+class PerUnitAverager(Averager):
+    """Keeps one average per sensor and unit. In a savepoint, such an average has its ``unit`` filled in."""
+
+    name = "per-unit-averager"
+    state_schema = f"{FILTER_CONFIG} {SETTINGS_TYPE}, {AVERAGER_CONFIG} {SETTINGS_TYPE}, averages map<string, double>"
+    output_schema = "seq bigint, sensor_id string, unit string, average double"
+
+    @dataclass
+    class State:
+        filter_config: Settings | None = None
+        averager_config: Settings | None = None
+        averages: dict[str, float] = field(default_factory=dict)
+
+    def on_accepted(self, state: State, reading: Event) -> tuple:
+        unit = state.averager_config[UNIT]
+        state.averages[unit] = halfway(state.averages.get(unit), reading.raw_value)
+        return reading.seq, reading.sensor_id, unit, state.averages[unit]
+
+    def restore_average(self, state: State, saved: Any) -> None:
+        state.averages[saved.unit] = saved.average
+
+    def average_entries(self) -> Column:
+        return F.transform(F.map_entries("averages"), lambda pair: entry(AVERAGE, unit=pair.key, average=pair.value))
+
+
+class ExpiringAverager(Averager):
+    """Forgets an average after ``idle`` time without an accepted reading. Settings never expire."""
+
+    name = "expiring-averager"
+    state_schema = f"{Averager.state_schema}, due bigint"
+    output_schema = "seq bigint, sensor_id string, average double, fresh boolean"
+
+    @dataclass
+    class State(Averager.State):
+        due: int | None = None
+
+    def __init__(self, idle: timedelta) -> None:
+        self.timeout = micros(idle)
+
+    def on_accepted(self, state: State, reading: Event) -> tuple:
+        fresh = state.average is None
+        state.average, state.due = halfway(state.average, reading.raw_value), reading.at + self.timeout
+        return reading.seq, reading.sensor_id, state.average, fresh
+
+    def on_due(self, state: State, sensor_id: str, now: int) -> Iterable[tuple]:
+        state.average = state.due = None
+        return ()
+
+
+class HoldingAverager(Averager):
+    """Lets readings wait up to ``patience`` for their sensor's first update instead of losing them.
+
+    The newest few wait in the sensor's own state. Each full page of them moves to a map in the state
+    store, so however many are waiting, only one page at a time is in memory.
+    """
+
+    name = "holding-averager"
+    PAGE_ROWS = 256
+    PAGE_TYPE = "array<struct<at: bigint, seq: bigint, timestamp_ms: bigint, raw_value: double, muted: boolean>>"
+    state_schema = f"{Averager.state_schema}, due bigint, first_page bigint, next_page bigint, open_page {PAGE_TYPE}"
+    output_schema = f"{RESULTS}, held boolean"
+
+    @dataclass
+    class State(Averager.State):
+        due: int | None = None
+        first_page: int = 0
+        next_page: int = 0
+        open_page: list[tuple] = field(default_factory=list)
+
+    def __init__(self, patience: timedelta) -> None:
+        self.timeout = micros(patience)
+
+    def open(self, handle: StatefulProcessorHandle) -> None:
+        self.pages = handle.getMapState("held_pages", "sensor_id string, page bigint", f"readings {self.PAGE_TYPE}")
+
+    def on_reading(self, state: State, reading: Event) -> tuple | None:
+        if state.filter_config:
+            result = super().on_reading(state, reading)
+            return result and (*result, False)
+        state.open_page.append((reading.at, reading.seq, reading.timestamp_ms, reading.raw_value, reading.muted))
+        if state.due is None:
+            state.due = reading.at + self.timeout
+        if len(state.open_page) == self.PAGE_ROWS:
+            self.pages.updateValue((reading.sensor_id, state.next_page), (state.open_page,))
+            state.next_page, state.open_page = state.next_page + 1, []
+        return None
+
+    def on_update(self, state: State, update: Event) -> Iterator[tuple]:
+        super().on_update(state, update)
+        for at, seq, timestamp_ms, raw_value, muted in self._release(state, update.sensor_id):
+            if update.enabled and update.at <= at + self.timeout:
+                reading = update._replace(seq=seq, timestamp_ms=timestamp_ms, raw_value=raw_value)
+                result = self.on_accepted(state, reading)
+                if not muted:
+                    yield *result, True
+
+    def on_due(self, state: State, sensor_id: str, now: int) -> Iterable[tuple]:
+        while state.first_page < state.next_page:
+            (page,) = self.pages.getValue((sensor_id, state.first_page))
+            state.due = page[-1].at + self.timeout
+            if state.due >= now:
+                return ()
+            self.pages.removeKey((sensor_id, state.first_page))
+            state.first_page += 1
+        state.first_page = state.next_page = 0
+        state.open_page = [(at, *rest) for at, *rest in state.open_page if at + self.timeout >= now]
+        state.due = min((at + self.timeout for at, *_ in state.open_page), default=None)
+        return ()
+
+    def _release(self, state: State, sensor_id: str) -> Iterator[tuple]:
+        for number in range(state.first_page, state.next_page):
+            (page,) = self.pages.getValue((sensor_id, number))
+            self.pages.removeKey((sensor_id, number))
+            yield from page
+        yield from state.open_page
+        state.due, state.first_page, state.next_page, state.open_page = None, 0, 0, []
