@@ -53,5 +53,6 @@ def utc_now() -> Column:
 
 def delay_ms() -> Column:
     """How long after the device's own timestamp a reading arrived. Saturates at the limits of bigint."""
-    delay = F.try_subtract(epoch_millis(F.col("arrival")), F.col("timestamp_ms"))
-    return F.coalesce(delay, F.when(F.col("timestamp_ms") < 0, 2**63 - 1).otherwise(-(2**63)))
+    timestamp = F.col("timestamp_ms")
+    limit = F.when(timestamp < 0, 2**63 - 1).when(timestamp > 0, -(2**63))
+    return F.coalesce(F.try_subtract(epoch_millis(F.col("arrival")), timestamp), limit)

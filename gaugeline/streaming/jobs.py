@@ -58,9 +58,9 @@ def message_job(
     return state.job(results.unionByName(rejects, allowMissingColumns=True), sink)
 
 
-def rule_job(state: JobState, output: OutputLog, **streams: DataFrame) -> StreamJob:
+def rule_job(state: JobState, output: OutputLog, initial: DataFrame | None = None, **streams: DataFrame) -> StreamJob:
     """Any rule on streams of typed ``readings``, ``updates`` and ``listings``, publishing its rows as they are."""
-    return state.job(state.process(**streams), output.begin_run(state.checkpoint.job_id()))
+    return state.job(state.process(initial, **streams), output.begin_run(state.checkpoint.job_id()))
 
 
 def gate_job(

@@ -70,11 +70,17 @@ class JobState:
     def from_cutover(self, rows: DataFrame) -> DataFrame:
         return rows if self.cutover is None else rows.where(F.col("arrival") >= moment(self.cutover))
 
-    def process(self, **streams: DataFrame) -> DataFrame:
-        """The rule's output for the streams that ``event_stream`` takes."""
+    def process(self, initial: DataFrame | None = None, **streams: DataFrame) -> DataFrame:
+        """The rule's output for the streams that ``event_stream`` takes.
+
+        Until a batch is committed, state starts from the savepoint, or from the rows of ``initial``.
+        """
+        if self.checkpoint.last_batch() is not None:
+            initial = None
+        elif self.savepoint_path is not None:
+            initial = self._savepoint().entries()
         events = event_stream(**{name: self.from_cutover(rows) for name, rows in streams.items()})
-        needs_restoring = self.savepoint_path is not None and self.checkpoint.last_batch() is None
-        return apply_rule(events, self.rule, self.layout, self._savepoint().entries() if needs_restoring else None)
+        return apply_rule(events, self.rule, self.layout, initial)
 
     def job(self, rows: DataFrame, sink: Sink) -> StreamJob:
         return StreamJob(self.rule.name, rows, sink, self.checkpoint, parallelism=self.layout.parallelism)
