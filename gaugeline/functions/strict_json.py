@@ -6,10 +6,14 @@ at the price of one regular expression. Every string, keys included, gets a mark
 quote, so a field's *token* (its value read as text) shows its JSON type in the first character.
 And the payload is put in front of an end marker, which the parser reaches only if the payload is
 exactly one value; having an unmarked key, the marker can't be forged.
+
+Most payloads hold just the expected keys, in order and without escapes. Their tokens are simply cut
+out, which takes a third of the time.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -20,8 +24,10 @@ from gaugeline.functions.validity import is_finite
 
 MARK = "s"
 JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
-JSON_INTEGER = r"\A-?[0-9]+\z"
-JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+BLANKS = r"[ \t\r\n]*+"
+# Captures a string up to its closing quote, a number or a boolean. The parser spells -0 as 0, so that is left to it.
+PLAIN_VALUE = rf'("[^"\\\x00-\x1f]*+(?=")|(?:(?!-0(?![.eE])){JSON_NUMBER}|true|false)(?!"))"?'
 ISO_INSTANT = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{3})?)Z\z"
 
 UNLIMITED = str(2**31 - 1)
@@ -40,8 +46,14 @@ def field_tokens(payload: Column, fields: Sequence[str]) -> Column:
 
     Only top-level keys count, and of a repeated key the last.
     """
-    members = ", ".join(f"`{MARK}{field}`: string" for field in fields)
-    return _only_object(payload, f"struct<{members}, end: string>")
+    members = ",".join(BLANKS.join(["", f'"{re.escape(field)}"', ":", PLAIN_VALUE, ""]) for field in fields)
+    plain_object = rf"\A{BLANKS}\{{{members}\}}{BLANKS}\z"
+    cut_out = [
+        F.replace(F.regexp_extract(payload, plain_object, group), F.lit('"'), F.lit(MARK)).alias(MARK + field)
+        for group, field in enumerate(fields, start=1)
+    ]
+    parsed = _only_object(payload, f"struct<{', '.join(f'`{MARK}{field}`: string' for field in fields)}, end: string>")
+    return F.when(payload.rlike(plain_object), F.struct(*cut_out, F.lit(None).alias("end"))).otherwise(parsed)
 
 
 def token(tokens: Column, field: str) -> Column:
@@ -84,7 +96,7 @@ def as_string(token: Column) -> Column:
 
 def as_text(token: Column) -> Column:
     """A JSON string, or an integer of any size as its decimal text."""
-    return F.coalesce(as_string(token), F.when(token.rlike(JSON_INTEGER), token))
+    return F.coalesce(as_string(token), F.when(token.rlike(r"\A-?[0-9]+\z"), token))
 
 
 def as_long(token: Column) -> Column:
@@ -104,7 +116,7 @@ def as_boolean(token: Column) -> Column:
 def as_quoted_double(token: Column) -> Column:
     """A string whose whole content is a finite JSON number."""
     content = as_string(token)
-    return F.when(content.rlike(JSON_NUMBER), as_finite_double(content))
+    return F.when(content.rlike(rf"\A{JSON_NUMBER}\z"), as_finite_double(content))
 
 
 def as_instant_millis(token: Column) -> Column:
