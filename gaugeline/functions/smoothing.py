@@ -17,9 +17,20 @@ import pyarrow as pa
 from gaugeline.functions.runs import run_starts
 
 
-def halfway(average: float | None, value: float) -> float:
+def halfway(average: float, value: float) -> float:
     """The running average after ``value``. It is not a mean: 10, 20, 40 give 10, 15, 27.5."""
-    return value if average is None else (value + average) / 2
+    return (value + average) / 2
+
+
+def weighted_step(weight: float) -> Callable[[float, float], float]:
+    """Like ``halfway``, but going the share ``weight`` of the way."""
+    return lambda level, value: level + weight * (value - level)
+
+
+def restarted_levels(values: np.ndarray, restarts: np.ndarray, step: Callable[[float, float], float]) -> list[float]:
+    """The level after each of ``values``. It jumps to the value at the ``restarts``, of which the first is one."""
+    level, pairs = math.nan, zip(values.tolist(), restarts.tolist())
+    return [level := value if restart else step(level, value) for value, restart in pairs]
 
 
 @dataclass(frozen=True)
@@ -37,7 +48,7 @@ class Smoother:
 
     @classmethod
     def weighted(cls, column: str, weight: float, lagged: bool = False) -> Smoother:
-        return cls(column, lagged, lambda level, value: level + weight * (value - level), 1 - weight)
+        return cls(column, lagged, weighted_step(weight), 1 - weight)
 
     def levels(self, level: float | None, values: Iterable[float | None]) -> list[float | None]:
         """``level`` itself, followed by the level after each of ``values``."""

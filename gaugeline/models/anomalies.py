@@ -7,20 +7,22 @@ from history stays put, and the distance from it shows.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
 from dataclasses import dataclass
-from typing import Any
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.functions.smoothing import weighted_step
 from gaugeline.functions.validity import is_finite, is_valid_reading
 from gaugeline.models.daily_cycle import DAY_MS, fit_cycles, measured_ms
 from gaugeline.operators.gate import is_reading, settled_events
 from gaugeline.operators.settings import current
 from gaugeline.operators.timeline import overall_max
-from gaugeline.streaming.events import Event
-from gaugeline.streaming.rules import Rule
+from gaugeline.streaming.frames import before, count, hold, smooth
+from gaugeline.streaming.gate import GatedProcessor
+from gaugeline.streaming.layout import Recall
 
 MIN_HISTORY = 12
 
@@ -38,7 +40,8 @@ def learn_profiles(readings: DataFrame, updates: DataFrame) -> DataFrame:
     )
     cycles = fit_cycles(comparable.select(readings.columns), like=readings)
     is_usable = (F.col("readings") >= MIN_HISTORY) & (F.col("noise") > 0) & is_finite(F.col("noise"))
-    return cycles.where(is_usable).join(current(updates).select("sensor_id", "enabled", "unit"), "sensor_id")
+    settings = current(updates).select("sensor_id", F.lit(True).alias("known"), "enabled", "unit")
+    return cycles.where(is_usable).join(settings, "sensor_id").withColumn("cycle_unit", F.col("unit"))
 
 
 def with_believable_clocks(readings: DataFrame) -> DataFrame:
@@ -47,7 +50,7 @@ def with_believable_clocks(readings: DataFrame) -> DataFrame:
 
 
 @dataclass
-class AnomalyScorer(Rule):
+class AnomalyScorer(GatedProcessor):
     """Scores the accepted readings that are in the unit of their sensor's profile. Profiles are the initial state.
 
     ``z_score`` is a reading's distance from the cycle in units of the sensor's noise. ``drift_score``
@@ -61,48 +64,31 @@ class AnomalyScorer(Rule):
     stuck_readings: int = 6
 
     name = "anomaly-scorer"
-    state_schema = (
-        "profile struct<unit: string, level: double, sine: double, cosine: double, noise: double>, "
-        "is_scored boolean, drift double, last_value double, equal_values bigint"
-    )
     output_schema = (
         "seq bigint, sensor_id string, raw_value double, expected double, z_score double, drift_score double, "
         "fault string"
     )
-
-    @dataclass
-    class State:
-        profile: tuple[str, float, float, float, float] | None = None
-        is_scored: bool = False
-        drift: float = 0.0
-        last_value: float | None = None
-        equal_values: int = 0
-
-    def restore(self, state: State, saved: Any) -> None:
-        state.profile = saved.unit, saved.level, saved.sine, saved.cosine, saved.noise
-        state.is_scored = saved.enabled
-
-    def on_update(self, state: State, update: Event) -> Iterable[tuple]:
-        state.is_scored = update.enabled and state.profile is not None and update.unit == state.profile[0]
-        return ()
-
-    def on_reading(self, state: State, reading: Event) -> tuple | None:
-        if not state.is_scored:
-            return None
-        _unit, level, sine, cosine, noise = state.profile
-        angle = math.tau * (reading.timestamp_ms % DAY_MS) / DAY_MS
-        expected = level + sine * math.sin(angle) + cosine * math.cos(angle)
-        z_score = (reading.raw_value - expected) / noise
-
-        state.drift += self.drift_weight * (max(-self.spike_score, min(self.spike_score, z_score)) - state.drift)
-        state.equal_values = state.equal_values + 1 if reading.raw_value == state.last_value else 1
-        state.last_value = reading.raw_value
-        fault = self._fault(state, z_score)
-        return reading.seq, reading.sensor_id, reading.raw_value, expected, z_score, state.drift, fault
-
-    def _fault(self, state: State, z_score: float) -> str | None:
-        if state.equal_values >= self.stuck_readings:
-            return "stuck"
-        if abs(state.drift) > self.drift_score:
-            return "drift"
-        return "spike" if abs(z_score) > self.spike_score else None
+    blank_settings = GatedProcessor.blank_settings | {"unit": ""}
+    blank_cycle = {"cycle_unit": "", "level": 0.0, "sine": 0.0, "cosine": 0.0, "noise": 0.0}
+    blank_state = blank_settings | blank_cycle | {"drift_score": 0.0, "last_value": 0.0, "equal_values": 0}
+    recall = Recall.RECENT_READINGS_PER_UNIT
+
+    def advance(self, rows: pd.DataFrame, now: int) -> pd.DataFrame:
+        hold(rows, rows.opens, **{name: rows[name] for name in self.blank_cycle})
+        rows["answered"] = scored = self.accepted(rows) & (rows.noise > 0) & (rows.unit == rows.cycle_unit)
+
+        angle = math.tau * (rows.timestamp_ms % DAY_MS) / DAY_MS
+        rows["expected"] = rows.level + rows.sine * np.sin(angle) + rows.cosine * np.cos(angle)
+        rows["z_score"] = (rows.raw_value - rows.expected) / rows.noise
+        limited = rows.z_score.clip(-self.spike_score, self.spike_score)
+        smooth(rows, "drift_score", limited, scored, step=weighted_step(self.drift_weight))
+        hold(rows, scored, last_value=rows.raw_value)
+        count(rows, "equal_values", scored, restarts=before(rows, "last_value", math.nan) != rows.raw_value.to_numpy())
+
+        faults = {
+            "stuck": rows.equal_values >= self.stuck_readings,
+            "drift": rows.drift_score.abs() > self.drift_score,
+            "spike": rows.z_score.abs() > self.spike_score,
+        }
+        rows["fault"] = np.select(list(faults.values()), list(faults), None)
+        return rows

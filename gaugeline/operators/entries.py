@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.validity import all_present, is_finite
 from gaugeline.schemas import AVERAGE, AVERAGER_CONFIG, ENTRY_COLUMNS, FILTER_CONFIG, SETTINGS
 
+CONFIG_KINDS = (FILTER_CONFIG, AVERAGER_CONFIG)
 CONTENT = (*SETTINGS, "average")
 
 
@@ -32,6 +33,11 @@ def entry(
     )
 
 
+def settings_copy(kind: str) -> Column:
+    """Aggregate: the settings in a sensor's entry of ``kind`` as a struct of that name, null without such an entry."""
+    return F.max(F.when(F.col("kind") == kind, F.struct(*SETTINGS))).alias(kind)
+
+
 def unnest_entries(per_sensor: DataFrame, entries: Column) -> DataFrame:
     """One row for each non-null ``entry`` in the array ``entries``."""
     return per_sensor.select("sensor_id", F.inline(F.array_compact(entries))).select(*ENTRY_COLUMNS)
@@ -39,27 +45,25 @@ def unnest_entries(per_sensor: DataFrame, entries: Column) -> DataFrame:
 
 def from_state(state: DataFrame) -> DataFrame:
     """The entries for a table of one row per sensor, with its settings and its average, if any."""
-    copies = [entry(kind, *map(F.col, SETTINGS)) for kind in (FILTER_CONFIG, AVERAGER_CONFIG)]
+    copies = [entry(kind, *map(F.col, SETTINGS)) for kind in CONFIG_KINDS]
     average = F.when(F.col("average").isNotNull(), entry(AVERAGE, average=F.col("average")))
     return unnest_entries(state, F.array(average, *copies))
 
 
 def audit(saved: DataFrame) -> DataFrame:
     """One row per savepoint, sensor and problem that would trouble a restore."""
-    kind = F.col("kind")
     per_sensor = saved.groupBy("savepoint_id", "sensor_id").agg(
         F.max("average").alias("average"),
-        F.max(F.when(kind == FILTER_CONFIG, F.struct(*SETTINGS))).alias("filter_copy"),
-        F.max(F.when(kind == AVERAGER_CONFIG, F.struct(*SETTINGS))).alias("averager_copy"),
-        F.bool_or((kind != AVERAGE) & ~all_present(*SETTINGS)).alias("incomplete"),
+        *map(settings_copy, CONFIG_KINDS),
+        F.bool_or((F.col("kind") != AVERAGE) & ~all_present(*SETTINGS)).alias("incomplete"),
     )
-    in_filter, in_averager = F.col("filter_copy").isNotNull(), F.col("averager_copy").isNotNull()
+    in_filter, in_averager = F.col(FILTER_CONFIG).isNotNull(), F.col(AVERAGER_CONFIG).isNotNull()
     problems = {
         "average_not_finite": ~is_finite(F.col("average")),
         "average_without_config": ~in_filter & ~in_averager,
         "missing_in_averager": in_filter & ~in_averager,
         "missing_in_filter": in_averager & ~in_filter,
-        "copies_differ": F.col("filter_copy") != F.col("averager_copy"),
+        "copies_differ": F.col(FILTER_CONFIG) != F.col(AVERAGER_CONFIG),
         "incomplete_config": F.col("incomplete"),
     }
     found = F.array_compact(F.array(*(F.when(applies, problem) for problem, applies in problems.items())))

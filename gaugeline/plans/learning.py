@@ -14,7 +14,7 @@ from gaugeline.session import materialize, work_folder
 from gaugeline.sources.inputs import Inputs
 from gaugeline.sources.output import OutputLog
 from gaugeline.sources.tables import store
-from gaugeline.streaming.jobs import rule_job
+from gaugeline.streaming.jobs import typed_job
 from gaugeline.streaming.replay import Replay
 from gaugeline.streaming.state import JobState
 
@@ -51,7 +51,7 @@ def cluster_sensors(spark: SparkSession, data_dir: str, groups: int = 4) -> Data
 def reading_anomaly_scores(spark: SparkSession, data_dir: str, cutover: datetime = END_OF_HISTORY) -> DataFrame:
     """Learn and save each sensor's normal behaviour, then score the later readings for faults in a stream."""
     readings, updates = Inputs(spark, data_dir).logs()
-    rule, work = anomalies.AnomalyScorer(), work_folder(spark, anomalies.AnomalyScorer.name)
+    processor, work = anomalies.AnomalyScorer(), work_folder(spark, anomalies.AnomalyScorer.name)
     is_history = F.col("arrival") < moment(cutover)
     profiles = store(anomalies.learn_profiles(readings.where(is_history), updates.where(is_history)), work / "profiles")
 
@@ -60,7 +60,7 @@ def reading_anomaly_scores(spark: SparkSession, data_dir: str, cutover: datetime
     )
     streams = replay.streams()
     streams["readings"] = anomalies.with_believable_clocks(streams["readings"])
-    state = JobState.open(rule, work / "checkpoint", replay.layout(saved_keys=profiles.count()))
-    output = OutputLog(work / "scores", rule.output_schema)
-    replay.run(rule_job(state, output, profiles, **streams))
+    state = JobState.open(processor, work / "checkpoint", replay.layout(saved_keys=profiles.count()))
+    output = OutputLog(work / "scores", processor.output_schema)
+    replay.run(typed_job(state, output, profiles, **streams))
     return output.read().drop("run_no")

@@ -23,10 +23,10 @@ from gaugeline.sources.queues import stamped_on_ingestion
 from gaugeline.sources.savepoints import ExportedSavepoints, Savepoint, SavepointStore
 from gaugeline.sources.tables import ReplacedTable
 from gaugeline.streaming import jobs
+from gaugeline.streaming.averagers import Averager, PerUnitAverager
 from gaugeline.streaming.layout import StateLayout
 from gaugeline.streaming.query import StreamJob
 from gaugeline.streaming.replay import Replay
-from gaugeline.streaming.rules import Averager, PerUnitAverager
 from gaugeline.streaming.state import JobState
 
 MAINTENANCE_WINDOW = datetime(2025, 3, 6)
@@ -38,9 +38,9 @@ class LogDeployment:
 
     tables = ("reading_log", "sensor_log")
 
-    def __init__(self, inputs: Inputs, cutover: datetime | None = None, rule: Averager | None = None) -> None:
-        self.inputs, self.cutover, self.rule = inputs, cutover, rule or Averager()
-        self.folder = work_folder(inputs.spark, self.rule.name)
+    def __init__(self, inputs: Inputs, cutover: datetime | None = None, processor: Averager | None = None) -> None:
+        self.inputs, self.cutover, self.processor = inputs, cutover, processor or Averager()
+        self.folder = work_folder(inputs.spark, self.processor.name)
         self.checkpoints = self.folder / "checkpoints"
         self.savepoints = SavepointStore(self.folder / "savepoints")
         readings, updates = map(inputs.table, self.tables)
@@ -48,16 +48,16 @@ class LogDeployment:
 
     @property
     def output(self) -> OutputLog:
-        return OutputLog(self.folder / "output", self.rule.output_schema)
+        return OutputLog(self.folder / "output", self.processor.output_schema)
 
     def layout(self) -> StateLayout:
         return self.replay.layout()
 
     def job(self, state: JobState) -> StreamJob:
-        return jobs.rule_job(state, self.output, **self.replay.streams())
+        return jobs.typed_job(state, self.output, **self.replay.streams())
 
     def initial_state(self, layout: StateLayout | None = None) -> JobState:
-        return JobState.open(self.rule, self.checkpoints / "initial", layout or self.layout())
+        return JobState.open(self.processor, self.checkpoints / "initial", layout or self.layout())
 
     def run(self, state: JobState) -> JobState:
         self.replay.run(self.job(state))
@@ -72,13 +72,13 @@ class LogDeployment:
 
     def resume(self, savepoint: Savepoint, layout: StateLayout | None = None) -> JobState:
         checkpoint = self.checkpoints / savepoint.folder.path.rpartition("/")[2]
-        return self.run(JobState.resume(self.rule, checkpoint, layout or self.layout(), savepoint, self.cutover))
+        return self.run(JobState.resume(self.processor, checkpoint, layout or self.layout(), savepoint, self.cutover))
 
     def clean_and_resume(self, savepoint: Savepoint, carry_config: bool) -> JobState:
         cleaned, checkpoint = maintenance.collect_garbage(
             self.inputs.deny_list(), self.checkpoints.path, self.savepoints.folder.path, savepoint.id, carry_config
         )
-        return self.run(JobState.resume(self.rule, checkpoint, self.layout(), cleaned, self.cutover))
+        return self.run(JobState.resume(self.processor, checkpoint, self.layout(), cleaned, self.cutover))
 
 
 class MessageDeployment(LogDeployment):
@@ -110,7 +110,7 @@ def sensor_stream_restart(spark: SparkSession, data_dir: str, cutover: datetime
     """Stop the main job and restart it from its checkpoint. No state is lost and nothing is published twice."""
     deployment = MessageDeployment(Inputs(spark, data_dir), cutover)
     stopped = deployment.run_to_cutover(deployment.initial_state())
-    deployment.run(JobState.existing(deployment.rule, stopped.checkpoint.folder))
+    deployment.run(JobState.existing(deployment.processor, stopped.checkpoint.folder))
     return from_published(deployment.output.read())
 
 

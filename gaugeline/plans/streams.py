@@ -13,12 +13,15 @@ from gaugeline.sources.output import OutputLog
 from gaugeline.sources.tables import KeyedTable
 from gaugeline.streaming import jobs
 from gaugeline.streaming.alerts import SilenceAlerts, SpikeAlerts
+from gaugeline.streaming.averagers import Averager, DatedAverager, ExpiringAverager
 from gaugeline.streaming.events import as_listings
+from gaugeline.streaming.gate import Gate
+from gaugeline.streaming.holding import HoldingAverager
 from gaugeline.streaming.layout import StateLayout
+from gaugeline.streaming.processor import BucketProcessor
 from gaugeline.streaming.query import Checkpoint
 from gaugeline.streaming.redeliveries import RedeliveryFilter
 from gaugeline.streaming.replay import Replay
-from gaugeline.streaming.rules import Averager, ExpiringAverager, Gate, HoldingAverager, Rule
 from gaugeline.streaming.state import JobState
 
 
@@ -56,45 +59,45 @@ def stream_average_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_folder(spark, "latest-results")
     replay = Replay.in_arrival_order(work / "replay", **_logs(Inputs(spark, data_dir)))
     table = KeyedTable(work / "table", jobs.LATEST_RESULTS, ["sensor_id"])
-    state = JobState.open(jobs.DatedAverager(), work / "checkpoint", replay.layout())
+    state = JobState.open(DatedAverager(), work / "checkpoint", replay.layout())
     replay.run(jobs.latest_results_job(state, table, **replay.streams()))
     return table.read()
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str, memory: timedelta = timedelta(hours=1)) -> DataFrame:
     """The readings without the queue's redeliveries, each remembered only for a while."""
-    rule, work = RedeliveryFilter(memory), work_folder(spark, RedeliveryFilter.name)
+    processor, work = RedeliveryFilter(memory), work_folder(spark, RedeliveryFilter.name)
     replay = Replay.in_arrival_order(work / "replay", readings=Inputs(spark, data_dir).table("reading_log"))
     layout = StateLayout.for_keys(replay.readings_per(memory), spark.sparkContext.defaultParallelism)
-    state, output = JobState.open(rule, work / "checkpoint", layout), OutputLog(work / "output", rule.output_schema)
-    replay.run(jobs.rule_job(state, output, readings=rule.thin_out(replay.streams()["readings"])))
+    state, output = JobState.open(processor, work / "checkpoint", layout), OutputLog(work / "output", processor.output_schema)
+    replay.run(jobs.typed_job(state, output, readings=processor.thin_out(replay.streams()["readings"])))
     return output.read().drop("run_no")
 
 
 def stream_hold_unannounced(spark: SparkSession, data_dir: str, patience: timedelta = timedelta(days=1)) -> DataFrame:
     """The main job, except that readings wait for their sensor's first update instead of being lost."""
-    return _run_rule(spark, HoldingAverager(patience), **_logs(Inputs(spark, data_dir)))
+    return _run(spark, HoldingAverager(patience), **_logs(Inputs(spark, data_dir)))
 
 
 def stream_average_expiry(spark: SparkSession, data_dir: str, idle: timedelta = timedelta(hours=12)) -> DataFrame:
     """The main job, except that an idle sensor's average expires without any offline clean-up."""
-    return _run_rule(spark, ExpiringAverager(idle), **_logs(Inputs(spark, data_dir)))
+    return _run(spark, ExpiringAverager(idle), **_logs(Inputs(spark, data_dir)))
 
 
 def stream_live_gc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job with the deny list as a third stream: each listing erases its sensor's state at once."""
     inputs = Inputs(spark, data_dir)
-    return _run_rule(spark, Averager(), **_logs(inputs), listings=as_listings(inputs.deny_list()))
+    return _run(spark, Averager(), **_logs(inputs), listings=as_listings(inputs.deny_list()))
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str, silence: timedelta = timedelta(hours=12)) -> DataFrame:
     """Alerts for sensors that should be reporting but have fallen silent."""
-    return _run_rule(spark, SilenceAlerts(silence), **_logs(Inputs(spark, data_dir)))
+    return _run(spark, SilenceAlerts(silence), **_logs(Inputs(spark, data_dir)))
 
 
 def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for readings that jump much further from the average than their sensor usually does."""
-    return _run_rule(spark, SpikeAlerts(), **_logs(Inputs(spark, data_dir)))
+    return _run(spark, SpikeAlerts(), **_logs(Inputs(spark, data_dir)))
 
 
 def stream_hourly_windows(
@@ -122,10 +125,10 @@ def _logs(inputs: Inputs) -> dict[str, DataFrame]:
     return {"readings": inputs.table("reading_log"), "updates": inputs.table("sensor_log")}
 
 
-def _run_rule(spark: SparkSession, rule: Rule, **feeds: DataFrame) -> DataFrame:
-    work = work_folder(spark, rule.name)
+def _run(spark: SparkSession, processor: BucketProcessor, **feeds: DataFrame) -> DataFrame:
+    work = work_folder(spark, processor.name)
     replay = Replay.in_arrival_order(work / "replay", **feeds)
-    state = JobState.open(rule, work / "checkpoint", replay.layout())
-    output = OutputLog(work / "output", rule.output_schema)
-    replay.run(jobs.rule_job(state, output, **replay.streams()))
+    state = JobState.open(processor, work / "checkpoint", replay.layout())
+    output = OutputLog(work / "output", processor.output_schema)
+    replay.run(jobs.typed_job(state, output, **replay.streams()))
     return output.read().drop("run_no")

@@ -1,45 +1,42 @@
-"""Rules that watch accepted readings and raise alerts."""
+"""Processors that watch accepted readings and raise alerts."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import timedelta
 
+import numpy as np
+import pandas as pd
+
 from gaugeline.functions.clock import micros
-from gaugeline.functions.smoothing import halfway
-from gaugeline.streaming.events import Event
-from gaugeline.streaming.rules import Gate
+from gaugeline.streaming.frames import before, count, hold, smooth
+from gaugeline.streaming.gate import GatedProcessor
+from gaugeline.streaming.layout import Recall
+from gaugeline.streaming.processor import NEVER
 
 
-class SilenceAlerts(Gate):
+class SilenceAlerts(GatedProcessor):
     """One alert when an accepted reading has no successor within ``silence`` and its sensor is enabled by then."""
 
     name = "silence-alerts"
-    state_schema = f"{Gate.state_schema}, last_seq bigint, due bigint"
     output_schema = "sensor_id string, last_seq bigint, alert_at timestamp_ntz"
-    answers_every_reading = False
-
-    @dataclass
-    class State(Gate.State):
-        last_seq: int | None = None
-        due: int | None = None
+    blank_state = GatedProcessor.blank_settings | {"last_seq": 0, "due": NEVER}
+    expiring = ("last_seq", "due")
+    recall = Recall.PAUSES
 
     def __init__(self, silence: timedelta) -> None:
         self.timeout = micros(silence)
 
-    def on_reading(self, state: State, reading: Event) -> None:
-        if state.enabled:
-            state.last_seq, state.due = reading.seq, reading.at + self.timeout
-
-    def on_due(self, state: State, sensor_id: str, now: int) -> Iterable[tuple]:
-        alerts = [(sensor_id, state.last_seq, state.due)] if state.enabled else []
-        state.last_seq = state.due = None
-        return alerts
+    def advance(self, rows: pd.DataFrame, now: int) -> pd.DataFrame:
+        hold(rows, self.accepted(rows), last_seq=rows.seq, due=rows.arrived + self.timeout)
+        holds_until = np.where(rows.closes, now, np.roll(rows.arrived, -1))
+        rows["answered"] = rows.enabled & (rows.arrived <= rows.due) & (rows.due < holds_until)
+        rows["alert_at"] = rows.due
+        return rows
 
 
 @dataclass
-class SpikeAlerts(Gate):
+class SpikeAlerts(GatedProcessor):
     """An alert for a reading that misses the average by over ``factor`` times the sensor's usual miss.
 
     The usual miss, or spread, is a running average of the misses. A sensor raises nothing during its
@@ -51,25 +48,19 @@ class SpikeAlerts(Gate):
     min_miss: float = 0.001
 
     name = "spike-alerts"
-    state_schema = f"{Gate.state_schema}, accepted bigint, average double, spread double"
     output_schema = "seq bigint, sensor_id string, raw_value double, previous_average double, miss double"
-
-    @dataclass
-    class State(Gate.State):
-        accepted: int = 0
-        average: float | None = None
-        spread: float | None = None
-
-    def on_reading(self, state: State, reading: Event) -> tuple | None:
-        if not state.enabled:
-            return None
-        alert = None
-        if state.average is not None:
-            miss = abs(reading.raw_value - state.average)
-            is_warm = state.accepted >= self.warm_up and state.spread is not None
-            if is_warm and miss > self.min_miss and miss > self.factor * state.spread:
-                alert = reading.seq, reading.sensor_id, reading.raw_value, state.average, miss
-            state.spread = halfway(state.spread, miss)
-        state.average = halfway(state.average, reading.raw_value)
-        state.accepted += 1
-        return alert
+    blank_state = GatedProcessor.blank_settings | {"readings": 0, "average": 0.0, "spread": 0.0}
+
+    def advance(self, rows: pd.DataFrame, now: int) -> pd.DataFrame:
+        accepted = self.accepted(rows)
+        count(rows, "readings", accepted)
+        earlier = before(rows, "readings", 0)
+        smooth(rows, "average", rows.raw_value, accepted, restarts=earlier == 0)
+        rows["previous_average"] = before(rows, "average", 0.0)
+        rows["miss"] = (rows.raw_value - rows.previous_average).abs()
+        smooth(rows, "spread", rows.miss, accepted & (earlier > 0), restarts=earlier == 1)
+
+        has_spread = earlier >= max(self.warm_up, 2)
+        limit = np.maximum(self.min_miss, self.factor * before(rows, "spread", 0.0))
+        rows["answered"] = accepted & has_spread & (rows.miss > limit)
+        return rows

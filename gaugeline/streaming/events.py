@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,26 +11,27 @@ from gaugeline.functions.clock import epoch_micros
 from gaugeline.functions.validity import all_present, is_valid_reading, is_valid_update
 from gaugeline.schemas import LISTING, READING, UPDATE
 
-EVENT_ORDER = ("at", "kind", "seq")
-
-
-class Event(NamedTuple):
-    """``at`` is the arrival in epoch microseconds. A ``muted`` reading changes state but gives no output."""
-
-    sensor_id: str
-    timestamp_ms: int
-    raw_value: float
-    sensor_name: str
-    enabled: bool
-    unit: str
-    at: int
-    kind: int
-    seq: int
-    muted: bool
+EVENT_ORDER = ("arrived", "kind", "seq")
+
+# The columns of an event, with the value that stands in where a row has none. Nulls would make pandas
+# round bigints to doubles. ``arrived`` counts epoch microseconds, and a ``muted`` reading changes state
+# but gives no output. Stored state takes all of these, which sorts it ahead of any event.
+BLANK_EVENT = {
+    "sensor_id": "",
+    "arrived": -(2**63),
+    "kind": -1,
+    "seq": 0,
+    "timestamp_ms": 0,
+    "raw_value": 0.0,
+    "sensor_name": "",
+    "enabled": False,
+    "unit": "",
+    "muted": False,
+}
 
 
 def event_stream(readings: DataFrame, updates: DataFrame | None = None, listings: DataFrame | None = None) -> DataFrame:
-    """The valid rows of the given streams, with the fields of ``Event``."""
+    """The valid rows of the given streams, with the columns of ``BLANK_EVENT``."""
     parts = [_as_events(readings.where(is_valid_reading()), READING)]
     if updates is not None:
         parts.append(_as_events(updates.where(is_valid_update()), UPDATE))
@@ -45,9 +45,11 @@ def as_listings(deny_list: DataFrame) -> DataFrame:
     return deny_list.select(F.lit(0).cast("bigint").alias("seq"), F.col("listed_at").alias("arrival"), "sensor_id")
 
 
+def with_blanks(rows: DataFrame, blanks: dict[str, object]) -> DataFrame:
+    """Exactly the columns of ``blanks``, taken from ``rows`` as far as it has them."""
+    present = set(rows.columns)
+    return rows.select(*(name if name in present else F.lit(blank).alias(name) for name, blank in blanks.items()))
+
+
 def _as_events(rows: DataFrame, kind: int) -> DataFrame:
-    # Fields that the kind lacks get blanks rather than nulls, which would make pandas round bigints to doubles.
-    blanks = {"timestamp_ms": 0, "raw_value": 0.0, "sensor_name": "", "enabled": False, "unit": ""}
-    added = {name: F.lit(blank) for name, blank in blanks.items() if name not in rows.columns}
-    added.update(at=epoch_micros(F.col("arrival")), kind=F.lit(kind), muted=F.lit(False))
-    return rows.withColumns(added).select(*Event._fields)
+    return with_blanks(rows.withColumns({"arrived": epoch_micros(F.col("arrival")), "kind": F.lit(kind)}), BLANK_EVENT)

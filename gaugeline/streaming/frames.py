@@ -1,0 +1,77 @@
+"""Window functions for the pandas frames inside a stateful processor, where Spark's own are out of reach.
+
+They work down *runs*: the consecutive rows of one key, of which the first has ``opens`` set.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+
+from gaugeline.functions.smoothing import halfway, restarted_levels
+
+
+def stack(frames: Sequence[pd.DataFrame], blanks: Mapping[str, Any]) -> pd.DataFrame:
+    """The ``frames`` one below the other. A column that one of them lacks is filled with its blank."""
+
+    def column(frame: pd.DataFrame, name: str) -> np.ndarray:
+        dtype = object if isinstance(blanks[name], str) else type(blanks[name])
+        return frame[name].to_numpy(dtype) if name in frame else np.full(len(frame), blanks[name], dtype)
+
+    return pd.DataFrame({name: np.concatenate([column(frame, name) for frame in frames]) for name in blanks})
+
+
+def in_runs(rows: pd.DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> pd.DataFrame:
+    """Sort ``rows`` stably into one run per ``key``, and mark the rows that ``opens`` and ``closes`` each."""
+    codes = [_codes(rows[name]) for name in key]
+    places = np.lexsort([*(rows[name].to_numpy() for name in reversed(order)), *codes])
+    opens = np.ones(len(rows), dtype=bool)
+    opens[1:] = np.any([code[places[1:]] != code[places[:-1]] for code in codes], axis=0)
+    rows = rows.take(places)
+    rows["opens"], rows["closes"] = opens, np.roll(opens, -1)
+    return rows
+
+
+def before(rows: pd.DataFrame, name: str, blank: Any) -> np.ndarray:
+    """The column's value in the previous row of the run, or ``blank`` in the first."""
+    return np.where(rows.opens, blank, np.roll(rows[name], 1))
+
+
+def hold(rows: pd.DataFrame, where: pd.Series, **values: Any) -> None:
+    """Set columns to ``values`` in the rows ``where``, and repeat them down the run until the next such row."""
+    source = np.maximum.accumulate(np.where(where | rows.opens, np.arange(len(rows)), 0))
+    for name, value in values.items():
+        rows[name] = np.where(where, value, rows[name])[source]
+
+
+def count(rows: pd.DataFrame, name: str, where: pd.Series, restarts: np.ndarray | bool = False) -> None:
+    """Count the column up in the rows ``where``. Those that are ``restarts`` count as the first again."""
+    restarts = where & restarts
+    increments = where + np.where(rows.opens & ~restarts, rows[name], 0)
+    rows[name] = increments.groupby((rows.opens | restarts).cumsum()).cumsum()
+
+
+def smooth(
+    rows: pd.DataFrame,
+    name: str,
+    values: pd.Series,
+    where: pd.Series,
+    restarts: np.ndarray | bool = False,
+    step: Callable[[float, float], float] = halfway,
+) -> None:
+    """Move the column a ``step`` towards ``values`` in the rows ``where``, or all the way in the ``restarts``."""
+    counts = (where | rows.opens).to_numpy()
+    levels = np.where(where, values, rows[name])
+    levels[counts] = restarted_levels(levels[counts], (rows.opens | restarts).to_numpy()[counts], step)
+    hold(rows, where, **{name: levels})
+
+
+def _codes(column: pd.Series) -> np.ndarray:
+    """Numbers that are equal where the values are. Pandas' own compare text only up to a NUL character."""
+    if column.dtype != object:
+        return column.to_numpy()
+    return pa.array(column, pa.large_string()).dictionary_encode("encode").indices.to_numpy()

@@ -16,9 +16,7 @@ from gaugeline.sources.folder import Folder
 from gaugeline.sources.output import OutputLog, Sink
 from gaugeline.sources.queues import stamped_on_ingestion
 from gaugeline.sources.tables import KeyedTable
-from gaugeline.streaming.events import Event
 from gaugeline.streaming.query import Checkpoint, StreamJob, fan_out
-from gaugeline.streaming.rules import Averager
 from gaugeline.streaming.state import JobState
 
 ARCHIVE = "queue string, seq bigint, payload string, ingested_at timestamp_ntz"
@@ -58,15 +56,15 @@ def message_job(
     return state.job(results.unionByName(rejects, allowMissingColumns=True), sink)
 
 
-def rule_job(state: JobState, output: OutputLog, initial: DataFrame | None = None, **streams: DataFrame) -> StreamJob:
-    """Any rule on streams of typed ``readings``, ``updates`` and ``listings``, publishing its rows as they are."""
+def typed_job(state: JobState, output: OutputLog, initial: DataFrame | None = None, **streams: DataFrame) -> StreamJob:
+    """Any processor on streams of typed ``readings``, ``updates`` and ``listings``, publishing its rows as they are."""
     return state.job(state.process(initial, **streams), output.begin_run(state.checkpoint.job_id()))
 
 
 def gate_job(
     state: JobState, accepted: OutputLog, set_aside: OutputLog, readings: DataFrame, updates: DataFrame
 ) -> StreamJob:
-    """The ``Gate`` rule alone. Every reading, valid or not, ends up unchanged in exactly one output."""
+    """The ``Gate`` alone. Every reading, valid or not, ends up unchanged in exactly one output."""
     routed = state.process(readings=readings, updates=updates)
     invalid = readings.where(~is_valid_reading()).withColumn("route", F.lit("invalid")).select(routed.columns)
     passes, job_id = F.col("route") == "accepted", state.checkpoint.job_id()
@@ -77,22 +75,13 @@ def gate_job(
     return state.job(routed.union(invalid), sink)
 
 
-class DatedAverager(Averager):
-    """The main rule with each result's arrival, by which a table can tell the latest."""
-
-    output_schema = f"{Averager.output_schema}, arrival timestamp_ntz"
-
-    def on_accepted(self, state: Averager.State, reading: Event) -> tuple:
-        return *super().on_accepted(state, reading), reading.at
-
-
 def latest_results_job(state: JobState, table: KeyedTable, readings: DataFrame, updates: DataFrame) -> StreamJob:
     """Keep each sensor's last result of a ``DatedAverager`` in a ``LATEST_RESULTS`` table."""
 
     def last_per_sensor(results: DataFrame) -> DataFrame:
-        result = F.struct("arrival", F.col("seq").alias("last_seq"), "timestamp_ms", "average", "unit", "sensor_name")
+        result = F.struct("arrived", F.col("seq").alias("last_seq"), "timestamp_ms", "average", "unit", "sensor_name")
         last = results.groupBy("sensor_id").agg(F.max(result).alias("last"))
-        return last.select("sensor_id", "last.*").drop("arrival")
+        return last.select("sensor_id", "last.*").drop("arrived")
 
     return state.job(state.process(readings=readings, updates=updates), _taking(last_per_sensor, table.upsert))
 

@@ -1,15 +1,15 @@
 """How a stateful job spreads its sensors over Spark's state keys.
 
 **Buckets.** Spark spends some milliseconds on every key that it hands to Python, far more than a
-sensor's few events cost. So a key is a bucket of up to a few hundred sensors, chosen by hash.
+sensor's few events cost. So a key is a bucket of about a thousand sensors, chosen by hash.
 
 **Lanes.** A hot sensor would still push all its readings through its home bucket. But a running
-average forgets: after ``MEMORY`` readings, what came before is too small for a double to show. So a
+average forgets: after ``memory`` readings, what came before is too small for a double to show. So a
 hot sensor's events are cut into chunks that are dealt out to extra keys, the lanes:
 
-* The first ``MEMORY`` accepted readings of a chunk depend on earlier chunks. The home bucket answers
+* The first ``memory`` accepted readings of a chunk depend on earlier chunks. The home bucket answers
   for them, and the lane sees them muted, to warm up.
-* The lane answers for the rest. The home bucket sees the last ``MEMORY`` of those, muted, and so ends
+* The lane answers for the rest. The home bucket sees the last ``memory`` of those, muted, and so ends
   in the state that it would have reached by seeing all.
 
 The home bucket therefore always holds the state of record, and savepoints ignore the lanes.
@@ -20,9 +20,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from enum import Enum, auto
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,22 +31,30 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from gaugeline.functions.clock import floor_div
 from gaugeline.schemas import LISTING, READING, UPDATE
-from gaugeline.streaming.events import EVENT_ORDER, Event
-from gaugeline.streaming.rules import Rule
+from gaugeline.streaming.events import BLANK_EVENT, EVENT_ORDER
 
-KEYS_PER_BUCKET = 512
+KEYS_PER_BUCKET = 1_024
+BUCKETS_PER_TASK = 4
 MAX_LANES = 1_024
 # Doubles span 2,098 halvings from the greatest to the least.
 MEMORY = 2_200
 
 
+class Recall(Enum):
+    """What of a sensor's past a processor's output depends on, besides the settings."""
+
+    RECENT_READINGS = auto()
+    RECENT_READINGS_PER_UNIT = auto()
+    # The middle of a chunk holds no pause, so it can go unseen and needs no lane.
+    PAUSES = auto()
+
+
 @dataclass(frozen=True)
 class StateLayout:
     """Fixed for the life of a checkpoint. To change it, take a savepoint and resume.
 
-    A chunk of a hot sensor is ``chunk_size`` microseconds of arrival, which should hold many times
-    ``MEMORY`` readings. Where a whole micro-batch is stamped with one arrival, ``chunk_by_seq`` makes
-    it that many values of ``seq`` instead.
+    A chunk of a hot sensor is ``chunk_size`` microseconds of arrival; see ``best_chunk_rows``. Where a
+    whole micro-batch is stamped with one arrival, ``chunk_by_seq`` makes it that many values of ``seq``.
     """
 
     parallelism: int
@@ -53,53 +62,60 @@ class StateLayout:
     hot_sensors: Sequence[str] = ()
     chunk_size: int = 100_000
     chunk_by_seq: bool = False
+    memory: int = MEMORY
 
     @classmethod
     def for_keys(cls, keys: int, parallelism: int) -> StateLayout:
         """Room for ``keys`` sensors, in enough buckets to keep all tasks busy."""
-        return cls(parallelism, max(4 * parallelism, math.ceil(keys / KEYS_PER_BUCKET)))
+        return cls(parallelism, max(BUCKETS_PER_TASK * parallelism, math.ceil(keys / KEYS_PER_BUCKET)))
 
     @property
     def lanes(self) -> int:
-        return min(4 * self.parallelism, MAX_LANES)
+        return min(BUCKETS_PER_TASK * self.parallelism, MAX_LANES)
 
-    def place_events(self, events: DataFrame, rule: Rule) -> DataFrame:
+    def best_chunk_rows(self, rows_per_batch: float) -> int:
+        """The chunk that gives a lane as much of a hot sensor's micro-batch as the ends of all chunks give its home."""
+        return math.ceil(math.sqrt(2 * self.memory * rows_per_batch))
+
+    def place_events(self, events: DataFrame, key: Sequence[str], recall: Recall, timeout: int | None) -> DataFrame:
         """Add ``bucket``, which is negative for a lane. An event of a hot sensor may go to several."""
         if not self.hot_sensors:
-            return events.withColumn("bucket", self._home(rule))
-        ordinary = events.where(~self._is_hot()).withColumn("bucket", self._home(rule))
-        return ordinary.unionByName(self._deal_out(events.where(self._is_hot()), rule))
+            return events.withColumn("bucket", self._home(key))
+        ordinary = events.where(~self._is_hot()).withColumn("bucket", self._home(key))
+        chunked = events.where(self._is_hot()).withColumn("chunk", self._chunk(timeout))
+        return ordinary.unionByName(self._deal_out(chunked, key, recall))
 
-    def place_initial_state(self, entries: DataFrame, rule: Rule) -> DataFrame:
+    def place_state(self, states: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``bucket``. Each lane starts from its own copy of the hot sensors' state."""
-        home = F.array(self._home(rule))
+        home = F.array(self._home(key))
         buckets = F.when(self._is_hot(), F.concat(home, self._all_lanes())).otherwise(home)
-        return entries.withColumn("bucket", F.explode(buckets))
+        return states.withColumn("bucket", F.explode(buckets))
 
-    def _deal_out(self, events: DataFrame, rule: Rule) -> DataFrame:
-        is_reading, use_lanes = F.col("kind") == READING, rule.answers_every_reading
+    def _chunk(self, timeout: int | None) -> Column:
         if self.chunk_by_seq:
-            chunk = F.when(is_reading, floor_div(F.col("seq"), self.chunk_size))
-        else:
-            # What the home bucket skips of a chunk must never look like a pause that times out.
-            chunk = floor_div(F.col("at"), min(self.chunk_size, rule.timeout or self.chunk_size))
-        chunked = events.withColumn("chunk", chunk)
+            return F.when(F.col("kind") == READING, floor_div(F.col("seq"), self.chunk_size))
+        # What the home bucket skips of a chunk must never look like a pause that times out.
+        return floor_div(F.col("arrived"), min(self.chunk_size, timeout or self.chunk_size))
+
+    def _deal_out(self, chunked: DataFrame, key: Sequence[str], recall: Recall) -> DataFrame:
         flags = [StructField(name, BooleanType()) for name in ("warms_up", "goes_home", "goes_everywhere")]
         marked = chunked.groupBy("sensor_id", "chunk").applyInArrow(
-            lambda rows: mark_chunk(rows, use_lanes), StructType([*chunked.schema, *flags])
+            lambda chunk: mark_chunk(chunk, recall, self.memory), StructType([*chunked.schema, *flags])
         )
+        if recall is Recall.PAUSES:
+            return marked.where("goes_home").select(*BLANK_EVENT, self._home(key).alias("bucket"))
 
-        own_lane = F.array(-1 - F.pmod(F.xxhash64("sensor_id", "chunk"), self.lanes))
+        own_lane = F.array(-1 - F.pmod(F.hash("sensor_id") + F.zeroifnull("chunk"), self.lanes))
         lanes = F.when(F.col("goes_everywhere"), self._all_lanes()).otherwise(own_lane)
-        home = F.array_compact(F.array(F.when(F.col("goes_home"), self._home(rule))))
+        buckets = F.when(F.col("goes_home"), F.concat(F.array(self._home(key)), lanes)).otherwise(lanes)
         return (
-            marked.withColumn("bucket", F.explode(F.concat(home, lanes) if use_lanes else home))
-            .withColumn("muted", is_reading & (F.col("warms_up") == (F.col("bucket") < 0)))
-            .select(*Event._fields, "bucket")
+            marked.withColumn("bucket", F.explode(buckets))
+            .withColumn("muted", F.col("warms_up") == (F.col("bucket") < 0))
+            .select(*BLANK_EVENT, "bucket")
         )
 
-    def _home(self, rule: Rule) -> Column:
-        return F.pmod(F.xxhash64(*rule.key_columns), self.buckets)
+    def _home(self, key: Sequence[str]) -> Column:
+        return F.pmod(F.xxhash64(*key), self.buckets)
 
     def _all_lanes(self) -> Column:
         return F.sequence(F.lit(-self.lanes).cast("bigint"), F.lit(-1).cast("bigint"))
@@ -108,28 +124,28 @@ class StateLayout:
         return F.col("sensor_id").isin(list(self.hot_sensors))
 
 
-def mark_chunk(chunk: pa.Table, use_lanes: bool) -> pa.Table:
+def mark_chunk(chunk: pa.Table, recall: Recall, memory: int) -> pa.Table:
     """Flag the events of one hot sensor's chunk that are needed beyond the chunk's own lane."""
     chunk = chunk.sort_by([(name, "ascending") for name in EVENT_ORDER])
     kind, enabled = chunk["kind"].to_numpy(), chunk["enabled"].to_numpy()
-    unit = chunk["unit"].combine_chunks().dictionary_encode().indices.to_numpy()
     warms_up, goes_home, goes_everywhere = np.zeros((3, len(chunk)), dtype=bool)
 
     # The place of the latest update or listing. Readings ahead of the first share one unknown fate.
     governor = np.maximum.accumulate(np.where(kind == READING, -1, np.arange(len(chunk))))
-    may_pass = np.flatnonzero((kind == READING) & ((governor < 0) | enabled[governor]))
-
-    # Those are one stretch, and each new unit opens another, since some rules keep an average per unit.
-    stretch = np.where(governor < 0, -1, unit[governor])[may_pass]
-    for start, end in pairwise([*np.flatnonzero(np.diff(stretch, prepend=-2)), len(stretch)]):
-        head, tail = may_pass[start:end][:MEMORY], may_pass[start:end][-MEMORY:]
-        warms_up[head] = goes_home[head] = goes_home[tail] = True
+    may_pass = (kind == READING) & ((governor < 0) | enabled[governor])
+
+    # Those form a series of their own. The others form one more, or one per unit.
+    units = chunk["unit"].combine_chunks().dictionary_encode().indices.to_numpy()
+    series = np.where(governor < 0, -1, units[governor] if recall is Recall.RECENT_READINGS_PER_UNIT else 0)[may_pass]
+    by_series = pd.Series(series).groupby(series)
+    warms_up[may_pass] = by_series.cumcount() < memory
+    goes_home[may_pass] = warms_up[may_pass] | (by_series.cumcount(ascending=False) < memory)
     goes_home[-1] = True
     goes_home[governor[goes_home & (governor >= 0)]] = True
 
     updates = np.flatnonzero(kind == UPDATE)
     goes_everywhere[updates[:1]] = goes_everywhere[updates[-1:]] = goes_everywhere[kind == LISTING] = True
-    if not use_lanes:
+    if recall is Recall.PAUSES:
         goes_home[updates[1:][np.diff(enabled[updates])]] = True
     flags = {"warms_up": warms_up, "goes_home": goes_home | goes_everywhere, "goes_everywhere": goes_everywhere}
     return pa.table([*chunk.columns, *flags.values()], names=[*chunk.column_names, *flags])

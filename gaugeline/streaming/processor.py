@@ -1,12 +1,11 @@
-"""Running a ``Rule`` on Spark's keyed state."""
+"""The base of the stateful jobs: a table of state and a frame of events in, output and new state out."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from abc import abstractmethod
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import islice
-from typing import Any
+from typing import Any, ClassVar
 
 import numpy as np
 import pandas as pd
@@ -17,140 +16,149 @@ from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValu
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampNTZType
 
 from gaugeline.functions.clock import from_epoch_micros
-from gaugeline.schemas import READING, UPDATE, column_names
-from gaugeline.streaming.events import EVENT_ORDER, Event
-from gaugeline.streaming.layout import StateLayout
-from gaugeline.streaming.rules import Rule
+from gaugeline.schemas import LISTING, column_names
+from gaugeline.streaming.events import BLANK_EVENT, EVENT_ORDER, with_blanks
+from gaugeline.streaming.frames import in_runs, stack
+from gaugeline.streaming.layout import Recall, StateLayout
 
 STATE_VARIABLE = "bucket_state"
 OUTPUT_BATCH_ROWS = 10_000
+NEVER = 2**63 - 1
+SQL_TYPES = {str: "string", bool: "boolean", int: "bigint", float: "double"}
 
 
-def apply_rule(events: DataFrame, rule: Rule, layout: StateLayout, initial: DataFrame | None = None) -> DataFrame:
-    """The rule's output for a stream of events. Rows of ``initial`` go to ``Rule.restore`` in the first batch."""
-    placed = layout.place_events(events, rule)
-    if rule.timeout:
-        # Watermarks count milliseconds. Reading microseconds as such keeps deadlines exact, and since
-        # the column goes before the state operator, no event is ever discarded as late.
-        placed = placed.withColumn("clock", F.timestamp_millis("at")).withWatermark("clock", "0 seconds").drop("clock")
-
-    schema = StructType.fromDDL(rule.output_schema)
-    times = [field.name for field in schema if field.dataType == TimestampNTZType()]
-    doubles = [field.name for field in schema if field.dataType == DoubleType()]
-    output = placed.groupBy("bucket").transformWithStateInPandas(
-        BucketProcessor(rule),
-        StructType([StructField(field.name, LongType()) if field.name in times else field for field in schema]),
-        outputMode="Append",
-        timeMode="EventTime" if rule.timeout else "None",
-        initialState=None if initial is None else layout.place_initial_state(initial, rule).groupBy("bucket"),
-    )
-    # No rule gives a null double, but pandas hands NaN back as one.
-    restored = {name: F.coalesce(name, F.lit(float("nan"))) for name in doubles}
-    return output.withColumns(restored | {name: from_epoch_micros(F.col(name)) for name in times})
+def arrays_of(blanks: Mapping[str, Any]) -> str:
+    """The schema that stores a frame with the columns of ``blanks`` as one array per column."""
+    return ", ".join(f"{name} array<{SQL_TYPES[type(blank)]}>" for name, blank in blanks.items())
 
 
 @dataclass
 class Bucket:
-    """The states that share one of Spark's keys, the latest arrival among their events, and their timer."""
+    """What is stored under one of Spark's keys. ``deadline`` is the one that its timer is set for."""
 
-    states: dict[tuple, Any]
-    last_at: int | None = None
-    timer: int | None = None
+    states: pd.DataFrame
+    last_arrival: int | None = None
+    deadline: int = NEVER
 
 
 class BucketProcessor(StatefulProcessor):
-    def __init__(self, rule: Rule) -> None:
-        self.rule = rule
-        self.key_width = len(rule.key_columns)
+    """Keeps one row of state per value of ``key``, and works on a whole bucket of keys at once.
+
+    Each stored row is put in front of its key's new events. ``advance`` fills in columns down those
+    rows, as window functions would, and each key's last row is stored again unless it has become
+    ``blank_state``. A processor with a ``timeout`` has a state column ``due``. Once arrivals have moved
+    past that, the columns of ``expiring`` turn blank, whether or not the key gets another event.
+    """
+
+    name: ClassVar[str]
+    output_schema: ClassVar[str]
+    blank_state: ClassVar[dict[str, Any]]
+    expiring: ClassVar[Sequence[str]] = ()
+    key: ClassVar[Sequence[str]] = ("sensor_id",)
+    order: ClassVar[Sequence[str]] = EVENT_ORDER
+    recall: ClassVar[Recall] = Recall.RECENT_READINGS
+    timeout: int | None = None
+
+    @abstractmethod
+    def advance(self, rows: pd.DataFrame, now: int) -> pd.DataFrame:
+        """Give each row the state after it and the output columns, and set ``answered`` where it is output.
+
+        Times, ``now`` among them, are epoch microseconds of arrival.
+        """
+
+    @property
+    def state_columns(self) -> dict[str, Any]:
+        return {name: BLANK_EVENT[name] for name in self.key} | self.blank_state
+
+    def apply(self, events: DataFrame, layout: StateLayout, initial: DataFrame | None = None) -> DataFrame:
+        """The output for a stream of events. ``initial`` has rows of state, of which blank columns may be missing."""
+        placed = layout.place_events(events, self.key, self.recall, self.timeout)
+        if initial is not None:
+            initial = layout.place_state(with_blanks(initial, self.state_columns), self.key).groupBy("bucket")
+        if self.timeout:
+            # Watermarks count milliseconds. Reading microseconds as such keeps deadlines exact, and since
+            # the column goes before the state operator, no event is ever discarded as late.
+            clocked = placed.withColumn("clock", F.timestamp_millis("arrived"))
+            placed = clocked.withWatermark("clock", "0 seconds").drop("clock")
+
+        schema = StructType.fromDDL(self.output_schema)
+        times = [field.name for field in schema if field.dataType == TimestampNTZType()]
+        doubles = [field.name for field in schema if field.dataType == DoubleType()]
+        output = placed.groupBy("bucket").transformWithStateInPandas(
+            self,
+            StructType([StructField(field.name, LongType()) if field.name in times else field for field in schema]),
+            outputMode="Append",
+            timeMode="EventTime" if self.timeout else "None",
+            initialState=initial,
+        )
+        # No processor gives a null double, but pandas hands NaN back as one.
+        restored = {name: F.coalesce(name, F.lit(float("nan"))) for name in doubles}
+        return output.withColumns(restored | {name: from_epoch_micros(F.col(name)) for name in times})
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        states = f"array<struct<{self.rule.key_schema}, {self.rule.state_schema}>>"
-        self.stored = handle.getValueState(STATE_VARIABLE, f"states {states}, last_at bigint, timer bigint")
-        self.handle = handle
-        self.rule.open(handle)
+        schema = f"states struct<{arrays_of(self.state_columns)}>, last_arrival bigint, deadline bigint"
+        self.handle, self.stored = handle, handle.getValueState(STATE_VARIABLE, schema)
 
     def handleInitialState(self, key: Any, initialState: pd.DataFrame, timerValues: TimerValues) -> None:
         bucket = self._load()
-        for saved in initialState.itertuples(index=False):
-            self.rule.restore(bucket.states[(saved.sensor_id,)], saved)
+        bucket.states = stack([bucket.states, initialState], self.state_columns)
         self._save(bucket)
 
     def handleInputRows(
         self, key: Any, rows: Iterator[pd.DataFrame], timerValues: TimerValues
     ) -> Iterator[pd.DataFrame]:
         # One bucket's share of one micro-batch. Lanes keep it small whatever a single sensor sends.
-        events = pd.concat(rows)
+        events = stack(list(rows), BLANK_EVENT)
         if events.empty:
             return
-        bucket = self._load()
-        last_at = int(events["at"].max())
-        bucket.last_at = last_at if bucket.last_at is None else max(last_at, bucket.last_at)
-        yield from self._frames(self._take_in(bucket.states, _in_order(events)))
-        yield from self._frames(self._pass_deadlines(bucket.states, last_at))
+        bucket, now = self._load(), int(events.arrived.max())
+        bucket.last_arrival = now if bucket.last_arrival is None else max(now, bucket.last_arrival)
+        yield from self.take_in(bucket, events, now)
         self._save(bucket)
 
     def handleExpiredTimer(
         self, key: Any, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
     ) -> Iterator[pd.DataFrame]:
         bucket = self._load()
-        bucket.timer = None
-        yield from self._frames(self._pass_deadlines(bucket.states, timerValues.getCurrentWatermarkInMs()))
+        bucket.deadline = NEVER
+        yield from self.take_in(bucket, stack([pd.DataFrame()], BLANK_EVENT), timerValues.getCurrentWatermarkInMs())
         self._save(bucket)
 
-    def _take_in(self, states: dict[tuple, Any], events: Iterable[Event]) -> Iterator[tuple]:
-        rule = self.rule
-        for event in events:
-            key = event[: self.key_width]
-            state = states[key]
-            if rule.timeout and state.due is not None and state.due < event.at:
-                yield from rule.on_due(state, event.sensor_id, event.at)
-            if event.kind == READING:
-                row = rule.on_reading(state, event)
-                if row and not event.muted:
-                    yield row
-            elif event.kind == UPDATE:
-                yield from rule.on_update(state, event)
-            else:
-                del states[key]
-
-    def _pass_deadlines(self, states: dict[tuple, Any], now: int) -> Iterator[tuple]:
-        if self.rule.timeout:
-            for key, state in states.items():
-                if state.due is not None and state.due < now:
-                    yield from self.rule.on_due(state, key[0], now)
-
-    def _frames(self, rows: Iterator[tuple]) -> Iterator[pd.DataFrame]:
-        while some := list(islice(rows, OUTPUT_BATCH_ROWS)):
-            yield pd.DataFrame.from_records(some, columns=column_names(self.rule.output_schema))
+    def take_in(self, bucket: Bucket, events: pd.DataFrame, now: int) -> Iterator[pd.DataFrame]:
+        """Advance ``bucket`` by ``events`` and up to the time ``now``, and yield the output."""
+        rows = in_runs(stack([bucket.states, events], BLANK_EVENT | self.blank_state), self.key, self.order)
+        # A listing erases its sensor's state by opening a run that has none.
+        rows["opens"] |= rows.kind == LISTING
+        rows = self.advance(rows, now)
+        bucket.states = self._worth_keeping(rows.loc[rows.closes, list(self.state_columns)], now)
+
+        output = rows.loc[rows.answered & ~rows.muted, list(column_names(self.output_schema))]
+        for start in range(0, len(output), OUTPUT_BATCH_ROWS):
+            yield output.iloc[start : start + OUTPUT_BATCH_ROWS]
+
+    def next_deadline(self, states: pd.DataFrame) -> int:
+        """When the bucket needs looking at even if it gets no event."""
+        return int(states.due.to_numpy().min(initial=NEVER)) if self.expiring else NEVER
+
+    def _worth_keeping(self, states: pd.DataFrame, now: int) -> pd.DataFrame:
+        expired = {name: np.where(states.due < now, self.blank_state[name], states[name]) for name in self.expiring}
+        states = states.assign(**expired)
+        return states[np.any([states[name] != blank for name, blank in self.blank_state.items()], axis=0)]
 
     def _load(self) -> Bucket:
-        rows, last_at, timer = _plain(self.stored.get()) or ([], None, None)
-        states = {row[: self.key_width]: self.rule.State(*row[self.key_width :]) for row in rows}
-        return Bucket(defaultdict(self.rule.State, states), last_at, timer)
+        stored = self.stored.get()
+        if stored is None:
+            return Bucket(stack([pd.DataFrame()], self.state_columns))
+        columns, last_arrival, deadline = stored
+        states = pd.DataFrame(dict(zip(self.state_columns, columns)), dtype=object)
+        return Bucket(stack([states], self.state_columns), last_arrival, deadline)
 
     def _save(self, bucket: Bucket) -> None:
-        blank = self.rule.State()
-        states = {key: state for key, state in bucket.states.items() if state != blank}
-        timer = None
-        if self.rule.timeout:
-            timer = min((state.due + 1 for state in states.values() if state.due is not None), default=None)
-        if timer != bucket.timer and bucket.timer is not None:
-            self.handle.deleteTimer(bucket.timer)
-        if timer != bucket.timer and timer is not None:
-            self.handle.registerTimer(timer)
-        rows = [(*key, *vars(state).values()) for key, state in states.items()]
-        self.stored.update((rows, bucket.last_at, timer))
-
-
-def _in_order(events: pd.DataFrame) -> Iterator[Event]:
-    order = np.lexsort([events[name].to_numpy() for name in reversed(EVENT_ORDER)])
-    return map(Event._make, zip(*(events[name].to_numpy()[order].tolist() for name in Event._fields)))
-
-
-def _plain(value: Any) -> Any:
-    """The state store returns structs as ``Row``, but takes them back only as plain tuples."""
-    if isinstance(value, tuple):
-        return tuple(map(_plain, value))
-    if isinstance(value, list):
-        return list(map(_plain, value))
-    return value
+        deadline = self.next_deadline(bucket.states)
+        if deadline != bucket.deadline:
+            if bucket.deadline != NEVER:
+                self.handle.deleteTimer(bucket.deadline + 1)
+            if deadline != NEVER:
+                self.handle.registerTimer(deadline + 1)
+        columns = tuple(bucket.states[name].tolist() for name in self.state_columns)
+        self.stored.update((columns, bucket.last_arrival, deadline))

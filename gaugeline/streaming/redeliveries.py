@@ -7,10 +7,10 @@ micro-batch, and counts its memory from the first copy instead of the latest.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from datetime import timedelta
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,42 +18,36 @@ from pyspark.sql import functions as F
 from gaugeline.functions.clock import epoch_micros, floor_div, micros
 from gaugeline.functions.runs import run_starts
 from gaugeline.functions.validity import is_valid_reading
-from gaugeline.schemas import READINGS
-from gaugeline.streaming.events import Event
-from gaugeline.streaming.rules import Rule
+from gaugeline.schemas import READING, READINGS
+from gaugeline.streaming.frames import before, hold
+from gaugeline.streaming.processor import NEVER, BucketProcessor
 
 
-class RedeliveryFilter(Rule):
+class RedeliveryFilter(BucketProcessor):
     """Passes a reading unless an equal one, itself passed or not, came at most ``memory`` earlier."""
 
     name = "redelivery-filter"
-    key_schema = "sensor_id string, timestamp_ms bigint, raw_value double"
-    state_schema = "due bigint"
     output_schema = READINGS
-
-    @dataclass
-    class State:
-        due: int | None = None
+    key = ("sensor_id", "timestamp_ms", "raw_value")
+    blank_state = {"due": NEVER}
+    expiring = ("due",)
 
     def __init__(self, memory: timedelta) -> None:
         self.timeout = micros(memory)
 
-    def on_reading(self, state: State, reading: Event) -> tuple | None:
-        is_new, state.due = state.due is None, reading.at + self.timeout
-        if is_new:
-            return reading.seq, reading.at, reading.sensor_id, reading.timestamp_ms, reading.raw_value
-        return None
-
-    def on_due(self, state: State, sensor_id: str, now: int) -> Iterable[tuple]:
-        state.due = None
-        return ()
+    def advance(self, rows: pd.DataFrame, now: int) -> pd.DataFrame:
+        is_reading = rows.kind == READING
+        hold(rows, is_reading, due=rows.arrived + self.timeout)
+        rows["answered"] = is_reading & (rows.opens | (before(rows, "due", NEVER) < rows.arrived))
+        rows["arrival"] = rows.arrived
+        return rows
 
     def thin_out(self, readings: DataFrame) -> DataFrame:
         """Shrink a flood of copies of one reading before the shuffle sends them all to one task.
 
         Of the copies within one span of ``memory``, only the first can pass and only the last sets the deadline.
         """
-        alike = ["_span", *reversed(self.key_columns)]
+        alike = ["_span", *reversed(self.key)]
 
         def first_and_last_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import MICROSECOND, micros, moment
+from gaugeline.functions.clock import MICROSECOND, epoch_micros, micros, moment
 from gaugeline.operators.ranges import even_cuts, with_range_index
 from gaugeline.operators.skew import hot_sensors, segment_rows
 from gaugeline.sources.folder import Folder
@@ -40,10 +40,11 @@ class Replay:
         self.rows = _union([rows.withColumn("feed", F.lit(FEEDS.index(name))) for name, rows in feeds.items()])
         extent = self.rows.agg(
             *(F.count_if(F.col("feed") == FEEDS.index(name)).alias(name) for name in FEEDS),
-            (F.max("arrival") - F.min("arrival")).alias("duration"),
+            F.stddev_pop(epoch_micros(F.col("arrival"))).alias("deviation"),
         ).first()
         self.sizes = {name: extent[name] for name in FEEDS}
-        self.duration = extent.duration or MICROSECOND
+        # How long a steady flow with that deviation would last. A few stray arrivals hardly change it.
+        self.duration = max(1.0, math.sqrt(12) * (extent.deviation or 0)) * MICROSECOND
         self._slices: list[tuple[str, list[str]]] = []
         self._slices_before_cutover = self._delivered = 0
 
@@ -101,7 +102,8 @@ class Replay:
         hot = {sensor: rows for sensor, rows in hot_sensors(senders, min_rows).items() if sensor is not None}
         if not hot:
             return layout
-        chunk = self.duration * (segment_rows(spark) / 4 / max(hot.values()))
+        hottest = max(hot.values())
+        chunk = self.duration * (layout.best_chunk_rows(hottest / len(self._slices)) / hottest)
         return replace(layout, hot_sensors=sorted(hot), chunk_size=max(1, micros(chunk)))
 
     def readings_per(self, span: timedelta) -> int:

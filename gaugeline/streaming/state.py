@@ -12,49 +12,49 @@ from gaugeline.functions.clock import from_epoch_micros, moment
 from gaugeline.sources.folder import Folder
 from gaugeline.sources.output import Sink
 from gaugeline.sources.savepoints import Savepoint, SavepointStore
-from gaugeline.streaming.events import event_stream
+from gaugeline.streaming.averagers import Averager
+from gaugeline.streaming.events import event_stream, with_blanks
 from gaugeline.streaming.layout import StateLayout
-from gaugeline.streaming.processor import STATE_VARIABLE, apply_rule
+from gaugeline.streaming.processor import STATE_VARIABLE, BucketProcessor
 from gaugeline.streaming.query import Checkpoint, StreamJob
-from gaugeline.streaming.rules import Averager, Rule
 
 SETUP = "setup.json"
 
 
 @dataclass(frozen=True)
 class JobState:
-    """A rule's state in a checkpoint.
+    """A processor's state in a checkpoint.
 
     What the job was set up with (its layout, and any savepoint and cutover) is kept in the checkpoint
     too. A restart needs only the folder, and can't lose state by being given other arguments.
     """
 
-    rule: Rule
+    processor: BucketProcessor
     checkpoint: Checkpoint
     layout: StateLayout
     savepoint_path: str | None = None
     cutover: datetime | None = None
 
     @classmethod
-    def open(cls, rule: Rule, folder: Folder, layout: StateLayout) -> JobState:
+    def open(cls, processor: BucketProcessor, folder: Folder, layout: StateLayout) -> JobState:
         """The state in ``folder``, or empty state with ``layout`` if the job has never run there."""
         if (folder / SETUP).exists():
-            return cls.existing(rule, folder)
-        return cls(rule, Checkpoint(folder), layout)._set_up()
+            return cls.existing(processor, folder)
+        return cls(processor, Checkpoint(folder), layout)._set_up()
 
     @classmethod
-    def existing(cls, rule: Rule, folder: Folder) -> JobState:
+    def existing(cls, processor: BucketProcessor, folder: Folder) -> JobState:
         if not (folder / SETUP).exists():
             raise FileNotFoundError(f"no checkpoint in {folder.path}")
         setup = folder.read_json(SETUP)
-        if setup["rule"] != rule.name:
-            raise ValueError(f"{folder.path} holds the state of {setup['rule']}, not of {rule.name}")
+        if setup["processor"] != processor.name:
+            raise ValueError(f"{folder.path} holds the state of {setup['processor']}, not of {processor.name}")
         cutover = setup["cutover"] and datetime.fromisoformat(setup["cutover"])
-        return cls(rule, Checkpoint(folder), StateLayout(**setup["layout"]), setup["savepoint_path"], cutover)
+        return cls(processor, Checkpoint(folder), StateLayout(**setup["layout"]), setup["savepoint_path"], cutover)
 
     @classmethod
     def resume(
-        cls, rule: Averager, folder: Folder, layout: StateLayout, savepoint: Savepoint, cutover: datetime
+        cls, processor: Averager, folder: Folder, layout: StateLayout, savepoint: Savepoint, cutover: datetime
     ) -> JobState:
         """A new checkpoint that starts from ``savepoint`` and takes only input arriving from ``cutover`` on.
 
@@ -65,39 +65,38 @@ class JobState:
             raise ValueError("resuming from a savepoint requires a cutover")
         if savepoint.last_arrival is not None and cutover <= savepoint.last_arrival:
             raise ValueError(f"the cutover must lie after {savepoint.last_arrival}, which the savepoint covers")
-        return cls(rule, Checkpoint(folder), layout, savepoint.folder.path, cutover)._set_up()
+        return cls(processor, Checkpoint(folder), layout, savepoint.folder.path, cutover)._set_up()
 
     def from_cutover(self, rows: DataFrame) -> DataFrame:
         return rows if self.cutover is None else rows.where(F.col("arrival") >= moment(self.cutover))
 
     def process(self, initial: DataFrame | None = None, **streams: DataFrame) -> DataFrame:
-        """The rule's output for the streams that ``event_stream`` takes.
+        """The processor's output for the streams that ``event_stream`` takes.
 
         Until a batch is committed, state starts from the savepoint, or from the rows of ``initial``.
         """
         if self.checkpoint.last_batch() is not None:
             initial = None
         elif self.savepoint_path is not None:
-            initial = self._savepoint().entries()
+            initial = self.processor.from_entries(self._savepoint().entries())
         events = event_stream(**{name: self.from_cutover(rows) for name, rows in streams.items()})
-        return apply_rule(events, self.rule, self.layout, initial)
+        return self.processor.apply(events, self.layout, initial)
 
     def job(self, rows: DataFrame, sink: Sink) -> StreamJob:
-        return StreamJob(self.rule.name, rows, sink, self.checkpoint, parallelism=self.layout.parallelism)
+        return StreamJob(self.processor.name, rows, sink, self.checkpoint, parallelism=self.layout.parallelism)
 
     def read(self) -> DataFrame:
-        """The committed state as a table of the rule's ``key_schema`` and ``state_schema``."""
+        """The committed state as a table of the processor's ``state_columns``."""
         batch_id = self.checkpoint.last_batch()
         if batch_id is None:
-            schema = f"{self.rule.key_schema}, {self.rule.state_schema}"
-            return self.checkpoint.folder.spark.createDataFrame([], schema)
+            return with_blanks(self.checkpoint.folder.spark.range(0), self.processor.state_columns)
         return _states_of_record(self.checkpoint.read_state(STATE_VARIABLE, batch_id))
 
     def entries(self) -> DataFrame:
         """An averager's committed state as savepoint entries."""
         if self.savepoint_path is not None and self.checkpoint.last_batch() is None:
             return self._savepoint().entries()
-        return self.rule.to_entries(self.read())
+        return self.processor.to_entries(self.read())
 
     def take_savepoint(self, store: SavepointStore) -> Savepoint:
         """Save an averager's last committed state and the input position it covers. The job can go on."""
@@ -106,7 +105,7 @@ class JobState:
             return store.write(self.entries(), origin, self._savepoint().position if self.savepoint_path else {})
 
         buckets = self.checkpoint.read_state(STATE_VARIABLE, batch_id)
-        last_arrival = buckets.agg(from_epoch_micros(F.max("value.last_at"))).first()[0]
+        last_arrival = buckets.agg(from_epoch_micros(F.max("value.last_arrival"))).first()[0]
         if last_arrival is None and self.savepoint_path:
             last_arrival = self._savepoint().last_arrival
         position = {
@@ -114,7 +113,7 @@ class JobState:
             "source_offsets": self.checkpoint.source_offsets(batch_id),
             "last_arrival": last_arrival and last_arrival.isoformat(),
         }
-        return store.write(self.rule.to_entries(_states_of_record(buckets)), origin, position)
+        return store.write(self.processor.to_entries(_states_of_record(buckets)), origin, position)
 
     def _savepoint(self) -> Savepoint:
         return Savepoint.at(Folder(self.checkpoint.folder.spark, self.savepoint_path))
@@ -124,7 +123,7 @@ class JobState:
         if folder.names():
             raise FileExistsError(f"{folder.path} is in use, and new state needs a new checkpoint folder")
         setup = {
-            "rule": self.rule.name,
+            "processor": self.processor.name,
             "layout": asdict(self.layout),
             "savepoint_path": self.savepoint_path,
             "cutover": self.cutover and self.cutover.isoformat(),
@@ -134,4 +133,5 @@ class JobState:
 
 
 def _states_of_record(buckets: DataFrame) -> DataFrame:
-    return buckets.where(F.col("key.bucket") >= 0).select(F.inline("value.states"))
+    columns = buckets.where(F.col("key.bucket") >= 0).select("value.states.*")
+    return columns.select(F.inline(F.arrays_zip(*columns.columns)))
