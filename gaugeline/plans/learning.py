@@ -38,8 +38,8 @@ def predict_retirement(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     sensors = retirement.labelled_sensors(inputs.table("reading_log"), inputs.table("sensor_log"), inputs.deny_list())
     sensors = materialize(sensors, "retirement-features")
-    if not sensors.isEmpty():
-        retirement.train(sensors).save(work_folder(spark, "retirement-model").path)
+    if model := retirement.train(sensors):
+        model.save(work_folder(spark, "retirement-model").path)
     return retirement.held_out_scores(sensors)
 
 
@@ -60,7 +60,7 @@ def reading_anomaly_scores(spark: SparkSession, data_dir: str, cutover: datetime
     )
     streams = replay.streams()
     streams["readings"] = anomalies.with_believable_clocks(streams["readings"])
-    state = JobState.open(processor, work / "checkpoint", replay.layout(saved_keys=profiles.count()))
+    state = JobState.open(processor, work / "checkpoint", replay.layout(saved_keys=profiles.count()), profiles)
     output = OutputLog(work / "scores", processor.output_schema)
-    replay.run(typed_job(state, output, profiles, **streams))
+    replay.run(typed_job(state, output, **streams))
     return output.read().drop("run_no")

@@ -9,10 +9,10 @@ import numpy as np
 import pandas as pd
 
 from gaugeline.functions.clock import micros
+from gaugeline.streaming.events import NEVER
 from gaugeline.streaming.frames import before, count, hold, smooth
 from gaugeline.streaming.gate import GatedProcessor
 from gaugeline.streaming.layout import Recall
-from gaugeline.streaming.processor import NEVER
 
 
 class SilenceAlerts(GatedProcessor):

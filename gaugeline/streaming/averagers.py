@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from gaugeline.functions.clock import micros
 from gaugeline.operators.entries import CONFIG_KINDS, entry, settings_copy, unnest_entries
 from gaugeline.schemas import AVERAGE, AVERAGER_CONFIG, FILTER_CONFIG, RESULTS, SETTINGS
-from gaugeline.streaming.events import EVENT_ORDER, with_blanks
+from gaugeline.streaming.events import EVENT_ORDER, NEVER, with_blanks
 from gaugeline.streaming.frames import before, hold, in_runs, smooth
 from gaugeline.streaming.gate import GatedProcessor
 from gaugeline.streaming.layout import Recall
-from gaugeline.streaming.processor import NEVER
 
 SAVED_COPIES = ", ".join(f"{kind} struct<sensor_name string, enabled boolean, unit string>" for kind in CONFIG_KINDS)
 

@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from gaugeline.functions.clock import epoch_micros
 from gaugeline.functions.validity import all_present, is_valid_reading, is_valid_update
 from gaugeline.schemas import LISTING, READING, UPDATE
+from gaugeline.streaming.frames import SQL_TYPES
 
 EVENT_ORDER = ("arrived", "kind", "seq")
+LONG_AGO, NEVER = -(2**63), 2**63 - 1
 
 # The columns of an event, with the value that stands in where a row has none. Nulls would make pandas
 # round bigints to doubles. ``arrived`` counts epoch microseconds, and a ``muted`` reading changes state
 # but gives no output. Stored state takes all of these, which sorts it ahead of any event.
 BLANK_EVENT = {
     "sensor_id": "",
-    "arrived": -(2**63),
+    "arrived": LONG_AGO,
     "kind": -1,
     "seq": 0,
     "timestamp_ms": 0,
@@ -48,7 +50,8 @@ def as_listings(deny_list: DataFrame) -> DataFrame:
 def with_blanks(rows: DataFrame, blanks: dict[str, object]) -> DataFrame:
     """Exactly the columns of ``blanks``, taken from ``rows`` as far as it has them."""
     present = set(rows.columns)
-    return rows.select(*(name if name in present else F.lit(blank).alias(name) for name, blank in blanks.items()))
+    missing = {name: F.lit(blank).cast(SQL_TYPES[type(blank)]) for name, blank in blanks.items() if name not in present}
+    return rows.withColumns(missing).select(*blanks)
 
 
 def _as_events(rows: DataFrame, kind: int) -> DataFrame:

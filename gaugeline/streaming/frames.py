@@ -5,7 +5,7 @@ They work down *runs*: the consecutive rows of one key, of which the first has `
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
 import numpy as np
@@ -14,15 +14,33 @@ import pyarrow as pa
 
 from gaugeline.functions.smoothing import halfway, restarted_levels
 
+SQL_TYPES = {str: "string", bool: "boolean", int: "bigint", float: "double"}
 
-def stack(frames: Sequence[pd.DataFrame], blanks: Mapping[str, Any]) -> pd.DataFrame:
+
+def arrays_of(blanks: Mapping[str, Any]) -> str:
+    """The schema that stores a frame with the columns of ``blanks`` as one array per column."""
+    return ", ".join(f"{name} array<{SQL_TYPES[type(blank)]}>" for name, blank in blanks.items())
+
+
+def to_arrays(rows: pd.DataFrame, blanks: Mapping[str, Any]) -> tuple[list, ...]:
+    return tuple(rows[name].tolist() for name in blanks)
+
+
+def from_arrays(arrays: Sequence[list], blanks: Mapping[str, Any]) -> pd.DataFrame:
+    """The inverse of ``to_arrays``. No arrays at all make an empty frame."""
+    columns = zip(blanks, arrays or [()] * len(blanks))
+    return pd.DataFrame({name: np.array(values, _dtype(blanks[name])) for name, values in columns}, copy=False)
+
+
+def stack(frames: Iterable[pd.DataFrame], blanks: Mapping[str, Any]) -> pd.DataFrame:
     """The ``frames`` one below the other. A column that one of them lacks is filled with its blank."""
+    frames = list(frames)
 
     def column(frame: pd.DataFrame, name: str) -> np.ndarray:
-        dtype = object if isinstance(blanks[name], str) else type(blanks[name])
+        dtype = _dtype(blanks[name])
         return frame[name].to_numpy(dtype) if name in frame else np.full(len(frame), blanks[name], dtype)
 
-    return pd.DataFrame({name: np.concatenate([column(frame, name) for frame in frames]) for name in blanks})
+    return pd.DataFrame({name: np.concatenate([column(one, name) for one in frames]) for name in blanks}, copy=False)
 
 
 def in_runs(rows: pd.DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> pd.DataFrame:
@@ -70,6 +88,10 @@ def smooth(
     hold(rows, where, **{name: levels})
 
 
+def _dtype(blank: Any) -> type:
+    return object if isinstance(blank, str) else type(blank)
+
+
 def _codes(column: pd.Series) -> np.ndarray:
     """Numbers that are equal where the values are. Pandas' own compare text only up to a NUL character."""
     if column.dtype != object:

@@ -4,72 +4,98 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import timedelta
+from typing import Any
 
 import pandas as pd
-from pyspark.sql.streaming import StatefulProcessorHandle
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
+from pyspark.sql.types import StructType
 
 from gaugeline.functions.clock import micros
 from gaugeline.schemas import READING, RESULTS, UPDATE
 from gaugeline.streaming.averagers import Averager
-from gaugeline.streaming.events import BLANK_EVENT, EVENT_ORDER
-from gaugeline.streaming.frames import before, hold, in_runs
-from gaugeline.streaming.processor import NEVER, Bucket, arrays_of
+from gaugeline.streaming.events import BLANK_EVENT, EVENT_ORDER, LONG_AGO
+from gaugeline.streaming.frames import arrays_of, before, from_arrays, hold, in_runs, stack, to_arrays
 
+PAGES_VARIABLE = "held_pages"
 PAGE_COLUMNS = {name: BLANK_EVENT[name] for name in ("sensor_id", *EVENT_ORDER, "timestamp_ms", "raw_value", "muted")}
 
 
 class HoldingAverager(Averager):
-    """A reading also counts if its sensor's first update comes within ``patience`` and is enabled.
-
-    Waiting readings are stored in pages of ``page_rows``, so however many there are, only one page at a
-    time is in memory. A page is filed under the deadline and ``seq`` of its last reading, and goes when
-    that deadline has passed.
-    """
+    """A reading also counts if its sensor's first update comes within ``patience`` and is enabled."""
 
     name = "holding-averager"
     output_schema = f"{RESULTS}, held boolean"
-    blank_state = Averager.blank_state | {"announced": BLANK_EVENT["arrived"]}
+    blank_state = Averager.blank_state | {"announced": LONG_AGO}
 
     def __init__(self, patience: timedelta, page_rows: int = 10_000) -> None:
         self.timeout, self.page_rows = micros(patience), page_rows
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        super().init(handle)
-        self.pages = handle.getMapState("held_pages", "due bigint, seq bigint", arrays_of(PAGE_COLUMNS))
-
     def accepted(self, rows: pd.DataFrame) -> pd.Series:
         accepted = super().accepted(rows)
         hold(rows, (rows.kind == UPDATE) & ~before(rows, "known", False), announced=rows.arrived)
         rows["held"] = rows.arrived < rows.announced
         return accepted & (rows.announced <= rows.arrived + self.timeout)
 
-    def take_in(self, bucket: Bucket, events: pd.DataFrame, now: int) -> Iterator[pd.DataFrame]:
-        """First announcements go ahead, then the readings that waited for them, then all of ``events``."""
-        updates = in_runs(_of_strangers(events, UPDATE, bucket), self.key, EVENT_ORDER)
-        announcements = updates[updates.opens]
-        if not announcements.empty:
-            yield from super().take_in(bucket, announcements, now)
-        for due, seq in sorted(self.pages.keys()):
-            if not announcements.empty:
-                page = pd.DataFrame(dict(zip(PAGE_COLUMNS, self.pages.getValue((due, seq)))))
-                yield from super().take_in(bucket, page[page.sensor_id.isin(announcements.sensor_id)], now)
-            if due < now:
-                self.pages.removeKey((due, seq))
-        yield from super().take_in(bucket, events, now)
+    def with_state(self, buckets: GroupedData, output_schema: StructType) -> DataFrame:
+        return buckets.transformWithStateInPandas(WaitingRoom(self), output_schema, "Append", "EventTime")
 
-        waiting = _of_strangers(events, READING, bucket)
-        self._store(waiting[waiting.arrived + self.timeout >= now].sort_values(list(EVENT_ORDER)))
 
-    def next_deadline(self, states: pd.DataFrame) -> int:
-        return min((due for due, _seq in self.pages.keys()), default=NEVER)
+class WaitingRoom(StatefulProcessor):
+    """Keeps a bucket's state and its waiting readings, of which there can be too many for one stored value.
 
-    def _store(self, waiting: pd.DataFrame) -> None:
-        for start in range(0, len(waiting), self.page_rows):
-            page = waiting.iloc[start : start + self.page_rows]
-            key = int(page.arrived.iloc[-1]) + self.timeout, int(page.seq.iloc[-1])
-            self.pages.updateValue(key, tuple(page[name].tolist() for name in PAGE_COLUMNS))
+    They lie in a map of pages, so only one page at a time is in memory. A page is filed under the
+    deadline and ``seq`` of its last reading, and a timer removes it when that deadline has passed.
+    """
 
+    def __init__(self, averager: HoldingAverager) -> None:
+        self.averager = averager
 
-def _of_strangers(events: pd.DataFrame, kind: int, bucket: Bucket) -> pd.DataFrame:
-    """The ``events`` of one ``kind`` whose sensor the bucket has no settings for."""
-    return events[(events.kind == kind) & ~events.sensor_id.isin(bucket.states.sensor_id[bucket.states.known])]
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.states = handle.getValueState("states", arrays_of(self.averager.state_columns))
+        self.pages = handle.getMapState(PAGES_VARIABLE, "due bigint, seq bigint", arrays_of(PAGE_COLUMNS))
+
+    def handleInputRows(
+        self, key: Any, rows: Iterator[pd.DataFrame], timerValues: TimerValues
+    ) -> Iterator[pd.DataFrame]:
+        events, columns = stack(rows, BLANK_EVENT), self.averager.state_columns
+        states, now = from_arrays(self.states.get(), columns), int(events.arrived.max())
+        for part in self._with_released(events, _of_strangers(events, UPDATE, states)):
+            states, output = self.averager.take_in(states, part, now)
+            yield output
+        self.states.update(to_arrays(states, columns))
+        waiting = _of_strangers(events, READING, states)
+        self._file(waiting[waiting.arrived + self.averager.timeout >= now].sort_values(list(EVENT_ORDER)))
+
+    def handleExpiredTimer(
+        self, key: Any, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Iterator[pd.DataFrame]:
+        for due, seq in list(self.pages.keys()):
+            if due < timerValues.getCurrentWatermarkInMs():
+                self.pages.removeKey((due, seq))
+        return iter(())
+
+    def _with_released(self, events: pd.DataFrame, new_updates: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        """First announcements go ahead, then the readings that waited for them, then all of ``events``."""
+        if not new_updates.empty:
+            new_updates = in_runs(new_updates, self.averager.key, EVENT_ORDER)
+            yield new_updates[new_updates.opens]
+            for page_key in sorted(self.pages.keys()):
+                page = from_arrays(self.pages.getValue(page_key), PAGE_COLUMNS)
+                yield page[page.sensor_id.isin(new_updates.sensor_id)]
+        yield events
+
+    def _file(self, waiting: pd.DataFrame) -> None:
+        for start in range(0, len(waiting), self.averager.page_rows):
+            page = waiting.iloc[start : start + self.averager.page_rows]
+            due = int(page.arrived.iloc[-1]) + self.averager.timeout
+            self.pages.updateValue((due, int(page.seq.iloc[-1])), to_arrays(page, PAGE_COLUMNS))
+        if not waiting.empty:
+            self.handle.registerTimer(due + 1)
+
+
+def _of_strangers(events: pd.DataFrame, kind: int, states: pd.DataFrame) -> pd.DataFrame:
+    """The ``events`` of one ``kind`` whose sensor has no settings in ``states``."""
+    return events[(events.kind == kind) & ~events.sensor_id.isin(states.sensor_id[states.known])]

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import delay_ms, epoch_micros, floor_div, from_epoch_micros, micros
 from gaugeline.functions.validity import is_valid_reading, is_valid_update
-from gaugeline.operators import codec, settings, sketches
+from gaugeline.operators import settings, sketches
+from gaugeline.operators.codec import QUARANTINE, READING_FORMAT, SENSOR_FORMAT, to_published
 from gaugeline.schemas import PUBLISHED, READING_COLUMNS, RESULT_COLUMNS, column_names
 from gaugeline.sources.folder import Folder
 from gaugeline.sources.output import OutputLog, Sink
@@ -39,26 +40,28 @@ def message_output(folder: Folder) -> OutputLog:
 
 
 def quarantine_output(folder: Folder) -> OutputLog:
-    return OutputLog(folder, codec.QUARANTINE)
+    return OutputLog(folder, QUARANTINE)
 
 
 def message_job(
     state: JobState, output: OutputLog, quarantine: OutputLog, readings: DataFrame, updates: DataFrame
 ) -> StreamJob:
     """The main job, from two streams of raw messages to JSON results. Invalid messages never reach the state."""
-    results = state.process(readings=codec.READING_FORMAT.decode(readings), updates=codec.SENSOR_FORMAT.decode(updates))
-    rejects = codec.quarantine(state.from_cutover(readings), state.from_cutover(updates))
+    readings = READING_FORMAT.inspect(state.from_cutover(readings))
+    updates = SENSOR_FORMAT.inspect(state.from_cutover(updates))
+    results = state.process(readings=READING_FORMAT.valid(readings), updates=SENSOR_FORMAT.valid(updates))
+    rejects = READING_FORMAT.invalid(readings).union(SENSOR_FORMAT.invalid(updates))
     is_reject, job_id = F.col("reason").isNotNull(), state.checkpoint.job_id()
     sink = fan_out(
-        _taking(lambda rows: codec.to_published(rows.where(~is_reject).select(*RESULT_COLUMNS)), output.begin_run(job_id)),
+        _taking(lambda rows: to_published(rows.where(~is_reject).select(*RESULT_COLUMNS)), output.begin_run(job_id)),
         _taking(lambda rows: rows.where(is_reject).select(*rejects.columns), quarantine.begin_run(job_id)),
     )
     return state.job(results.unionByName(rejects, allowMissingColumns=True), sink)
 
 
-def typed_job(state: JobState, output: OutputLog, initial: DataFrame | None = None, **streams: DataFrame) -> StreamJob:
+def typed_job(state: JobState, output: OutputLog, **streams: DataFrame) -> StreamJob:
     """Any processor on streams of typed ``readings``, ``updates`` and ``listings``, publishing its rows as they are."""
-    return state.job(state.process(initial, **streams), output.begin_run(state.checkpoint.job_id()))
+    return state.job(state.process(**streams), output.begin_run(state.checkpoint.job_id()))
 
 
 def gate_job(
@@ -98,7 +101,7 @@ def archive_job(checkpoint: Checkpoint, archive: OutputLog, readings: DataFrame,
         stamped_on_ingestion(messages).select(
             F.lit(message_format.queue).alias("queue"), "seq", "payload", F.col("arrival").alias("ingested_at")
         )
-        for message_format, messages in ((codec.READING_FORMAT, readings), (codec.SENSOR_FORMAT, updates))
+        for message_format, messages in ((READING_FORMAT, readings), (SENSOR_FORMAT, updates))
     )
     return StreamJob("archive", reading_part.union(sensor_part), archive.begin_run(checkpoint.job_id()), checkpoint)
 

@@ -2,46 +2,26 @@
 
 from __future__ import annotations
 
-from abc import abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+import warnings
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator, Sequence
 from typing import Any, ClassVar
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampNTZType
 
 from gaugeline.functions.clock import from_epoch_micros
 from gaugeline.schemas import LISTING, column_names
-from gaugeline.streaming.events import BLANK_EVENT, EVENT_ORDER, with_blanks
-from gaugeline.streaming.frames import in_runs, stack
+from gaugeline.streaming.events import BLANK_EVENT, EVENT_ORDER, LONG_AGO, NEVER, with_blanks
+from gaugeline.streaming.frames import arrays_of, from_arrays, in_runs, stack, to_arrays
 from gaugeline.streaming.layout import Recall, StateLayout
 
-STATE_VARIABLE = "bucket_state"
-OUTPUT_BATCH_ROWS = 10_000
-NEVER = 2**63 - 1
-SQL_TYPES = {str: "string", bool: "boolean", int: "bigint", float: "double"}
 
-
-def arrays_of(blanks: Mapping[str, Any]) -> str:
-    """The schema that stores a frame with the columns of ``blanks`` as one array per column."""
-    return ", ".join(f"{name} array<{SQL_TYPES[type(blank)]}>" for name, blank in blanks.items())
-
-
-@dataclass
-class Bucket:
-    """What is stored under one of Spark's keys. ``deadline`` is the one that its timer is set for."""
-
-    states: pd.DataFrame
-    last_arrival: int | None = None
-    deadline: int = NEVER
-
-
-class BucketProcessor(StatefulProcessor):
+class BucketProcessor(ABC):
     """Keeps one row of state per value of ``key``, and works on a whole bucket of keys at once.
 
     Each stored row is put in front of its key's new events. ``advance`` fills in columns down those
@@ -70,95 +50,67 @@ class BucketProcessor(StatefulProcessor):
     def state_columns(self) -> dict[str, Any]:
         return {name: BLANK_EVENT[name] for name in self.key} | self.blank_state
 
-    def apply(self, events: DataFrame, layout: StateLayout, initial: DataFrame | None = None) -> DataFrame:
-        """The output for a stream of events. ``initial`` has rows of state, of which blank columns may be missing."""
+    def apply(self, events: DataFrame, layout: StateLayout, seed: DataFrame | None = None) -> DataFrame:
+        """The output for a stream of events. The stream ``seed`` brings rows of state in the first micro-batch."""
         placed = layout.place_events(events, self.key, self.recall, self.timeout)
-        if initial is not None:
-            initial = layout.place_state(with_blanks(initial, self.state_columns), self.key).groupBy("bucket")
+        if seed is not None:
+            columns = BLANK_EVENT | self.blank_state | {"bucket": 0}
+            placed = with_blanks(placed, columns).union(with_blanks(layout.place_state(seed, self.key), columns))
         if self.timeout:
-            # Watermarks count milliseconds. Reading microseconds as such keeps deadlines exact, and since
-            # the column goes before the state operator, no event is ever discarded as late.
-            clocked = placed.withColumn("clock", F.timestamp_millis("arrived"))
-            placed = clocked.withWatermark("clock", "0 seconds").drop("clock")
+            placed = _with_arrival_clock(placed)
 
         schema = StructType.fromDDL(self.output_schema)
         times = [field.name for field in schema if field.dataType == TimestampNTZType()]
         doubles = [field.name for field in schema if field.dataType == DoubleType()]
-        output = placed.groupBy("bucket").transformWithStateInPandas(
-            self,
-            StructType([StructField(field.name, LongType()) if field.name in times else field for field in schema]),
-            outputMode="Append",
-            timeMode="EventTime" if self.timeout else "None",
-            initialState=initial,
-        )
+        in_pandas = [StructField(field.name, LongType()) if field.name in times else field for field in schema]
+        output = self.with_state(placed.groupBy("bucket"), StructType(in_pandas))
         # No processor gives a null double, but pandas hands NaN back as one.
         restored = {name: F.coalesce(name, F.lit(float("nan"))) for name in doubles}
         return output.withColumns(restored | {name: from_epoch_micros(F.col(name)) for name in times})
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        schema = f"states struct<{arrays_of(self.state_columns)}>, last_arrival bigint, deadline bigint"
-        self.handle, self.stored = handle, handle.getValueState(STATE_VARIABLE, schema)
-
-    def handleInitialState(self, key: Any, initialState: pd.DataFrame, timerValues: TimerValues) -> None:
-        bucket = self._load()
-        bucket.states = stack([bucket.states, initialState], self.state_columns)
-        self._save(bucket)
-
-    def handleInputRows(
-        self, key: Any, rows: Iterator[pd.DataFrame], timerValues: TimerValues
-    ) -> Iterator[pd.DataFrame]:
-        # One bucket's share of one micro-batch. Lanes keep it small whatever a single sensor sends.
-        events = stack(list(rows), BLANK_EVENT)
-        if events.empty:
-            return
-        bucket, now = self._load(), int(events.arrived.max())
-        bucket.last_arrival = now if bucket.last_arrival is None else max(now, bucket.last_arrival)
-        yield from self.take_in(bucket, events, now)
-        self._save(bucket)
-
-    def handleExpiredTimer(
-        self, key: Any, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
-    ) -> Iterator[pd.DataFrame]:
-        bucket = self._load()
-        bucket.deadline = NEVER
-        yield from self.take_in(bucket, stack([pd.DataFrame()], BLANK_EVENT), timerValues.getCurrentWatermarkInMs())
-        self._save(bucket)
-
-    def take_in(self, bucket: Bucket, events: pd.DataFrame, now: int) -> Iterator[pd.DataFrame]:
-        """Advance ``bucket`` by ``events`` and up to the time ``now``, and yield the output."""
-        rows = in_runs(stack([bucket.states, events], BLANK_EVENT | self.blank_state), self.key, self.order)
+    def with_state(self, buckets: GroupedData, output_schema: StructType) -> DataFrame:
+        """Run over the buckets. Spark stores one value for each, in which every column of state is an array."""
+        stored = f"states struct<{arrays_of(self.state_columns)}>, last_arrival bigint"
+        timeout = GroupStateTimeout.EventTimeTimeout if self.timeout else GroupStateTimeout.NoTimeout
+        return buckets.applyInPandasWithState(self.update_bucket, output_schema, stored, "append", timeout)
+
+    def update_bucket(self, _bucket: tuple, frames: Iterable[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
+        """Take in one bucket's share of one micro-batch, which lanes keep small whatever a single sensor sends."""
+        # Spark pads the output with empty frames, about which pandas would warn in every task.
+        warnings.filterwarnings("ignore", "The behavior of DataFrame concatenation", FutureWarning)
+        arrays, last_arrival = stored.get if stored.exists else ((), LONG_AGO)
+        events = stack(frames, BLANK_EVENT | self.blank_state)
+        last_arrival = int(events.arrived.to_numpy().max(initial=last_arrival))
+        now = stored.getCurrentWatermarkMs() if stored.hasTimedOut else last_arrival
+
+        states, output = self.take_in(from_arrays(arrays, self.state_columns), events, now)
+        stored.update((to_arrays(states, self.state_columns), last_arrival))
+        if self.expiring and (deadline := int(states.due.to_numpy().min(initial=NEVER))) != NEVER:
+            stored.setTimeoutTimestamp(max(deadline, stored.getCurrentWatermarkMs(), 1))
+        yield output
+
+    def take_in(self, states: pd.DataFrame, events: pd.DataFrame, now: int) -> tuple[pd.DataFrame, pd.DataFrame]:
+        """The states after ``events`` and at the time ``now``, and the output on the way there."""
+        rows = in_runs(stack([states, events], BLANK_EVENT | self.blank_state), self.key, self.order)
         # A listing erases its sensor's state by opening a run that has none.
         rows["opens"] |= rows.kind == LISTING
         rows = self.advance(rows, now)
-        bucket.states = self._worth_keeping(rows.loc[rows.closes, list(self.state_columns)], now)
-
-        output = rows.loc[rows.answered & ~rows.muted, list(column_names(self.output_schema))]
-        for start in range(0, len(output), OUTPUT_BATCH_ROWS):
-            yield output.iloc[start : start + OUTPUT_BATCH_ROWS]
-
-    def next_deadline(self, states: pd.DataFrame) -> int:
-        """When the bucket needs looking at even if it gets no event."""
-        return int(states.due.to_numpy().min(initial=NEVER)) if self.expiring else NEVER
+        states = self._worth_keeping(rows.loc[rows.closes, list(self.state_columns)], now)
+        return states, rows.loc[rows.answered & ~rows.muted, list(column_names(self.output_schema))]
 
     def _worth_keeping(self, states: pd.DataFrame, now: int) -> pd.DataFrame:
         expired = {name: np.where(states.due < now, self.blank_state[name], states[name]) for name in self.expiring}
         states = states.assign(**expired)
         return states[np.any([states[name] != blank for name, blank in self.blank_state.items()], axis=0)]
 
-    def _load(self) -> Bucket:
-        stored = self.stored.get()
-        if stored is None:
-            return Bucket(stack([pd.DataFrame()], self.state_columns))
-        columns, last_arrival, deadline = stored
-        states = pd.DataFrame(dict(zip(self.state_columns, columns)), dtype=object)
-        return Bucket(stack([states], self.state_columns), last_arrival, deadline)
-
-    def _save(self, bucket: Bucket) -> None:
-        deadline = self.next_deadline(bucket.states)
-        if deadline != bucket.deadline:
-            if bucket.deadline != NEVER:
-                self.handle.deleteTimer(bucket.deadline + 1)
-            if deadline != NEVER:
-                self.handle.registerTimer(deadline + 1)
-        columns = tuple(bucket.states[name].tolist() for name in self.state_columns)
-        self.stored.update((columns, bucket.last_arrival, deadline))
+
+def _with_arrival_clock(events: DataFrame) -> DataFrame:
+    """Let the watermark follow the latest arrival, to drive timeouts and nothing else.
+
+    Watermarks count milliseconds; reading microseconds as such keeps deadlines exact. Spark would also
+    discard events behind the watermark, so it gets to see the marked column without any values.
+    """
+    clock = F.timestamp_millis(F.when(F.col("arrived") > 0, F.col("arrived")))
+    clocked = events.withColumn("clock", clock).withWatermark("clock", "0 seconds")
+    blank = F.lit(None).cast("timestamp").alias("clock", metadata=clocked.schema["clock"].metadata)
+    return clocked.select(*events.columns, blank)

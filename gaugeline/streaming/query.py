@@ -46,10 +46,9 @@ class Checkpoint:
         _version, _settings, *offsets = (self.folder / "offsets").read_text(str(batch_id)).splitlines()
         return [None if offset == "-" else json.loads(offset) for offset in offsets]
 
-    def read_state(self, variable: str, batch_id: int) -> DataFrame:
-        """The ``key`` and ``value`` of a state variable as that batch committed them. The job may be running."""
-        reader = self.folder.spark.read.format("statestore")
-        return reader.options(stateVarName=variable, batchId=batch_id).load(self.folder.path)
+    def read_state(self, batch_id: int, **options: str) -> DataFrame:
+        """Each ``key`` and ``value`` of the state as that batch committed it. The job may be running."""
+        return self.folder.spark.read.format("statestore").options(batchId=batch_id, **options).load(self.folder.path)
 
 
 @dataclass(frozen=True)

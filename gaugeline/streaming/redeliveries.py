@@ -19,8 +19,9 @@ from gaugeline.functions.clock import epoch_micros, floor_div, micros
 from gaugeline.functions.runs import run_starts
 from gaugeline.functions.validity import is_valid_reading
 from gaugeline.schemas import READING, READINGS
+from gaugeline.streaming.events import NEVER
 from gaugeline.streaming.frames import before, hold
-from gaugeline.streaming.processor import NEVER, BucketProcessor
+from gaugeline.streaming.processor import BucketProcessor
 
 
 class RedeliveryFilter(BucketProcessor):

@@ -11,7 +11,7 @@ import math
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime, timedelta
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from gaugeline.streaming.query import StreamJob
 
 BATCH_ROWS_SETTING = "spark.gaugeline.replayBatchRows"
 BATCH_ROWS_PER_CORE = 250_000
-MIN_FILE_ROWS = 10_000
+MIN_FILE_ROWS = 15_000
 
 # Within one instant the feeds are played in this order.
 FEEDS = ("listings", "updates", "readings")
@@ -38,13 +38,8 @@ class Replay:
     def __init__(self, folder: Folder, feeds: Mapping[str, DataFrame]) -> None:
         self.folder, self.feeds = folder, feeds
         self.rows = _union([rows.withColumn("feed", F.lit(FEEDS.index(name))) for name, rows in feeds.items()])
-        extent = self.rows.agg(
-            *(F.count_if(F.col("feed") == FEEDS.index(name)).alias(name) for name in FEEDS),
-            F.stddev_pop(epoch_micros(F.col("arrival"))).alias("deviation"),
-        ).first()
-        self.sizes = {name: extent[name] for name in FEEDS}
-        # How long a steady flow with that deviation would last. A few stray arrivals hardly change it.
-        self.duration = max(1.0, math.sqrt(12) * (extent.deviation or 0)) * MICROSECOND
+        counts = dict(self.rows.groupBy("feed").count().collect())
+        self.sizes = {name: counts.get(number, 0) for number, name in enumerate(FEEDS)}
         self._slices: list[tuple[str, list[str]]] = []
         self._slices_before_cutover = self._delivered = 0
 
@@ -106,19 +101,25 @@ class Replay:
         chunk = self.duration * (layout.best_chunk_rows(hottest / len(self._slices)) / hottest)
         return replace(layout, hot_sensors=sorted(hot), chunk_size=max(1, micros(chunk)))
 
+    @cached_property
+    def duration(self) -> timedelta:
+        """How long a steady flow with the same spread of arrivals would last. A few strays hardly change it."""
+        deviation = self.rows.agg(F.stddev_pop(epoch_micros(F.col("arrival")))).first()[0]
+        return max(1.0, math.sqrt(12) * (deviation or 0)) * MICROSECOND
+
     def readings_per(self, span: timedelta) -> int:
         """How many readings arrive in ``span``, on average."""
         return math.ceil(self.sizes["readings"] * min(1.0, span / self.duration))
 
     def _stage(self, rows: DataFrame, slices: int) -> Replay:
-        spark, staged = self.folder.spark, self.folder / "staged"
-        slice_rows = sum(self.sizes.values()) // slices
-        files = max(1, min(spark.sparkContext.defaultParallelism, slice_rows // MIN_FILE_ROWS))
+        cores, staged = self.folder.spark.sparkContext.defaultParallelism, self.folder / "staged"
+        files = [max(1, min(cores, self.sizes[name] // (slices * MIN_FILE_ROWS))) for name in FEEDS]
+        writer = F.col("slice") * max(files) + F.pmod(F.hash("seq", "arrival"), F.lit(files)[F.col("feed")])
         label = F.concat(F.when(F.col("late"), "later-").otherwise("earlier-"), F.lpad("slice", 6, "0"))
         (
-            rows.withColumn("slice", label)
+            rows.repartitionById(slices * max(files), writer)
+            .withColumn("slice", label)
             .drop("late")
-            .repartition(slices * files, "slice", F.pmod(F.xxhash64("seq", "arrival"), 4 * files))
             .write.partitionBy("slice", "feed")
             .parquet(staged.path)
         )

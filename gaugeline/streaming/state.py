@@ -8,39 +8,43 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import from_epoch_micros, moment
+from gaugeline.functions.clock import EPOCH, MICROSECOND, moment
 from gaugeline.sources.folder import Folder
 from gaugeline.sources.output import Sink
+from gaugeline.sources.queues import read_queue
 from gaugeline.sources.savepoints import Savepoint, SavepointStore
 from gaugeline.streaming.averagers import Averager
-from gaugeline.streaming.events import event_stream, with_blanks
+from gaugeline.streaming.events import LONG_AGO, event_stream, with_blanks
+from gaugeline.streaming.frames import SQL_TYPES
 from gaugeline.streaming.layout import StateLayout
-from gaugeline.streaming.processor import STATE_VARIABLE, BucketProcessor
+from gaugeline.streaming.processor import BucketProcessor
 from gaugeline.streaming.query import Checkpoint, StreamJob
 
 SETUP = "setup.json"
+SEED = "seed"
 
 
 @dataclass(frozen=True)
 class JobState:
     """A processor's state in a checkpoint.
 
-    What the job was set up with (its layout, and any savepoint and cutover) is kept in the checkpoint
-    too. A restart needs only the folder, and can't lose state by being given other arguments.
+    What the job was set up with is kept in the checkpoint too: its layout, any cutover, and a copy of
+    the state that it starts from, the *seed*, which covers arrivals up to ``seed_last_arrival``. A restart
+    needs only the folder, and can't lose state by being given other arguments.
     """
 
     processor: BucketProcessor
     checkpoint: Checkpoint
     layout: StateLayout
-    savepoint_path: str | None = None
     cutover: datetime | None = None
+    seed_last_arrival: datetime | None = None
 
     @classmethod
-    def open(cls, processor: BucketProcessor, folder: Folder, layout: StateLayout) -> JobState:
-        """The state in ``folder``, or empty state with ``layout`` if the job has never run there."""
+    def open(cls, processor: BucketProcessor, folder: Folder, layout: StateLayout, seed: DataFrame | None = None) -> JobState:
+        """The state in ``folder``. If the job has never run there, new state with ``layout`` and the rows of ``seed``."""
         if (folder / SETUP).exists():
             return cls.existing(processor, folder)
-        return cls(processor, Checkpoint(folder), layout)._set_up()
+        return cls(processor, Checkpoint(folder), layout)._set_up(seed)
 
     @classmethod
     def existing(cls, processor: BucketProcessor, folder: Folder) -> JobState:
@@ -49,8 +53,8 @@ class JobState:
         setup = folder.read_json(SETUP)
         if setup["processor"] != processor.name:
             raise ValueError(f"{folder.path} holds the state of {setup['processor']}, not of {processor.name}")
-        cutover = setup["cutover"] and datetime.fromisoformat(setup["cutover"])
-        return cls(processor, Checkpoint(folder), StateLayout(**setup["layout"]), setup["savepoint_path"], cutover)
+        times = (setup[name] and datetime.fromisoformat(setup[name]) for name in ("cutover", "seed_last_arrival"))
+        return cls(processor, Checkpoint(folder), StateLayout(**setup["layout"]), *times)
 
     @classmethod
     def resume(
@@ -65,73 +69,68 @@ class JobState:
             raise ValueError("resuming from a savepoint requires a cutover")
         if savepoint.last_arrival is not None and cutover <= savepoint.last_arrival:
             raise ValueError(f"the cutover must lie after {savepoint.last_arrival}, which the savepoint covers")
-        return cls(processor, Checkpoint(folder), layout, savepoint.folder.path, cutover)._set_up()
+        state = cls(processor, Checkpoint(folder), layout, cutover, savepoint.last_arrival)
+        return state._set_up(processor.from_entries(savepoint.entries()))
 
     def from_cutover(self, rows: DataFrame) -> DataFrame:
         return rows if self.cutover is None else rows.where(F.col("arrival") >= moment(self.cutover))
 
-    def process(self, initial: DataFrame | None = None, **streams: DataFrame) -> DataFrame:
-        """The processor's output for the streams that ``event_stream`` takes.
-
-        Until a batch is committed, state starts from the savepoint, or from the rows of ``initial``.
-        """
-        if self.checkpoint.last_batch() is not None:
-            initial = None
-        elif self.savepoint_path is not None:
-            initial = self.processor.from_entries(self._savepoint().entries())
+    def process(self, **streams: DataFrame) -> DataFrame:
+        """The processor's output for the streams that ``event_stream`` takes."""
         events = event_stream(**{name: self.from_cutover(rows) for name, rows in streams.items()})
-        return self.processor.apply(events, self.layout, initial)
+        seed = read_queue(self._seed, self._seed_schema) if self._seed.exists() else None
+        return self.processor.apply(events, self.layout, seed)
 
     def job(self, rows: DataFrame, sink: Sink) -> StreamJob:
         return StreamJob(self.processor.name, rows, sink, self.checkpoint, parallelism=self.layout.parallelism)
 
-    def read(self) -> DataFrame:
-        """The committed state as a table of the processor's ``state_columns``."""
-        batch_id = self.checkpoint.last_batch()
-        if batch_id is None:
-            return with_blanks(self.checkpoint.folder.spark.range(0), self.processor.state_columns)
-        return _states_of_record(self.checkpoint.read_state(STATE_VARIABLE, batch_id))
-
-    def entries(self) -> DataFrame:
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """The state after a committed batch, by default the last, as a table of the processor's ``state_columns``."""
+        spark, batch_id = self._seed.spark, self.checkpoint.last_batch() if batch_id is None else batch_id
+        if batch_id is not None:
+            columns = self._buckets(batch_id).where(F.col("bucket") >= 0).select("states.*")
+            return columns.select(F.inline(F.arrays_zip(*columns.columns)))
+        if self._seed.exists():
+            return spark.read.schema(self._seed_schema).parquet(self._seed.path)
+        return with_blanks(spark.range(0), self.processor.state_columns)
+
+    def entries(self, batch_id: int | None = None) -> DataFrame:
         """An averager's committed state as savepoint entries."""
-        if self.savepoint_path is not None and self.checkpoint.last_batch() is None:
-            return self._savepoint().entries()
-        return self.processor.to_entries(self.read())
+        return self.processor.to_entries(self.read(batch_id))
 
     def take_savepoint(self, store: SavepointStore) -> Savepoint:
-        """Save an averager's last committed state and the input position it covers. The job can go on."""
-        origin, batch_id = f"checkpoint {self.checkpoint.folder.path}", self.checkpoint.last_batch()
-        if batch_id is None:
-            return store.write(self.entries(), origin, self._savepoint().position if self.savepoint_path else {})
-
-        buckets = self.checkpoint.read_state(STATE_VARIABLE, batch_id)
-        last_arrival = buckets.agg(from_epoch_micros(F.max("value.last_arrival"))).first()[0]
-        if last_arrival is None and self.savepoint_path:
-            last_arrival = self._savepoint().last_arrival
-        position = {
-            "batch": batch_id,
-            "source_offsets": self.checkpoint.source_offsets(batch_id),
-            "last_arrival": last_arrival and last_arrival.isoformat(),
-        }
-        return store.write(self.processor.to_entries(_states_of_record(buckets)), origin, position)
-
-    def _savepoint(self) -> Savepoint:
-        return Savepoint.at(Folder(self.checkpoint.folder.spark, self.savepoint_path))
-
-    def _set_up(self) -> JobState:
+        """Save an averager's last committed state and the input position it covers. The job can go on meanwhile."""
+        batch_id, last_arrival, position = self.checkpoint.last_batch(), self.seed_last_arrival, {}
+        if batch_id is not None:
+            position = {"batch": batch_id, "source_offsets": self.checkpoint.source_offsets(batch_id)}
+            arrived = self._buckets(batch_id).agg(F.max(F.nullif("last_arrival", F.lit(LONG_AGO)))).first()[0]
+            last_arrival = last_arrival if arrived is None else EPOCH + arrived * MICROSECOND
+        position["last_arrival"] = last_arrival and last_arrival.isoformat()
+        return store.write(self.entries(batch_id), f"checkpoint {self.checkpoint.folder.path}", position)
+
+    def _buckets(self, batch_id: int) -> DataFrame:
+        return self.checkpoint.read_state(batch_id).select("key.bucket", "value.groupState.*")
+
+    @property
+    def _seed(self) -> Folder:
+        return self.checkpoint.folder / SEED
+
+    @property
+    def _seed_schema(self) -> str:
+        return ", ".join(f"{name} {SQL_TYPES[type(blank)]}" for name, blank in self.processor.state_columns.items())
+
+    def _set_up(self, seed: DataFrame | None) -> JobState:
         folder = self.checkpoint.folder
         if folder.names():
             raise FileExistsError(f"{folder.path} is in use, and new state needs a new checkpoint folder")
+        if seed is not None:
+            with self._seed.staged() as staging:
+                with_blanks(seed, self.processor.state_columns).write.parquet(staging.path)
         setup = {
             "processor": self.processor.name,
             "layout": asdict(self.layout),
-            "savepoint_path": self.savepoint_path,
             "cutover": self.cutover and self.cutover.isoformat(),
+            "seed_last_arrival": self.seed_last_arrival and self.seed_last_arrival.isoformat(),
         }
         folder.write_json(SETUP, setup)
         return self
-
-
-def _states_of_record(buckets: DataFrame) -> DataFrame:
-    columns = buckets.where(F.col("key.bucket") >= 0).select("value.states.*")
-    return columns.select(F.inline(F.arrays_zip(*columns.columns)))
