@@ -7,14 +7,15 @@ quote, so a field's *token* (its value read as text) shows its JSON type in the
 And the payload is put in front of an end marker, which the parser reaches only if the payload is
 exactly one value; having an unmarked key, the marker can't be forged.
 
-Most payloads hold just the expected keys, in order and without escapes. Their tokens are simply cut
-out, which takes a third of the time.
+Most payloads are *plain*: they hold just the expected keys, in order and without escapes or
+exponents. One match of a pattern proves such a payload valid and cuts out its values.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,9 +26,8 @@ from gaugeline.functions.validity import is_finite
 MARK = "s"
 JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+SHORT_INTEGER = r"0|-?[1-9][0-9]{0,17}+"
 BLANKS = r"[ \t\r\n]*+"
-# Captures a string up to its closing quote, a number or a boolean. The parser spells -0 as 0, so that is left to it.
-PLAIN_VALUE = rf'("[^"\\\x00-\x1f]*+(?=")|(?:(?!-0(?![.eE])){JSON_NUMBER}|true|false)(?!"))"?'
 ISO_INSTANT = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{3})?)Z\z"
 
 UNLIMITED = str(2**31 - 1)
@@ -41,19 +41,33 @@ STANDARD_JSON = {
 }
 
 
-def field_tokens(payload: Column, fields: Sequence[str]) -> Column:
+class JsonType(NamedTuple):
+    """What a field must hold. ``read`` converts any token, and ``plain`` captures the spellings that a cast can."""
+
+    name: str
+    sql_type: str
+    read: Callable[[Column], Column]
+    plain: str
+
+
+def plain_values(payload: Column, fields: Mapping[str, JsonType]) -> Column:
+    """An array for ``is_plain`` to test, which for a plain payload has the text of each field from index 1 on."""
+    members = ",".join(BLANKS.join(["", f'"{re.escape(key)}"', ":", kind.plain, ""]) for key, kind in fields.items())
+    plain_or_anything = rf"(?s)\A(?:{BLANKS}(\{{){members}\}}{BLANKS}\z|.*+)"
+    groups = '"'.join(f"${number + 1}" for number in range(len(fields) + 1))
+    return F.split(F.regexp_replace(payload, plain_or_anything, groups), '"')
+
+
+def is_plain(values: Column) -> Column:
+    return values[0].eqNullSafe("{")
+
+
+def field_tokens(payload: Column, fields: Iterable[str]) -> Column:
     """The tokens of ``fields``, to be taken out with ``token``; null unless ``payload`` is one JSON object.
 
     Only top-level keys count, and of a repeated key the last.
     """
-    members = ",".join(BLANKS.join(["", f'"{re.escape(field)}"', ":", PLAIN_VALUE, ""]) for field in fields)
-    plain_object = rf"\A{BLANKS}\{{{members}\}}{BLANKS}\z"
-    cut_out = [
-        F.replace(F.regexp_extract(payload, plain_object, group), F.lit('"'), F.lit(MARK)).alias(MARK + field)
-        for group, field in enumerate(fields, start=1)
-    ]
-    parsed = _only_object(payload, f"struct<{', '.join(f'`{MARK}{field}`: string' for field in fields)}, end: string>")
-    return F.when(payload.rlike(plain_object), F.struct(*cut_out, F.lit(None).alias("end"))).otherwise(parsed)
+    return _only_object(payload, f"struct<{', '.join(f'`{MARK}{field}`: string' for field in fields)}, end: string>")
 
 
 def token(tokens: Column, field: str) -> Column:
@@ -61,32 +75,21 @@ def token(tokens: Column, field: str) -> Column:
     return tokens[MARK + field]
 
 
-def all_tokens(payload: Column) -> Column:
-    """An array of ``(field, token)`` for every top-level key as written, repeats included; or null."""
+def members(payload: Column) -> Column:
+    """An array of ``(field, json_type)`` for every top-level key as written, repeats included; or null."""
     return F.transform(
         F.map_entries(_only_object(payload, "map<string, string>")),
-        lambda entry: F.struct(as_string(entry["key"]).alias("field"), entry["value"].alias("token")),
+        lambda entry: F.struct(as_string(entry["key"]).alias("field"), _type_name(entry["value"]).alias("json_type")),
     )
 
 
-def last_of_each_field(tokens: Column) -> Column:
-    """The result of ``all_tokens`` without the entries that a later one of the same key overrides."""
-    fields = tokens["field"]
+def last_of_each_field(members: Column) -> Column:
+    """The ``members`` that no later one of the same key overrides."""
+    fields = members["field"]
     without_repeats = F.filter(
-        tokens, lambda entry, place: ~F.array_contains(F.slice(fields, place + 2, F.size(fields)), entry["field"])
-    )
-    return F.when(F.size(F.array_distinct(fields)) == F.size(fields), tokens).otherwise(without_repeats)
-
-
-def json_type(token: Column) -> Column:
-    return (
-        F.when(token.isNull(), "null")
-        .when(token.startswith(MARK), "string")
-        .when(token.startswith("{"), "object")
-        .when(token.startswith("["), "array")
-        .when(token.isin("true", "false"), "boolean")
-        .otherwise("number")
+        members, lambda entry, place: ~F.array_contains(F.slice(fields, place + 2, F.size(fields)), entry["field"])
     )
+    return F.when(F.size(F.array_distinct(fields)) == F.size(fields), members).otherwise(without_repeats)
 
 
 def as_string(token: Column) -> Column:
@@ -124,6 +127,23 @@ def as_instant_millis(token: Column) -> Column:
     return epoch_millis(F.regexp_extract(as_string(token), ISO_INSTANT, 1).try_cast("timestamp_ntz"))
 
 
+TEXT = JsonType("string", "string", as_text, r'"([^"\\\x00-\x1f]*+)"')
+LONG = JsonType("number", "bigint", as_long, f"({SHORT_INTEGER})")
+DOUBLE = JsonType("number", "double", as_finite_double, rf"((?:{SHORT_INTEGER}|-0(?=\.))(?:\.[0-9]++)?+)")
+BOOLEAN = JsonType("boolean", "boolean", as_boolean, "(true|false)")
+
+
+def _type_name(token: Column) -> Column:
+    return (
+        F.when(token.isNull(), "null")
+        .when(token.startswith(MARK), "string")
+        .when(token.startswith("{"), "object")
+        .when(token.startswith("["), "array")
+        .when(token.isin("true", "false"), "boolean")
+        .otherwise("number")
+    )
+
+
 def _only_object(payload: Column, object_type: str) -> Column:
     marked = F.regexp_replace(payload, JSON_STRING, f'"{MARK}$1')
     wrapped = F.concat(F.lit('{"values":['), marked, F.lit(',{"end":true}]}'))

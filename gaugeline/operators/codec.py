@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions import strict_json
 from gaugeline.functions.fence import computed_once
+from gaugeline.functions.strict_json import BOOLEAN, DOUBLE, LONG, TEXT, JsonType
 from gaugeline.functions.validity import all_present
 from gaugeline.schemas import READING_COLUMNS
 
@@ -23,7 +24,7 @@ KEEP_NULL_FIELDS = {"ignoreNullFields": "false"}
 class Field(NamedTuple):
     key: str
     column: str
-    read: Callable[[Column], Column]
+    holds: JsonType
 
 
 @dataclass(frozen=True)
@@ -39,18 +40,27 @@ class MessageFormat:
 
     def inspect(self, messages: DataFrame) -> DataFrame:
         """Add the typed fields and ``reason``, which says why a message is invalid and is null if it isn't."""
-        tokens, payload = F.col("_tokens"), F.col("payload")
-        typed = {field.column: field.read(strict_json.token(tokens, field.key)) for field in self.fields}
+        plain, tokens, payload = F.col("_plain"), F.col("_tokens"), F.col("payload")
+        typed = [field.holds.read(strict_json.token(tokens, field.key)).alias(field.column) for field in self.fields]
         reason = (
             F.when(payload.isNull() | (payload == ""), "empty")
             .when(tokens.isNull(), "malformed")
             .when(_any_null(strict_json.token(tokens, key) for key in self.keys), "missing_field")
-            .when(_any_null(map(F.col, typed)), "bad_value")
+            .when(_any_null(typed), "bad_value")
         )
-        return self.with_tokens(messages).withColumns(typed).withColumn("reason", reason).drop("_tokens")
+        cut_out = [plain[n].cast(field.holds.sql_type).alias(field.column) for n, field in enumerate(self.fields, 1)]
+        outcome = F.when(strict_json.is_plain(plain), F.struct(*cut_out, F.lit(None).alias("reason")))
+        outcome = outcome.otherwise(F.struct(*typed, reason.alias("reason")))
+        inspected = self.with_tokens(messages).withColumn("_outcome", computed_once(outcome))
+        return inspected.select(*messages.columns, "_outcome.*")
+
+    def plain_values(self) -> Column:
+        return strict_json.plain_values(F.col("payload"), {field.key: field.holds for field in self.fields})
 
     def with_tokens(self, messages: DataFrame) -> DataFrame:
-        return messages.withColumn("_tokens", computed_once(strict_json.field_tokens(F.col("payload"), self.keys)))
+        """Add the ``_plain`` values and, for the messages that are not plain, the parsed ``_tokens``."""
+        tokens = F.when(~strict_json.is_plain(F.col("_plain")), strict_json.field_tokens(F.col("payload"), self.keys))
+        return messages.withColumn("_plain", self.plain_values()).withColumn("_tokens", tokens)
 
     def valid(self, inspected: DataFrame) -> DataFrame:
         return inspected.where(F.col("reason").isNull()).select("seq", "arrival", *(f.column for f in self.fields))
@@ -72,18 +82,18 @@ class MessageFormat:
 READING_FORMAT = MessageFormat(
     "readings",
     (
-        Field("id", "sensor_id", strict_json.as_text),
-        Field("timestamp", "timestamp_ms", strict_json.as_long),
-        Field("value", "raw_value", strict_json.as_finite_double),
+        Field("id", "sensor_id", TEXT),
+        Field("timestamp", "timestamp_ms", LONG),
+        Field("value", "raw_value", DOUBLE),
     ),
 )
 SENSOR_FORMAT = MessageFormat(
     "sensors",
     (
-        Field("id", "sensor_id", strict_json.as_text),
-        Field("name", "sensor_name", strict_json.as_text),
-        Field("enabled", "enabled", strict_json.as_boolean),
-        Field("unit", "unit", strict_json.as_text),
+        Field("id", "sensor_id", TEXT),
+        Field("name", "sensor_name", TEXT),
+        Field("enabled", "enabled", BOOLEAN),
+        Field("unit", "unit", TEXT),
     ),
 )
 RESULT_KEYS = {
@@ -132,9 +142,7 @@ def repair_readings(messages: DataFrame) -> DataFrame:
     """
     sensor_id, timestamp, value = (strict_json.token(F.col("_tokens"), key) for key in READING_FORMAT.keys)
     instant, quoted = strict_json.as_instant_millis(timestamp), strict_json.as_quoted_double(value)
-    repaired = READING_FORMAT.with_tokens(messages).select(
-        "seq",
-        "arrival",
+    repaired = F.struct(
         strict_json.as_text(sensor_id).alias("sensor_id"),
         F.coalesce(instant, strict_json.as_long(timestamp)).alias("timestamp_ms"),
         F.coalesce(quoted, strict_json.as_finite_double(value)).alias("raw_value"),
@@ -143,19 +151,24 @@ def repair_readings(messages: DataFrame) -> DataFrame:
         .when(quoted.isNotNull(), "value")
         .alias("repaired"),
     )
-    return repaired.where(all_present("repaired", *READING_COLUMNS))
+    return (
+        READING_FORMAT.with_tokens(messages)
+        .withColumn("_repaired", computed_once(F.when(F.col("_tokens").isNotNull(), repaired)))
+        .select("seq", "arrival", "_repaired.*")
+        .where(all_present("repaired", *READING_COLUMNS))
+    )
 
 
 def field_census(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
     """Count the top-level keys that producers really send, by JSON type, to expose drift from the format."""
+    is_plain = F.col("is_plain")
+    expected = [F.struct(F.lit(f.key).alias("field"), F.lit(f.holds.name).alias("json_type")) for f in message_format.fields]
+    members = F.when(is_plain, F.array(*expected)).otherwise(strict_json.last_of_each_field(F.col("parsed")))
     return (
-        messages.select("arrival", computed_once(strict_json.all_tokens(F.col("payload"))).alias("tokens"))
-        .select("arrival", F.inline(strict_json.last_of_each_field(F.col("tokens"))))
-        .groupBy(
-            F.lit(message_format.queue).alias("queue"),
-            "field",
-            strict_json.json_type(F.col("token")).alias("json_type"),
-        )
+        messages.withColumn("is_plain", strict_json.is_plain(message_format.plain_values()))
+        .withColumn("parsed", F.when(~is_plain, strict_json.members(F.col("payload"))))
+        .select("arrival", F.inline(members))
+        .groupBy(F.lit(message_format.queue).alias("queue"), "field", "json_type")
         .agg(
             F.count("*").alias("messages"),
             F.min("arrival").alias("first_arrival"),
