@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,40 +32,40 @@ FEATURES = (
 
 
 def labelled_sensors(reading_log: DataFrame, sensor_log: DataFrame, deny_list: DataFrame) -> DataFrame:
-    """One row per sender in the unfiltered logs: its ``FEATURES`` as the vector ``features``, and ``retired``."""
+    """One row per sender in the unfiltered logs, with its ``FEATURES`` and the label ``retired``."""
     # Faults show as small shares, which the square root spreads out.
-    features = F.array(*(F.sqrt(F.coalesce(name, F.lit(0.0))) for name in FEATURES))
+    features = [F.sqrt(F.coalesce(name, F.lit(0.0))).alias(name) for name in FEATURES]
     return (
         _reading_behaviour(reading_log.dropna(subset="sensor_id"))
         .join(_update_behaviour(sensor_log), "sensor_id", "left")
         .join(retired_sensors(deny_list).withColumn("listed", F.lit(True)), "sensor_id", "left")
-        .select("sensor_id", F.col("listed").isNotNull().alias("retired"), array_to_vector(features).alias("features"))
+        .select("sensor_id", F.col("listed").isNotNull().alias("retired"), *features)
     )
 
 
-def train(sensors: DataFrame) -> LogisticRegressionModel:
-    return LogisticRegression(family="binomial", regParam=0.01, tol=1e-9).fit(
-        sensors.withColumn("label", F.col("retired").cast("double"))
+def train(sensors: DataFrame) -> LogisticRegressionModel | None:
+    """A model of ``labelled_sensors``, unless there are none to learn from."""
+    examples = sensors.select(
+        F.col("retired").cast("double").alias("label"), array_to_vector(F.array(*FEATURES)).alias("features")
     )
+    return None if sensors.isEmpty() else LogisticRegression(family="binomial", regParam=0.01, tol=1e-9).fit(examples)
 
 
-def score(model: LogisticRegressionModel, sensors: DataFrame) -> DataFrame:
-    return model.transform(sensors).select("sensor_id", "retired", vector_to_array("probability")[1].alias("score"))
+def likelihood(model: LogisticRegressionModel | None) -> Column:
+    """The model's score as plain arithmetic on the ``FEATURES``, so that no model has to travel to the executors."""
+    if model is None:
+        return F.lit(0.5)
+    weighted = (F.col(name) * weight for name, weight in zip(FEATURES, model.coefficients.toArray().tolist()))
+    return 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
 
 
 def held_out_scores(sensors: DataFrame) -> DataFrame:
     """Score every sensor with a model that was trained on the other folds, and so never saw its label."""
-    fold = F.pmod(F.xxhash64("sensor_id"), FOLDS)
-
-    def score_fold(number: int) -> DataFrame:
-        others, held_out = sensors.where(fold != number), sensors.where(fold == number)
-        if others.isEmpty():
-            return held_out.select("sensor_id", "retired", F.lit(0.5).alias("score"))
-        return score(train(others), held_out)
-
+    fold = F.pmod(F.hash("sensor_id"), FOLDS)
     with ThreadPoolExecutor(FOLDS) as pool:
-        folds = pool.map(inheritable_thread_target(sensors.sparkSession)(score_fold), range(FOLDS))
-        return reduce(DataFrame.union, folds)
+        training_sets = [sensors.where(fold != number) for number in range(FOLDS)]
+        models = pool.map(inheritable_thread_target(sensors.sparkSession)(train), training_sets)
+        return sensors.select("sensor_id", "retired", F.array(*map(likelihood, models))[fold].alias("score"))
 
 
 def _reading_behaviour(readings: DataFrame) -> DataFrame:

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.operators.ranges import MAX_RANGES, SAMPLE_SEED, SAMPLES_PER_RANGE
+from gaugeline.sources.sizes import input_bytes
 
 SEGMENT_ROWS_SETTING = "spark.gaugeline.segmentRows"
 DEFAULT_SEGMENT_ROWS = 250_000
+# About what a well compressed row of a log takes in Parquet.
+STORED_ROW_BYTES = 16
 
 
 def segment_rows(spark: SparkSession) -> int:
@@ -19,10 +22,13 @@ def segment_rows(spark: SparkSession) -> int:
 def hot_sensors(rows: DataFrame, min_rows: int | None = None) -> dict[str | None, int]:
     """Estimated row counts of the sensors with over ``min_rows`` rows, by default two segments' worth.
 
-    The heaviest ``MAX_RANGES`` are returned, so any other sensor has a negligible share. Callers
-    treat all sensors alike in their results; only the route that the rows take differs.
+    The heaviest ``MAX_RANGES`` are returned, so any other sensor has a negligible share, and files
+    too small for that many rows in all are not searched. Callers treat all sensors alike in their
+    results; only the route that the rows take differs.
     """
     min_rows = min_rows or 2 * segment_rows(rows.sparkSession)
+    if input_bytes(rows) < min_rows * STORED_ROW_BYTES:
+        return {}
     fraction = min(1.0, 2 * SAMPLES_PER_RANGE / min_rows)
     heaviest = (
         rows.select("sensor_id")

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline import schemas
 from gaugeline.functions.validity import is_valid_reading, is_valid_update
+from gaugeline.sources.sizes import input_bytes
+
+SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 TABLE_SCHEMAS = {
     "reading_messages": schemas.MESSAGES,
@@ -51,7 +54,7 @@ class Inputs:
     def spread_out(self, name: str) -> DataFrame:
         """The table over all cores. Only one that is too small for a split per core is shuffled for that."""
         rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+        return rows.repartition(cores, "seq") if input_bytes(rows) < cores * SMALLEST_SPLIT_BYTES else rows
 
     def deny_list(self) -> DataFrame:
         return self.table("retired_sensors")
