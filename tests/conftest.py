@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from gaugeline.operators.skew import SEGMENT_ROWS_SETTING
 from gaugeline.session import session_settings
 from gaugeline.sources.folder import Folder
+from tests.awkward_fleet import awkward_fleet, write_tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -35,6 +36,16 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return str(write_tables(tmp_path_factory.mktemp("awkward"), awkward_fleet()))
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path))

@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,6 +12,9 @@ from gaugeline.session import session_settings
 from gaugeline.streaming.replay import BATCH_ROWS_SETTING
 from tests.support import assert_same_rows, duckdb_over, rows_of
 
+# With these limits the awkward fleet takes the routes of a large one: segments, lanes and several micro-batches.
+SETTINGS = {"sample_dir": {}, "awkward_dir": {SEGMENT_ROWS_SETTING: 40, BATCH_ROWS_SETTING: 450}}
+
 
 def defined_jobs():
     for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
@@ -18,15 +22,33 @@ def defined_jobs():
             definitions = vars(importlib.import_module(module.name))
             for name, job in vars(importlib.import_module(module.name.removesuffix("_sql"))).items():
                 if callable(job) and name.upper() in definitions:
-                    yield pytest.param(job, definitions[name.upper()], id=name)
+                    yield name, (job, definitions[name.upper()])
+
+
+JOBS = dict(defined_jobs())
+
+
+def compare(spark, settings, name, data_dir):
+    job, definition = JOBS[name]
+    with session_settings(spark, settings):
+        result, expected = job(spark, data_dir), duckdb_over(data_dir).execute(definition)
+        assert result.columns == [column[0] for column in expected.description]
+        assert_same_rows(rows_of(result), expected.fetchall(), tolerance=1e-11)
 
 
-def assert_matches(spark, job, definition, data_dir):
-    result, expected = job(spark, str(data_dir)), duckdb_over(data_dir).execute(definition)
-    assert result.columns == [column[0] for column in expected.description]
-    assert_same_rows(rows_of(result), expected.fetchall(), tolerance=1e-11)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected cases, run a few at a time. On tables this small, one job leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool, running = ThreadPoolExecutor(4), {}
+    for name, tables in ((case["name"], case["tables"]) for case in cases):
+        data_dir = request.getfixturevalue(tables)
+        running[name, tables] = pool.submit(compare, spark.newSession(), SETTINGS[tables], name, data_dir)
+    yield running
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("job", "definition"), list(defined_jobs()))
-def test_on_the_sample_tables(spark, data_root, job, definition):
-    assert_matches(spark, job, definition, data_root / "sf0.001")
+@pytest.mark.parametrize("tables", SETTINGS)
+@pytest.mark.parametrize("name", JOBS)
+def test_job_equals_its_definition(comparisons, name, tables):
+    comparisons[name, tables].result()
