@@ -110,6 +110,11 @@ def quarantine(reading_messages: DataFrame, sensor_messages: DataFrame) -> DataF
     return READING_FORMAT.rejects(reading_messages).unionByName(SENSOR_FORMAT.rejects(sensor_messages))
 
 
+def senders(messages: DataFrame) -> DataFrame:
+    """The ``sensor_id`` that each message claims, unchecked. Good enough for telling which sensors are hot."""
+    return messages.select("seq", "arrival", F.get_json_object("payload", "$.id").alias("sensor_id"))
+
+
 def sensor_payload() -> Column:
     """The sensor queue's message for a row of settings."""
     return F.to_json(F.struct(*(F.col(field.column).alias(field.key) for field in SENSOR_FORMAT.fields)))

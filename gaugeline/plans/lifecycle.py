@@ -6,14 +6,13 @@ the arrival ``cutover``.
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.jobs import backfill, maintenance
-from gaugeline.operators.codec import from_published
+from gaugeline.operators.codec import from_published, senders
 from gaugeline.operators.skew import segment_rows
 from gaugeline.schemas import AVERAGE, FILTER_CONFIG, RESULTS, SETTINGS
 from gaugeline.session import work_folder
@@ -91,8 +90,7 @@ class MessageDeployment(LogDeployment):
         return jobs.message_output(self.folder / "output")
 
     def layout(self) -> StateLayout:
-        sender = F.get_json_object("payload", "$.id").alias("sensor_id")
-        return self.replay.layout(self.replay.feeds["readings"].select(sender))
+        return self.replay.layout(senders(self.replay.feeds["readings"]))
 
     def job(self, state: JobState) -> StreamJob:
         quarantine = jobs.quarantine_output(self.folder / "quarantine")
@@ -122,8 +120,7 @@ def sensor_stream_live_queues(spark: SparkSession, data_dir: str, min_batches: i
     inputs, work = Inputs(spark, data_dir), work_folder(spark, "live-queues")
     readings, updates = inputs.table("reading_messages"), inputs.table("sensor_messages")
     replay = Replay.in_seq_order(work / "replay", min_batches, readings=readings, updates=updates)
-    layout = replay.layout(readings.select(F.get_json_object("payload", "$.id").alias("sensor_id")))
-    layout = replace(layout, chunk_by_seq=True, chunk_size=segment_rows(spark))
+    layout = replay.layout(senders(readings)).for_stamped_arrivals(segment_rows(spark))
 
     state, output = JobState.open(Averager(), work / "checkpoint", layout), jobs.message_output(work / "output")
     queues = {name: stamped_on_ingestion(stream) for name, stream in replay.streams().items()}

@@ -14,11 +14,6 @@ from gaugeline.sources.folder import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for a command-line run. Master and resources come from ``spark-submit`` or ``settings``."""
-    return SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
-
-
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply ``settings`` inside the block and put the earlier values back afterwards."""

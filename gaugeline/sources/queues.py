@@ -20,6 +20,11 @@ def read_queue(folder: Folder, schema: StructType | str, max_bytes_per_batch: in
     return reader.parquet(folder.path)
 
 
+def read_backlog(folder: Folder, schema: StructType | str) -> DataFrame:
+    """All that a queue holds by now, as a table."""
+    return folder.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(folder.path)
+
+
 def stamped_on_ingestion(messages: DataFrame) -> DataFrame:
     """Set ``arrival`` to the time at which the job takes a message in, for queues that record none."""
     return messages.withColumn("arrival", utc_now())

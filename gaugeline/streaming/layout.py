@@ -1,7 +1,7 @@
 """How a stateful job spreads its sensors over Spark's state keys.
 
 **Buckets.** Spark spends some milliseconds on every key that it hands to Python, far more than a
-sensor's few events cost. So a key is a bucket of about a thousand sensors, chosen by hash.
+sensor's few events cost. So a key is a bucket of some thousands of sensors, chosen by hash.
 
 **Lanes.** A hot sensor would still push all its readings through its home bucket. But a running
 average forgets: after ``memory`` readings, what came before is too small for a double to show. So a
@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 
 import numpy as np
@@ -33,7 +33,7 @@ from gaugeline.functions.clock import floor_div
 from gaugeline.schemas import LISTING, READING, UPDATE
 from gaugeline.streaming.events import BLANK_EVENT, EVENT_ORDER
 
-KEYS_PER_BUCKET = 1_024
+KEYS_PER_BUCKET = 8_192
 BUCKETS_PER_TASK = 4
 MAX_LANES = 1_024
 # Doubles span 2,098 halvings from the greatest to the least.
@@ -54,14 +54,14 @@ class StateLayout:
     """Fixed for the life of a checkpoint. To change it, take a savepoint and resume.
 
     A chunk of a hot sensor is ``chunk_size`` microseconds of arrival; see ``best_chunk_rows``. Where a
-    whole micro-batch is stamped with one arrival, ``chunk_by_seq`` makes it that many values of ``seq``.
+    whole micro-batch is ``stamped`` with one arrival by the job's clock, it is that many values of ``seq``.
     """
 
     parallelism: int
     buckets: int
     hot_sensors: Sequence[str] = ()
     chunk_size: int = 100_000
-    chunk_by_seq: bool = False
+    stamped: bool = False
     memory: int = MEMORY
 
     @classmethod
@@ -69,6 +69,9 @@ class StateLayout:
         """Room for ``keys`` sensors, in enough buckets to keep all tasks busy."""
         return cls(parallelism, max(BUCKETS_PER_TASK * parallelism, math.ceil(keys / KEYS_PER_BUCKET)))
 
+    def for_stamped_arrivals(self, chunk_rows: int) -> StateLayout:
+        return replace(self, stamped=True, chunk_size=chunk_rows)
+
     @property
     def lanes(self) -> int:
         return min(BUCKETS_PER_TASK * self.parallelism, MAX_LANES)
@@ -92,7 +95,7 @@ class StateLayout:
         return states.withColumn("bucket", F.explode(buckets))
 
     def _chunk(self, timeout: int | None) -> Column:
-        if self.chunk_by_seq:
+        if self.stamped:
             return F.when(F.col("kind") == READING, floor_div(F.col("seq"), self.chunk_size))
         # What the home bucket skips of a chunk must never look like a pause that times out.
         return floor_div(F.col("arrived"), min(self.chunk_size, timeout or self.chunk_size))
