@@ -9,13 +9,19 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from gaugeline.functions.runs import run_starts
 
+# After this many halvings, another starting level no longer decides whether a sum overflows.
+HEAD_VALUES = 64
+SUMMARY = pa.struct({"count": pa.int64(), "head": pa.list_(pa.float64()), "from_zero": pa.float64()})
+SUMMARY_SCHEMA = "struct<count: bigint, head: array<double>, from_zero: double>"
+
 
 def halfway(average: float, value: float) -> float:
     """The running average after ``value``. It is not a mean: 10, 20, 40 give 10, 15, 27.5."""
@@ -59,17 +65,15 @@ class Smoother:
             levels.append(level)
         return levels
 
-    def skip_ahead(self, level: float | None, count: int, first: float | None, last: float | None) -> float | None:
-        """The level after ``count`` values which, smoothed on their own, go from ``first`` to ``last``.
+    def skip_ahead(self, level: float | None, count: int, head: list[float], from_zero: float) -> float | None:
+        """The level after ``count`` values that begin with ``head`` and take a level of zero to ``from_zero``.
 
-        Smoothing is linear, so another starting level moves the end by the difference, faded ``count`` times.
+        Smoothing is linear, so whatever difference is left after the head fades with each further value.
         """
-        if level is None:
-            return last
-        if count == 0 or not math.isfinite(level):
+        level = self.levels(level, head)[-1]
+        if count == len(head) or not math.isfinite(level):
             return level
-        fade = self.memory**count
-        return last + (level * fade - first * fade)
+        return from_zero + (level - self.levels(0.0, head)[-1]) * self.memory ** (count - len(head))
 
 
 def opening_column(name: str) -> str:
@@ -102,6 +106,27 @@ def smooth_runs(
         yield batch
 
 
+def summarize_runs(
+    batches: Iterable[pa.RecordBatch], run_key: Sequence[str], smoothers: Mapping[str, Smoother]
+) -> Iterator[pa.RecordBatch]:
+    """One row per run of sorted batches: its key and, for each smoother, what ``skip_ahead`` needs to know of it."""
+    pieces = (
+        batch[start:end]
+        for batch in filter(len, batches)
+        for start, end in pairwise([*run_starts(batch.select(run_key)), len(batch)])
+    )
+    for key, run in groupby(pieces, lambda piece: piece.select(run_key)[:1]):
+        summaries = {name: {"count": 0, "head": [], "from_zero": 0.0} for name in smoothers}
+        for piece in run:
+            for name, smoother in smoothers.items():
+                summary, values = summaries[name], _as_list(piece[smoother.column].drop_null())
+                summary["count"] += len(values)
+                summary["head"] += values[: HEAD_VALUES - len(summary["head"])]
+                summary["from_zero"] = reduce(smoother.step, values, summary["from_zero"])
+        columns = [pa.array([summary], SUMMARY) for summary in summaries.values()]
+        yield pa.record_batch([*key.columns, *columns], names=[*run_key, *smoothers])
+
+
 def _as_list(column: pa.Array) -> list[float | None]:
     """What ``to_pylist`` returns, many times faster."""
     values = column.to_numpy(zero_copy_only=False)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.operators.skew import hot_sensors
+from gaugeline.operators.skew import hot_sensors, is_one_of
 from gaugeline.session import materialize
 
 SIGMAS = 3
@@ -32,7 +32,7 @@ def normal_ranges(values: DataFrame, like: DataFrame | None = None) -> DataFrame
     hot = hot_sensors(values if like is None else like)
     if not hot:
         return _clip_in_tasks(values)
-    is_hot = F.col("sensor_id").isin(list(hot))
+    is_hot = is_one_of(hot)
     return _clip_in_tasks(values.where(~is_hot)).unionByName(_clip_round_by_round(values.where(is_hot)))
 
 

@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from gaugeline.functions.fence import computed_once
-
 MAX_RANGES = 16_384
 SAMPLES_PER_RANGE = 32
 MIN_SAMPLES = 1_024
@@ -41,18 +39,20 @@ def even_cuts(rows: DataFrame, order: Sequence[str], ranges: int, row_count: int
     return points.select(F.array_distinct(F.array_compact(cuts))).first()[0]
 
 
-def with_range_index(rows: DataFrame, name: str, order: Sequence[str], cuts: Sequence[str]) -> DataFrame:
-    """Add the column ``name``: how many of ``cuts`` lie at or before the row.
+def range_index(rows: DataFrame, order: Sequence[str], cuts: Sequence[str]) -> Column:
+    """How many of ``cuts`` lie at or before a row of ``rows``, by binary search."""
+    point_type = rows.select(*order).schema.toNullable()
+    points = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(point_type), EXACT_JSON)
+    strides = F.lit([2**bit for bit in reversed(range(len(cuts).bit_length()))] or [1])
 
-    This is a binary search with one projection per step, which keeps it in generated code.
-    """
-    cuts_type = ArrayType(rows.select(*order).schema)
-    rows = rows.withColumn(name, F.lit(0))
-    for bit in reversed(range(len(cuts).bit_length())):
-        candidates = ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)])
-        cut = F.get(F.from_json(F.lit(f"[{candidates}]"), cuts_type, EXACT_JSON), F.col(name))
-        rows = rows.withColumn(name, F.col(name) * 2 + F.when(cut <= F.struct(*order), 1).otherwise(0))
-    return rows.withColumn(name, computed_once(F.col(name)))
+    def search(row: Column) -> Column:
+        return F.aggregate(
+            strides,
+            F.lit(0),
+            lambda passed, stride: passed + F.when(F.get(points, passed + stride - 1) <= row, stride).otherwise(0),
+        )
+
+    return F.transform(F.array(F.struct(*order).cast(point_type)), search)[0]
 
 
 def with_row_numbers(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
@@ -63,7 +63,7 @@ def with_row_numbers(rows: DataFrame, name: str, order: Sequence[str]) -> DataFr
     row_count = rows.count()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = min(8 * partitions, math.isqrt(row_count))
-    ranged = with_range_index(rows, "_range", order, even_cuts(rows, order, ranges, row_count))
+    ranged = rows.withColumn("_range", range_index(rows, order, even_cuts(rows, order, ranges, row_count)))
 
     # At most MAX_RANGES rows, whatever the size of the input.
     sizes = ranged.groupBy("_range").count()

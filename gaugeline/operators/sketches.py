@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 # 2**14 registers give a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
-# An estimate's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size gets a rank right to within 0.07% in 99 cases of 100.
+KLL_SIZE = 4_096
 
 
 def active_sensors(readings: DataFrame) -> DataFrame:
@@ -46,11 +46,14 @@ def heavy_senders(readings: DataFrame, share: float) -> DataFrame:
     )
 
 
-def quantiles(groups: GroupedData, column: str, shares: Mapping[str, float]) -> DataFrame:
-    """Per group, the exact number of ``readings`` and one estimated quantile of ``column`` per named share."""
-    estimates = F.percentile_approx(column, list(shares.values()), QUANTILE_ACCURACY)
-    return (
-        groups.agg(F.count("*").alias("readings"), estimates.alias("estimates"))
-        .withColumns({name: F.col("estimates")[place] for place, name in enumerate(shares)})
-        .drop("estimates")
-    )
+def quantiles(groups: GroupedData, column: str, sql_type: str, shares: Mapping[str, float]) -> DataFrame:
+    """Per group, the exact number of ``readings`` and one estimated quantile of ``column`` per named share.
+
+    Each estimate is one of the values, also for a ``bigint`` that ``percentile_approx`` would round to a ``double``.
+    """
+    sketch = F.call_function(f"kll_sketch_agg_{sql_type}", F.col(column), F.lit(KLL_SIZE))
+    estimates = [
+        F.call_function(f"kll_sketch_get_quantile_{sql_type}", sketch, F.lit(share)).alias(name)
+        for name, share in shares.items()
+    ]
+    return groups.agg(F.count("*").alias("readings"), *estimates)

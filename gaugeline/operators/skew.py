@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.operators.ranges import MAX_RANGES, SAMPLE_SEED, SAMPLES_PER_RANGE
@@ -42,6 +44,10 @@ def hot_sensors(rows: DataFrame, min_rows: int | None = None) -> dict[str | None
     return {sensor_id: round(count / fraction) for sensor_id, count in heaviest}
 
 
+def is_one_of(sensors: Iterable[str | None]) -> Column:
+    return F.col("sensor_id").isin(sorted(set(sensors) - {None}))
+
+
 def join_per_sensor(rows: DataFrame, facts: DataFrame, how: str, like: DataFrame | None = None) -> DataFrame:
     """Join many ``rows`` to ``facts``, which must have at most one row per ``sensor_id``.
 
@@ -52,6 +58,6 @@ def join_per_sensor(rows: DataFrame, facts: DataFrame, how: str, like: DataFrame
     hot = hot_sensors(rows if like is None else like)
     if not hot:
         return rows.join(facts, "sensor_id", how)
-    is_hot = F.col("sensor_id").isNull() | F.col("sensor_id").isin([sensor for sensor in hot if sensor is not None])
+    is_hot = F.col("sensor_id").isNull() | is_one_of(hot)
     spread = rows.where(is_hot).join(F.broadcast(facts.where(is_hot)), "sensor_id", how)
     return rows.where(~is_hot).join(facts, "sensor_id", how).unionByName(spread)

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import MICROSECOND, moment
 from gaugeline.functions.smoothing import Smoother
 from gaugeline.operators.gate import is_reading, settled_events
 from gaugeline.schemas import SETTINGS
@@ -46,20 +45,21 @@ def state_by_day(readings: DataFrame, updates: DataFrame) -> DataFrame:
 def merge_day(table: KeyedTable, day: date, readings: DataFrame, updates: DataFrame) -> bool:
     """Upsert the effect of one ``day``'s rows into a ``STATE`` table, unless it has reached that day.
 
-    The stored state enters as one update per sensor just before the day, bringing its average along.
+    The stored state enters as one earlier update per sensor that brings its average along, so a
+    sensor that the day doesn't touch comes out as it went in.
     """
     if day.toordinal() <= table.last_version():
         return False
     opening = table.read().select(
         F.lit(0).cast("bigint").alias("seq"),
-        moment(datetime.combine(day, time.min) - MICROSECOND).alias("arrival"),
+        F.col("touched_day").cast("timestamp_ntz").alias("arrival"),
         "sensor_id",
         *SETTINGS,
         F.col("average").alias("opening_average"),
         F.col("accepted").alias("opening_count"),
     )
     state = _condense(_effective_events(readings, _from_scratch(updates).unionByName(opening)), "sensor_id")
-    return table.upsert(state.where(F.col("touched_day") == F.lit(day)), day.toordinal())
+    return table.upsert(state, day.toordinal(), complete=True)
 
 
 def _from_scratch(updates: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ one sort, and only the rows of hot sensors are gone through a second time for th
 from __future__ import annotations
 
 import json
-from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -23,14 +22,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from gaugeline.functions.smoothing import Smoother, opening_column, smooth_runs
-from gaugeline.operators.ranges import even_cuts, with_range_index
-from gaugeline.operators.skew import hot_sensors, segment_rows
+from gaugeline.functions.smoothing import SUMMARY_SCHEMA, Smoother, opening_column, smooth_runs, summarize_runs
+from gaugeline.operators.ranges import even_cuts, range_index
+from gaugeline.operators.skew import hot_sensors, is_one_of, segment_rows
 from gaugeline.session import materialize
 
 SEGMENT = "_segment"
-WHOLE = -1
+WHOLE = 0
 SEGMENT_KEY = ["sensor_id", SEGMENT]
+SEGMENTS = f"sensor_id string, {SEGMENT} int"
 
 
 @dataclass(frozen=True)
@@ -89,40 +89,34 @@ def row_count() -> Running:
 
 @dataclass(frozen=True)
 class Timeline:
-    """``rows`` with a non-null ``sensor_id``, taken in an ``order`` that is unique within a sensor."""
+    """``rows`` with a non-null ``sensor_id``, taken in an ``order`` that is unique within a sensor.
+
+    Segments are numbered from 1 over all hot sensors, and ``owners`` names the sensor of each.
+    """
 
     rows: DataFrame
     order: Sequence[str]
-    hot_segments: DataFrame | None = None
+    owners: Sequence[str] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str] = ("arrival", "seq"), like: DataFrame | None = None) -> Timeline:
         """Lay ``rows`` out. If they are costly to compute, ``like`` gives similar rows to sample instead."""
         like = rows if like is None else like
-        hot = hot_sensors(like)
+        hot = hot_sensors(like.dropna(subset="sensor_id"))
         if not hot:
             return cls(rows, order)
 
-        is_hot = F.col("sensor_id").isin(list(hot))
-        hot_rows = sum(hot.values())
-        position = ["sensor_id", *order]
-        cuts = even_cuts(like.where(is_hot), position, hot_rows // segment_rows(rows.sparkSession), hot_rows)
-        segmented = with_range_index(rows, SEGMENT, position, cuts)
-        segmented = segmented.withColumn(SEGMENT, F.when(is_hot, F.col(SEGMENT)).otherwise(WHOLE))
-
-        owners = [json.loads(cut)["sensor_id"] for cut in cuts]
-        segments = [
-            {"sensor_id": sensor, SEGMENT: segment}
-            for sensor in hot
-            for segment in range(bisect_left(owners, sensor), bisect_right(owners, sensor) + 1)
-        ]
-        schema = segmented.select(*SEGMENT_KEY).schema
-        return cls(segmented, order, rows.sparkSession.createDataFrame(pa.Table.from_pylist(segments), schema))
+        is_hot, hot_rows, position = is_one_of(hot), sum(hot.values()), ["sensor_id", *order]
+        inner_cuts = even_cuts(like.where(is_hot), position, hot_rows // segment_rows(rows.sparkSession), hot_rows)
+        # Nulls sort first, so a point with nothing but the id lies ahead of all that sensor's rows.
+        cuts = sorted([*(json.dumps({"sensor_id": sensor}) for sensor in hot), *inner_cuts], key=_owner)
+        segment = F.when(is_hot, range_index(rows, position, cuts)).otherwise(WHOLE)
+        return cls(rows.withColumn(SEGMENT, segment), order, [_owner(cut) for cut in cuts])
 
     @property
     def key(self) -> list[str]:
         """The columns that the rows are partitioned by. Grouping by them and more needs no new shuffle."""
-        return ["sensor_id"] if self.hot_segments is None else SEGMENT_KEY
+        return SEGMENT_KEY if self.owners else ["sensor_id"]
 
     def where(self, condition: Column) -> Timeline:
         return replace(self, rows=self.rows.where(condition))
@@ -138,7 +132,7 @@ class Timeline:
         """Add or replace columns that look along the sensor's rows."""
         window = Window.partitionBy(*self.key).orderBy(*self.order)
         rows = self.rows.withColumns({name: spec.within(spec.value, window) for name, spec in columns.items()})
-        if self.hot_segments is not None:
+        if self.owners:
             combined = {name: spec.combine(F.col(name), F.col(opening_column(name))) for name, spec in columns.items()}
             rows = _with_openings(rows, self._running_openings(columns)).withColumns(combined)
         return replace(self, rows=rows.drop(*map(opening_column, columns)))
@@ -146,45 +140,47 @@ class Timeline:
     def smoothed(self, **smoothers: Smoother) -> Timeline:
         """Add one column of exponentially smoothed levels per smoother."""
         rows = self.rows
-        if self.hot_segments is not None:
+        if self.owners:
             rows = _with_openings(rows, self._opening_levels(smoothers))
-        return replace(self, rows=self._smooth(rows, smoothers).drop(*map(opening_column, smoothers)))
-
-    def _smooth(self, rows: DataFrame, smoothers: dict[str, Smoother]) -> DataFrame:
         schema = StructType([*rows.schema, *(StructField(name, DoubleType()) for name in smoothers)])
-        in_order = rows.repartition(*self.key).sortWithinPartitions(*self.key, *self.order)
-        return in_order.mapInArrow(partial(smooth_runs, run_key=self.key, smoothers=smoothers), schema)
+        rows = self._in_order(rows).mapInArrow(partial(smooth_runs, run_key=self.key, smoothers=smoothers), schema)
+        return replace(self, rows=rows.drop(*map(opening_column, smoothers)))
 
-    def _position_of(self, value: Column) -> Column:
-        return F.when(value.isNotNull(), F.struct(*self.order))
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(*self.key).sortWithinPartitions(*self.key, *self.order)
 
     def _running_openings(self, columns: dict[str, Running]) -> DataFrame:
         has_value = reduce(or_, (spec.value.isNotNull() for spec in columns.values()))
-        summaries = [spec.summarize(spec.value, self._position_of(spec.value)).alias(n) for n, spec in columns.items()]
-        per_segment = self.rows.where((F.col(SEGMENT) != WHOLE) & has_value).groupBy(*SEGMENT_KEY).agg(*summaries)
+        summaries = [
+            spec.summarize(spec.value, F.when(spec.value.isNotNull(), F.struct(*self.order))).alias(name)
+            for name, spec in columns.items()
+        ]
+        per_segment = self.rows.where(is_one_of(self.owners) & has_value).groupBy(*SEGMENT_KEY).agg(*summaries)
+        numbered = pa.table({"sensor_id": self.owners, SEGMENT: range(1, len(self.owners) + 1)})
+        segments = self.rows.sparkSession.createDataFrame(numbered, SEGMENTS)
         by_segment = Window.partitionBy("sensor_id").orderBy(SEGMENT)
         openings = [spec.across(F.col(name), by_segment).alias(opening_column(name)) for name, spec in columns.items()]
-        return self.hot_segments.join(per_segment, SEGMENT_KEY, "left").select(*SEGMENT_KEY, *openings)
+        return segments.join(per_segment, SEGMENT_KEY, "left").select(SEGMENT, *openings)
 
     def _opening_levels(self, smoothers: dict[str, Smoother]) -> DataFrame:
-        hot_rows = self.where(F.col(SEGMENT) != WHOLE).keep(*(smoother.column for smoother in smoothers.values())).rows
-        on_their_own = self._smooth(hot_rows, {name: replace(one, lagged=False) for name, one in smoothers.items()})
-
-        def summary(name: str) -> Column:
-            value = F.col(smoothers[name].column)
-            return F.struct(
-                F.count(value).alias("count"),
-                F.min_by(value, self._position_of(value)).alias("first"),
-                F.max_by(name, self._position_of(value)).alias("last"),
-            ).alias(name)
-
-        per_segment = on_their_own.groupBy(*SEGMENT_KEY).agg(*map(summary, smoothers))
-        levels = [StructField(opening_column(name), DoubleType()) for name in smoothers]
-        return per_segment.groupBy("sensor_id").applyInArrow(
-            lambda summaries: _chain_segments(summaries, smoothers), StructType([*self.hot_segments.schema, *levels])
+        values = dict.fromkeys(smoother.column for smoother in smoothers.values())
+        hot_rows = self._in_order(self.rows.where(is_one_of(self.owners))).select(*SEGMENT_KEY, *values)
+        summaries = [f"{name} {SUMMARY_SCHEMA}" for name in smoothers]
+        levels = [f"{opening_column(name)} double" for name in smoothers]
+        return (
+            hot_rows.mapInArrow(
+                partial(summarize_runs, run_key=SEGMENT_KEY, smoothers=smoothers), ", ".join([SEGMENTS, *summaries])
+            )
+            .groupBy("sensor_id")
+            .applyInArrow(lambda segments: _chain_segments(segments, smoothers), ", ".join([SEGMENTS, *levels]))
+            .drop("sensor_id")
         )
 
 
+def _owner(cut: str) -> str:
+    return json.loads(cut)["sensor_id"]
+
+
 def _chain_segments(summaries: pa.Table, smoothers: dict[str, Smoother]) -> pa.Table:
     summaries = summaries.sort_by(SEGMENT)
     openings = summaries.select(SEGMENT_KEY)
@@ -197,7 +193,7 @@ def _chain_segments(summaries: pa.Table, smoothers: dict[str, Smoother]) -> pa.T
 
 
 def _with_openings(rows: DataFrame, openings: DataFrame) -> DataFrame:
-    return rows.join(F.broadcast(materialize(openings, "segment-openings")), SEGMENT_KEY, "left")
+    return rows.join(F.broadcast(materialize(openings, "segment-openings")), SEGMENT, "left")
 
 
 def _last_present(value: Column) -> Column:

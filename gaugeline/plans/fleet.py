@@ -74,4 +74,4 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's approximate range of accepted values per unit and day, for choosing alert limits."""
     accepted = gate.accepted(*Inputs(spark, data_dir).logs()).rows
     groups = accepted.groupBy("unit", F.to_date("arrival").alias("arrival_day"))
-    return sketches.quantiles(groups, "raw_value", {"p05": 0.05, "p50": 0.5, "p95": 0.95})
+    return sketches.quantiles(groups, "raw_value", "double", {"p05": 0.05, "p50": 0.5, "p95": 0.95})

@@ -66,15 +66,17 @@ class KeyedTable:
         """The number of the newest upsert, or -1 for an empty table."""
         return max((int(name.partition("-")[0]) for name in self.folder.names()), default=-1)
 
-    def upsert(self, rows: DataFrame, version: int) -> bool:
-        """Apply ``rows``, one per key, unless the table has reached ``version``. Say whether they were."""
+    def upsert(self, rows: DataFrame, version: int, complete: bool = False) -> bool:
+        """Apply ``rows``, one per key, unless the table has reached ``version``. Say whether they were.
+
+        Rows that are ``complete`` cover every stored key, which makes them a snapshot as they are.
+        """
         if version <= self.last_version():
             return False
         layers = self._layers()
-        name = f"{version:012d}-changes"
-        if len(layers) >= self.max_layers:
-            rows, name = self._merge([*map(self._read_layer, layers), rows]), f"{version:012d}-snapshot"
-        with (self.folder / name).staged() as staging:
+        if not complete and len(layers) >= self.max_layers:
+            rows, complete = self._merge([*map(self._read_layer, layers), rows]), True
+        with (self.folder / f"{version:012d}-{'snapshot' if complete else 'changes'}").staged() as staging:
             rows.write.parquet(staging.path)
         return True
 

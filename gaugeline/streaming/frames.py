@@ -32,6 +32,12 @@ def from_arrays(arrays: Sequence[list], blanks: Mapping[str, Any]) -> pd.DataFra
     return pd.DataFrame({name: np.array(values, _dtype(blanks[name])) for name, values in columns}, copy=False)
 
 
+def in_pages(rows: pd.DataFrame, size: int) -> pd.DataFrame:
+    """Fold each ``size`` rows into one whose cells are lists."""
+    starts, columns = range(0, len(rows), size), {name: rows[name].tolist() for name in rows}
+    return pd.DataFrame({name: [values[start : start + size] for start in starts] for name, values in columns.items()})
+
+
 def stack(frames: Iterable[pd.DataFrame], blanks: Mapping[str, Any]) -> pd.DataFrame:
     """The ``frames`` one below the other. A column that one of them lacks is filled with its blank."""
     frames = list(frames)

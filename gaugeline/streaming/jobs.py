@@ -141,7 +141,7 @@ def delay_monitor_job(
     """Keep ``HOURLY_DELAYS``, estimated quantiles of how far arrival lags behind the devices' clocks."""
     delays = readings.where(is_valid_reading()).withColumn("delay", delay_ms())
     hours = _by_hour(delays, F.timestamp_micros(epoch_micros(F.col("arrival"))), lateness)
-    figures = sketches.quantiles(hours, "delay", {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99})
+    figures = sketches.quantiles(hours, "delay", "bigint", {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99})
     rows = _with_hour_start(figures).select(*column_names(HOURLY_DELAYS))
     return StreamJob("delay-monitor", rows, table.upsert, checkpoint, "update")
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import warnings
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 from typing import Any, ClassVar
@@ -12,14 +11,17 @@ import pandas as pd
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType, TimestampNTZType
 
 from gaugeline.functions.clock import from_epoch_micros
 from gaugeline.schemas import LISTING, column_names
 from gaugeline.streaming.events import BLANK_EVENT, EVENT_ORDER, LONG_AGO, NEVER, with_blanks
-from gaugeline.streaming.frames import arrays_of, from_arrays, in_runs, stack, to_arrays
+from gaugeline.streaming.frames import arrays_of, from_arrays, in_pages, in_runs, stack, to_arrays
 from gaugeline.streaming.layout import Recall, StateLayout
 
+# Spark takes several times longer to accept a row from a stateful function than it takes to compute it.
+OUTPUT_PAGE_ROWS = 64
+
 
 class BucketProcessor(ABC):
     """Keeps one row of state per value of ``key``, and works on a whole bucket of keys at once.
@@ -72,12 +74,12 @@ class BucketProcessor(ABC):
         """Run over the buckets. Spark stores one value for each, in which every column of state is an array."""
         stored = f"states struct<{arrays_of(self.state_columns)}>, last_arrival bigint"
         timeout = GroupStateTimeout.EventTimeTimeout if self.timeout else GroupStateTimeout.NoTimeout
-        return buckets.applyInPandasWithState(self.update_bucket, output_schema, stored, "append", timeout)
+        page_schema = StructType([StructField(field.name, ArrayType(field.dataType)) for field in output_schema])
+        pages = buckets.applyInPandasWithState(self.update_bucket, page_schema, stored, "append", timeout)
+        return pages.select(F.inline(F.arrays_zip(*output_schema.names)))
 
     def update_bucket(self, _bucket: tuple, frames: Iterable[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
         """Take in one bucket's share of one micro-batch, which lanes keep small whatever a single sensor sends."""
-        # Spark pads the output with empty frames, about which pandas would warn in every task.
-        warnings.filterwarnings("ignore", "The behavior of DataFrame concatenation", FutureWarning)
         arrays, last_arrival = stored.get if stored.exists else ((), LONG_AGO)
         events = stack(frames, BLANK_EVENT | self.blank_state)
         last_arrival = int(events.arrived.to_numpy().max(initial=last_arrival))
@@ -87,7 +89,7 @@ class BucketProcessor(ABC):
         stored.update((to_arrays(states, self.state_columns), last_arrival))
         if self.expiring and (deadline := int(states.due.to_numpy().min(initial=NEVER))) != NEVER:
             stored.setTimeoutTimestamp(max(deadline, stored.getCurrentWatermarkMs(), 1))
-        yield output
+        yield in_pages(output, OUTPUT_PAGE_ROWS)
 
     def take_in(self, states: pd.DataFrame, events: pd.DataFrame, now: int) -> tuple[pd.DataFrame, pd.DataFrame]:
         """The states after ``events`` and at the time ``now``, and the output on the way there."""

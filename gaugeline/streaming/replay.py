@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import MICROSECOND, epoch_micros, micros, moment
-from gaugeline.operators.ranges import even_cuts, with_range_index
+from gaugeline.operators.ranges import MIN_SAMPLES, SAMPLE_SEED, even_cuts, range_index
 from gaugeline.operators.skew import hot_sensors, segment_rows
 from gaugeline.sources.folder import Folder
 from gaugeline.sources.queues import read_queue
@@ -49,8 +49,9 @@ class Replay:
         replay, order = cls(folder, feeds), ("arrival", "feed", "seq")
         total = sum(replay.sizes.values())
         slices = max(math.ceil(total / _batch_rows(folder.spark)), 1 if cutover else 2)
-        rows = with_range_index(replay.rows, "slice", order, even_cuts(replay.rows, order, slices, total))
-        return replay._stage(rows.withColumn("late", F.col("arrival") >= moment(cutover or datetime.max)), slices)
+        number = range_index(replay.rows, order, even_cuts(replay.rows, order, slices, total))
+        is_late = F.col("arrival") >= moment(cutover or datetime.max)
+        return replay._stage(replay.rows.withColumns({"slice": number, "late": is_late}), slices)
 
     @classmethod
     def in_seq_order(cls, folder: Folder, min_slices: int = 2, **feeds: DataFrame) -> Replay:
@@ -59,8 +60,8 @@ class Replay:
         slices = max(math.ceil(sum(replay.sizes.values()) / _batch_rows(folder.spark)), min_slices)
         parts = []
         for name, rows in feeds.items():
-            cuts = even_cuts(rows, ["seq"], slices, replay.sizes[name])
-            parts.append(with_range_index(rows, "slice", ["seq"], cuts).withColumn("feed", F.lit(FEEDS.index(name))))
+            number = range_index(rows, ["seq"], even_cuts(rows, ["seq"], slices, replay.sizes[name]))
+            parts.append(rows.withColumns({"slice": number, "feed": F.lit(FEEDS.index(name))}))
         return replay._stage(_union(parts).withColumn("late", F.lit(False)), slices)
 
     def streams(self) -> dict[str, DataFrame]:
@@ -104,7 +105,8 @@ class Replay:
     @cached_property
     def duration(self) -> timedelta:
         """How long a steady flow with the same spread of arrivals would last. A few strays hardly change it."""
-        deviation = self.rows.agg(F.stddev_pop(epoch_micros(F.col("arrival")))).first()[0]
+        sample = self.rows.sample(MIN_SAMPLES / max(MIN_SAMPLES, sum(self.sizes.values())), SAMPLE_SEED)
+        deviation = sample.agg(F.stddev_pop(epoch_micros(F.col("arrival")))).first()[0]
         return max(1.0, math.sqrt(12) * (deviation or 0)) * MICROSECOND
 
     def readings_per(self, span: timedelta) -> int:
