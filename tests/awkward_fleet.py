@@ -1,4 +1,4 @@
-"""A small, made-up fleet with every kind of trouble in it, written as the nine input tables.
+"""A small, made-up fleet with every kind of trouble in it, as rows of the nine input tables.
 
 One sensor sends a third of all rows. Arrivals sit on and right beside whole hours, so that many tie
 and many fall exactly on a time limit. The payloads are deliberately corrupted for the tests.
@@ -10,18 +10,13 @@ import random
 from datetime import datetime, timedelta
 from itertools import pairwise, product
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from gaugeline.sources.inputs import TABLE_SCHEMAS
+from tests.support import epoch_ms
 
 FIRST_HOUR = datetime(2025, 3, 4)
 HOURS = 96
 NUDGES_US = (0, 0, 0, 0, 1, -1, 999, 5_000_000, -5_000_000, 5_000_001, 1_800_000_000)
 HOT = "hot"
-ODD_IDS = ("", "7", "a", "A", " a", "a\x00", "a\x00b", "café", "café", 'q"\\', "\U0001f321", "x" * 300)
+ODD_IDS = ("", "7", "a", "A", " a", "a\x00", "a\x00b", "café", "cafe\u0301", 'q"\\', "\U0001f321", "x" * 300)
 ANNOUNCED = (*ODD_IDS, *(f"s{number}" for number in range(18)))
 SENDERS = (*ANNOUNCED[:-2], "S3 ", "stranger", None)
 NAMES = ("Probe", "", 'say "hi"\n\t\\', "µ \U0001f321")
@@ -32,15 +27,6 @@ ODD_TIMESTAMPS = (None, 0, -1, 2**62 + 1, -(2**62) - 1)
 OPERATORS = ("reading-filter", "reading-averager", "another-operator")
 
 
-def write_tables(folder, rows_by_table):
-    """Write all input tables. Those that ``rows_by_table`` leaves out are empty."""
-    for name, ddl in TABLE_SCHEMAS.items():
-        schema = to_arrow_schema(StructType.fromDDL(ddl))
-        rows = [dict(zip(schema.names, row)) for row in rows_by_table.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
-    return folder
-
-
 def awkward_fleet(seed=1):
     chance = random.Random(seed)
     return {
@@ -70,7 +56,7 @@ def _deliveries(chance, count, sensors, content):
 
 
 def _reading(chance, sensor, arrival):
-    timestamp = (arrival - datetime(1970, 1, 1)) // timedelta(milliseconds=1) + chance.choice(CLOCK_ERRORS_MS)
+    timestamp = epoch_ms(arrival) + chance.choice(CLOCK_ERRORS_MS)
     is_stuck = sensor == "s1" or (sensor == HOT and arrival.day == 5)
     value = 21.5 if is_stuck else round(chance.gauss(20, 2), 2)
     return _rarely(chance, ODD_TIMESTAMPS, timestamp), _rarely(chance, ODD_VALUES, value)
@@ -116,7 +102,7 @@ def _renames(chance):
     chain, circle = ["s6", *(f"step{number}" for number in range(9)), "s7"], ["s8", "s9", "s10", "s11", "s9"]
     joining = [("s12", "step4"), ("s13", "s7"), ("", "A"), ("s14", "s14"), ("s15", None), (None, "s15")]
     renames = [(*link, _instant(chance)) for link in (*pairwise(chain), *pairwise(circle), *joining)]
-    rivals = [("a", new_id, FIRST_HOUR) for new_id in ("z", "￿", "\U0001f321")]
+    rivals = [("a", new_id, FIRST_HOUR) for new_id in ("z", "\uffff", "\U0001f321")]
     return [*renames, renames[0], *rivals, ("s0", "s1", None)]
 
 

@@ -7,9 +7,8 @@ from pyspark.sql import SparkSession
 from gaugeline.operators.skew import SEGMENT_ROWS_SETTING
 from gaugeline.session import session_settings
 from gaugeline.sources.folder import Folder
-from tests.awkward_fleet import awkward_fleet, write_tables
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward_fleet import awkward_fleet
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -43,7 +42,7 @@ def sample_dir(data_root):
 
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
-    return str(write_tables(tmp_path_factory.mktemp("awkward"), awkward_fleet()))
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_fleet())
 
 
 @pytest.fixture

@@ -1,13 +1,22 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import uuid
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gaugeline import schemas
 from gaugeline.sources.inputs import TABLE_SCHEMAS
+from gaugeline.sources.queues import read_queue
 
 START = datetime(2025, 3, 9)
 
@@ -16,6 +25,10 @@ def at(seconds=0, **more):
     return START + timedelta(seconds=seconds, **more)
 
 
+def epoch_ms(time):
+    return (time - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
+
+
 class Script:
     """Readings and updates, written down in the order in which they arrive, by default a second apart."""
 
@@ -33,6 +46,10 @@ class Script:
             self.readings.append((seq, self._arrival(when), sensor, seq if timestamp is None else timestamp, value))
         return self
 
+    def wait(self, **span):
+        self.now += timedelta(**span)
+        return self
+
     def frames(self, spark):
         return frame(spark, self.readings, schemas.READINGS), frame(spark, self.updates, schemas.UPDATES)
 
@@ -41,8 +58,55 @@ class Script:
         return self.now
 
 
+class Queues:
+    """A queue of readings and one of updates, to which a test adds what its script has gained since the last time."""
+
+    def __init__(self, folder):
+        self.folder, self.script, self.sent = folder, Script(), {"readings": 0, "updates": 0}
+
+    def streams(self):
+        queues = {"readings": schemas.READINGS, "updates": schemas.UPDATES}
+        for name, schema in queues.items():
+            rows = getattr(self.script, name)
+            enqueue((self.folder / name).path, rows[self.sent[name] :], schema)
+            self.sent[name] = len(rows)
+        return {name: read_queue(self.folder / name, schema) for name, schema in queues.items()}
+
+
+def run_failing_once(make_job):
+    """Let a job fail between writing its first batch and committing it, then start it again."""
+    job = make_job()
+
+    def write_then_fail(batch, batch_id):
+        job.sink(batch, batch_id)
+        raise RuntimeError("power cut")
+
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        replace(job, sink=write_then_fail).drain()
+    make_job().drain()
+
+
+def enqueue(queue_dir, rows, schema):
+    Path(queue_dir).mkdir(parents=True, exist_ok=True)
+    if rows:
+        pq.write_table(arrow_table(rows, schema), Path(queue_dir, f"{uuid.uuid4()}.parquet"))
+
+
+def write_tables(folder, **rows_by_table):
+    """Write all input tables into ``folder`` and return its path. Those that are not given are empty."""
+    for name, schema in TABLE_SCHEMAS.items():
+        pq.write_table(arrow_table(rows_by_table.get(name, []), schema), Path(folder, f"{name}.parquet"))
+    return str(folder)
+
+
+def arrow_table(rows, schema):
+    """The rows reversed, so that nothing can lean on their order."""
+    schema = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in reversed(rows)], schema)
+
+
 def frame(spark, rows, schema):
-    """A DataFrame with the rows reversed, so that nothing can lean on their order."""
+    """A DataFrame of unknown size, which no operator can take for small."""
     return spark.createDataFrame(spark.sparkContext.parallelize(rows[::-1], 2), schema)
 
 

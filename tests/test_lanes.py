@@ -1,0 +1,86 @@
+"""Dealing a hot sensor out to lanes spreads its load and changes neither output nor state."""
+
+import random
+from dataclasses import replace
+from datetime import timedelta
+
+import pytest
+from pyspark.sql import functions as F
+
+from gaugeline import schemas
+from gaugeline.functions.clock import micros, moment
+from gaugeline.session import materialize, session_settings
+from gaugeline.sources.output import OutputLog
+from gaugeline.streaming import jobs
+from gaugeline.streaming.alerts import SilenceAlerts, SpikeAlerts
+from gaugeline.streaming.averagers import Averager, ExpiringAverager, PerUnitAverager
+from gaugeline.streaming.events import as_listings, event_stream
+from gaugeline.streaming.gate import Gate
+from gaugeline.streaming.holding import HoldingAverager
+from gaugeline.streaming.layout import StateLayout
+from gaugeline.streaming.replay import BATCH_ROWS_SETTING, Replay
+from gaugeline.streaming.state import JobState
+from tests.support import Script, assert_same_rows, at, frame, rows_of
+
+PLAIN = StateLayout(parallelism=2, buckets=4)
+# With values of one magnitude, 64 halvings forget as thoroughly as the default does for any values.
+LANES = replace(PLAIN, hot_sensors=["s"], chunk_size=micros(timedelta(minutes=30)), memory=64)
+LIMIT = timedelta(minutes=40)
+
+
+@pytest.fixture(scope="module")
+def feeds(spark):
+    """A reading a second, in stretches between which the sensor is announced, switched or silent."""
+    chance, script = random.Random(3), Script().update("cold")
+    for stretch in range(36):
+        script.read(*(chance.uniform(10, 30) for _ in range(chance.choice((3, 90, 1_200)) if stretch else 3_000)))
+        script.update(enabled=stretch % 4 != 3, unit=chance.choice("CF")).read(1, sensor="cold")
+        script.wait(hours=chance.random() < 0.2)
+    listings = as_listings(frame(spark, [("s", at(hours=hours)) for hours in range(2, 12, 3)], schemas.DENY_LIST))
+    named = zip(("readings", "updates", "listings"), (*script.frames(spark), listings))
+    return {name: materialize(rows, name) for name, rows in named}
+
+
+def run(folder, processor, layout, feeds, prepare=lambda stream: stream):
+    with session_settings(folder.spark, {BATCH_ROWS_SETTING: 7_000}):
+        replay = Replay.in_arrival_order(folder / "replay", **feeds)
+    state = JobState.open(processor, folder / "checkpoint", layout)
+    output = OutputLog(folder / "output", processor.output_schema)
+    replay.run(jobs.typed_job(state, output, **{name: prepare(rows) for name, rows in replay.streams().items()}))
+    return rows_of(output.read()), state
+
+
+@pytest.mark.parametrize(
+    "processor",
+    [Gate(), PerUnitAverager(), ExpiringAverager(LIMIT), HoldingAverager(LIMIT), SilenceAlerts(LIMIT), SpikeAlerts(2.0)],
+    ids=lambda processor: processor.name,
+)
+def test_lanes_change_no_output(folder, feeds, processor):
+    logs = {name: feeds[name] for name in ("readings", "updates")}
+    expected, _ = run(folder / "plain", processor, PLAIN, logs)
+    assert expected
+    assert_same_rows(run(folder / "lanes", processor, LANES, logs)[0], expected, tolerance=1e-13)
+
+
+def test_lanes_heed_listings_and_leave_the_same_state(folder, feeds):
+    expected, expected_state = run(folder / "plain", Averager(), PLAIN, feeds)
+    actual, actual_state = run(folder / "lanes", Averager(), LANES, feeds)
+    assert_same_rows(actual, expected, tolerance=1e-13)
+    assert_same_rows(rows_of(actual_state.entries()), rows_of(expected_state.entries()), tolerance=1e-13)
+
+
+def test_lanes_work_where_a_whole_batch_has_one_arrival(folder, feeds):
+    def stamp(stream):
+        return stream.withColumn("arrival", moment(at(0)))
+
+    logs = {name: feeds[name] for name in ("readings", "updates")}
+    expected, _ = run(folder / "plain", Averager(), PLAIN, logs, stamp)
+    actual, _ = run(folder / "lanes", Averager(), LANES.for_stamped_arrivals(1_000), logs, stamp)
+    assert len(expected) > 1_000
+    assert_same_rows(actual, expected, tolerance=1e-13)
+
+
+def test_no_bucket_gets_most_of_a_hot_sensor(feeds):
+    events = event_stream(**feeds)
+    placed = LANES.place_events(events, Averager.key, Averager.recall, None)
+    assert placed.groupBy("bucket").count().agg(F.max("count")).first()[0] < 0.4 * events.count()
