@@ -30,15 +30,15 @@ def predict(readings: DataFrame, cycles: DataFrame) -> DataFrame:
         .select(*readings.columns, F.coalesce(swing(), F.lit(0.0)).alias("swing"))
         .withColumn("rest", value - F.col("swing"))
     )
-    is_redelivery = F.col("last.timestamp_ms") == F.col("timestamp_ms")
-    is_stuck = F.col("last.repeats") & F.col("before_last.repeats")
+    last, before_last = F.col("last"), F.col("before_last")
+    is_redelivery = last.timestamp_ms == F.col("timestamp_ms")
+    is_stuck = (last.raw_value == before_last.raw_value) & (last.timestamp_ms != before_last.timestamp_ms)
     tracked = (
         Timeline.of(flattened, like=readings)
-        .running(last_value=previous(value))
-        .running(last=previous(F.struct(rest, "timestamp_ms", (value == F.col("last_value")).alias("repeats"))))
-        .running(before_last=previous(F.col("last")))
-        .with_columns(steady_rest=_median(rest, F.col("last.rest"), F.col("before_last.rest")))
-        .with_columns(repeats=is_redelivery | is_stuck)
+        .running(last=previous(F.struct(value, rest, "timestamp_ms")))
+        .running(before_last=previous(last))
+        .with_columns(last_value=last.raw_value, repeats=is_redelivery | is_stuck)
+        .with_columns(steady_rest=_median(rest, last.rest, before_last.rest))
         .keep("raw_value", "last_value", "swing", "steady_rest", "repeats")
         .smoothed(baseline=Smoother("raw_value", lagged=True), level=Smoother("steady_rest", lagged=True))
     )

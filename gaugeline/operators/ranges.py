@@ -52,7 +52,8 @@ def range_index(rows: DataFrame, order: Sequence[str], cuts: Sequence[str]) -> C
             lambda passed, stride: passed + F.when(F.get(points, passed + stride - 1) <= row, stride).otherwise(0),
         )
 
-    return F.transform(F.array(F.struct(*order).cast(point_type)), search)[0]
+    # Unless Spark can tell that the index is never null, it searches a second time to check that ahead of a join.
+    return F.zeroifnull(F.transform(F.array(F.struct(*order).cast(point_type)), search)[0])
 
 
 def with_row_numbers(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
@@ -62,7 +63,7 @@ def with_row_numbers(rows: DataFrame, name: str, order: Sequence[str]) -> DataFr
     """
     row_count = rows.count()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = min(8 * partitions, math.isqrt(row_count))
+    ranges = min(4 * partitions, math.isqrt(row_count))
     ranged = rows.withColumn("_range", range_index(rows, order, even_cuts(rows, order, ranges, row_count)))
 
     # At most MAX_RANGES rows, whatever the size of the input.
