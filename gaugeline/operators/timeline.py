@@ -29,6 +29,7 @@ from gaugeline.session import materialize
 
 SEGMENT = "_segment"
 WHOLE = 0
+MIN_SEGMENTS_PER_CORE = 3
 SEGMENT_KEY = ["sensor_id", SEGMENT]
 SEGMENTS = f"sensor_id string, {SEGMENT} int"
 
@@ -107,7 +108,9 @@ class Timeline:
             return cls(rows, order)
 
         is_hot, hot_rows, position = is_one_of(hot), sum(hot.values()), ["sensor_id", *order]
-        inner_cuts = even_cuts(like.where(is_hot), position, hot_rows // segment_rows(rows.sparkSession), hot_rows)
+        spark = rows.sparkSession
+        segments = max(hot_rows // segment_rows(spark), MIN_SEGMENTS_PER_CORE * spark.sparkContext.defaultParallelism)
+        inner_cuts = even_cuts(like.where(is_hot), position, segments, hot_rows)
         # Nulls sort first, so a point with nothing but the id lies ahead of all that sensor's rows.
         cuts = sorted([*(json.dumps({"sensor_id": sensor}) for sensor in hot), *inner_cuts], key=_owner)
         segment = F.when(is_hot, range_index(rows, position, cuts)).otherwise(WHOLE)

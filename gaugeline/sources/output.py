@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from gaugeline.sources.folder import Folder
+from gaugeline.sources.tables import no_rows
 
 # Takes a micro-batch and its number, and says whether it wrote the rows or had them already.
 Sink = Callable[[DataFrame, int], bool]
@@ -59,6 +60,6 @@ class OutputLog:
     def _read(self, jobs: list[Folder]) -> DataFrame:
         schema = f"{self.schema}, run_no int"
         if not jobs:
-            return self.folder.spark.createDataFrame([], schema)
+            return no_rows(self.folder.spark, schema)
         reader = self.folder.spark.read.format(self.file_format).schema(f"{schema}, job string, batch bigint")
         return reader.option("basePath", self.folder.path).load([job.path for job in jobs]).drop("job", "batch")

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeline.sources.folder import Folder
+from gaugeline.sources.sizes import input_bytes
 
 
 @dataclass(frozen=True)
@@ -53,18 +53,19 @@ def store(rows: DataFrame, folder: Folder) -> DataFrame:
 class KeyedTable:
     """A table with one row per ``key`` that is changed by upserts.
 
-    An upsert writes only its own rows, and reading takes the newest row of each key. Once a read
-    would have to merge more than ``max_layers`` versions, the upsert writes a full snapshot instead.
+    An upsert writes only its own rows, as a layer, and reading takes the newest row of each key. Every
+    ``snapshot_interval`` layers, an upsert writes a full snapshot instead if the changes have outgrown the
+    last one. So even a table that grows without end is rewritten only each time it doubles.
     """
 
     folder: Folder
-    schema: StructType | str
+    schema: str
     key: Sequence[str]
-    max_layers: int = 16
+    snapshot_interval: int = 16
 
     def last_version(self) -> int:
         """The number of the newest upsert, or -1 for an empty table."""
-        return max((int(name.partition("-")[0]) for name in self.folder.names()), default=-1)
+        return max((int(name.removeprefix("layer=").partition("-")[0]) for name in self.folder.names()), default=-1)
 
     def upsert(self, rows: DataFrame, version: int, complete: bool = False) -> bool:
         """Apply ``rows``, one per key, unless the table has reached ``version``. Say whether they were.
@@ -73,33 +74,39 @@ class KeyedTable:
         """
         if version <= self.last_version():
             return False
-        layers = self._layers()
-        if not complete and len(layers) >= self.max_layers:
-            rows, complete = self._merge([*map(self._read_layer, layers), rows]), True
-        with (self.folder / f"{version:012d}-{'snapshot' if complete else 'changes'}").staged() as staging:
+        layers, number = self._layers(), f"{version:012d}"
+        if not complete and self._needs_snapshot(layers):
+            rows = self._newest(self._read_layers(layers).unionByName(rows.withColumn("layer", F.lit(number))))
+            complete = True
+        with (self.folder / f"layer={number}-{'snapshot' if complete else 'changes'}").staged() as staging:
             rows.write.parquet(staging.path)
         return True
 
     def read(self) -> DataFrame:
-        layers = [self._read_layer(name) for name in self._layers()]
-        return self._merge(layers) if layers else self.folder.spark.createDataFrame([], self.schema)
+        layers = self._layers()
+        if not layers:
+            return no_rows(self.folder.spark, self.schema)
+        return self._newest(self._read_layers(layers)) if len(layers) > 1 else self._read_layers(layers).drop("layer")
 
     def _layers(self) -> list[str]:
         names = self.folder.names()
         snapshots = [place for place, name in enumerate(names) if name.endswith("-snapshot")]
         return names[max(snapshots, default=0) :]
 
-    def _read_layer(self, name: str) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema).parquet((self.folder / name).path)
-
-    def _merge(self, layers: list[DataFrame]) -> DataFrame:
-        if len(layers) == 1:
-            return layers[0]
-        numbered = (layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_layer"))
-        return (
-            reduce(DataFrame.unionByName, numbered)
-            .withColumn("_place", F.row_number().over(newest_first))
-            .where(F.col("_place") == 1)
-            .drop("_layer", "_place")
-        )
+    def _needs_snapshot(self, layers: list[str]) -> bool:
+        if len(layers) < 2 or len(layers) % self.snapshot_interval:
+            return False
+        return input_bytes(self._read_layers(layers[1:])) >= input_bytes(self._read_layers(layers[:1]))
+
+    def _read_layers(self, names: list[str]) -> DataFrame:
+        reader = self.folder.spark.read.schema(f"{self.schema}, layer string").option("basePath", self.folder.path)
+        return reader.parquet(*((self.folder / name).path for name in names))
+
+    def _newest(self, layered: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("layer")))
+        return layered.withColumn("_place", place).where(F.col("_place") == 1).drop("layer", "_place")
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that Spark knows to be empty, unlike one from ``createDataFrame``."""
+    return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")

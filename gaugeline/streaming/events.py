@@ -50,8 +50,8 @@ def as_listings(deny_list: DataFrame) -> DataFrame:
 def with_blanks(rows: DataFrame, blanks: dict[str, object]) -> DataFrame:
     """Exactly the columns of ``blanks``, taken from ``rows`` as far as it has them."""
     present = set(rows.columns)
-    missing = {name: F.lit(blank).cast(SQL_TYPES[type(blank)]) for name, blank in blanks.items() if name not in present}
-    return rows.withColumns(missing).select(*blanks)
+    literals = {name: f"CAST({blank!r} AS {SQL_TYPES[type(blank)]}) AS {name}" for name, blank in blanks.items()}
+    return rows.selectExpr(*(name if name in present else literal for name, literal in literals.items()))
 
 
 def _as_events(rows: DataFrame, kind: int) -> DataFrame:

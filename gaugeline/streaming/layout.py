@@ -25,17 +25,19 @@ from enum import Enum, auto
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from gaugeline.functions.clock import floor_div
+from gaugeline.operators.skew import is_one_of
 from gaugeline.schemas import LISTING, READING, UPDATE
 from gaugeline.streaming.events import BLANK_EVENT, EVENT_ORDER
 
 KEYS_PER_BUCKET = 8_192
-BUCKETS_PER_TASK = 4
+MAX_BUCKETS_PER_TASK = 64
 MAX_LANES = 1_024
+CANDIDATES_PER_KEY = 32
 # Doubles span 2,098 halvings from the greatest to the least.
 MEMORY = 2_200
 
@@ -66,66 +68,67 @@ class StateLayout:
 
     @classmethod
     def for_keys(cls, keys: int, parallelism: int) -> StateLayout:
-        """Room for ``keys`` sensors, in enough buckets to keep all tasks busy."""
-        return cls(parallelism, max(BUCKETS_PER_TASK * parallelism, math.ceil(keys / KEYS_PER_BUCKET)))
+        """Room for ``keys`` sensors, in equally many buckets for each task."""
+        per_task = math.ceil(keys / (KEYS_PER_BUCKET * parallelism))
+        return cls(parallelism, parallelism * min(max(per_task, 1), MAX_BUCKETS_PER_TASK))
 
     def for_stamped_arrivals(self, chunk_rows: int) -> StateLayout:
         return replace(self, stamped=True, chunk_size=chunk_rows)
 
-    @property
-    def lanes(self) -> int:
-        return min(BUCKETS_PER_TASK * self.parallelism, MAX_LANES)
-
     def best_chunk_rows(self, rows_per_batch: float) -> int:
         """The chunk that gives a lane as much of a hot sensor's micro-batch as the ends of all chunks give its home."""
         return math.ceil(math.sqrt(2 * self.memory * rows_per_batch))
 
-    def place_events(self, events: DataFrame, key: Sequence[str], recall: Recall, timeout: int | None) -> DataFrame:
-        """Add ``bucket``, which is negative for a lane. An event of a hot sensor may go to several."""
-        if not self.hot_sensors:
-            return events.withColumn("bucket", self._home(key))
-        ordinary = events.where(~self._is_hot()).withColumn("bucket", self._home(key))
-        chunked = events.where(self._is_hot()).withColumn("chunk", self._chunk(timeout))
-        return ordinary.unionByName(self._deal_out(chunked, key, recall))
-
-    def place_state(self, states: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add ``bucket``. Each lane starts from its own copy of the hot sensors' state."""
-        home = F.array(self._home(key))
-        buckets = F.when(self._is_hot(), F.concat(home, self._all_lanes())).otherwise(home)
+
+class Router:
+    """Gives rows their ``bucket`` in a layout. Home buckets count from zero up and lanes from zero down, with gaps."""
+
+    def __init__(self, spark: SparkSession, layout: StateLayout, key: Sequence[str]) -> None:
+        self.layout, self.is_hot = layout, is_one_of(layout.hot_sensors)
+        self.home = _pick(_evenly_hashed(spark, layout.buckets, step=1), F.xxhash64(*key))
+        if layout.hot_sensors:
+            self.lanes = _evenly_hashed(spark, layout.parallelism, step=-1, limit=MAX_LANES)
+
+    def place_events(self, events: DataFrame, recall: Recall, timeout: int | None) -> DataFrame:
+        """An event of a hot sensor may go to several buckets."""
+        if not self.layout.hot_sensors:
+            return events.withColumn("bucket", self.home)
+        ordinary = events.where(~self.is_hot).withColumn("bucket", self.home)
+        chunked = events.where(self.is_hot).withColumn("chunk", self._chunk(timeout))
+        return ordinary.unionByName(self._deal_out(chunked, recall))
+
+    def place_state(self, states: DataFrame) -> DataFrame:
+        """Each lane starts from its own copy of the hot sensors' state."""
+        buckets = F.array(self.home)
+        if self.layout.hot_sensors:
+            buckets = F.when(self.is_hot, F.concat(buckets, self.lanes)).otherwise(buckets)
         return states.withColumn("bucket", F.explode(buckets))
 
     def _chunk(self, timeout: int | None) -> Column:
-        if self.stamped:
-            return F.when(F.col("kind") == READING, floor_div(F.col("seq"), self.chunk_size))
+        size = self.layout.chunk_size
+        if self.layout.stamped:
+            return F.when(F.col("kind") == READING, floor_div(F.col("seq"), size))
         # What the home bucket skips of a chunk must never look like a pause that times out.
-        return floor_div(F.col("arrived"), min(self.chunk_size, timeout or self.chunk_size))
+        return floor_div(F.col("arrived"), min(size, timeout or size))
 
-    def _deal_out(self, chunked: DataFrame, key: Sequence[str], recall: Recall) -> DataFrame:
+    def _deal_out(self, chunked: DataFrame, recall: Recall) -> DataFrame:
         flags = [StructField(name, BooleanType()) for name in ("warms_up", "goes_home", "goes_everywhere")]
+        memory = self.layout.memory
         marked = chunked.groupBy("sensor_id", "chunk").applyInArrow(
-            lambda chunk: mark_chunk(chunk, recall, self.memory), StructType([*chunked.schema, *flags])
+            lambda chunk: mark_chunk(chunk, recall, memory), StructType([*chunked.schema, *flags])
         )
         if recall is Recall.PAUSES:
-            return marked.where("goes_home").select(*BLANK_EVENT, self._home(key).alias("bucket"))
+            return marked.where("goes_home").select(*BLANK_EVENT, self.home.alias("bucket"))
 
-        own_lane = F.array(-1 - F.pmod(F.hash("sensor_id") + F.zeroifnull("chunk"), self.lanes))
-        lanes = F.when(F.col("goes_everywhere"), self._all_lanes()).otherwise(own_lane)
-        buckets = F.when(F.col("goes_home"), F.concat(F.array(self._home(key)), lanes)).otherwise(lanes)
+        own_lane = F.array(_pick(self.lanes, F.hash("sensor_id") + F.zeroifnull("chunk")))
+        lanes = F.when(F.col("goes_everywhere"), self.lanes).otherwise(own_lane)
+        buckets = F.when(F.col("goes_home"), F.concat(F.array(self.home), lanes)).otherwise(lanes)
         return (
             marked.withColumn("bucket", F.explode(buckets))
             .withColumn("muted", F.col("warms_up") == (F.col("bucket") < 0))
             .select(*BLANK_EVENT, "bucket")
         )
 
-    def _home(self, key: Sequence[str]) -> Column:
-        return F.pmod(F.xxhash64(*key), self.buckets)
-
-    def _all_lanes(self) -> Column:
-        return F.sequence(F.lit(-self.lanes).cast("bigint"), F.lit(-1).cast("bigint"))
-
-    def _is_hot(self) -> Column:
-        return F.col("sensor_id").isin(list(self.hot_sensors))
-
 
 def mark_chunk(chunk: pa.Table, recall: Recall, memory: int) -> pa.Table:
     """Flag the events of one hot sensor's chunk that are needed beyond the chunk's own lane."""
@@ -152,3 +155,18 @@ def mark_chunk(chunk: pa.Table, recall: Recall, memory: int) -> pa.Table:
         goes_home[updates[1:][np.diff(enabled[updates])]] = True
     flags = {"warms_up": warms_up, "goes_home": goes_home | goes_everywhere, "goes_everywhere": goes_everywhere}
     return pa.table([*chunk.columns, *flags.values()], names=[*chunk.column_names, *flags])
+
+
+def _evenly_hashed(spark: SparkSession, count: int, step: int, limit: int | None = None) -> Column:
+    """An array of numbers whose hashes differ modulo ``count``, so that Spark gives each task equally many.
+
+    Consecutive numbers would leave some tasks idle and give others several times their share.
+    """
+    candidates = spark.range(step, step * CANDIDATES_PER_KEY * count, step, numPartitions=1)
+    numbers = candidates.groupBy(F.pmod(F.hash("id"), count)).agg(F.min("id").alias("number"))
+    as_json = numbers.agg(F.to_json(F.slice(F.sort_array(F.collect_list("number")), 1, limit or count))).first()[0]
+    return F.from_json(F.lit(as_json), "array<bigint>")
+
+
+def _pick(choices: Column, number: Column) -> Column:
+    return F.get(choices, F.pmod(number, F.size(choices)).cast("int"))

@@ -17,7 +17,7 @@ from gaugeline.functions.clock import from_epoch_micros
 from gaugeline.schemas import LISTING, column_names
 from gaugeline.streaming.events import BLANK_EVENT, EVENT_ORDER, LONG_AGO, NEVER, with_blanks
 from gaugeline.streaming.frames import arrays_of, from_arrays, in_pages, in_runs, stack, to_arrays
-from gaugeline.streaming.layout import Recall, StateLayout
+from gaugeline.streaming.layout import Recall, Router, StateLayout
 
 # Spark takes several times longer to accept a row from a stateful function than it takes to compute it.
 OUTPUT_PAGE_ROWS = 64
@@ -54,10 +54,11 @@ class BucketProcessor(ABC):
 
     def apply(self, events: DataFrame, layout: StateLayout, seed: DataFrame | None = None) -> DataFrame:
         """The output for a stream of events. The stream ``seed`` brings rows of state in the first micro-batch."""
-        placed = layout.place_events(events, self.key, self.recall, self.timeout)
+        router = Router(events.sparkSession, layout, self.key)
+        placed = router.place_events(events, self.recall, self.timeout)
         if seed is not None:
             columns = BLANK_EVENT | self.blank_state | {"bucket": 0}
-            placed = with_blanks(placed, columns).union(with_blanks(layout.place_state(seed, self.key), columns))
+            placed = with_blanks(placed, columns).union(with_blanks(router.place_state(seed), columns))
         if self.timeout:
             placed = _with_arrival_clock(placed)
 

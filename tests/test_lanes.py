@@ -17,12 +17,12 @@ from gaugeline.streaming.averagers import Averager, ExpiringAverager, PerUnitAve
 from gaugeline.streaming.events import as_listings, event_stream
 from gaugeline.streaming.gate import Gate
 from gaugeline.streaming.holding import HoldingAverager
-from gaugeline.streaming.layout import StateLayout
+from gaugeline.streaming.layout import Router, StateLayout
 from gaugeline.streaming.replay import BATCH_ROWS_SETTING, Replay
 from gaugeline.streaming.state import JobState
 from tests.support import Script, assert_same_rows, at, frame, rows_of
 
-PLAIN = StateLayout(parallelism=2, buckets=4)
+PLAIN = StateLayout(parallelism=4, buckets=4)
 # With values of one magnitude, 64 halvings forget as thoroughly as the default does for any values.
 LANES = replace(PLAIN, hot_sensors=["s"], chunk_size=micros(timedelta(minutes=30)), memory=64)
 LIMIT = timedelta(minutes=40)
@@ -80,7 +80,14 @@ def test_lanes_work_where_a_whole_batch_has_one_arrival(folder, feeds):
     assert_same_rows(actual, expected, tolerance=1e-13)
 
 
-def test_no_bucket_gets_most_of_a_hot_sensor(feeds):
+def test_no_bucket_gets_most_of_a_hot_sensor(spark, feeds):
     events = event_stream(**feeds)
-    placed = LANES.place_events(events, Averager.key, Averager.recall, None)
+    placed = Router(spark, LANES, Averager.key).place_events(events, Averager.recall, None)
     assert placed.groupBy("bucket").count().agg(F.max("count")).first()[0] < 0.4 * events.count()
+
+
+def test_every_task_gets_equally_many_buckets(spark):
+    sensors = spark.range(10_000).select(F.col("id").cast("string").alias("sensor_id"))
+    placed = Router(spark, StateLayout(parallelism=20, buckets=60), Averager.key).place_state(sensors)
+    per_task = placed.repartition(20, "bucket").groupBy(F.spark_partition_id()).agg(F.count_distinct("bucket"))
+    assert [buckets for _, buckets in per_task.collect()] == [3] * 20

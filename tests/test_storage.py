@@ -24,12 +24,20 @@ def test_a_rerun_replaces_a_table_and_a_failed_one_leaves_it_alone(spark, folder
 
 
 def test_upserts_keep_the_newest_row_of_each_key_through_snapshots(spark, folder):
-    table = KeyedTable(folder, PAIRS, ["key"], max_layers=2)
+    table = KeyedTable(folder, PAIRS, ["key"], snapshot_interval=2)
     assert table.read().isEmpty()
     for version, key in enumerate("abaca"):
         assert table.upsert(frame(spark, [(key, version)], PAIRS), version)
     assert not table.upsert(frame(spark, [("b", 99)], PAIRS), 4)
     assert sorted(rows_of(table.read())) == [("a", 4), ("b", 1), ("c", 3)]
+    assert any(name.endswith("-snapshot") for name in folder.names())
+
+
+def test_small_changes_do_not_rewrite_a_large_table(spark, folder):
+    table = KeyedTable(folder, "id bigint", ["id"], snapshot_interval=2)
+    for version, size in enumerate((100_000, 1, 1, 1, 1)):
+        table.upsert(spark.range(size), version)
+    assert not any(name.endswith("-snapshot") for name in folder.names())
 
 
 def test_jobs_share_an_output_log_and_can_be_withdrawn(spark, folder):
