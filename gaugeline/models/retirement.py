@@ -32,14 +32,14 @@ FEATURES = (
 
 
 def labelled_sensors(reading_log: DataFrame, sensor_log: DataFrame, deny_list: DataFrame) -> DataFrame:
-    """One row per sender in the unfiltered logs, with its ``FEATURES`` and the label ``retired``."""
+    """One row per sender in the unfiltered logs, with its ``FEATURES``, the label ``retired`` and a ``fold``."""
     # Faults show as small shares, which the square root spreads out.
     features = [F.sqrt(F.coalesce(name, F.lit(0.0))).alias(name) for name in FEATURES]
     return (
         _reading_behaviour(reading_log.dropna(subset="sensor_id"))
         .join(_update_behaviour(sensor_log), "sensor_id", "left")
         .join(retired_sensors(deny_list).withColumn("listed", F.lit(True)), "sensor_id", "left")
-        .select("sensor_id", F.col("listed").isNotNull().alias("retired"), *features)
+        .select("sensor_id", "fold", F.col("listed").isNotNull().alias("retired"), *features)
     )
 
 
@@ -61,7 +61,7 @@ def likelihood(model: LogisticRegressionModel | None) -> Column:
 
 def held_out_scores(sensors: DataFrame) -> DataFrame:
     """Score every sensor with a model that was trained on the other folds, and so never saw its label."""
-    fold = F.pmod(F.hash("sensor_id"), FOLDS)
+    fold = F.col("fold")
     with ThreadPoolExecutor(FOLDS) as pool:
         training_sets = [sensors.where(fold != number) for number in range(FOLDS)]
         models = pool.map(inheritable_thread_target(sensors.sparkSession)(train), training_sets)
@@ -85,6 +85,7 @@ def _reading_behaviour(readings: DataFrame) -> DataFrame:
             _share(jump > 0.9).alias("wild_jump_share"),
             _share(~delay_ms().between(*PLAUSIBLE_DELAY_MS)).alias("wrong_clock_share"),
             F.max("arrival").alias("last_arrival"),
+            F.pmod(F.hash(F.min("seq")), FOLDS).alias("fold"),
         )
         .withColumn("silent_share", silence)
     )

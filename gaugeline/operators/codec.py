@@ -110,9 +110,9 @@ def quarantine(reading_messages: DataFrame, sensor_messages: DataFrame) -> DataF
     return READING_FORMAT.rejects(reading_messages).unionByName(SENSOR_FORMAT.rejects(sensor_messages))
 
 
-def senders(messages: DataFrame) -> DataFrame:
-    """The ``sensor_id`` that each message claims, unchecked. Good enough for telling which sensors are hot."""
-    return messages.select("seq", "arrival", F.get_json_object("payload", "$.id").alias("sensor_id"))
+def claimed_sender() -> Column:
+    """The id in a raw message, unchecked. Good enough for telling which sensors are hot."""
+    return F.get_json_object("payload", "$.id")
 
 
 def sensor_payload() -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.jobs import backfill, maintenance
-from gaugeline.operators.codec import from_published, senders
+from gaugeline.operators.codec import from_published
 from gaugeline.operators.skew import segment_rows
 from gaugeline.schemas import AVERAGE, FILTER_CONFIG, RESULTS, SETTINGS
 from gaugeline.session import work_folder
@@ -49,14 +49,11 @@ class LogDeployment:
     def output(self) -> OutputLog:
         return OutputLog(self.folder / "output", self.processor.output_schema)
 
-    def layout(self) -> StateLayout:
-        return self.replay.layout()
-
     def job(self, state: JobState) -> StreamJob:
         return jobs.typed_job(state, self.output, **self.replay.streams())
 
     def initial_state(self, layout: StateLayout | None = None) -> JobState:
-        return JobState.open(self.processor, self.checkpoints / "initial", layout or self.layout())
+        return JobState.open(self.processor, self.checkpoints / "initial", layout or self.replay.layout())
 
     def run(self, state: JobState) -> JobState:
         self.replay.run(self.job(state))
@@ -71,13 +68,14 @@ class LogDeployment:
 
     def resume(self, savepoint: Savepoint, layout: StateLayout | None = None) -> JobState:
         checkpoint = self.checkpoints / savepoint.folder.path.rpartition("/")[2]
-        return self.run(JobState.resume(self.processor, checkpoint, layout or self.layout(), savepoint, self.cutover))
+        layout = layout or self.replay.layout()
+        return self.run(JobState.resume(self.processor, checkpoint, layout, savepoint, self.cutover))
 
     def clean_and_resume(self, savepoint: Savepoint, carry_config: bool) -> JobState:
         cleaned, checkpoint = maintenance.collect_garbage(
             self.inputs.deny_list(), self.checkpoints.path, self.savepoints.folder.path, savepoint.id, carry_config
         )
-        return self.run(JobState.resume(self.processor, checkpoint, self.layout(), cleaned, self.cutover))
+        return self.run(JobState.resume(self.processor, checkpoint, self.replay.layout(), cleaned, self.cutover))
 
 
 class MessageDeployment(LogDeployment):
@@ -89,9 +87,6 @@ class MessageDeployment(LogDeployment):
     def output(self) -> OutputLog:
         return jobs.message_output(self.folder / "output")
 
-    def layout(self) -> StateLayout:
-        return self.replay.layout(senders(self.replay.feeds["readings"]))
-
     def job(self, state: JobState) -> StreamJob:
         quarantine = jobs.quarantine_output(self.folder / "quarantine")
         return jobs.message_job(state, self.output, quarantine, **self.replay.streams())
@@ -120,7 +115,7 @@ def sensor_stream_live_queues(spark: SparkSession, data_dir: str, min_batches: i
     inputs, work = Inputs(spark, data_dir), work_folder(spark, "live-queues")
     readings, updates = inputs.table("reading_messages"), inputs.table("sensor_messages")
     replay = Replay.in_seq_order(work / "replay", min_batches, readings=readings, updates=updates)
-    layout = replay.layout(senders(readings)).for_stamped_arrivals(segment_rows(spark))
+    layout = replay.layout().for_stamped_arrivals(segment_rows(spark))
 
     state, output = JobState.open(Averager(), work / "checkpoint", layout), jobs.message_output(work / "output")
     queues = {name: stamped_on_ingestion(stream) for name, stream in replay.streams().items()}

@@ -38,14 +38,14 @@ def gc_candidates(spark: SparkSession, data_dir: str, idle: timedelta = timedelt
     """Proposals for the deny list: sensors that hold state but have stopped reporting."""
     inputs = Inputs(spark, data_dir)
     exported = ExportedSavepoints(inputs)
-    return cleanup.candidates(exported.sensor_ids(exported.newest_id()), *inputs.logs(), inputs.deny_list(), idle)
+    return cleanup.candidates(exported.sensor_ids(exported.newest()), *inputs.logs(), inputs.deny_list(), idle)
 
 
 def gc_lost_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that wanted sensors lose after ``state_gc_job``, until each is announced again."""
     inputs = Inputs(spark, data_dir)
     exported = ExportedSavepoints(inputs)
-    return cleanup.lost_readings(exported.entries(exported.newest_id()), *inputs.logs(), inputs.deny_list())
+    return cleanup.lost_readings(exported.entries(exported.newest()), *inputs.logs(), inputs.deny_list())
 
 
 def retired_still_active(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +58,8 @@ def reannounce_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a sensor queue that announces all wanted sensors again, to be played right after a clean-up."""
     inputs = Inputs(spark, data_dir)
     exported = ExportedSavepoints(inputs)
-    newest = exported.newest_id()
-    messages = cleanup.reannouncements(exported.entries(newest), inputs.deny_list(), exported.taken_at(newest))
+    newest = exported.entries(exported.newest())
+    messages = cleanup.reannouncements(newest, inputs.deny_list(), exported.newest("taken_at"))
     queue = store(messages, work_folder(spark, "sensor-queue"))
     return SENSOR_FORMAT.inspect(queue).select("sensor_id", *SETTINGS, "payload")
 
@@ -86,7 +86,7 @@ def merge_savepoints(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     exported, savepoints = ExportedSavepoints(inputs), SavepointStore(work_folder(spark, "savepoints"))
     merged = maintenance.merge(exported.saved(), exported.catalog(), inputs.deny_list(), savepoints)
-    return merged.annotated_entries().withColumn("restored", F.col("from_savepoint") != exported.newest_id())
+    return merged.annotated_entries().withColumn("restored", F.col("from_savepoint") != exported.newest())
 
 
 def resolve_renamed_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,15 +93,16 @@ class ExportedSavepoints:
     def catalog(self) -> DataFrame:
         return self.inputs.table("savepoints")
 
+    def newest(self, column: str = "savepoint_id") -> Column:
+        """A column of the catalog's newest row, which is null if there is none."""
+        return self._newest_row().select(column).scalar()
+
     def newest_id(self) -> str:
-        newest = self.catalog().orderBy(F.desc("taken_at"), F.desc("savepoint_id")).first()
+        newest = self._newest_row().first()
         if newest is None:
             raise UnknownSavepoint("the catalog lists no savepoint")
         return newest.savepoint_id
 
-    def taken_at(self, savepoint_id: str) -> Column:
-        return self.catalog().where(F.col("savepoint_id") == savepoint_id).select("taken_at").scalar()
-
     def saved(self) -> DataFrame:
         """The entries of all savepoints with their ``savepoint_id``. The export repeats settings per worker."""
         kinds = F.create_map(*(F.lit(text) for pair in KIND_OF_OPERATOR.items() for text in pair))
@@ -121,10 +122,10 @@ class ExportedSavepoints:
         averages = self.inputs.table("saved_averages").withColumn("kind", F.lit(AVERAGE))
         return settings.unionByName(averages, allowMissingColumns=True)
 
-    def entries(self, savepoint_id: str) -> DataFrame:
+    def entries(self, savepoint_id: Column | str) -> DataFrame:
         return self.saved().where(F.col("savepoint_id") == savepoint_id).select(*ENTRY_COLUMNS)
 
-    def sensor_ids(self, savepoint_id: str) -> DataFrame:
+    def sensor_ids(self, savepoint_id: Column | str) -> DataFrame:
         """The ids, with repeats, for which any operator at all has state in the savepoint."""
         averages, settings = (
             self.inputs.table(name).where(F.col("savepoint_id") == savepoint_id).select("sensor_id")
@@ -137,3 +138,6 @@ class ExportedSavepoints:
         if self.catalog().where(F.col("savepoint_id") == savepoint_id).isEmpty():
             raise UnknownSavepoint(f"no savepoint {savepoint_id!r} in the catalog")
         return store.write(self.entries(savepoint_id), f"export in {self.inputs.data_dir}", {}, savepoint_id)
+
+    def _newest_row(self) -> DataFrame:
+        return self.catalog().orderBy(F.desc("taken_at"), F.desc("savepoint_id")).limit(1)

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from gaugeline.functions.clock import floor_div
+from gaugeline.operators.ranges import range_index
 from gaugeline.operators.skew import is_one_of
 from gaugeline.schemas import LISTING, READING, UPDATE
 from gaugeline.streaming.events import BLANK_EVENT, EVENT_ORDER
@@ -40,6 +41,7 @@ MAX_LANES = 1_024
 CANDIDATES_PER_KEY = 32
 # Doubles span 2,098 halvings from the greatest to the least.
 MEMORY = 2_200
+CUT_ORDER = ("sensor_id", *EVENT_ORDER)
 
 
 class Recall(Enum):
@@ -57,12 +59,14 @@ class StateLayout:
 
     A chunk of a hot sensor is ``chunk_size`` microseconds of arrival; see ``best_chunk_rows``. Where a
     whole micro-batch is ``stamped`` with one arrival by the job's clock, it is that many values of ``seq``.
+    A chunk also ends at each of the ``chunk_cuts`` in ``CUT_ORDER``, which break up bursts known in advance.
     """
 
     parallelism: int
     buckets: int
     hot_sensors: Sequence[str] = ()
     chunk_size: int = 100_000
+    chunk_cuts: Sequence[str] = ()
     stamped: bool = False
     memory: int = MEMORY
 
@@ -94,7 +98,7 @@ class Router:
         if not self.layout.hot_sensors:
             return events.withColumn("bucket", self.home)
         ordinary = events.where(~self.is_hot).withColumn("bucket", self.home)
-        chunked = events.where(self.is_hot).withColumn("chunk", self._chunk(timeout))
+        chunked = events.where(self.is_hot).withColumn("chunk", self._chunk(events, timeout))
         return ordinary.unionByName(self._deal_out(chunked, recall))
 
     def place_state(self, states: DataFrame) -> DataFrame:
@@ -104,12 +108,13 @@ class Router:
             buckets = F.when(self.is_hot, F.concat(buckets, self.lanes)).otherwise(buckets)
         return states.withColumn("bucket", F.explode(buckets))
 
-    def _chunk(self, timeout: int | None) -> Column:
+    def _chunk(self, events: DataFrame, timeout: int | None) -> Column:
         size = self.layout.chunk_size
         if self.layout.stamped:
             return F.when(F.col("kind") == READING, floor_div(F.col("seq"), size))
         # What the home bucket skips of a chunk must never look like a pause that times out.
-        return floor_div(F.col("arrived"), min(size, timeout or size))
+        span = floor_div(F.col("arrived"), min(size, timeout or size))
+        return span + range_index(events, CUT_ORDER, self.layout.chunk_cuts)
 
     def _deal_out(self, chunked: DataFrame, recall: Recall) -> DataFrame:
         flags = [StructField(name, BooleanType()) for name in ("warms_up", "goes_home", "goes_everywhere")]

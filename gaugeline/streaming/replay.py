@@ -11,58 +11,60 @@ import math
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime, timedelta
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import MICROSECOND, epoch_micros, micros, moment
+from gaugeline.operators.codec import claimed_sender
 from gaugeline.operators.ranges import MIN_SAMPLES, SAMPLE_SEED, even_cuts, range_index
-from gaugeline.operators.skew import hot_sensors, segment_rows
+from gaugeline.operators.skew import hot_sensors, is_one_of
+from gaugeline.schemas import LISTING, READING, UPDATE
 from gaugeline.sources.folder import Folder
 from gaugeline.sources.queues import read_queue
-from gaugeline.streaming.layout import StateLayout
+from gaugeline.streaming.layout import CUT_ORDER, StateLayout
 from gaugeline.streaming.query import StreamJob
 
 BATCH_ROWS_SETTING = "spark.gaugeline.replayBatchRows"
 BATCH_ROWS_PER_CORE = 250_000
 MIN_FILE_ROWS = 15_000
-
-# Within one instant the feeds are played in this order.
-FEEDS = ("listings", "updates", "readings")
+KINDS = {"listings": LISTING, "updates": UPDATE, "readings": READING}
 
 
 class Replay:
-    """Stored ``feeds``, each named by one of ``FEEDS`` and having ``seq`` and ``arrival``, as queues."""
-
-    def __init__(self, folder: Folder, feeds: Mapping[str, DataFrame]) -> None:
-        self.folder, self.feeds = folder, feeds
-        self.rows = _union([rows.withColumn("feed", F.lit(FEEDS.index(name))) for name, rows in feeds.items()])
-        counts = dict(self.rows.groupBy("feed").count().collect())
-        self.sizes = {name: counts.get(number, 0) for number, name in enumerate(FEEDS)}
-        self._slices: list[tuple[str, list[str]]] = []
-        self._slices_before_cutover = self._delivered = 0
+    """Stored ``feeds``, each named as in ``KINDS`` and having ``seq`` and ``arrival``, as queues.
+
+    ``sliced`` has the rows of all feeds with their ``kind``, their ``slice`` and whether they are ``late``,
+    meaning at or after the cutover. ``sizes`` counts the rows of each kind.
+    """
+
+    def __init__(
+        self, folder: Folder, feeds: Mapping[str, DataFrame], sliced: DataFrame, slices: int, sizes: Mapping[int, int]
+    ) -> None:
+        self.folder, self.feeds, self.sliced, self.sizes = folder, feeds, sliced, sizes
+        self._staged = folder / "staged"
+        self._write_slices(slices)
+        self._slices = [(name, (self._staged / name).names()) for name in self._staged.names()]
+        self._slices_before_cutover = sum(name.startswith("slice=earlier") for name, _ in self._slices)
+        self._delivered = 0
 
     @classmethod
     def in_arrival_order(cls, folder: Folder, cutover: datetime | None = None, **feeds: DataFrame) -> Replay:
         """All feeds in step. With a ``cutover``, the replay can be paused just before that arrival."""
-        replay, order = cls(folder, feeds), ("arrival", "feed", "seq")
-        total = sum(replay.sizes.values())
-        slices = max(math.ceil(total / _batch_rows(folder.spark)), 1 if cutover else 2)
-        number = range_index(replay.rows, order, even_cuts(replay.rows, order, slices, total))
+        rows, order = _together(feeds), ("arrival", "kind", "seq")
+        sizes, slices = _measure(rows, min_slices=1 if cutover else 2)
+        number = range_index(rows, order, even_cuts(rows, order, slices, sum(sizes.values())))
         is_late = F.col("arrival") >= moment(cutover or datetime.max)
-        return replay._stage(replay.rows.withColumns({"slice": number, "late": is_late}), slices)
+        return cls(folder, feeds, rows.withColumns({"slice": number, "late": is_late}), slices, sizes)
 
     @classmethod
     def in_seq_order(cls, folder: Folder, min_slices: int = 2, **feeds: DataFrame) -> Replay:
         """Each feed in its own order of delivery, without regard to arrival or to the others."""
-        replay = cls(folder, feeds)
-        slices = max(math.ceil(sum(replay.sizes.values()) / _batch_rows(folder.spark)), min_slices)
-        parts = []
-        for name, rows in feeds.items():
-            number = range_index(rows, ["seq"], even_cuts(rows, ["seq"], slices, replay.sizes[name]))
-            parts.append(rows.withColumns({"slice": number, "feed": F.lit(FEEDS.index(name))}))
-        return replay._stage(_union(parts).withColumn("late", F.lit(False)), slices)
+        sizes, slices = _measure(_together(feeds), min_slices)
+        cuts = {name: even_cuts(rows, ["seq"], slices, sizes[KINDS[name]]) for name, rows in feeds.items()}
+        sliced = {name: rows.withColumn("slice", range_index(rows, ["seq"], cuts[name])) for name, rows in feeds.items()}
+        return cls(folder, feeds, _together(sliced).withColumn("late", F.lit(False)), slices, sizes)
 
     def streams(self) -> dict[str, DataFrame]:
         return {name: read_queue(self._queue(name), rows.schema) for name, rows in self.feeds.items()}
@@ -81,55 +83,46 @@ class Replay:
             for staged, queued in self._places(self._delivered):
                 queued.move_to(staged)
 
-    def layout(
-        self, senders: DataFrame | None = None, saved_keys: int = 0, parallelism: int | None = None
-    ) -> StateLayout:
-        """A layout that suits this replay. ``senders`` gives each reading's ``sensor_id`` if the feed doesn't.
-
-        Each update can bring a new sensor. A sensor is hot if it has over a segment of rows per slice.
-        """
-        spark = self.folder.spark
-        parallelism = parallelism or spark.sparkContext.defaultParallelism
-        layout = StateLayout.for_keys(self.sizes["updates"] + saved_keys, parallelism)
-        min_rows = segment_rows(spark) * max(1, len(self._slices))
-        if self.sizes["readings"] <= min_rows:
-            return layout
-        senders = self.feeds["readings"] if senders is None else senders
-        hot = {sensor: rows for sensor, rows in hot_sensors(senders, min_rows).items() if sensor is not None}
-        if not hot:
-            return layout
-        hottest = max(hot.values())
-        chunk = self.duration * (layout.best_chunk_rows(hottest / len(self._slices)) / hottest)
-        return replace(layout, hot_sensors=sorted(hot), chunk_size=max(1, micros(chunk)))
+    def layout(self, saved_keys: int = 0, parallelism: int | None = None) -> StateLayout:
+        """A layout that suits this replay, with room for ``saved_keys`` sensors and for a new one with each update."""
+        parallelism = parallelism or self.folder.spark.sparkContext.defaultParallelism
+        return replace(StateLayout.for_keys(self.sizes[UPDATE] + saved_keys, parallelism), **self._lanes)
+
+    def readings_per(self, span: timedelta) -> int:
+        """How many readings arrive in ``span``, on average."""
+        return math.ceil(self.sizes[READING] * min(1.0, span / self._duration()))
 
     @cached_property
-    def duration(self) -> timedelta:
+    def _lanes(self) -> dict[str, object]:
+        """The fields of a layout that take care of the sensors that are hot in any one slice."""
+        sender = claimed_sender() if "payload" in self.sliced.columns else F.col("sensor_id")
+        events = self.sliced.withColumns({"sensor_id": sender, "arrived": epoch_micros(F.col("arrival"))})
+        hot = {sensor: rows for sensor, rows in hot_sensors(events, within="slice").items() if sensor is not None}
+        if not hot:
+            return {}
+        hottest, hot_rows = max(hot.values()), sum(hot.values())
+        chunk_rows = StateLayout.best_chunk_rows(hottest / len(self._slices))
+        return {
+            "hot_sensors": sorted(hot),
+            "chunk_size": max(1, micros(self._duration() * (chunk_rows / hottest))),
+            "chunk_cuts": even_cuts(events.where(is_one_of(hot)), CUT_ORDER, hot_rows // (2 * chunk_rows), hot_rows),
+        }
+
+    def _duration(self) -> timedelta:
         """How long a steady flow with the same spread of arrivals would last. A few strays hardly change it."""
-        sample = self.rows.sample(MIN_SAMPLES / max(MIN_SAMPLES, sum(self.sizes.values())), SAMPLE_SEED)
+        sample = self.sliced.sample(MIN_SAMPLES / max(MIN_SAMPLES, sum(self.sizes.values())), SAMPLE_SEED)
         deviation = sample.agg(F.stddev_pop(epoch_micros(F.col("arrival")))).first()[0]
         return max(1.0, math.sqrt(12) * (deviation or 0)) * MICROSECOND
 
-    def readings_per(self, span: timedelta) -> int:
-        """How many readings arrive in ``span``, on average."""
-        return math.ceil(self.sizes["readings"] * min(1.0, span / self.duration))
-
-    def _stage(self, rows: DataFrame, slices: int) -> Replay:
-        cores, staged = self.folder.spark.sparkContext.defaultParallelism, self.folder / "staged"
-        files = [max(1, min(cores, self.sizes[name] // (slices * MIN_FILE_ROWS))) for name in FEEDS]
-        writer = F.col("slice") * max(files) + F.pmod(F.hash("seq", "arrival"), F.lit(files)[F.col("feed")])
+    def _write_slices(self, slices: int) -> None:
+        cores = self.folder.spark.sparkContext.defaultParallelism
+        files = [max(1, min(cores, self.sizes[kind] // (slices * MIN_FILE_ROWS))) for kind in sorted(self.sizes)]
+        writer = F.col("slice") * max(files) + F.pmod(F.hash("seq", "arrival"), F.lit(files)[F.col("kind")])
         label = F.concat(F.when(F.col("late"), "later-").otherwise("earlier-"), F.lpad("slice", 6, "0"))
-        (
-            rows.repartitionById(slices * max(files), writer)
-            .withColumn("slice", label)
-            .drop("late")
-            .write.partitionBy("slice", "feed")
-            .parquet(staged.path)
-        )
-        self._slices = [(name, (staged / name).names()) for name in staged.names()]
-        self._slices_before_cutover = sum(name.startswith("slice=earlier") for name, _ in self._slices)
+        labelled = self.sliced.repartitionById(slices * max(files), writer).withColumn("slice", label).drop("late")
+        labelled.write.partitionBy("slice", "kind").parquet(self._staged.path)
         for name in self.feeds:
             self._queue(name).create()
-        return self
 
     def _play(self, job: StreamJob, end: int) -> None:
         def deliver_next() -> None:
@@ -147,19 +140,25 @@ class Replay:
         replace(job, sink=write_then_deliver).drain()
 
     def _places(self, number: int) -> list[tuple[Folder, Folder]]:
-        name, parts = self._slices[number]
+        """Where each part of a slice lies before it is delivered, and where after."""
+        label, parts = self._slices[number]
         return [
-            (self.folder / "staged" / name / part, self._queue(FEEDS[int(part.removeprefix("feed="))]) / str(number))
-            for part in parts
+            (self._staged / label / f"kind={kind}", self._queue(name) / str(number))
+            for name, kind in KINDS.items()
+            if f"kind={kind}" in parts
         ]
 
     def _queue(self, name: str) -> Folder:
         return self.folder / "queues" / name
 
 
-def _batch_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(BATCH_ROWS_SETTING, str(BATCH_ROWS_PER_CORE * spark.sparkContext.defaultParallelism)))
+def _together(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    parts = (rows.withColumn("kind", F.lit(KINDS[name])) for name, rows in feeds.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+def _measure(rows: DataFrame, min_slices: int) -> tuple[dict[int, int], int]:
+    """The number of rows of each kind, and of the slices that they need."""
+    spark, sizes = rows.sparkSession, dict.fromkeys(KINDS.values(), 0) | dict(rows.groupBy("kind").count().collect())
+    batch_rows = spark.conf.get(BATCH_ROWS_SETTING, str(BATCH_ROWS_PER_CORE * spark.sparkContext.defaultParallelism))
+    return sizes, max(math.ceil(sum(sizes.values()) / int(batch_rows)), min_slices)

@@ -13,7 +13,7 @@ from gaugeline.streaming.replay import BATCH_ROWS_SETTING
 from tests.support import assert_same_rows, duckdb_over, rows_of
 
 # With these limits the awkward fleet takes the routes of a large one: segments, lanes and several micro-batches.
-SETTINGS = {"sample_dir": {}, "awkward_dir": {SEGMENT_ROWS_SETTING: 40, BATCH_ROWS_SETTING: 450}}
+SETTINGS = {"sample_dir": {}, "awkward_dir": {SEGMENT_ROWS_SETTING: 30, BATCH_ROWS_SETTING: 450}}
 
 
 def defined_jobs():
