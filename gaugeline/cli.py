@@ -1,9 +1,9 @@
-"""The command line: run the streaming job, save its state, clean a savepoint, or backfill in batch."""
+"""The command line: run the reading job, maintain its savepoints, or run one of the ready-made jobs."""
 
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime, timezone
 
@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline import schemas
 from gaugeline.jobs import backfill, maintenance
+from gaugeline.operators import entries
 from gaugeline.operators.skew import segment_rows
+from gaugeline.plans.catalog import JOBS
 from gaugeline.sources.folder import Folder
 from gaugeline.sources.queues import read_backlog, read_queue, stamped_on_ingestion
 from gaugeline.sources.savepoints import SavepointStore, UnknownSavepoint
@@ -71,6 +73,16 @@ def run_gc(spark: SparkSession, options: argparse.Namespace) -> None:
     _report(savepoint_id=savepoint.id, location=savepoint.folder.path, checkpoint_dir=checkpoint.path)
 
 
+def run_audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Count the sensors in a savepoint that would trouble a restore, by problem."""
+    store = SavepointStore(Folder(spark, options.savepoint_dir))
+    savepoint = store.load(options.savepoint_id)
+    _report(**dict(sorted(entries.audit(savepoint.entries()).groupBy("problem").count().collect())))
+    if options.repair:
+        repaired = maintenance.repair(savepoint, store)
+        _report(savepoint_id=repaired.id, location=repaired.folder.path)
+
+
 def run_restore(spark: SparkSession, options: argparse.Namespace) -> None:
     """Set up a new checkpoint with the state of a savepoint, for the stream to go on from."""
     savepoint = SavepointStore(Folder(spark, options.savepoint_dir)).load(options.savepoint_id)
@@ -88,11 +100,17 @@ def run_backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     _report(output=output.location(), quarantine=quarantine.location())
 
 
+def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a ready-made job on a folder of input tables, and write its result as Parquet."""
+    JOBS[options.job](spark, options.data_dir).write.parquet(options.output)
+    _report(output=options.output)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gaugeline", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, run, **required: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable[..., None], **required: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
         for option, meaning in required.items():
@@ -120,11 +138,17 @@ def build_parser() -> argparse.ArgumentParser:
     gc.add_argument("--retire", action="append", default=[], metavar="ID", help="one more retired sensor")
     gc.add_argument("--carry-config", action="store_true", help="keep the averager's copy of the settings")
 
+    audit = command("audit", run_audit, **saved)
+    audit.add_argument("--repair", action="store_true", help="also write a repaired copy")
+
     restore = command("restore", run_restore, checkpoint_dir="an unused folder for the new checkpoint", **saved)
     restore.add_argument("--cutover", required=True, type=_utc_time, help="the first arrival to take from the queues")
     _add_layout_options(restore)
 
     command("backfill", run_backfill, **queues)
+
+    job = command("run", run_job, data_dir="the folder of input tables", output="a new folder for the result")
+    job.add_argument("job", choices=JOBS, metavar="JOB", help=f"one of: {', '.join(JOBS)}")
     return parser
 
 

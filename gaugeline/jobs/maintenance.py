@@ -47,6 +47,11 @@ def collect_garbage(
     return Cleaned(new, Folder(spark, checkpoint_dir) / new.id)
 
 
+def repair(savepoint: Savepoint, store: SavepointStore) -> Savepoint:
+    """Write a copy of ``savepoint`` that is sound to resume from; see ``entries.repair``."""
+    return store.write(entries.repair(savepoint.entries()), f"repair of {savepoint.id}", savepoint.position)
+
+
 def merge(saved: DataFrame, catalog: DataFrame, deny_list: DataFrame, store: SavepointStore) -> Rewritten:
     """Write one savepoint with the newest entry that any savepoint has for each wanted sensor."""
     merged = materialize(entries.newest_of_each(cleanup.without_retired(saved, deny_list), catalog), "merged-entries")

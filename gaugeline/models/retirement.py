@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.clock import delay_ms, micros_between
 from gaugeline.functions.validity import is_finite, is_valid_reading
 from gaugeline.models.daily_cycle import PLAUSIBLE_DELAY_MS
-from gaugeline.operators.cleanup import retired_sensors
+from gaugeline.operators.cleanup import with_listing
 from gaugeline.operators.timeline import Timeline, previous
 
 FOLDS = 5
@@ -35,12 +35,9 @@ def labelled_sensors(reading_log: DataFrame, sensor_log: DataFrame, deny_list: D
     """One row per sender in the unfiltered logs, with its ``FEATURES``, the label ``retired`` and a ``fold``."""
     # Faults show as small shares, which the square root spreads out.
     features = [F.sqrt(F.coalesce(name, F.lit(0.0))).alias(name) for name in FEATURES]
-    return (
-        _reading_behaviour(reading_log.dropna(subset="sensor_id"))
-        .join(_update_behaviour(sensor_log), "sensor_id", "left")
-        .join(retired_sensors(deny_list).withColumn("listed", F.lit(True)), "sensor_id", "left")
-        .select("sensor_id", "fold", F.col("listed").isNotNull().alias("retired"), *features)
-    )
+    senders = _reading_behaviour(reading_log.dropna(subset="sensor_id"))
+    behaviour = senders.join(_update_behaviour(sensor_log), "sensor_id", "left")
+    return with_listing(behaviour, deny_list).select("sensor_id", "fold", "retired", *features)
 
 
 def train(sensors: DataFrame) -> LogisticRegressionModel | None:
@@ -48,7 +45,7 @@ def train(sensors: DataFrame) -> LogisticRegressionModel | None:
     examples = sensors.select(
         F.col("retired").cast("double").alias("label"), array_to_vector(F.array(*FEATURES)).alias("features")
     )
-    return None if sensors.isEmpty() else LogisticRegression(family="binomial", regParam=0.01, tol=1e-9).fit(examples)
+    return None if sensors.isEmpty() else LogisticRegression(family="binomial", regParam=0.01).fit(examples)
 
 
 def likelihood(model: LogisticRegressionModel | None) -> Column:
@@ -59,13 +56,13 @@ def likelihood(model: LogisticRegressionModel | None) -> Column:
     return 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
 
 
-def held_out_scores(sensors: DataFrame) -> DataFrame:
-    """Score every sensor with a model that was trained on the other folds, and so never saw its label."""
-    fold = F.col("fold")
-    with ThreadPoolExecutor(FOLDS) as pool:
-        training_sets = [sensors.where(fold != number) for number in range(FOLDS)]
-        models = pool.map(inheritable_thread_target(sensors.sparkSession)(train), training_sets)
-        return sensors.select("sensor_id", "retired", F.array(*map(likelihood, models))[fold].alias("score"))
+def train_and_score(sensors: DataFrame) -> tuple[LogisticRegressionModel | None, DataFrame]:
+    """A model of all ``sensors``, and each one's score from a model of the other folds, which never saw its label."""
+    training_sets = [sensors, *(sensors.where(F.col("fold") != fold) for fold in range(FOLDS))]
+    with ThreadPoolExecutor(len(training_sets)) as pool:
+        model, *fold_models = pool.map(inheritable_thread_target(sensors.sparkSession)(train), training_sets)
+    score = F.array(*map(likelihood, fold_models))[F.col("fold")]
+    return model, sensors.select("sensor_id", "retired", score.alias("score"))
 
 
 def _reading_behaviour(readings: DataFrame) -> DataFrame:

@@ -24,6 +24,12 @@ def retired_sensors(deny_list: DataFrame) -> DataFrame:
     return deny_list.dropna(subset="sensor_id").groupBy("sensor_id").agg(F.min("listed_at").alias("listed_since"))
 
 
+def with_listing(per_sensor: DataFrame, deny_list: DataFrame) -> DataFrame:
+    """Add ``retired`` and ``listed_since`` to a table with few rows per sensor."""
+    listed = per_sensor.join(retired_sensors(deny_list).withColumn("retired", F.lit(True)), "sensor_id", "left")
+    return listed.select(*per_sensor.columns, F.col("retired").isNotNull().alias("retired"), "listed_since")
+
+
 def without_retired(per_sensor: DataFrame, deny_list: DataFrame) -> DataFrame:
     """The rows of wanted sensors, from a table with few rows per sensor."""
     return per_sensor.join(retired_sensors(deny_list), "sensor_id", "left_anti").select(per_sensor.columns)
@@ -46,9 +52,9 @@ def clean(entries: DataFrame, deny_list: DataFrame, carry_config: bool) -> DataF
 def dry_run(saved: DataFrame, catalog: DataFrame, deny_list: DataFrame) -> DataFrame:
     """Per savepoint and kind of entry, what a clean-up without ``carry_config`` would remove and keep."""
     counts = (
-        saved.join(retired_sensors(deny_list).select("sensor_id", F.lit(True).alias("listed")), "sensor_id", "left")
+        with_listing(saved, deny_list)
         .groupBy("savepoint_id", "kind")
-        .agg(F.count("*").alias("entries"), F.count("listed").alias("retired"))
+        .agg(F.count("*").alias("entries"), F.count_if("retired").alias("retired"))
     )
     return (
         catalog.select("savepoint_id", F.explode(F.lit(list(ENTRY_KINDS))).alias("kind"))

@@ -167,7 +167,10 @@ def repair_readings(messages: DataFrame) -> DataFrame:
 def field_census(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
     """Count the top-level keys that producers really send, by JSON type, to expose drift from the format."""
     is_plain = F.col("is_plain")
-    expected = [F.struct(F.lit(f.key).alias("field"), F.lit(f.holds.name).alias("json_type")) for f in message_format.fields]
+    expected = [
+        F.struct(F.lit(field.key).alias("field"), F.lit(field.holds.name).alias("json_type"))
+        for field in message_format.fields
+    ]
     members = F.when(is_plain, F.array(*expected)).otherwise(strict_json.last_of_each_field(F.col("parsed")))
     return (
         messages.withColumn("is_plain", strict_json.is_plain(message_format.plain_values()))

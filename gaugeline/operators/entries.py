@@ -1,4 +1,4 @@
-"""Savepoint entries as rows: building, checking, comparing and merging them.
+"""Savepoint entries as rows: building, checking, repairing, comparing and merging them.
 
 ``entries`` have the ``ENTRIES`` columns. ``saved`` entries also have a ``savepoint_id``, and a
 ``catalog`` lists savepoint ids with their ``taken_at``.
@@ -6,6 +6,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,9 +35,10 @@ def entry(
     )
 
 
-def settings_copy(kind: str) -> Column:
-    """Aggregate: the settings in a sensor's entry of ``kind`` as a struct of that name, null without such an entry."""
-    return F.max(F.when(F.col("kind") == kind, F.struct(*SETTINGS))).alias(kind)
+def by_sensor(entries: DataFrame, *more_keys: str) -> DataFrame:
+    """One row per sensor: its ``average``, and each copy of its settings as a struct named for the kind, or null."""
+    copies = [F.max(F.when(F.col("kind") == kind, F.struct(*SETTINGS))).alias(kind) for kind in CONFIG_KINDS]
+    return entries.groupBy(*more_keys, "sensor_id").agg(F.max("average").alias("average"), *copies)
 
 
 def unnest_entries(per_sensor: DataFrame, entries: Column) -> DataFrame:
@@ -50,13 +53,8 @@ def from_state(state: DataFrame) -> DataFrame:
     return unnest_entries(state, F.array(average, *copies))
 
 
-def audit(saved: DataFrame) -> DataFrame:
-    """One row per savepoint, sensor and problem that would trouble a restore."""
-    per_sensor = saved.groupBy("savepoint_id", "sensor_id").agg(
-        F.max("average").alias("average"),
-        *map(settings_copy, CONFIG_KINDS),
-        F.bool_or((F.col("kind") != AVERAGE) & ~all_present(*SETTINGS)).alias("incomplete"),
-    )
+def audit(entries: DataFrame, *more_keys: str) -> DataFrame:
+    """One row per sensor and problem that would trouble a restore. ``more_keys`` tell several savepoints apart."""
     in_filter, in_averager = F.col(FILTER_CONFIG).isNotNull(), F.col(AVERAGER_CONFIG).isNotNull()
     problems = {
         "average_not_finite": ~is_finite(F.col("average")),
@@ -64,10 +62,36 @@ def audit(saved: DataFrame) -> DataFrame:
         "missing_in_averager": in_filter & ~in_averager,
         "missing_in_filter": in_averager & ~in_filter,
         "copies_differ": F.col(FILTER_CONFIG) != F.col(AVERAGER_CONFIG),
-        "incomplete_config": F.col("incomplete"),
+        "incomplete_config": _is_incomplete(F.col(FILTER_CONFIG)) | _is_incomplete(F.col(AVERAGER_CONFIG)),
     }
     found = F.array_compact(F.array(*(F.when(applies, problem) for problem, applies in problems.items())))
-    return per_sensor.select("savepoint_id", "sensor_id", F.explode(found).alias("problem"))
+    return by_sensor(entries, *more_keys).select(*more_keys, "sensor_id", F.explode(found).alias("problem"))
+
+
+def repair(entries: DataFrame) -> DataFrame:
+    """The entries without what would trouble a restore.
+
+    An average that is not finite would stay so for ever, so it goes and the sensor starts afresh. Both
+    copies of the settings become what the job acts on: the filter's flag with the averager's name and
+    unit, each taken from the other copy if missing. Settings that are incomplete even then go too.
+    """
+    filter_copy, averager_copy, average = F.col(FILTER_CONFIG), F.col(AVERAGER_CONFIG), F.col("average")
+    agreed = {name: F.coalesce(averager_copy[name], filter_copy[name]) for name in SETTINGS}
+    agreed["enabled"] = F.coalesce(filter_copy["enabled"], averager_copy["enabled"])
+    copies = [F.when(all_present(*SETTINGS), entry(kind, *map(F.col, SETTINGS))) for kind in CONFIG_KINDS]
+    sound_average = F.when(is_finite(average), entry(AVERAGE, average=average))
+    return unnest_entries(by_sensor(entries).withColumns(agreed), F.array(sound_average, *copies))
+
+
+def compare(earlier: DataFrame, later: DataFrame, key: Sequence[str] = ("kind", "sensor_id")) -> DataFrame:
+    """The ``key`` of each entry that was ``added``, ``removed`` or ``changed``, with that word as ``difference``."""
+    difference = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("changed")
+    return (
+        later.select(*key, F.struct(*CONTENT).alias("after"))
+        .join(earlier.select(*key, F.struct(*CONTENT).alias("before")), list(key), "full")
+        .where(~F.col("before").eqNullSafe(F.col("after")))
+        .select(*key, difference.alias("difference"))
+    )
 
 
 def differences(saved: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -77,19 +101,9 @@ def differences(saved: DataFrame, catalog: DataFrame) -> DataFrame:
         .select("savepoint_id", "previous_id")
         .dropna()
     )
-    key = ["savepoint_id", "kind", "sensor_id", "previous_id"]
-    later = saved.join(succession, "savepoint_id").select(*key, F.struct(*CONTENT).alias("after"))
-    earlier = (
-        saved.withColumnRenamed("savepoint_id", "previous_id")
-        .join(succession, "previous_id")
-        .select(*key, F.struct(*CONTENT).alias("before"))
-    )
-    difference = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("changed")
-    return (
-        later.join(earlier, key, "full")
-        .where(~F.col("before").eqNullSafe(F.col("after")))
-        .select(*key, difference.alias("difference"))
-    )
+    earlier = saved.withColumnRenamed("savepoint_id", "previous_id").join(succession, "previous_id")
+    later = saved.join(succession, "savepoint_id")
+    return compare(earlier, later, key=("savepoint_id", "kind", "sensor_id", "previous_id"))
 
 
 def newest_of_each(saved: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -101,3 +115,7 @@ def newest_of_each(saved: DataFrame, catalog: DataFrame) -> DataFrame:
         .select("kind", "sensor_id", "newest.*")
         .select(*ENTRY_COLUMNS, F.col("savepoint_id").alias("from_savepoint"))
     )
+
+
+def _is_incomplete(copy: Column) -> Column:
+    return copy.isNotNull() & F.greatest(*(copy[name].isNull() for name in SETTINGS))

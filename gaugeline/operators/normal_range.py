@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.operators.skew import hot_sensors, is_one_of
+from gaugeline.schemas import column_names
 from gaugeline.session import materialize
 
 SIGMAS = 3
@@ -88,4 +89,4 @@ def _clip_round_by_round(values: DataFrame) -> DataFrame:
             .groupBy(*GROUP, "readings")
             .agg(*statistics)
         )
-    return reduce(DataFrame.unionByName, settled).select(*GROUP, "readings", "kept", "rounds", "mean_value", "deviation")
+    return reduce(DataFrame.unionByName, settled).select(*GROUP, *column_names(SUMMARY))

@@ -1,4 +1,8 @@
-"""Jobs that learn from the logs. Those that hold data out learn from what arrived before ``cutover``."""
+"""Jobs that learn from the logs.
+
+Those that hold data out learn from what arrived before ``cutover``. Those that save a model do so in
+``model_dir``, by default a new working folder.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +15,7 @@ from gaugeline.functions.clock import moment
 from gaugeline.models import anomalies, forecast, retirement, usage
 from gaugeline.models.daily_cycle import fit_cycles
 from gaugeline.session import materialize, work_folder
+from gaugeline.sources.folder import Folder
 from gaugeline.sources.inputs import Inputs
 from gaugeline.sources.output import OutputLog
 from gaugeline.sources.tables import store
@@ -26,21 +31,23 @@ def fit_average_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.fit_weights(Inputs(spark, data_dir).readings())
 
 
-def forecast_next_reading(spark: SparkSession, data_dir: str, cutover: datetime = END_OF_HISTORY) -> DataFrame:
+def forecast_next_reading(
+    spark: SparkSession, data_dir: str, cutover: datetime = END_OF_HISTORY, model_dir: str | None = None
+) -> DataFrame:
     """Learn and save each sensor's daily cycle, then predict every later reading from the ones before it."""
     readings, is_history = Inputs(spark, data_dir).readings(), F.col("arrival") < moment(cutover)
-    cycles = store(fit_cycles(readings.where(is_history)), work_folder(spark, "forecast-model"))
+    cycles = store(fit_cycles(readings.where(is_history)), _model_folder(spark, "forecast", model_dir))
     return forecast.predict(readings, cycles).where(~is_history).drop("arrival")
 
 
-def predict_retirement(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_retirement(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score each sensor's likelihood of being retired from its behaviour alone, and save a model for new ones."""
     inputs = Inputs(spark, data_dir)
     sensors = retirement.labelled_sensors(inputs.table("reading_log"), inputs.table("sensor_log"), inputs.deny_list())
-    sensors = materialize(sensors, "retirement-features")
-    if model := retirement.train(sensors):
-        model.save(work_folder(spark, "retirement-model").path)
-    return retirement.held_out_scores(sensors)
+    model, scores = retirement.train_and_score(materialize(sensors, "retirement-features"))
+    if model is not None:
+        model.save(_model_folder(spark, "retirement", model_dir).path)
+    return scores
 
 
 def cluster_sensors(spark: SparkSession, data_dir: str, groups: int = 4) -> DataFrame:
@@ -48,12 +55,15 @@ def cluster_sensors(spark: SparkSession, data_dir: str, groups: int = 4) -> Data
     return usage.cluster(usage.usage_points(*Inputs(spark, data_dir).logs()), groups)
 
 
-def reading_anomaly_scores(spark: SparkSession, data_dir: str, cutover: datetime = END_OF_HISTORY) -> DataFrame:
+def reading_anomaly_scores(
+    spark: SparkSession, data_dir: str, cutover: datetime = END_OF_HISTORY, model_dir: str | None = None
+) -> DataFrame:
     """Learn and save each sensor's normal behaviour, then score the later readings for faults in a stream."""
     readings, updates = Inputs(spark, data_dir).logs()
     processor, work = anomalies.AnomalyScorer(), work_folder(spark, anomalies.AnomalyScorer.name)
     is_history = F.col("arrival") < moment(cutover)
-    profiles = store(anomalies.learn_profiles(readings.where(is_history), updates.where(is_history)), work / "profiles")
+    profiles = anomalies.learn_profiles(readings.where(is_history), updates.where(is_history))
+    profiles = store(profiles, _model_folder(spark, "anomaly", model_dir))
 
     replay = Replay.in_arrival_order(
         work / "replay", readings=readings.where(~is_history), updates=updates.where(~is_history)
@@ -64,3 +74,7 @@ def reading_anomaly_scores(spark: SparkSession, data_dir: str, cutover: datetime
     output = OutputLog(work / "scores", processor.output_schema)
     replay.run(typed_job(state, output, **streams))
     return output.read().drop("run_no")
+
+
+def _model_folder(spark: SparkSession, purpose: str, model_dir: str | None) -> Folder:
+    return Folder(spark, model_dir) if model_dir else work_folder(spark, f"{purpose}-model")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.jobs import backfill, maintenance
+from gaugeline.operators import entries
 from gaugeline.operators.codec import from_published
 from gaugeline.operators.skew import segment_rows
 from gaugeline.schemas import AVERAGE, FILTER_CONFIG, RESULTS, SETTINGS
@@ -129,6 +130,16 @@ def take_savepoint(spark: SparkSession, data_dir: str) -> DataFrame:
     return deployment.run(deployment.initial_state()).take_savepoint(deployment.savepoints).entries()
 
 
+def state_changes_since_savepoint(
+    spark: SparkSession, data_dir: str, cutover: datetime = MAINTENANCE_WINDOW
+) -> DataFrame:
+    """Take a savepoint, let the job go on, and list the state that going back to that savepoint would undo."""
+    deployment = LogDeployment(Inputs(spark, data_dir), cutover)
+    state = deployment.run_to_cutover(deployment.initial_state())
+    savepoint = state.take_savepoint(deployment.savepoints)
+    return entries.compare(savepoint.entries(), deployment.run(state).entries())
+
+
 def resume_from_savepoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the job from the newest stored savepoint, which the logs follow from their beginning."""
     inputs = Inputs(spark, data_dir)

@@ -33,6 +33,23 @@ TAKE_SAVEPOINT = statement(
     UNION ALL BY NAME SELECT 'average' AS kind, sensor_id, average FROM last_results""",
 )
 
+STATE_CHANGES_SINCE_SAVEPOINT = statement(
+    AVERAGED_LOGS,
+    f"""
+    writes AS (
+        SELECT unnest(['filter_config', 'averager_config']) AS kind, * FROM updates
+        UNION ALL BY NAME SELECT 'average' AS kind, sensor_id, arrival, seq, average FROM averaged
+    ),
+    states AS (
+        SELECT kind, sensor_id, last(content ORDER BY arrival, seq) FILTER (NOT {_IS_LATER}) AS saved,
+            last(content ORDER BY arrival, seq) AS present
+        FROM (SELECT *, (sensor_name, enabled, unit, average) AS content FROM writes) GROUP BY kind, sensor_id
+    )""",
+    """
+    SELECT kind, sensor_id, if(saved IS NULL, 'added', 'changed') AS difference
+    FROM states WHERE saved IS DISTINCT FROM present""",
+)
+
 # The saved average goes in front of the readings as if it were the sensor's first value.
 RESUME_FROM_SAVEPOINT = statement(
     GATED_LOGS,

@@ -13,18 +13,27 @@ from gaugeline.operators.codec import SENSOR_FORMAT
 from gaugeline.schemas import AVERAGE, SETTINGS
 from gaugeline.session import work_folder
 from gaugeline.sources.inputs import Inputs
-from gaugeline.sources.savepoints import ExportedSavepoints, SavepointStore
+from gaugeline.sources.savepoints import ExportedSavepoints, Savepoint, SavepointStore
 from gaugeline.sources.tables import store
 
 
 def state_gc_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the newest savepoint: drop retired sensors, and the averager's copy of all settings."""
-    return _clean_newest(Inputs(spark, data_dir), carry_config=False)
+    _, cleaned = _clean_newest(Inputs(spark, data_dir), carry_config=False)
+    return cleaned.entries()
 
 
 def state_gc_carry_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the newest savepoint of retired sensors only, so that a resumed job loses no wanted readings."""
-    return _clean_newest(Inputs(spark, data_dir), carry_config=True)
+    _, cleaned = _clean_newest(Inputs(spark, data_dir), carry_config=True)
+    return cleaned.entries()
+
+
+def gc_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the newest savepoint, then prove from both as stored what went, and whether the deny list is why."""
+    inputs = Inputs(spark, data_dir)
+    old, cleaned = _clean_newest(inputs, carry_config=False)
+    return cleanup.with_listing(entries.compare(old.entries(), cleaned.entries()), inputs.deny_list())
 
 
 def gc_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +81,12 @@ def purge_retired_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def savepoint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What would trouble a restore: poisoned or orphaned averages, and incomplete or disagreeing settings."""
-    return entries.audit(ExportedSavepoints(Inputs(spark, data_dir)).saved())
+    return entries.audit(ExportedSavepoints(Inputs(spark, data_dir)).saved(), "savepoint_id")
+
+
+def repair_savepoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the newest savepoint without poisoned averages, and with complete settings on which both copies agree."""
+    return maintenance.repair(*_import_newest(Inputs(spark, data_dir))).entries()
 
 
 def savepoint_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,17 +111,19 @@ def resolve_renamed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_renamed_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the newest savepoint under the sensors' present ids, and show where its averages came from."""
     inputs = Inputs(spark, data_dir)
-    exported, savepoints = ExportedSavepoints(inputs), SavepointStore(work_folder(spark, "savepoints"))
-    old = exported.copy_to(savepoints, exported.newest_id())
+    old, savepoints = _import_newest(inputs)
     moved = maintenance.migrate(old, inputs.table("sensor_renames"), savepoints).annotated_entries()
     return moved.where(F.col("kind") == AVERAGE).select("sensor_id", "average", "source_id", "hops", "merged")
 
 
-def _clean_newest(inputs: Inputs, carry_config: bool) -> DataFrame:
-    work, exported = work_folder(inputs.spark, "clean-up"), ExportedSavepoints(inputs)
-    savepoints = SavepointStore(work / "savepoints")
-    old = exported.copy_to(savepoints, exported.newest_id())
-    cleaned = maintenance.collect_garbage(
-        inputs.deny_list(), (work / "checkpoints").path, savepoints.folder.path, old.id, carry_config
+def _import_newest(inputs: Inputs) -> tuple[Savepoint, SavepointStore]:
+    exported, savepoints = ExportedSavepoints(inputs), SavepointStore(work_folder(inputs.spark, "savepoints"))
+    return exported.copy_to(savepoints, exported.newest_id()), savepoints
+
+
+def _clean_newest(inputs: Inputs, carry_config: bool) -> tuple[Savepoint, Savepoint]:
+    (old, savepoints), checkpoints = _import_newest(inputs), work_folder(inputs.spark, "checkpoints")
+    cleaned, _ = maintenance.collect_garbage(
+        inputs.deny_list(), checkpoints.path, savepoints.folder.path, old.id, carry_config
     )
-    return cleaned.savepoint.entries()
+    return old, cleaned

@@ -30,6 +30,14 @@ STATE_GC_JOB = statement(_SAVED, f"SELECT * FROM entries WHERE kind <> 'averager
 
 STATE_GC_CARRY_CONFIG = statement(_SAVED, f"SELECT * FROM entries WHERE NOT {IS_RETIRED}")
 
+GC_RECEIPT = statement(
+    _SAVED,
+    f"""
+    SELECT kind, sensor_id, 'removed' AS difference, {IS_RETIRED} AS retired,
+        (SELECT min(listed_at) FROM retired_sensors r WHERE r.sensor_id = e.sensor_id) AS listed_since
+    FROM entries e WHERE kind = 'averager_config' OR {IS_RETIRED}""",
+)
+
 GC_DRY_RUN = statement(
     _SAVED,
     "kinds AS (SELECT savepoint_id, unnest(['average', 'filter_config', 'averager_config']) AS kind FROM savepoints)",
@@ -104,6 +112,21 @@ SAVEPOINT_AUDIT = statement(
         WHERE kind <> 'average' AND (sensor_name IS NULL OR enabled IS NULL OR unit IS NULL)""",
 )
 
+REPAIR_SAVEPOINT = statement(
+    _SAVED,
+    """
+    agreed AS (
+        SELECT sensor_id, coalesce(v.sensor_name, f.sensor_name) AS sensor_name,
+            coalesce(f.enabled, v.enabled) AS enabled, coalesce(v.unit, f.unit) AS unit
+        FROM (SELECT * FROM entries WHERE kind = 'filter_config') f
+        FULL JOIN (SELECT * FROM entries WHERE kind = 'averager_config') v USING (sensor_id)
+    )""",
+    """
+    SELECT * FROM entries WHERE isfinite(average)
+    UNION ALL BY NAME SELECT unnest(['filter_config', 'averager_config']) AS kind, * FROM agreed
+    WHERE sensor_name IS NOT NULL AND enabled IS NOT NULL AND unit IS NOT NULL""",
+)
+
 SAVEPOINT_DIFF = statement(
     _SAVED,
     """

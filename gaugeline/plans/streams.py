@@ -69,7 +69,7 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str, memory: timedel
     processor, work = RedeliveryFilter(memory), work_folder(spark, RedeliveryFilter.name)
     replay = Replay.in_arrival_order(work / "replay", readings=Inputs(spark, data_dir).table("reading_log"))
     layout = StateLayout.for_keys(replay.readings_per(memory), spark.sparkContext.defaultParallelism)
-    state, output = JobState.open(processor, work / "checkpoint", layout), OutputLog(work / "output", processor.output_schema)
+    state, output = JobState.open(processor, work / "checkpoint", layout), OutputLog(work / "output", READINGS)
     replay.run(jobs.typed_job(state, output, readings=processor.thin_out(replay.streams()["readings"])))
     return output.read().drop("run_no")
 

@@ -23,6 +23,10 @@ class Folder:
     spark: SparkSession
     path: str
 
+    def __post_init__(self) -> None:
+        if not self.path:
+            raise ValueError("a folder is required, but the path is empty")
+
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import micros
-from gaugeline.operators.entries import CONFIG_KINDS, entry, settings_copy, unnest_entries
+from gaugeline.operators.entries import CONFIG_KINDS, by_sensor, entry, unnest_entries
 from gaugeline.schemas import AVERAGE, AVERAGER_CONFIG, FILTER_CONFIG, RESULTS, SETTINGS
 from gaugeline.streaming.events import EVENT_ORDER, NEVER, with_blanks
 from gaugeline.streaming.frames import before, hold, in_runs, smooth
@@ -41,19 +41,15 @@ class Averager(GatedProcessor):
     def from_entries(self, entries: DataFrame) -> DataFrame:
         """Rows of state for the entries of a savepoint."""
         filter_copy, averager_copy = F.col(FILTER_CONFIG), F.col(AVERAGER_CONFIG)
-        return (
-            entries.groupBy("sensor_id")
-            .agg(*map(settings_copy, CONFIG_KINDS), F.max("average").alias("average"))
-            .select(
-                "sensor_id",
-                F.coalesce(filter_copy, averager_copy).isNotNull().alias("known"),
-                (filter_copy["enabled"].eqNullSafe(True) & averager_copy.isNotNull()).alias("enabled"),
-                averager_copy["sensor_name"].alias("sensor_name"),
-                averager_copy["unit"].alias("unit"),
-                F.to_json(F.struct(*CONFIG_KINDS)).alias("saved_copies"),
-                F.col("average").isNotNull().alias("has_average"),
-                F.coalesce("average", F.lit(0.0)).alias("average"),
-            )
+        return by_sensor(entries).select(
+            "sensor_id",
+            F.coalesce(filter_copy, averager_copy).isNotNull().alias("known"),
+            (filter_copy["enabled"].eqNullSafe(True) & averager_copy.isNotNull()).alias("enabled"),
+            averager_copy["sensor_name"].alias("sensor_name"),
+            averager_copy["unit"].alias("unit"),
+            F.to_json(F.struct(*CONFIG_KINDS)).alias("saved_copies"),
+            F.col("average").isNotNull().alias("has_average"),
+            F.coalesce("average", F.lit(0.0)).alias("average"),
         )
 
     def to_entries(self, states: DataFrame) -> DataFrame:

@@ -86,13 +86,14 @@ def latest_results_job(state: JobState, table: KeyedTable, readings: DataFrame,
         last = results.groupBy("sensor_id").agg(F.max(result).alias("last"))
         return last.select("sensor_id", "last.*").drop("arrived")
 
-    return state.job(state.process(readings=readings, updates=updates), _taking(last_per_sensor, table.upsert))
+    sink = _taking(last_per_sensor, state.checkpoint.upserts_into(table))
+    return state.job(state.process(readings=readings, updates=updates), sink)
 
 
 def current_settings_job(checkpoint: Checkpoint, table: KeyedTable, updates: DataFrame) -> StreamJob:
     """Keep a ``CURRENT_SETTINGS`` table up to date, in whatever order the updates come."""
     current = settings.current(updates.where(is_valid_update()))
-    return StreamJob("current-settings", current, table.upsert, checkpoint, "update")
+    return StreamJob("current-settings", current, checkpoint.upserts_into(table), checkpoint, "update")
 
 
 def archive_job(checkpoint: Checkpoint, archive: OutputLog, readings: DataFrame, updates: DataFrame) -> StreamJob:
@@ -126,9 +127,10 @@ def hourly_summary_job(
             F.avg("raw_value").alias("mean_value"),
         )
     )
-    is_summary, publish = F.col("seq").isNull(), set_aside.begin_run(checkpoint.job_id())
+    is_summary = F.col("seq").isNull()
+    upsert, publish = checkpoint.upserts_into(table), set_aside.begin_run(checkpoint.job_id())
     sink = fan_out(
-        _taking(lambda rows: rows.where(is_summary).select(*column_names(HOURLY_SUMMARIES)), table.upsert),
+        _taking(lambda rows: rows.where(is_summary).select(*column_names(HOURLY_SUMMARIES)), upsert),
         _taking(lambda rows: rows.where(~is_summary).select(*READING_COLUMNS), publish),
     )
     both = summaries.unionByName(valid.where(~is_timely), allowMissingColumns=True)
@@ -143,7 +145,7 @@ def delay_monitor_job(
     hours = _by_hour(delays, F.timestamp_micros(epoch_micros(F.col("arrival"))), lateness)
     figures = sketches.quantiles(hours, "delay", "bigint", {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99})
     rows = _with_hour_start(figures).select(*column_names(HOURLY_DELAYS))
-    return StreamJob("delay-monitor", rows, table.upsert, checkpoint, "update")
+    return StreamJob("delay-monitor", rows, checkpoint.upserts_into(table), checkpoint, "update")
 
 
 def _by_hour(rows: DataFrame, time: Column, lateness: timedelta, *key: str) -> GroupedData:

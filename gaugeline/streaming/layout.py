@@ -79,9 +79,10 @@ class StateLayout:
     def for_stamped_arrivals(self, chunk_rows: int) -> StateLayout:
         return replace(self, stamped=True, chunk_size=chunk_rows)
 
-    def best_chunk_rows(self, rows_per_batch: float) -> int:
-        """The chunk that gives a lane as much of a hot sensor's micro-batch as the ends of all chunks give its home."""
-        return math.ceil(math.sqrt(2 * self.memory * rows_per_batch))
+
+def best_chunk_rows(rows_per_batch: float) -> int:
+    """The chunk that gives a lane as much of a hot sensor's micro-batch as the ends of all chunks give its home."""
+    return math.ceil(math.sqrt(2 * MEMORY * rows_per_batch))
 
 
 class Router:
@@ -111,21 +112,21 @@ class Router:
     def _chunk(self, events: DataFrame, timeout: int | None) -> Column:
         size = self.layout.chunk_size
         if self.layout.stamped:
-            return F.when(F.col("kind") == READING, floor_div(F.col("seq"), size))
+            return floor_div(F.col("seq"), size)
         # What the home bucket skips of a chunk must never look like a pause that times out.
         span = floor_div(F.col("arrived"), min(size, timeout or size))
         return span + range_index(events, CUT_ORDER, self.layout.chunk_cuts)
 
     def _deal_out(self, chunked: DataFrame, recall: Recall) -> DataFrame:
         flags = [StructField(name, BooleanType()) for name in ("warms_up", "goes_home", "goes_everywhere")]
-        memory = self.layout.memory
-        marked = chunked.groupBy("sensor_id", "chunk").applyInArrow(
+        memory, chunk_key = self.layout.memory, ["chunk", "kind"] if self.layout.stamped else ["chunk"]
+        marked = chunked.groupBy("sensor_id", *chunk_key).applyInArrow(
             lambda chunk: mark_chunk(chunk, recall, memory), StructType([*chunked.schema, *flags])
         )
         if recall is Recall.PAUSES:
             return marked.where("goes_home").select(*BLANK_EVENT, self.home.alias("bucket"))
 
-        own_lane = F.array(_pick(self.lanes, F.hash("sensor_id") + F.zeroifnull("chunk")))
+        own_lane = F.array(_pick(self.lanes, F.hash("sensor_id") + F.col("chunk")))
         lanes = F.when(F.col("goes_everywhere"), self.lanes).otherwise(own_lane)
         buckets = F.when(F.col("goes_home"), F.concat(F.array(self.home), lanes)).otherwise(lanes)
         return (
@@ -141,8 +142,8 @@ def mark_chunk(chunk: pa.Table, recall: Recall, memory: int) -> pa.Table:
     kind, enabled = chunk["kind"].to_numpy(), chunk["enabled"].to_numpy()
     warms_up, goes_home, goes_everywhere = np.zeros((3, len(chunk)), dtype=bool)
 
-    # The place of the latest update or listing. Readings ahead of the first share one unknown fate.
-    governor = np.maximum.accumulate(np.where(kind == READING, -1, np.arange(len(chunk))))
+    # Readings ahead of the chunk's first update or listing share one unknown fate.
+    governor = _latest_place(kind != READING)
     may_pass = (kind == READING) & ((governor < 0) | enabled[governor])
 
     # Those form a series of their own. The others form one more, or one per unit.
@@ -152,16 +153,23 @@ def mark_chunk(chunk: pa.Table, recall: Recall, memory: int) -> pa.Table:
     warms_up[may_pass] = by_series.cumcount() < memory
     goes_home[may_pass] = warms_up[may_pass] | (by_series.cumcount(ascending=False) < memory)
     goes_home[-1] = True
-    goes_home[governor[goes_home & (governor >= 0)]] = True
+    for needed in (governor, _latest_place(kind == LISTING)):
+        goes_home[needed[goes_home & (needed >= 0)]] = True
 
-    updates = np.flatnonzero(kind == UPDATE)
-    goes_everywhere[updates[:1]] = goes_everywhere[updates[-1:]] = goes_everywhere[kind == LISTING] = True
+    # Every lane has to know since when the sensor is announced, and how the chunk leaves its settings.
+    updates, listings = np.flatnonzero(kind == UPDATE), np.flatnonzero(kind == LISTING)
+    goes_everywhere[np.concatenate([updates[:1], updates[-1:], listings[-1:]])] = True
     if recall is Recall.PAUSES:
         goes_home[updates[1:][np.diff(enabled[updates])]] = True
     flags = {"warms_up": warms_up, "goes_home": goes_home | goes_everywhere, "goes_everywhere": goes_everywhere}
     return pa.table([*chunk.columns, *flags.values()], names=[*chunk.column_names, *flags])
 
 
+def _latest_place(where: np.ndarray) -> np.ndarray:
+    """For each place, the latest one up to it at which ``where`` is true, or -1."""
+    return np.maximum.accumulate(np.where(where, np.arange(len(where)), -1))
+
+
 def _evenly_hashed(spark: SparkSession, count: int, step: int, limit: int | None = None) -> Column:
     """An array of numbers whose hashes differ modulo ``count``, so that Spark gives each task equally many.
 

@@ -79,7 +79,7 @@ class BucketProcessor(ABC):
         pages = buckets.applyInPandasWithState(self.update_bucket, page_schema, stored, "append", timeout)
         return pages.select(F.inline(F.arrays_zip(*output_schema.names)))
 
-    def update_bucket(self, _bucket: tuple, frames: Iterable[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
+    def update_bucket(self, _key: tuple, frames: Iterable[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
         """Take in one bucket's share of one micro-batch, which lanes keep small whatever a single sensor sends."""
         arrays, last_arrival = stored.get if stored.exists else ((), LONG_AGO)
         events = stack(frames, BLANK_EVENT | self.blank_state)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
@@ -13,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeline.session import session_settings
 from gaugeline.sources.folder import Folder
 from gaugeline.sources.output import Sink
+from gaugeline.sources.tables import KeyedTable
 
 CHECKPOINT_INTERVAL = "5 seconds"
 
@@ -33,9 +35,12 @@ class Checkpoint:
 
     def job_id(self) -> str:
         """Names the job for as long as this checkpoint lives. A new one at the same path is another job."""
-        if not (self.folder / "job-id.json").exists():
-            self.folder.write_json("job-id.json", str(uuid.uuid4()))
-        return self.folder.read_json("job-id.json")
+        return self._remembered("job-id.json", lambda: str(uuid.uuid4()))
+
+    def upserts_into(self, table: KeyedTable) -> Sink:
+        """A sink that applies each of the job's batches once, on top of whatever earlier jobs left in ``table``."""
+        first_version = self._remembered("first-version.json", lambda: table.last_version() + 1)
+        return lambda rows, batch_id: table.upsert(rows, first_version + batch_id)
 
     def last_batch(self) -> int | None:
         """The number of the last committed micro-batch."""
@@ -50,6 +55,11 @@ class Checkpoint:
         """Each ``key`` and ``value`` of the state as that batch committed it. The job may be running."""
         return self.folder.spark.read.format("statestore").options(batchId=batch_id, **options).load(self.folder.path)
 
+    def _remembered(self, name: str, first_value: Callable[[], Any]) -> Any:
+        if not (self.folder / name).exists():
+            self.folder.write_json(name, first_value())
+        return self.folder.read_json(name)
+
 
 @dataclass(frozen=True)
 class StreamJob:

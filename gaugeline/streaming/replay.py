@@ -23,7 +23,7 @@ from gaugeline.operators.skew import hot_sensors, is_one_of
 from gaugeline.schemas import LISTING, READING, UPDATE
 from gaugeline.sources.folder import Folder
 from gaugeline.sources.queues import read_queue
-from gaugeline.streaming.layout import CUT_ORDER, StateLayout
+from gaugeline.streaming.layout import CUT_ORDER, StateLayout, best_chunk_rows
 from gaugeline.streaming.query import StreamJob
 
 BATCH_ROWS_SETTING = "spark.gaugeline.replayBatchRows"
@@ -62,8 +62,8 @@ class Replay:
     def in_seq_order(cls, folder: Folder, min_slices: int = 2, **feeds: DataFrame) -> Replay:
         """Each feed in its own order of delivery, without regard to arrival or to the others."""
         sizes, slices = _measure(_together(feeds), min_slices)
-        cuts = {name: even_cuts(rows, ["seq"], slices, sizes[KINDS[name]]) for name, rows in feeds.items()}
-        sliced = {name: rows.withColumn("slice", range_index(rows, ["seq"], cuts[name])) for name, rows in feeds.items()}
+        cuts = {name: even_cuts(log, ["seq"], slices, sizes[KINDS[name]]) for name, log in feeds.items()}
+        sliced = {name: log.withColumn("slice", range_index(log, ["seq"], cuts[name])) for name, log in feeds.items()}
         return cls(folder, feeds, _together(sliced).withColumn("late", F.lit(False)), slices, sizes)
 
     def streams(self) -> dict[str, DataFrame]:
@@ -101,7 +101,7 @@ class Replay:
         if not hot:
             return {}
         hottest, hot_rows = max(hot.values()), sum(hot.values())
-        chunk_rows = StateLayout.best_chunk_rows(hottest / len(self._slices))
+        chunk_rows = best_chunk_rows(hottest / len(self._slices))
         return {
             "hot_sensors": sorted(hot),
             "chunk_size": max(1, micros(self._duration() * (chunk_rows / hottest))),

@@ -40,8 +40,10 @@ class JobState:
     seed_last_arrival: datetime | None = None
 
     @classmethod
-    def open(cls, processor: BucketProcessor, folder: Folder, layout: StateLayout, seed: DataFrame | None = None) -> JobState:
-        """The state in ``folder``. If the job has never run there, new state with ``layout`` and the rows of ``seed``."""
+    def open(
+        cls, processor: BucketProcessor, folder: Folder, layout: StateLayout, seed: DataFrame | None = None
+    ) -> JobState:
+        """The state in ``folder``, or if there is none, new state with ``layout`` and any rows of ``seed``."""
         if (folder / SETUP).exists():
             return cls.existing(processor, folder)
         return cls(processor, Checkpoint(folder), layout)._set_up(seed)

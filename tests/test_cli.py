@@ -45,15 +45,18 @@ def site(spark, tmp_path, capsys):
 
 
 def test_stream_save_clean_and_resume(spark, site):
-    checkpoint, savepoints = site.root / "checkpoints" / "first", site.root / "savepoints"
+    checkpoint, savepoints = site.root / "checkpoints" / "first", f"--savepoint-dir={site.root / 'savepoints'}"
     site.run("stream", "--drain", checkpoint_dir=checkpoint, **site.folders)
-    saved = site.run("savepoint", checkpoint_dir=checkpoint, savepoint_dir=savepoints)
-    cleaned = site.run(
-        "gc", checkpoint_dir=checkpoint.parent, savepoint_dir=savepoints, savepoint_id=saved["savepoint_id"], retire="retired"
-    )
-    checkpoint, cutover = cleaned["checkpoint_dir"], at(site.clock).isoformat() + "+00:00"
-    site.run("restore", checkpoint_dir=checkpoint, savepoint_dir=savepoints, savepoint_id=cleaned["savepoint_id"], cutover=cutover)
+    saved_id = site.run("savepoint", savepoints, checkpoint_dir=checkpoint)["savepoint_id"]
+    cleaned = site.run("gc", savepoints, checkpoint_dir=checkpoint.parent, savepoint_id=saved_id, retire="retired")
+    checkpoint, cleaned_id = cleaned["checkpoint_dir"], cleaned["savepoint_id"]
 
+    audited = site.run("audit", savepoints, "--repair", savepoint_id=cleaned_id)
+    assert audited["missing_in_averager"] == "1"
+    assert site.run("audit", savepoints, savepoint_id=audited["savepoint_id"]) == {}
+
+    cutover = f"{at(site.clock, hours=2).isoformat()}+02:00"
+    site.run("restore", savepoints, checkpoint_dir=checkpoint, savepoint_id=cleaned_id, cutover=cutover)
     site.read(wanted=999)
     site.announce("wanted", "retired")
     site.read(wanted=30, retired=300)
@@ -79,6 +82,11 @@ def test_a_second_backfill_replaces_the_first(spark, site):
     assert spark.read.parquet(report["quarantine"]).count() == 1
 
 
+def test_a_ready_made_job_runs_by_name(spark, site, awkward_dir):
+    report = site.run("run", "gc_dry_run", data_dir=awkward_dir, output=site.root / "report")
+    assert spark.read.parquet(report["output"]).count() == 9
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeline import schemas
-from gaugeline.functions.clock import micros, moment
+from gaugeline.functions.clock import from_epoch_micros, micros, moment
+from gaugeline.operators.skew import SEGMENT_ROWS_SETTING
 from gaugeline.session import materialize, session_settings
 from gaugeline.sources.output import OutputLog
 from gaugeline.streaming import jobs
@@ -36,7 +37,8 @@ def feeds(spark):
         script.read(*(chance.uniform(10, 30) for _ in range(chance.choice((3, 90, 1_200)) if stretch else 3_000)))
         script.update(enabled=stretch % 4 != 3, unit=chance.choice("CF")).read(1, sensor="cold")
         script.wait(hours=chance.random() < 0.2)
-    listings = as_listings(frame(spark, [("s", at(hours=hours)) for hours in range(2, 12, 3)], schemas.DENY_LIST))
+    listed = [("s", arrival - timedelta(seconds=2)) for _, arrival, *_ in chance.sample(script.updates, 18)]
+    listings = as_listings(frame(spark, listed, schemas.DENY_LIST))
     named = zip(("readings", "updates", "listings"), (*script.frames(spark), listings))
     return {name: materialize(rows, name) for name, rows in named}
 
@@ -52,7 +54,7 @@ def run(folder, processor, layout, feeds, prepare=lambda stream: stream):
 
 @pytest.mark.parametrize(
     "processor",
-    [Gate(), PerUnitAverager(), ExpiringAverager(LIMIT), HoldingAverager(LIMIT), SilenceAlerts(LIMIT), SpikeAlerts(2.0)],
+    [Gate(), PerUnitAverager(), ExpiringAverager(LIMIT), HoldingAverager(LIMIT), SilenceAlerts(LIMIT), SpikeAlerts(2)],
     ids=lambda processor: processor.name,
 )
 def test_lanes_change_no_output(folder, feeds, processor):
@@ -86,6 +88,22 @@ def test_no_bucket_gets_most_of_a_hot_sensor(spark, feeds):
     assert placed.groupBy("bucket").count().agg(F.max("count")).first()[0] < 0.4 * events.count()
 
 
+def test_a_replay_spreads_a_burst_that_has_only_one_arrival(spark, folder):
+    seq, in_burst = F.col("id").alias("seq"), F.col("id") % 3 == 0
+    readings = spark.range(1_200_000).select(
+        seq,
+        from_epoch_micros(F.when(in_burst, 0).otherwise(seq)).alias("arrival"),
+        F.when(in_burst, "burst").otherwise((seq % 999).cast("string")).alias("sensor_id"),
+        F.lit(1).cast("bigint").alias("timestamp_ms"),
+        F.lit(1.0).alias("raw_value"),
+    )
+    with session_settings(spark, {SEGMENT_ROWS_SETTING: 50_000}):
+        layout = Replay.in_arrival_order(folder, readings=readings).layout(parallelism=8)
+    placed = Router(spark, layout, Averager.key).place_events(event_stream(readings), Averager.recall, None)
+    assert layout.hot_sensors == ["burst"]
+    assert placed.groupBy("bucket").count().agg(F.max("count")).first()[0] < 200_000
+
+
 def test_every_task_gets_equally_many_buckets(spark):
     sensors = spark.range(10_000).select(F.col("id").cast("string").alias("sensor_id"))
     placed = Router(spark, StateLayout(parallelism=20, buckets=60), Averager.key).place_state(sensors)

@@ -30,7 +30,8 @@ def deny_list(spark):
 
 @pytest.mark.parametrize(("carry_config", "kept"), [(False, WANTED), (True, WANTED + AVERAGER_COPY)])
 def test_a_clean_up_writes_a_new_savepoint_and_can_be_repeated(spark, folder, deny_list, carry_config, kept):
-    old = SavepointStore(folder).write(frame(spark, WANTED + AVERAGER_COPY + RETIRED, schemas.ENTRIES), "test", {"batch": 4})
+    entries = frame(spark, WANTED + AVERAGER_COPY + RETIRED, schemas.ENTRIES)
+    old = SavepointStore(folder).write(entries, "test", {"batch": 4})
     before = fingerprint(old.folder.path)
     once, _ = maintenance.collect_garbage(deny_list, "checkpoints", folder.path, old.id, carry_config)
     twice, _ = maintenance.collect_garbage(deny_list, "checkpoints", folder.path, once.id, carry_config)
@@ -59,7 +60,8 @@ def test_renames_are_followed_along_long_chains_but_not_round_circles(spark):
 
 
 def test_daily_runs_go_on_with_the_first_day_not_yet_applied(spark, folder):
-    readings, updates = Script().update("idle").update().read(10).wait(days=1).read(20).wait(days=2).read(40).frames(spark)
+    script = Script().update("idle").update().read(10).wait(days=1).read(20).wait(days=2).read(40)
+    readings, updates = script.frames(spark)
     table = KeyedTable(folder, state.STATE, ["sensor_id"])
     assert len(backfill.merge_pending_days(table, readings.where("seq < 3"), updates)) == 2
     assert backfill.merge_pending_days(table, readings, updates) == [date(2025, 3, 12)]
@@ -72,7 +74,8 @@ def test_daily_runs_go_on_with_the_first_day_not_yet_applied(spark, folder):
 
 def test_merging_recovered_readings_twice_changes_nothing(spark, folder, awkward_dir):
     decoded = backfill.decode_once(*Inputs(spark, awkward_dir).messages())
-    output, quarantine = backfill.correctable_results(folder / "results"), backfill.quarantine_table(folder / "quarantine")
+    output = backfill.correctable_results(folder / "results")
+    quarantine = backfill.quarantine_table(folder / "quarantine")
     backfill.publish_correctable(decoded, output, quarantine)
     backfill.merge_recovered(decoded, output, quarantine)
     once = rows_of(output.read())

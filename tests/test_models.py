@@ -3,7 +3,6 @@
 import math
 import random
 from collections import Counter
-from datetime import timedelta
 from statistics import median
 
 import numpy as np

@@ -62,7 +62,8 @@ def test_hot_sensors(spark, inputs):
     reported = grouped((row.arrival_day, row) for row in fleet.approx_hot_sensors(spark, inputs.data_dir).collect())
     for day, senders in senders_by_day(inputs).items():
         counts, total = Counter(senders), len(senders)
-        assert {sensor for sensor, count in counts.items() if count >= 0.01 * total} <= {r.sensor_id for r in reported[day]}
+        hot = {sensor for sensor, count in counts.items() if count >= 0.01 * total}
+        assert hot <= {row.sensor_id for row in reported[day]}
         for row in reported[day]:
             assert row.day_readings == total and counts[row.sensor_id] >= 0.005 * total
             assert abs(row.readings - counts[row.sensor_id]) <= 0.005 * total

@@ -1,13 +1,12 @@
 """Every job that has a definition in SQL returns exactly what DuckDB computes from it."""
 
-import importlib
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
+from importlib import import_module
 
 import pytest
 
-from gaugeline import plans
 from gaugeline.operators.skew import SEGMENT_ROWS_SETTING
+from gaugeline.plans.catalog import JOBS
 from gaugeline.session import session_settings
 from gaugeline.streaming.replay import BATCH_ROWS_SETTING
 from tests.support import assert_same_rows, duckdb_over, rows_of
@@ -16,22 +15,13 @@ from tests.support import assert_same_rows, duckdb_over, rows_of
 SETTINGS = {"sample_dir": {}, "awkward_dir": {SEGMENT_ROWS_SETTING: 30, BATCH_ROWS_SETTING: 450}}
 
 
-def defined_jobs():
-    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if module.name.endswith("_sql") and not module.name.endswith("shared_sql"):
-            definitions = vars(importlib.import_module(module.name))
-            for name, job in vars(importlib.import_module(module.name.removesuffix("_sql"))).items():
-                if callable(job) and name.upper() in definitions:
-                    yield name, (job, definitions[name.upper()])
-
-
-JOBS = dict(defined_jobs())
+def definition_of(name):
+    return getattr(import_module(f"{JOBS[name].__module__}_sql"), name.upper(), None)
 
 
 def compare(spark, settings, name, data_dir):
-    job, definition = JOBS[name]
     with session_settings(spark, settings):
-        result, expected = job(spark, data_dir), duckdb_over(data_dir).execute(definition)
+        result, expected = JOBS[name](spark, data_dir), duckdb_over(data_dir).execute(definition_of(name))
         assert result.columns == [column[0] for column in expected.description]
         assert_same_rows(rows_of(result), expected.fetchall(), tolerance=1e-11)
 
@@ -49,6 +39,6 @@ def comparisons(request, spark):
 
 
 @pytest.mark.parametrize("tables", SETTINGS)
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", [name for name in JOBS if definition_of(name)])
 def test_job_equals_its_definition(comparisons, name, tables):
     comparisons[name, tables].result()

@@ -19,7 +19,7 @@ def test_a_rerun_replaces_a_table_and_a_failed_one_leaves_it_alone(spark, folder
     table.replace(spark.range(5))
     table.replace(spark.range(1))
     with pytest.raises(PySparkException, match="disk full"):
-        table.replace(spark.range(9).select(F.when(F.col("id") < 8, 7).otherwise(F.raise_error("disk full")).alias("id")))
+        table.replace(spark.range(9).where(F.assert_true(F.col("id") < 8, "disk full").isNull()))
     assert rows_of(table.read()) == [(0,)]
 
 

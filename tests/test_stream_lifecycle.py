@@ -61,7 +61,8 @@ def test_a_savepoint_records_its_position_and_leaves_the_checkpoint_usable(folde
     site.run()
     savepoint = store.load(site.state.take_savepoint(store).id)
     assert (savepoint.last_arrival, savepoint.position["batch"]) == (at(3), 0)
-    assert dict(rows_of(savepoint.entries(), "kind", "average")) == {AVERAGE: 15, FILTER_CONFIG: None, AVERAGER_CONFIG: None}
+    saved = dict(rows_of(savepoint.entries(), "kind", "average"))
+    assert saved == {AVERAGE: 15, FILTER_CONFIG: None, AVERAGER_CONFIG: None}
 
     site.script.read(40)
     assert in_seq_order(site.run(), "average") == [10, 15, 27.5]
@@ -119,7 +120,8 @@ def test_the_average_of_a_sensor_that_never_reports_again_leaves_the_state(folde
     site = Installation(folder, ExpiringAverager(HOUR))
     site.script.update().update("other").read(10).wait(hours=2).read(5, sensor="other")
     site.run()
-    assert sorted(rows_of(site.state.read(), "sensor_id", "known", "has_average")) == [("other", True, True), ("s", True, False)]
+    states = rows_of(site.state.read(), "sensor_id", "known", "has_average")
+    assert sorted(states) == [("other", True, True), ("s", True, False)]
 
 
 def test_a_reading_behind_the_latest_arrival_is_not_discarded(folder):
@@ -152,6 +154,7 @@ def test_held_readings_survive_a_restart_and_go_once_their_time_is_over(folder):
     site.script.read(99, 10, 20, 40).read(1, sensor="never announced")
     assert site.run().isEmpty()
     site.script.update(when=at(2, hours=1)).wait(hours=1).read(12.5)
-    assert sorted(rows_of(site.run(), "seq", "average", "held")) == [(2, 10, True), (3, 15, True), (4, 27.5, True), (6, 20, False)]
+    published = rows_of(site.run(), "seq", "average", "held")
+    assert sorted(published) == [(2, 10, True), (3, 15, True), (4, 27.5, True), (6, 20, False)]
     checkpoint = site.state.checkpoint
     assert checkpoint.read_state(checkpoint.last_batch(), stateVarName=PAGES_VARIABLE).count() == 0

@@ -7,6 +7,7 @@ from gaugeline.operators.codec import READING_FORMAT
 from gaugeline.plans import lifecycle, streams
 from gaugeline.sources.inputs import Inputs
 from gaugeline.sources.output import OutputLog
+from gaugeline.sources.savepoints import SavepointStore
 from gaugeline.sources.tables import KeyedTable
 from gaugeline.streaming import jobs
 from gaugeline.streaming.averagers import DatedAverager
@@ -28,7 +29,7 @@ def test_the_gate_writes_each_reading_once_to_one_of_two_outputs(folder):
     assert in_seq_order(set_aside.read(), "route") == ["unannounced", "invalid", "disabled"]
 
 
-def test_latest_results_are_not_averaged_twice_by_a_repeated_batch(folder):
+def test_latest_results_stay_right_through_a_repeated_batch_and_a_new_checkpoint(folder):
     queues, state = Queues(folder), JobState.open(DatedAverager(), folder / "checkpoint", LAYOUT)
     table = KeyedTable(folder / "table", jobs.LATEST_RESULTS, ["sensor_id"])
     queues.script.update().read(10, 20)
@@ -37,6 +38,12 @@ def test_latest_results_are_not_averaged_twice_by_a_repeated_batch(folder):
     jobs.latest_results_job(state, table, **queues.streams()).drain()
     assert rows_of(table.read(), "last_seq", "average", "unit") == [(3, 27.5, "C")]
 
+    savepoint = state.take_savepoint(SavepointStore(folder / "savepoints"))
+    resumed = JobState.resume(DatedAverager(), folder / "resumed", LAYOUT, savepoint, at(hours=1))
+    queues.script.read(0.5, when=at(hours=1))
+    jobs.latest_results_job(resumed, table, **queues.streams()).drain()
+    assert rows_of(table.read(), "last_seq", "average", "unit") == [(4, 14, "F")]
+
 
 def test_current_settings_ignore_late_updates_and_repeated_batches(folder):
     queues, checkpoint = Queues(folder), Checkpoint(folder / "checkpoint")
