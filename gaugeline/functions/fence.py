@@ -1,6 +1,6 @@
 """Keeping a costly expression from being computed several times per row."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,3 +11,12 @@ def computed_once(value: Column) -> Column:
     each mention. It can't do that through a generator, and this one yields exactly one row.
     """
     return F.explode_outer(F.array(value))
+
+
+def shared_between_branches(rows: DataFrame, spread_by: str) -> DataFrame:
+    """``rows`` themselves, for a stream that one query takes several ways. A stream can't be cached.
+
+    Spark does run equal shuffles only once, and packing the rows keeps each branch's filters from making them differ.
+    """
+    packed = rows.select(spread_by, F.array(F.struct("*")).alias("packed")).repartition(spread_by)
+    return packed.select(F.inline_outer("packed"))

@@ -29,11 +29,10 @@ class Decoded(NamedTuple):
 def decode_once(reading_messages: DataFrame, sensor_messages: DataFrame) -> Decoded:
     """Parse both queues in one pass, for jobs that use the outcome more than once."""
     reading_part, sensor_part = (
-        message_format.inspect(messages).withColumn("queue", F.lit(message_format.queue))
+        message_format.sift(messages).withColumn("queue", F.lit(message_format.queue))
         for message_format, messages in ((READING_FORMAT, reading_messages), (SENSOR_FORMAT, sensor_messages))
     )
-    both = reading_part.unionByName(sensor_part, allowMissingColumns=True)
-    both = materialize(both.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload"))), "decoded")
+    both = materialize(reading_part.unionByName(sensor_part, allowMissingColumns=True), "decoded")
     readings, updates = (both.where(F.col("queue") == one.queue) for one in (READING_FORMAT, SENSOR_FORMAT))
     rejects = READING_FORMAT.invalid(readings).unionByName(SENSOR_FORMAT.invalid(updates))
     return Decoded(READING_FORMAT.valid(readings), SENSOR_FORMAT.valid(updates), rejects)

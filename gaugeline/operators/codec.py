@@ -54,6 +54,10 @@ class MessageFormat:
         inspected = self.with_tokens(messages).withColumn("_outcome", computed_once(outcome))
         return inspected.select(*messages.columns, "_outcome.*")
 
+    def sift(self, messages: DataFrame) -> DataFrame:
+        """Like ``inspect``, but smaller to store or shuffle: only invalid messages keep their payload."""
+        return self.inspect(messages).withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+
     def plain_values(self) -> Column:
         return strict_json.plain_values(F.col("payload"), {field.key: field.holds for field in self.fields})
 

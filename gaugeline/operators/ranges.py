@@ -39,21 +39,22 @@ def even_cuts(rows: DataFrame, order: Sequence[str], ranges: int, row_count: int
     return points.select(F.array_distinct(F.array_compact(cuts))).first()[0]
 
 
-def range_index(rows: DataFrame, order: Sequence[str], cuts: Sequence[str]) -> Column:
-    """How many of ``cuts`` lie at or before a row of ``rows``, by binary search."""
-    point_type = rows.select(*order).schema.toNullable()
-    points = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(point_type), EXACT_JSON)
-    strides = F.lit([2**bit for bit in reversed(range(len(cuts).bit_length()))] or [1])
-
-    def search(row: Column) -> Column:
-        return F.aggregate(
-            strides,
-            F.lit(0),
-            lambda passed, stride: passed + F.when(F.get(points, passed + stride - 1) <= row, stride).otherwise(0),
-        )
+def with_range_index(
+    rows: DataFrame, name: str, order: Sequence[str], cuts: Sequence[str], where: Column | None = None
+) -> DataFrame:
+    """Add the column ``name``: how many of ``cuts`` lie at or before the row, or 0 unless ``where`` holds.
 
-    # Unless Spark can tell that the index is never null, it searches a second time to check that ahead of a join.
-    return F.zeroifnull(F.transform(F.array(F.struct(*order).cast(point_type)), search)[0])
+    This is a binary search with one projection per step, which keeps it in generated code. Don't filter
+    on the column: Spark would push the filter down by writing out every path of the search.
+    """
+    point_type = rows.select(*order).schema.toNullable()
+    point = F.struct(*order).cast(point_type)
+    rows = rows.withColumns({"_point": point if where is None else F.when(where, point), name: F.lit(0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        candidates = ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        cut = F.get(F.from_json(F.lit(f"[{candidates}]"), ArrayType(point_type), EXACT_JSON), name)
+        rows = rows.withColumn(name, F.col(name) * 2 + F.when(cut <= F.col("_point"), 1).otherwise(0))
+    return rows.drop("_point")
 
 
 def with_row_numbers(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
@@ -63,8 +64,8 @@ def with_row_numbers(rows: DataFrame, name: str, order: Sequence[str]) -> DataFr
     """
     row_count = rows.count()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = min(4 * partitions, math.isqrt(row_count))
-    ranged = rows.withColumn("_range", range_index(rows, order, even_cuts(rows, order, ranges, row_count)))
+    ranges = min(8 * partitions, math.isqrt(row_count))
+    ranged = with_range_index(rows, "_range", order, even_cuts(rows, order, ranges, row_count))
 
     # At most MAX_RANGES rows, whatever the size of the input.
     sizes = ranged.groupBy("_range").count()

@@ -23,12 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from gaugeline.functions.smoothing import SUMMARY_SCHEMA, Smoother, opening_column, smooth_runs, summarize_runs
-from gaugeline.operators.ranges import even_cuts, range_index
+from gaugeline.operators.ranges import even_cuts, with_range_index
 from gaugeline.operators.skew import hot_sensors, is_one_of, segment_rows
 from gaugeline.session import materialize
 
 SEGMENT = "_segment"
-WHOLE = 0
 MIN_SEGMENTS_PER_CORE = 3
 SEGMENT_KEY = ["sensor_id", SEGMENT]
 SEGMENTS = f"sensor_id string, {SEGMENT} int"
@@ -92,7 +91,8 @@ def row_count() -> Running:
 class Timeline:
     """``rows`` with a non-null ``sensor_id``, taken in an ``order`` that is unique within a sensor.
 
-    Segments are numbered from 1 over all hot sensors, and ``owners`` names the sensor of each.
+    Segments are numbered from 1 over all hot sensors, and ``owners`` names the sensor of each. The rows of
+    all other sensors have segment 0.
     """
 
     rows: DataFrame
@@ -113,8 +113,7 @@ class Timeline:
         inner_cuts = even_cuts(like.where(is_hot), position, segments, hot_rows)
         # Nulls sort first, so a point with nothing but the id lies ahead of all that sensor's rows.
         cuts = sorted([*(json.dumps({"sensor_id": sensor}) for sensor in hot), *inner_cuts], key=_owner)
-        segment = F.when(is_hot, range_index(rows, position, cuts)).otherwise(WHOLE)
-        return cls(rows.withColumn(SEGMENT, segment), order, [_owner(cut) for cut in cuts])
+        return cls(with_range_index(rows, SEGMENT, position, cuts, is_hot), order, [_owner(cut) for cut in cuts])
 
     @property
     def key(self) -> list[str]:

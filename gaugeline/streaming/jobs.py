@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import delay_ms, epoch_micros, floor_div, from_epoch_micros, micros
+from gaugeline.functions.fence import shared_between_branches
 from gaugeline.functions.validity import is_valid_reading, is_valid_update
 from gaugeline.operators import settings, sketches
 from gaugeline.operators.codec import QUARANTINE, READING_FORMAT, SENSOR_FORMAT, to_published
@@ -47,8 +48,8 @@ def message_job(
     state: JobState, output: OutputLog, quarantine: OutputLog, readings: DataFrame, updates: DataFrame
 ) -> StreamJob:
     """The main job, from two streams of raw messages to JSON results. Invalid messages never reach the state."""
-    readings = READING_FORMAT.inspect(state.from_cutover(readings))
-    updates = SENSOR_FORMAT.inspect(state.from_cutover(updates))
+    readings = shared_between_branches(READING_FORMAT.sift(state.from_cutover(readings)), "seq")
+    updates = shared_between_branches(SENSOR_FORMAT.sift(state.from_cutover(updates)), "seq")
     results = state.process(readings=READING_FORMAT.valid(readings), updates=SENSOR_FORMAT.valid(updates))
     rejects = READING_FORMAT.invalid(readings).union(SENSOR_FORMAT.invalid(updates))
     is_reject, job_id = F.col("reason").isNotNull(), state.checkpoint.job_id()

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from gaugeline.functions.clock import floor_div
-from gaugeline.operators.ranges import range_index
+from gaugeline.operators.ranges import with_range_index
 from gaugeline.operators.skew import is_one_of
 from gaugeline.schemas import LISTING, READING, UPDATE
 from gaugeline.streaming.events import BLANK_EVENT, EVENT_ORDER
@@ -99,7 +99,7 @@ class Router:
         if not self.layout.hot_sensors:
             return events.withColumn("bucket", self.home)
         ordinary = events.where(~self.is_hot).withColumn("bucket", self.home)
-        chunked = events.where(self.is_hot).withColumn("chunk", self._chunk(events, timeout))
+        chunked = self._in_chunks(events.where(self.is_hot), timeout)
         return ordinary.unionByName(self._deal_out(chunked, recall))
 
     def place_state(self, states: DataFrame) -> DataFrame:
@@ -109,13 +109,14 @@ class Router:
             buckets = F.when(self.is_hot, F.concat(buckets, self.lanes)).otherwise(buckets)
         return states.withColumn("bucket", F.explode(buckets))
 
-    def _chunk(self, events: DataFrame, timeout: int | None) -> Column:
+    def _in_chunks(self, events: DataFrame, timeout: int | None) -> DataFrame:
         size = self.layout.chunk_size
         if self.layout.stamped:
-            return floor_div(F.col("seq"), size)
+            return events.withColumn("chunk", floor_div(F.col("seq"), size))
         # What the home bucket skips of a chunk must never look like a pause that times out.
         span = floor_div(F.col("arrived"), min(size, timeout or size))
-        return span + range_index(events, CUT_ORDER, self.layout.chunk_cuts)
+        cut_up = with_range_index(events, "chunk", CUT_ORDER, self.layout.chunk_cuts)
+        return cut_up.withColumn("chunk", F.col("chunk") + span)
 
     def _deal_out(self, chunked: DataFrame, recall: Recall) -> DataFrame:
         flags = [StructField(name, BooleanType()) for name in ("warms_up", "goes_home", "goes_everywhere")]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import MICROSECOND, epoch_micros, micros, moment
 from gaugeline.operators.codec import claimed_sender
-from gaugeline.operators.ranges import MIN_SAMPLES, SAMPLE_SEED, even_cuts, range_index
+from gaugeline.operators.ranges import MIN_SAMPLES, SAMPLE_SEED, SAMPLES_PER_RANGE, even_cuts, with_range_index
 from gaugeline.operators.skew import hot_sensors, is_one_of
 from gaugeline.schemas import LISTING, READING, UPDATE
 from gaugeline.sources.folder import Folder
@@ -54,16 +54,16 @@ class Replay:
         """All feeds in step. With a ``cutover``, the replay can be paused just before that arrival."""
         rows, order = _together(feeds), ("arrival", "kind", "seq")
         sizes, slices = _measure(rows, min_slices=1 if cutover else 2)
-        number = range_index(rows, order, even_cuts(rows, order, slices, sum(sizes.values())))
+        rows = with_range_index(rows, "slice", order, even_cuts(rows, order, slices, sum(sizes.values())))
         is_late = F.col("arrival") >= moment(cutover or datetime.max)
-        return cls(folder, feeds, rows.withColumns({"slice": number, "late": is_late}), slices, sizes)
+        return cls(folder, feeds, rows.withColumn("late", is_late), slices, sizes)
 
     @classmethod
     def in_seq_order(cls, folder: Folder, min_slices: int = 2, **feeds: DataFrame) -> Replay:
         """Each feed in its own order of delivery, without regard to arrival or to the others."""
         sizes, slices = _measure(_together(feeds), min_slices)
         cuts = {name: even_cuts(log, ["seq"], slices, sizes[KINDS[name]]) for name, log in feeds.items()}
-        sliced = {name: log.withColumn("slice", range_index(log, ["seq"], cuts[name])) for name, log in feeds.items()}
+        sliced = {name: with_range_index(log, "slice", ["seq"], cuts[name]) for name, log in feeds.items()}
         return cls(folder, feeds, _together(sliced).withColumn("late", F.lit(False)), slices, sizes)
 
     def streams(self) -> dict[str, DataFrame]:
@@ -96,23 +96,26 @@ class Replay:
     def _lanes(self) -> dict[str, object]:
         """The fields of a layout that take care of the sensors that are hot in any one slice."""
         sender = claimed_sender() if "payload" in self.sliced.columns else F.col("sensor_id")
-        events = self.sliced.withColumns({"sensor_id": sender, "arrived": epoch_micros(F.col("arrival"))})
-        hot = {sensor: rows for sensor, rows in hot_sensors(events, within="slice").items() if sensor is not None}
+        hot = {sensor: rows for sensor, rows in hot_sensors(self.sliced, "slice", sender).items() if sensor is not None}
         if not hot:
             return {}
         hottest, hot_rows = max(hot.values()), sum(hot.values())
         chunk_rows = best_chunk_rows(hottest / len(self._slices))
+        fraction = min(1.0, SAMPLES_PER_RANGE / chunk_rows)
+        sample = self._sample(fraction).withColumn("sensor_id", sender).where(is_one_of(hot))
         return {
             "hot_sensors": sorted(hot),
             "chunk_size": max(1, micros(self._duration() * (chunk_rows / hottest))),
-            "chunk_cuts": even_cuts(events.where(is_one_of(hot)), CUT_ORDER, hot_rows // (2 * chunk_rows), hot_rows),
+            "chunk_cuts": even_cuts(sample, CUT_ORDER, hot_rows // (2 * chunk_rows), round(hot_rows * fraction)),
         }
 
     def _duration(self) -> timedelta:
         """How long a steady flow with the same spread of arrivals would last. A few strays hardly change it."""
-        sample = self.sliced.sample(MIN_SAMPLES / max(MIN_SAMPLES, sum(self.sizes.values())), SAMPLE_SEED)
-        deviation = sample.agg(F.stddev_pop(epoch_micros(F.col("arrival")))).first()[0]
-        return max(1.0, math.sqrt(12) * (deviation or 0)) * MICROSECOND
+        sample = self._sample(MIN_SAMPLES / max(MIN_SAMPLES, sum(self.sizes.values())))
+        return max(1.0, math.sqrt(12) * (sample.agg(F.stddev_pop("arrived")).first()[0] or 0)) * MICROSECOND
+
+    def _sample(self, fraction: float) -> DataFrame:
+        return self.sliced.sample(fraction, SAMPLE_SEED).withColumn("arrived", epoch_micros(F.col("arrival")))
 
     def _write_slices(self, slices: int) -> None:
         cores = self.folder.spark.sparkContext.defaultParallelism

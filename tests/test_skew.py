@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.smoothing import Smoother
 from gaugeline.operators import timeline
-from gaugeline.operators.ranges import range_index, with_row_numbers
+from gaugeline.operators.ranges import with_range_index, with_row_numbers
 from gaugeline.operators.skew import SEGMENT_ROWS_SETTING, hot_sensors, join_per_sensor
 from gaugeline.operators.timeline import Timeline
 from gaugeline.session import materialize, session_settings
@@ -83,7 +83,7 @@ def test_joining_around_hot_sensors_equals_a_plain_join(spark, log, how):
 @pytest.mark.parametrize("cuts", [[], [5], [0, 3, 4], [1, 2, 3, 7], list(range(0, 40, 3))])
 def test_a_range_index_counts_the_cuts_up_to_a_row(spark, cuts):
     rows = spark.range(-1, 42)
-    indexed = rows.withColumn("range", range_index(rows, ["id"], [f'{{"id": {cut}}}' for cut in cuts]))
+    indexed = with_range_index(rows, "range", ["id"], [f'{{"id": {cut}}}' for cut in cuts])
     assert rows_of(indexed) == [(number, bisect_right(cuts, number)) for number in range(-1, 42)]
 
 

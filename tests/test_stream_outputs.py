@@ -7,19 +7,36 @@ from gaugeline.operators.codec import READING_FORMAT
 from gaugeline.plans import lifecycle, streams
 from gaugeline.sources.inputs import Inputs
 from gaugeline.sources.output import OutputLog
+from gaugeline.sources.queues import read_queue
 from gaugeline.sources.savepoints import SavepointStore
 from gaugeline.sources.tables import KeyedTable
 from gaugeline.streaming import jobs
-from gaugeline.streaming.averagers import DatedAverager
+from gaugeline.streaming.averagers import Averager, DatedAverager
 from gaugeline.streaming.gate import Gate
 from gaugeline.streaming.layout import StateLayout
 from gaugeline.streaming.query import Checkpoint
 from gaugeline.streaming.state import JobState
-from tests.support import Queues, assert_same_rows, at, epoch_ms, in_seq_order, rows_of, run_failing_once
+from tests.support import Queues, assert_same_rows, at, enqueue, epoch_ms, in_seq_order, rows_of, run_failing_once
 
 LAYOUT = StateLayout(parallelism=2, buckets=4)
 
 
+def test_results_and_quarantine_come_from_one_reading_of_the_queues(folder):
+    # The payloads are made up, and the last is corrupted on purpose.
+    update, reading = '{"id":"s","name":"n","enabled":true,"unit":"C"}', '{"id":"s","timestamp":1,"value":2}'
+    enqueue((folder / "sensors").path, [(1, at(0), update)], schemas.MESSAGES)
+    enqueue((folder / "readings").path, [(1, at(1), reading), (2, at(2), reading[:9])], schemas.MESSAGES)
+    output, quarantine = jobs.message_output(folder / "output"), jobs.quarantine_output(folder / "quarantine")
+    queues = (read_queue(folder / name, schemas.MESSAGES) for name in ("readings", "sensors"))
+
+    query = jobs.message_job(JobState.open(Averager(), folder / "state", LAYOUT), output, quarantine, *queues).start()
+    query.processAllAvailable()
+    query.stop()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 3
+    assert rows_of(output.read(), "message.value") == [(2,)]
+    assert rows_of(quarantine.read(), "queue", "payload", "reason") == [("readings", reading[:9], "malformed")]
+
+
 def test_the_gate_writes_each_reading_once_to_one_of_two_outputs(folder):
     queues, state = Queues(folder), JobState.open(Gate(), folder / "checkpoint", LAYOUT)
     accepted, set_aside = (OutputLog(folder / name, Gate.output_schema) for name in ("accepted", "set-aside"))
