@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime, timezone
@@ -29,6 +30,8 @@ BATCH_BYTES_PER_CORE = 8 * 2**20
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = parser.parse_args(arguments)
+    logging.basicConfig()
+    logging.getLogger("gaugeline").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("gaugeline").getOrCreate()
     try:
         options.run(spark, options)

@@ -52,11 +52,7 @@ def current(readings: DataFrame, updates: DataFrame) -> DataFrame:
 def in_event_time(readings: DataFrame, updates: DataFrame) -> DataFrame:
     """The published average beside the one that the order of the devices' own timestamps would give."""
     by_arrival = accepted(readings, updates).keep("timestamp_ms", "raw_value").smoothed(arrival_average=RAW_VALUE)
-    by_device_clock = (
-        Timeline.of(by_arrival.rows, order=("timestamp_ms", "arrival", "seq"), like=readings)
-        .keep("raw_value", "arrival_average")
-        .smoothed(event_average=RAW_VALUE)
-    )
+    by_device_clock = by_arrival.reordered("timestamp_ms", "arrival", "seq").smoothed(event_average=RAW_VALUE)
     return by_device_clock.rows.select("seq", "sensor_id", "timestamp_ms", "arrival_average", "event_average")
 
 

@@ -130,6 +130,12 @@ class Timeline:
         """Drop all columns but these, the key and the order. Spark can't prune through ``smoothed``."""
         return replace(self, rows=self.rows.select(*dict.fromkeys([*self.key, *self.order, *names])))
 
+    def reordered(self, *order: str) -> Timeline:
+        """The same rows in another order. Hot sensors are cut anew, and writing the rows out spares a recomputation."""
+        if not self.owners:
+            return replace(self, order=order)
+        return Timeline.of(materialize(self.rows.drop(SEGMENT), "reordered"), order)
+
     def running(self, **columns: Running) -> Timeline:
         """Add or replace columns that look along the sensor's rows."""
         window = Window.partitionBy(*self.key).orderBy(*self.order)

@@ -140,11 +140,11 @@ def state_changes_since_savepoint(
     return entries.compare(savepoint.entries(), deployment.run(state).entries())
 
 
-def resume_from_savepoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start the job from the newest stored savepoint, which the logs follow from their beginning."""
+def resume_from_savepoint(spark: SparkSession, data_dir: str, savepoint_id: str | None = None) -> DataFrame:
+    """Start the job from a stored savepoint, by default the newest, which the logs follow from their beginning."""
     inputs = Inputs(spark, data_dir)
-    deployment, exported = LogDeployment(inputs, datetime.min), ExportedSavepoints(inputs)
-    savepoint = exported.copy_to(deployment.savepoints, exported.newest_id())
+    savepoint = ExportedSavepoints(inputs).copy_to(SavepointStore(work_folder(spark, "savepoints")), savepoint_id)
+    deployment = LogDeployment(inputs, cutover=datetime.min)
     deployment.resume(savepoint, deployment.replay.layout(saved_keys=savepoint.entries().count()))
     return deployment.output.read().drop("run_no")
 

@@ -1,4 +1,7 @@
-"""Offline jobs on stored savepoints: the clean-up, the reports around it, and other rewrites."""
+"""Offline jobs on stored savepoints: the clean-up, the reports around it, and other rewrites.
+
+Those that take a ``savepoint_id`` work on the newest savepoint unless they are given one.
+"""
 
 from __future__ import annotations
 
@@ -17,22 +20,22 @@ from gaugeline.sources.savepoints import ExportedSavepoints, Savepoint, Savepoin
 from gaugeline.sources.tables import store
 
 
-def state_gc_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the newest savepoint: drop retired sensors, and the averager's copy of all settings."""
-    _, cleaned = _clean_newest(Inputs(spark, data_dir), carry_config=False)
+def state_gc_job(spark: SparkSession, data_dir: str, savepoint_id: str | None = None) -> DataFrame:
+    """Clean a savepoint: drop retired sensors, and the averager's copy of all settings."""
+    _, cleaned = _clean(Inputs(spark, data_dir), savepoint_id, carry_config=False)
     return cleaned.entries()
 
 
-def state_gc_carry_config(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the newest savepoint of retired sensors only, so that a resumed job loses no wanted readings."""
-    _, cleaned = _clean_newest(Inputs(spark, data_dir), carry_config=True)
+def state_gc_carry_config(spark: SparkSession, data_dir: str, savepoint_id: str | None = None) -> DataFrame:
+    """Clean a savepoint of retired sensors only, so that a resumed job loses no wanted readings."""
+    _, cleaned = _clean(Inputs(spark, data_dir), savepoint_id, carry_config=True)
     return cleaned.entries()
 
 
-def gc_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the newest savepoint, then prove from both as stored what went, and whether the deny list is why."""
+def gc_receipt(spark: SparkSession, data_dir: str, savepoint_id: str | None = None) -> DataFrame:
+    """Clean a savepoint, then compare the two as stored: which entries went, and whether the deny list is why."""
     inputs = Inputs(spark, data_dir)
-    old, cleaned = _clean_newest(inputs, carry_config=False)
+    old, cleaned = _clean(inputs, savepoint_id, carry_config=False)
     return cleanup.with_listing(entries.compare(old.entries(), cleaned.entries()), inputs.deny_list())
 
 
@@ -84,9 +87,9 @@ def savepoint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.audit(ExportedSavepoints(Inputs(spark, data_dir)).saved(), "savepoint_id")
 
 
-def repair_savepoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the newest savepoint without poisoned averages, and with complete settings on which both copies agree."""
-    return maintenance.repair(*_import_newest(Inputs(spark, data_dir))).entries()
+def repair_savepoint(spark: SparkSession, data_dir: str, savepoint_id: str | None = None) -> DataFrame:
+    """Rewrite a savepoint without poisoned averages, and with complete settings on which both copies agree."""
+    return maintenance.repair(*_import(Inputs(spark, data_dir), savepoint_id)).entries()
 
 
 def savepoint_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,21 +111,21 @@ def resolve_renamed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return renames.resolve(Inputs(spark, data_dir).table("sensor_renames"))
 
 
-def migrate_renamed_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the newest savepoint under the sensors' present ids, and show where its averages came from."""
+def migrate_renamed_state(spark: SparkSession, data_dir: str, savepoint_id: str | None = None) -> DataFrame:
+    """Rewrite a savepoint under the sensors' present ids, and show where its averages came from."""
     inputs = Inputs(spark, data_dir)
-    old, savepoints = _import_newest(inputs)
+    old, savepoints = _import(inputs, savepoint_id)
     moved = maintenance.migrate(old, inputs.table("sensor_renames"), savepoints).annotated_entries()
     return moved.where(F.col("kind") == AVERAGE).select("sensor_id", "average", "source_id", "hops", "merged")
 
 
-def _import_newest(inputs: Inputs) -> tuple[Savepoint, SavepointStore]:
-    exported, savepoints = ExportedSavepoints(inputs), SavepointStore(work_folder(inputs.spark, "savepoints"))
-    return exported.copy_to(savepoints, exported.newest_id()), savepoints
+def _import(inputs: Inputs, savepoint_id: str | None) -> tuple[Savepoint, SavepointStore]:
+    savepoints = SavepointStore(work_folder(inputs.spark, "savepoints"))
+    return ExportedSavepoints(inputs).copy_to(savepoints, savepoint_id), savepoints
 
 
-def _clean_newest(inputs: Inputs, carry_config: bool) -> tuple[Savepoint, Savepoint]:
-    (old, savepoints), checkpoints = _import_newest(inputs), work_folder(inputs.spark, "checkpoints")
+def _clean(inputs: Inputs, savepoint_id: str | None, carry_config: bool) -> tuple[Savepoint, Savepoint]:
+    (old, savepoints), checkpoints = _import(inputs, savepoint_id), work_folder(inputs.spark, "checkpoints")
     cleaned, _ = maintenance.collect_garbage(
         inputs.deny_list(), checkpoints.path, savepoints.folder.path, old.id, carry_config
     )

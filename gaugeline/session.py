@@ -1,7 +1,8 @@
-"""The Spark session and the shared folder in which jobs keep their working data."""
+"""Session settings, and the shared folder in which jobs keep their working data."""
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.sources.folder import Folder
 
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -32,7 +35,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
 
 def work_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new folder that every executor can reach and that outlives any of them."""
-    return Folder(spark, _shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    folder = Folder(spark, _shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    logger.info("Using %s for %s", folder.path, purpose)
+    return folder
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -133,9 +133,11 @@ class ExportedSavepoints:
         )
         return averages.union(settings)
 
-    def copy_to(self, store: SavepointStore, savepoint_id: str) -> Savepoint:
-        """Put an exported savepoint into ``store`` under its own id, ready for a clean-up or a resume."""
-        if self.catalog().where(F.col("savepoint_id") == savepoint_id).isEmpty():
+    def copy_to(self, store: SavepointStore, savepoint_id: str | None = None) -> Savepoint:
+        """Put a savepoint, by default the newest, into ``store`` under its own id, ready for a clean-up or a resume."""
+        if savepoint_id is None:
+            savepoint_id = self.newest_id()
+        elif self.catalog().where(F.col("savepoint_id") == savepoint_id).isEmpty():
             raise UnknownSavepoint(f"no savepoint {savepoint_id!r} in the catalog")
         return store.write(self.entries(savepoint_id), f"export in {self.inputs.data_dir}", {}, savepoint_id)
 

@@ -53,6 +53,8 @@ class Checkpoint:
 
     def read_state(self, batch_id: int, **options: str) -> DataFrame:
         """Each ``key`` and ``value`` of the state as that batch committed it. The job may be running."""
+        # Loading state reports to a coordinator, which a session starts only along with its manager of streams.
+        _ = self.folder.spark.streams
         return self.folder.spark.read.format("statestore").options(batchId=batch_id, **options).load(self.folder.path)
 
     def _remembered(self, name: str, first_value: Callable[[], Any]) -> Any:

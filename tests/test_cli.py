@@ -1,6 +1,9 @@
 """The whole maintenance cycle from the command line. The messages are made up."""
 
 import json
+import os
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
@@ -65,6 +68,15 @@ def test_stream_save_clean_and_resume(spark, site):
     assert spark.read.parquet(str(site.folders["quarantine"])).count() == 1
 
 
+def test_a_process_that_never_ran_a_stream_can_take_a_savepoint(spark, site):
+    checkpoint, savepoints = site.root / "checkpoint", site.root / "savepoints"
+    site.run("stream", "--drain", "--parallelism=1", checkpoint_dir=checkpoint, **site.folders)
+    command = ["-m", "gaugeline", "savepoint", f"--checkpoint-dir={checkpoint}", f"--savepoint-dir={savepoints}"]
+    without_ui = os.environ | {"PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell"}
+    subprocess.run([sys.executable, *command], cwd=Path(__file__).parents[1], env=without_ui, check=True, timeout=300)
+    assert spark.read.parquet(f"{savepoints}/savepoint-*/entries").count() == 6
+
+
 def test_stamped_arrivals_follow_ingestion_instead_of_the_queues(site):
     site.read(latecomer=5)
     site.announce("latecomer")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from gaugeline import schemas
 from gaugeline.jobs import backfill, maintenance
 from gaugeline.operators import renames, state
+from gaugeline.operators.entries import audit
+from gaugeline.plans import lifecycle, savepoints
 from gaugeline.schemas import AVERAGE, AVERAGER_CONFIG, FILTER_CONFIG
 from gaugeline.sources.inputs import Inputs
 from gaugeline.sources.savepoints import SavepointStore, UnknownSavepoint
@@ -47,9 +49,17 @@ def test_a_clean_up_names_each_missing_argument(deny_list):
         maintenance.collect_garbage(deny_list, "", "savepoints", "")
 
 
-def test_an_unknown_savepoint_is_refused(folder):
+def test_an_unknown_savepoint_is_refused(spark, folder, awkward_dir):
     with pytest.raises(UnknownSavepoint):
         SavepointStore(folder).load("../elsewhere")
+    with pytest.raises(UnknownSavepoint):
+        lifecycle.resume_from_savepoint(spark, awkward_dir, "uncatalogued")
+
+
+def test_a_repair_leaves_no_problem_but_averages_that_wait_for_settings(spark, awkward_dir):
+    assert savepoints.savepoint_audit(spark, awkward_dir).select("problem").distinct().count() == 6
+    repaired = savepoints.repair_savepoint(spark, awkward_dir, "a")
+    assert set(rows_of(audit(repaired), "problem")) <= {("average_without_config",)}
 
 
 def test_renames_are_followed_along_long_chains_but_not_round_circles(spark):
