@@ -16,7 +16,7 @@ from gaugeline.operators import entries
 from gaugeline.operators.skew import segment_rows
 from gaugeline.plans.catalog import JOBS
 from gaugeline.sources.folder import Folder
-from gaugeline.sources.queues import read_backlog, read_queue, stamped_on_ingestion
+from gaugeline.sources.queues import QUEUE_FORMATS, MessageQueue, stamped_on_ingestion
 from gaugeline.sources.savepoints import SavepointStore, UnknownSavepoint
 from gaugeline.streaming import jobs
 from gaugeline.streaming.averagers import Averager
@@ -43,9 +43,7 @@ def run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Gate, average and enrich two queues of messages. Starts a new checkpoint or goes on from a kept one."""
     checkpoint = Folder(spark, options.checkpoint_dir)
     batch_bytes = options.batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    queues = [
-        read_queue(Folder(spark, path), schemas.MESSAGES, batch_bytes) for path in (options.readings, options.sensors)
-    ]
+    queues = [queue.stream(batch_bytes) for queue in _queues(spark, options)]
     state = JobState.open(Averager(), checkpoint, _layout(spark, options))
     if state.layout.stamped:
         queues = [stamped_on_ingestion(queue) for queue in queues]
@@ -96,7 +94,7 @@ def run_restore(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def run_backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Do the streaming job's work in batch on all that two queues hold, replacing any earlier output."""
-    queues = (read_backlog(Folder(spark, path), schemas.MESSAGES) for path in (options.readings, options.sensors))
+    queues = [queue.backlog() for queue in _queues(spark, options)]
     output = backfill.daily_messages(Folder(spark, options.output))
     quarantine = backfill.quarantine_table(Folder(spark, options.quarantine))
     backfill.publish_messages(backfill.decode_once(*queues), output, quarantine)
@@ -148,7 +146,8 @@ def build_parser() -> argparse.ArgumentParser:
     restore.add_argument("--cutover", required=True, type=_utc_time, help="the first arrival to take from the queues")
     _add_layout_options(restore)
 
-    command("backfill", run_backfill, **queues)
+    for subparser in (stream, command("backfill", run_backfill, **queues)):
+        subparser.add_argument("--queue-format", choices=QUEUE_FORMATS, default="parquet", help="(%(default)s)")
 
     job = command("run", run_job, data_dir="the folder of input tables", output="a new folder for the result")
     job.add_argument("job", choices=JOBS, metavar="JOB", help=f"one of: {', '.join(JOBS)}")
@@ -163,6 +162,10 @@ def _add_layout_options(parser: argparse.ArgumentParser) -> None:
     layout.add_argument("--stamp-arrival", action="store_true", help="take arrival from the clock, not the queues")
 
 
+def _queues(spark: SparkSession, options: argparse.Namespace) -> list[MessageQueue]:
+    return [MessageQueue(Folder(spark, path), options.queue_format) for path in (options.readings, options.sensors)]
+
+
 def _layout(spark: SparkSession, options: argparse.Namespace) -> StateLayout:
     layout = StateLayout.for_keys(options.fleet_size, options.parallelism or spark.sparkContext.defaultParallelism)
     layout = replace(layout, hot_sensors=options.hot_sensor)

@@ -46,9 +46,9 @@ def hour_start(timestamp: Column) -> Column:
     return from_epoch_micros(floor_div(epoch_micros(timestamp), micros(HOUR)) * micros(HOUR))
 
 
-def utc_now() -> Column:
-    """In a stream this is the micro-batch's start, which the checkpoint keeps for a retry."""
-    return from_epoch_micros(F.unix_micros(F.current_timestamp()))
+def in_utc(instant: Column) -> Column:
+    """A timestamp with a zone as one without."""
+    return from_epoch_micros(F.unix_micros(instant))
 
 
 def delay_ms() -> Column:

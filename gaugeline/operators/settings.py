@@ -105,25 +105,25 @@ def racing_readings(readings: DataFrame, updates: DataFrame, within: timedelta)
         .where(~F.col("previous_arrival").eqNullSafe(arrival))
         .running(next_change=following(change))
     )
-    own_marker = F.struct(arrival, F.array(change, F.col("next_change")).alias("nearby"))
-    early_marker = F.struct((arrival - F.lit(within)).alias("arrival"), F.array(change).alias("nearby"))
+    early_marker = _marker(arrival - F.lit(within), change, change)
+    own_marker = _marker(arrival, change, F.coalesce("next_change", change))
     markers = F.array_compact(F.array(own_marker, F.when(F.col("previous_arrival").isNull(), early_marker)))
     marked = events(readings, first_of_instant.rows.select("sensor_id", "seq", F.inline(markers)))
 
-    def ranked_by_distance(candidate: Column) -> Column:
-        offset = micros_between(candidate["arrival"], arrival)
-        return F.struct(
-            F.abs(offset).alias("distance"),
-            candidate["seq"].alias("update_seq"),
-            candidate["enabled"].alias("enabled"),
-            offset.alias("offset_us"),
-        )
-
+    nearby = [F.col("nearby.one"), F.col("nearby.other")]
+    offsets = [micros_between(candidate["arrival"], arrival) for candidate in nearby]
+    ranked = [
+        F.struct(F.abs(offset), candidate["seq"].alias("update_seq"), candidate["enabled"], offset.alias("offset_us"))
+        for candidate, offset in zip(nearby, offsets)
+    ]
     return (
         Timeline.of(marked, EVENT_ORDER, like=events(readings, updates))
         .running(nearby=latest(F.col("nearby")))
-        .where(is_reading())
-        .rows.withColumn("nearest", F.array_min(F.transform(F.array_compact("nearby"), ranked_by_distance)))
-        .where(F.col("nearest.distance") <= micros(within))
+        .rows.where(is_reading() & (F.least(*map(F.abs, offsets)) <= micros(within)))
+        .withColumn("nearest", F.least(*ranked))
         .select("seq", "sensor_id", "nearest.update_seq", "nearest.enabled", "nearest.offset_us")
     )
+
+
+def _marker(arrival: Column, one: Column, other: Column) -> Column:
+    return F.struct(arrival.alias("arrival"), F.struct(one.alias("one"), other.alias("other")).alias("nearby"))

@@ -1,30 +1,59 @@
-"""Queues: folders to which producers add Parquet files.
+"""Queues: folders to which producers add files.
 
 The jobs take DataFrames, so any other streaming source with the same columns does as well.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from gaugeline.functions.clock import utc_now
+from gaugeline.functions.clock import in_utc
+from gaugeline.schemas import MESSAGES
 from gaugeline.sources.folder import Folder
 
+QUEUE_FORMATS = ("parquet", "lines")
+
+
+@dataclass(frozen=True)
+class MessageQueue:
+    """Raw ``MESSAGES``, as ``parquet`` with those columns or as text files whose ``lines`` are the payloads.
+
+    A line arrives at its file's modification time, and its ``seq`` keeps the order within the file. For
+    that each text file is read in one piece, so producers should keep them to some megabytes.
+    """
+
+    folder: Folder
+    file_format: str = "parquet"
+
+    def stream(self, max_bytes_per_batch: int) -> DataFrame:
+        """The limit keeps a backlog from coming all at once."""
+        return self._read(self.folder.spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch))
+
+    def backlog(self) -> DataFrame:
+        """All that the queue holds by now, as a table."""
+        return self._read(self.folder.spark.read)
 
-def read_queue(folder: Folder, schema: StructType | str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """Stream the files in and below ``folder``. ``max_bytes_per_batch`` keeps a backlog from coming at once."""
-    reader = folder.spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.parquet(folder.path)
+    def _read(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        if self.file_format == "parquet":
+            return reader.schema(MESSAGES).parquet(self.folder.path, recursiveFileLookup=True)
+        lines = reader.text(self.folder.path, wholetext=True, recursiveFileLookup=True).select(
+            F.shiftleft(F.hash("_metadata.file_path").cast("bigint"), 32).alias("first_seq"),
+            in_utc(F.col("_metadata.file_modification_time")).alias("arrival"),
+            F.posexplode(F.array_remove(F.split("value", r"\r?\n"), "")).alias("number", "payload"),
+        )
+        return lines.select((F.col("first_seq") + F.col("number")).alias("seq"), "arrival", "payload")
 
 
-def read_backlog(folder: Folder, schema: StructType | str) -> DataFrame:
-    """All that a queue holds by now, as a table."""
-    return folder.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(folder.path)
+def read_queue(folder: Folder, schema: StructType | str) -> DataFrame:
+    """Stream the Parquet files in and below ``folder``."""
+    return folder.spark.readStream.schema(schema).parquet(folder.path, recursiveFileLookup=True)
 
 
 def stamped_on_ingestion(messages: DataFrame) -> DataFrame:
-    """Set ``arrival`` to the time at which the job takes a message in, for queues that record none."""
-    return messages.withColumn("arrival", utc_now())
+    """Set ``arrival`` to the start of the micro-batch that takes a message in. The checkpoint keeps it for a retry."""
+    return messages.withColumn("arrival", in_utc(F.current_timestamp()))

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import delay_ms, epoch_micros, floor_div, from_epoch_micros, micros
+from gaugeline.functions.clock import delay_ms, epoch_micros, floor_div, in_utc, micros
 from gaugeline.functions.fence import shared_between_branches
 from gaugeline.functions.validity import is_valid_reading, is_valid_update
 from gaugeline.operators import settings, sketches
@@ -155,7 +155,7 @@ def _by_hour(rows: DataFrame, time: Column, lateness: timedelta, *key: str) -> G
 
 
 def _with_hour_start(windows: DataFrame) -> DataFrame:
-    return windows.withColumn("hour_start", from_epoch_micros(F.unix_micros("window.start"))).drop("window")
+    return windows.withColumn("hour_start", in_utc(F.col("window.start"))).drop("window")
 
 
 def _taking(part: Callable[[DataFrame], DataFrame], sink: Sink) -> Sink:

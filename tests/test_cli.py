@@ -84,6 +84,28 @@ def test_stamped_arrivals_follow_ingestion_instead_of_the_queues(site):
     assert [message["id"] for message in site.published()] == ["wanted", "retired", "latecomer"]
 
 
+def test_lines_of_text_count_in_the_order_of_their_files_and_within_them(tmp_path, spark, capsys):
+    site = Site(tmp_path, capsys)
+    reading = '{{"id": "s", "timestamp": 1, "value": {}}}'.format
+    files = {
+        "readings/too-early": reading(999),
+        "sensors/announcement": '{"id": "s", "name": "Probe", "enabled": true, "unit": "C"}\n',
+        "readings/b": f"{reading(10)}\r\n\njunk\n{reading(20)}\n",
+        "readings/a": reading(40),
+    }
+    for second, (name, text) in enumerate(files.items(), start=1_740_000_000):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+        os.utime(tmp_path / name, (second, second))
+
+    site.run("stream", "--drain", queue_format="lines", checkpoint_dir=tmp_path / "checkpoint", **site.folders)
+    assert sorted(message["value"] for message in site.published()) == [10, 15, 27.5]
+    elsewhere = site.folders | {"output": tmp_path / "batch", "quarantine": tmp_path / "rejected"}
+    report = site.run("backfill", queue_format="lines", **elsewhere)
+    assert site.published(report["output"]) == site.published()
+    assert [row.payload for row in spark.read.parquet(report["quarantine"]).collect()] == ["junk"]
+
+
 def test_a_second_backfill_replaces_the_first(spark, site):
     site.run("backfill", **site.folders)
     report = site.run("backfill", **site.folders)
