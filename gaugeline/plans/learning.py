@@ -70,7 +70,7 @@ def reading_anomaly_scores(
     )
     streams = replay.streams()
     streams["readings"] = anomalies.with_believable_clocks(streams["readings"])
-    state = JobState.open(processor, work / "checkpoint", replay.layout(saved_keys=profiles.count()), profiles)
+    state = JobState.open(processor, work / "checkpoint", replay.layout(more_keys=profiles.count()), profiles)
     output = OutputLog(work / "scores", processor.output_schema)
     replay.run(typed_job(state, output, **streams))
     return output.read().drop("run_no")

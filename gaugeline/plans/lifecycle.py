@@ -145,7 +145,7 @@ def resume_from_savepoint(spark: SparkSession, data_dir: str, savepoint_id: str
     inputs = Inputs(spark, data_dir)
     savepoint = ExportedSavepoints(inputs).copy_to(SavepointStore(work_folder(spark, "savepoints")), savepoint_id)
     deployment = LogDeployment(inputs, cutover=datetime.min)
-    deployment.resume(savepoint, deployment.replay.layout(saved_keys=savepoint.entries().count()))
+    deployment.resume(savepoint, deployment.replay.layout(more_keys=savepoint.entries().count()))
     return deployment.output.read().drop("run_no")
 
 

@@ -67,8 +67,9 @@ def stream_average_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str, memory: timedelta = timedelta(hours=1)) -> DataFrame:
     """The readings without the queue's redeliveries, each remembered only for a while."""
     processor, work = RedeliveryFilter(memory), work_folder(spark, RedeliveryFilter.name)
-    replay = Replay.in_arrival_order(work / "replay", readings=Inputs(spark, data_dir).table("reading_log"))
-    layout = StateLayout.for_keys(replay.readings_per(memory), spark.sparkContext.defaultParallelism)
+    readings = Inputs(spark, data_dir).table("reading_log")
+    replay = Replay.in_arrival_order(work / "replay", remembered=memory, readings=readings)
+    layout = StateLayout.for_keys(replay.traffic.readings_per(memory), replay.traffic.cores)
     state, output = JobState.open(processor, work / "checkpoint", layout), OutputLog(work / "output", READINGS)
     replay.run(jobs.typed_job(state, output, readings=processor.thin_out(replay.streams()["readings"])))
     return output.read().drop("run_no")

@@ -32,9 +32,12 @@ def from_arrays(arrays: Sequence[list], blanks: Mapping[str, Any]) -> pd.DataFra
     return pd.DataFrame({name: np.array(values, _dtype(blanks[name])) for name, values in columns}, copy=False)
 
 
-def in_pages(rows: pd.DataFrame, size: int) -> pd.DataFrame:
-    """Fold each ``size`` rows into one whose cells are lists."""
-    starts, columns = range(0, len(rows), size), {name: rows[name].tolist() for name in rows}
+def in_pages(rows: pd.DataFrame, page_bytes: int) -> pd.DataFrame:
+    """Fold about ``page_bytes`` of rows at a time into one row whose cells are lists."""
+    columns = {name: rows[name].tolist() for name in rows}
+    text_bytes = sum(sum(map(len, filter(None, columns[name]))) for name in rows.select_dtypes(object))
+    size = max(1, page_bytes // (8 * len(columns) + text_bytes // max(1, len(rows))))
+    starts = range(0, len(rows), size)
     return pd.DataFrame({name: [values[start : start + size] for start in starts] for name, values in columns.items()})
 
 

@@ -92,7 +92,7 @@ class Router:
         self.layout, self.is_hot = layout, is_one_of(layout.hot_sensors)
         self.home = _pick(_evenly_hashed(spark, layout.buckets, step=1), F.xxhash64(*key))
         if layout.hot_sensors:
-            self.lanes = _evenly_hashed(spark, layout.parallelism, step=-1, limit=MAX_LANES)
+            self.lanes = F.slice(_evenly_hashed(spark, layout.buckets, step=-1), 1, MAX_LANES)
 
     def place_events(self, events: DataFrame, recall: Recall, timeout: int | None) -> DataFrame:
         """An event of a hot sensor may go to several buckets."""
@@ -171,15 +171,15 @@ def _latest_place(where: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(np.where(where, np.arange(len(where)), -1))
 
 
-def _evenly_hashed(spark: SparkSession, count: int, step: int, limit: int | None = None) -> Column:
-    """An array of numbers whose hashes differ modulo ``count``, so that Spark gives each task equally many.
+def _evenly_hashed(spark: SparkSession, count: int, step: int) -> Column:
+    """An array of numbers whose hashes are 0, 1, 2... modulo ``count``, so that Spark gives each task equally many.
 
     Consecutive numbers would leave some tasks idle and give others several times their share.
     """
     candidates = spark.range(step, step * CANDIDATES_PER_KEY * count, step, numPartitions=1)
-    numbers = candidates.groupBy(F.pmod(F.hash("id"), count)).agg(F.min("id").alias("number"))
-    as_json = numbers.agg(F.to_json(F.slice(F.sort_array(F.collect_list("number")), 1, limit or count))).first()[0]
-    return F.from_json(F.lit(as_json), "array<bigint>")
+    numbers = candidates.groupBy(F.pmod(F.hash("id"), count).alias("hash")).agg(F.min("id").alias("number"))
+    in_order = F.sort_array(F.collect_list(F.struct("hash", "number")))["number"]
+    return F.from_json(F.lit(numbers.agg(F.to_json(in_order)).first()[0]), "array<bigint>")
 
 
 def _pick(choices: Column, number: Column) -> Column:

@@ -19,8 +19,8 @@ from gaugeline.streaming.events import BLANK_EVENT, EVENT_ORDER, LONG_AGO, NEVER
 from gaugeline.streaming.frames import arrays_of, from_arrays, in_pages, in_runs, stack, to_arrays
 from gaugeline.streaming.layout import Recall, Router, StateLayout
 
-# Spark takes several times longer to accept a row from a stateful function than it takes to compute it.
-OUTPUT_PAGE_ROWS = 64
+# Output goes back in pages: Spark takes longer to accept a row from a stateful function than it takes to compute it.
+OUTPUT_PAGE_BYTES = 8_192
 
 
 class BucketProcessor(ABC):
@@ -90,7 +90,7 @@ class BucketProcessor(ABC):
         stored.update((to_arrays(states, self.state_columns), last_arrival))
         if self.expiring and (deadline := int(states.due.to_numpy().min(initial=NEVER))) != NEVER:
             stored.setTimeoutTimestamp(max(deadline, stored.getCurrentWatermarkMs(), 1))
-        yield in_pages(output, OUTPUT_PAGE_ROWS)
+        yield in_pages(output, OUTPUT_PAGE_BYTES)
 
     def take_in(self, states: pd.DataFrame, events: pd.DataFrame, now: int) -> tuple[pd.DataFrame, pd.DataFrame]:
         """The states after ``events`` and at the time ``now``, and the output on the way there."""

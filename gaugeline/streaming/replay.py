@@ -1,13 +1,11 @@
-"""Playing stored tables to a streaming job, in order and in micro-batches of bounded size.
+"""Playing stored tables to a streaming job, in order and one slice per micro-batch.
 
 The tables are written out once in slices. A slice is moved into the queues only when the job has
-finished the one before, and from the job's own thread, so the job never sees one queue ahead of
-another. The number of slices grows with the tables; their size does not.
+finished the one before, and from the job's own thread, so the job never sees one queue ahead of another.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime, timedelta
@@ -16,18 +14,15 @@ from functools import cached_property, partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import MICROSECOND, epoch_micros, micros, moment
-from gaugeline.operators.codec import claimed_sender
-from gaugeline.operators.ranges import MIN_SAMPLES, SAMPLE_SEED, SAMPLES_PER_RANGE, even_cuts, with_range_index
-from gaugeline.operators.skew import hot_sensors, is_one_of
+from gaugeline.functions.clock import moment
+from gaugeline.operators.ranges import even_cuts, with_range_index
 from gaugeline.schemas import LISTING, READING, UPDATE
 from gaugeline.sources.folder import Folder
 from gaugeline.sources.queues import read_queue
-from gaugeline.streaming.layout import CUT_ORDER, StateLayout, best_chunk_rows
+from gaugeline.streaming.layout import StateLayout
 from gaugeline.streaming.query import StreamJob
+from gaugeline.streaming.traffic import Traffic
 
-BATCH_ROWS_SETTING = "spark.gaugeline.replayBatchRows"
-BATCH_ROWS_PER_CORE = 250_000
 MIN_FILE_ROWS = 15_000
 KINDS = {"listings": LISTING, "updates": UPDATE, "readings": READING}
 
@@ -36,13 +31,13 @@ class Replay:
     """Stored ``feeds``, each named as in ``KINDS`` and having ``seq`` and ``arrival``, as queues.
 
     ``sliced`` has the rows of all feeds with their ``kind``, their ``slice`` and whether they are ``late``,
-    meaning at or after the cutover. ``sizes`` counts the rows of each kind.
+    meaning at or after the cutover.
     """
 
     def __init__(
-        self, folder: Folder, feeds: Mapping[str, DataFrame], sliced: DataFrame, slices: int, sizes: Mapping[int, int]
+        self, folder: Folder, feeds: Mapping[str, DataFrame], traffic: Traffic, sliced: DataFrame, slices: int
     ) -> None:
-        self.folder, self.feeds, self.sliced, self.sizes = folder, feeds, sliced, sizes
+        self.folder, self.feeds, self.traffic, self.sliced = folder, feeds, traffic, sliced
         self._staged = folder / "staged"
         self._write_slices(slices)
         self._slices = [(name, (self._staged / name).names()) for name in self._staged.names()]
@@ -50,21 +45,27 @@ class Replay:
         self._delivered = 0
 
     @classmethod
-    def in_arrival_order(cls, folder: Folder, cutover: datetime | None = None, **feeds: DataFrame) -> Replay:
-        """All feeds in step. With a ``cutover``, the replay can be paused just before that arrival."""
-        rows, order = _together(feeds), ("arrival", "kind", "seq")
-        sizes, slices = _measure(rows, min_slices=1 if cutover else 2)
-        rows = with_range_index(rows, "slice", order, even_cuts(rows, order, slices, sum(sizes.values())))
+    def in_arrival_order(
+        cls, folder: Folder, cutover: datetime | None = None, remembered: timedelta = timedelta(0), **feeds: DataFrame
+    ) -> Replay:
+        """All feeds in step. With a ``cutover``, the replay can be paused just before that arrival.
+
+        ``remembered`` is how long the job keeps state for each reading; see ``Traffic.batches``.
+        """
+        traffic, order = Traffic(_together(feeds)), ("arrival", "kind", "seq")
+        slices = max(traffic.batches(remembered), 1 if cutover else 2)
+        rows = with_range_index(traffic.rows, "slice", order, even_cuts(traffic.rows, order, slices, traffic.total))
         is_late = F.col("arrival") >= moment(cutover or datetime.max)
-        return cls(folder, feeds, rows.withColumn("late", is_late), slices, sizes)
+        return cls(folder, feeds, traffic, rows.withColumn("late", is_late), slices)
 
     @classmethod
     def in_seq_order(cls, folder: Folder, min_slices: int = 2, **feeds: DataFrame) -> Replay:
         """Each feed in its own order of delivery, without regard to arrival or to the others."""
-        sizes, slices = _measure(_together(feeds), min_slices)
-        cuts = {name: even_cuts(log, ["seq"], slices, sizes[KINDS[name]]) for name, log in feeds.items()}
+        traffic = Traffic(_together(feeds))
+        slices = max(traffic.batches(), min_slices)
+        cuts = {name: even_cuts(log, ["seq"], slices, traffic.sizes[KINDS[name]]) for name, log in feeds.items()}
         sliced = {name: with_range_index(log, "slice", ["seq"], cuts[name]) for name, log in feeds.items()}
-        return cls(folder, feeds, _together(sliced).withColumn("late", F.lit(False)), slices, sizes)
+        return cls(folder, feeds, traffic, _together(sliced).withColumn("late", F.lit(False)), slices)
 
     def streams(self) -> dict[str, DataFrame]:
         return {name: read_queue(self._queue(name), rows.schema) for name, rows in self.feeds.items()}
@@ -83,43 +84,18 @@ class Replay:
             for staged, queued in self._places(self._delivered):
                 queued.move_to(staged)
 
-    def layout(self, saved_keys: int = 0, parallelism: int | None = None) -> StateLayout:
-        """A layout that suits this replay, with room for ``saved_keys`` sensors and for a new one with each update."""
-        parallelism = parallelism or self.folder.spark.sparkContext.defaultParallelism
-        return replace(StateLayout.for_keys(self.sizes[UPDATE] + saved_keys, parallelism), **self._lanes)
-
-    def readings_per(self, span: timedelta) -> int:
-        """How many readings arrive in ``span``, on average."""
-        return math.ceil(self.sizes[READING] * min(1.0, span / self._duration()))
+    def layout(self, more_keys: int = 0, parallelism: int | None = None) -> StateLayout:
+        """A layout that suits this replay, with room for the sensors that it announces and for ``more_keys``."""
+        layout = StateLayout.for_keys(self.traffic.sensors + more_keys, parallelism or self.traffic.cores)
+        return replace(layout, **self._lanes)
 
     @cached_property
     def _lanes(self) -> dict[str, object]:
-        """The fields of a layout that take care of the sensors that are hot in any one slice."""
-        sender = claimed_sender() if "payload" in self.sliced.columns else F.col("sensor_id")
-        hot = {sensor: rows for sensor, rows in hot_sensors(self.sliced, "slice", sender).items() if sensor is not None}
-        if not hot:
-            return {}
-        hottest, hot_rows = max(hot.values()), sum(hot.values())
-        chunk_rows = best_chunk_rows(hottest / len(self._slices))
-        fraction = min(1.0, SAMPLES_PER_RANGE / chunk_rows)
-        sample = self._sample(fraction).withColumn("sensor_id", sender).where(is_one_of(hot))
-        return {
-            "hot_sensors": sorted(hot),
-            "chunk_size": max(1, micros(self._duration() * (chunk_rows / hottest))),
-            "chunk_cuts": even_cuts(sample, CUT_ORDER, hot_rows // (2 * chunk_rows), round(hot_rows * fraction)),
-        }
-
-    def _duration(self) -> timedelta:
-        """How long a steady flow with the same spread of arrivals would last. A few strays hardly change it."""
-        sample = self._sample(MIN_SAMPLES / max(MIN_SAMPLES, sum(self.sizes.values())))
-        return max(1.0, math.sqrt(12) * (sample.agg(F.stddev_pop("arrived")).first()[0] or 0)) * MICROSECOND
-
-    def _sample(self, fraction: float) -> DataFrame:
-        return self.sliced.sample(fraction, SAMPLE_SEED).withColumn("arrived", epoch_micros(F.col("arrival")))
+        return self.traffic.lanes(self.sliced, len(self._slices))
 
     def _write_slices(self, slices: int) -> None:
-        cores = self.folder.spark.sparkContext.defaultParallelism
-        files = [max(1, min(cores, self.sizes[kind] // (slices * MIN_FILE_ROWS))) for kind in sorted(self.sizes)]
+        sizes = [size for _kind, size in sorted(self.traffic.sizes.items())]
+        files = [max(1, min(self.traffic.cores, size // (slices * MIN_FILE_ROWS))) for size in sizes]
         writer = F.col("slice") * max(files) + F.pmod(F.hash("seq", "arrival"), F.lit(files)[F.col("kind")])
         label = F.concat(F.when(F.col("late"), "later-").otherwise("earlier-"), F.lpad("slice", 6, "0"))
         labelled = self.sliced.repartitionById(slices * max(files), writer).withColumn("slice", label).drop("late")
@@ -158,10 +134,3 @@ class Replay:
 def _together(feeds: Mapping[str, DataFrame]) -> DataFrame:
     parts = (rows.withColumn("kind", F.lit(KINDS[name])) for name, rows in feeds.items())
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-
-
-def _measure(rows: DataFrame, min_slices: int) -> tuple[dict[int, int], int]:
-    """The number of rows of each kind, and of the slices that they need."""
-    spark, sizes = rows.sparkSession, dict.fromkeys(KINDS.values(), 0) | dict(rows.groupBy("kind").count().collect())
-    batch_rows = spark.conf.get(BATCH_ROWS_SETTING, str(BATCH_ROWS_PER_CORE * spark.sparkContext.defaultParallelism))
-    return sizes, max(math.ceil(sum(sizes.values()) / int(batch_rows)), min_slices)

@@ -1,0 +1,74 @@
+"""Measuring stored feeds, to choose micro-batches and a state layout that suit them."""
+
+from __future__ import annotations
+
+import math
+from datetime import timedelta
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gaugeline.functions.clock import MICROSECOND, epoch_micros, micros
+from gaugeline.operators.codec import claimed_sender
+from gaugeline.operators.ranges import MIN_SAMPLES, SAMPLE_SEED, SAMPLES_PER_RANGE, even_cuts
+from gaugeline.operators.skew import hot_sensors, is_one_of
+from gaugeline.schemas import LISTING, READING, UPDATE
+from gaugeline.streaming.layout import CUT_ORDER, KEYS_PER_BUCKET, best_chunk_rows
+
+BATCH_ROWS_SETTING = "spark.gaugeline.replayBatchRows"
+BATCH_ROWS_PER_CORE = 250_000
+
+
+class Traffic:
+    """``rows`` of any feeds, typed or raw, told apart by ``kind``. ``sizes`` counts the rows of each kind."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows, self.cores = rows, rows.sparkSession.sparkContext.defaultParallelism
+        self.sizes = dict.fromkeys((LISTING, UPDATE, READING), 0) | dict(rows.groupBy("kind").count().collect())
+        self.total = sum(self.sizes.values())
+        self._sender = claimed_sender() if "payload" in rows.columns else F.col("sensor_id")
+
+    @cached_property
+    def sensors(self) -> int:
+        """About how many sensors are announced. For a small fleet, the number of updates is near enough."""
+        if self.sizes[UPDATE] <= KEYS_PER_BUCKET * self.cores:
+            return self.sizes[UPDATE]
+        return self.rows.where(F.col("kind") == UPDATE).agg(F.approx_count_distinct(self._sender)).first()[0]
+
+    @cached_property
+    def duration(self) -> timedelta:
+        """How long a steady flow with the same spread of arrivals would last. A few strays hardly change it."""
+        deviation = self._sample(MIN_SAMPLES / max(MIN_SAMPLES, self.total)).agg(F.stddev_pop("arrived")).first()[0]
+        return max(1.0, math.sqrt(12) * (deviation or 0)) * MICROSECOND
+
+    def readings_per(self, span: timedelta) -> int:
+        """How many readings arrive in ``span``, on average."""
+        return math.ceil(self.sizes[READING] * min(1.0, span / self.duration)) if span else 0
+
+    def batches(self, remembered: timedelta = timedelta(0)) -> int:
+        """How many micro-batches to make for a job that has state per sensor and per reading ``remembered``.
+
+        A micro-batch may rewrite all of that state. It gets at least as many rows, so that the total work stays linear.
+        """
+        usual_rows = int(self.rows.sparkSession.conf.get(BATCH_ROWS_SETTING, str(BATCH_ROWS_PER_CORE * self.cores)))
+        return math.ceil(self.total / max(usual_rows, self.sensors + self.readings_per(remembered)))
+
+    def lanes(self, sliced: DataFrame, slices: int) -> dict[str, object]:
+        """The fields of a ``StateLayout`` for the sensors that are hot in any one ``slice`` of the rows."""
+        hot = hot_sensors(sliced, "slice", self._sender)
+        hot.pop(None, None)
+        if not hot:
+            return {}
+        hottest, hot_rows = max(hot.values()), sum(hot.values())
+        chunk_rows = best_chunk_rows(hottest / slices)
+        fraction = min(1.0, SAMPLES_PER_RANGE / chunk_rows)
+        sample = self._sample(fraction).withColumn("sensor_id", self._sender).where(is_one_of(hot))
+        return {
+            "hot_sensors": sorted(hot),
+            "chunk_size": max(1, micros(self.duration * (chunk_rows / hottest))),
+            "chunk_cuts": even_cuts(sample, CUT_ORDER, hot_rows // (2 * chunk_rows), math.ceil(hot_rows * fraction)),
+        }
+
+    def _sample(self, fraction: float) -> DataFrame:
+        return self.rows.sample(fraction, SAMPLE_SEED).withColumn("arrived", epoch_micros(F.col("arrival")))

@@ -19,8 +19,9 @@ from gaugeline.streaming.events import as_listings, event_stream
 from gaugeline.streaming.gate import Gate
 from gaugeline.streaming.holding import HoldingAverager
 from gaugeline.streaming.layout import Router, StateLayout
-from gaugeline.streaming.replay import BATCH_ROWS_SETTING, Replay
+from gaugeline.streaming.replay import Replay
 from gaugeline.streaming.state import JobState
+from gaugeline.streaming.traffic import BATCH_ROWS_SETTING
 from tests.support import Script, assert_same_rows, at, frame, rows_of
 
 PLAIN = StateLayout(parallelism=4, buckets=4)

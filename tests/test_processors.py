@@ -13,7 +13,7 @@ from gaugeline.schemas import LISTING, READING, UPDATE
 from gaugeline.streaming.alerts import SilenceAlerts, SpikeAlerts
 from gaugeline.streaming.averagers import Averager, ExpiringAverager, PerUnitAverager
 from gaugeline.streaming.events import BLANK_EVENT
-from gaugeline.streaming.frames import from_arrays, to_arrays
+from gaugeline.streaming.frames import from_arrays, in_pages, to_arrays
 from gaugeline.streaming.gate import Gate
 from gaugeline.streaming.redeliveries import RedeliveryFilter
 from tests.support import assert_same_rows
@@ -144,3 +144,11 @@ def test_a_processor_equals_its_loop(processor, loop, kinds, chance):
         stored = to_arrays(states, processor.state_columns)
         output += rows.itertuples(index=False, name=None)
     assert_same_rows(output, loop(events))
+
+
+def test_pages_of_output_hold_fewer_rows_where_texts_are_long():
+    def page_sizes(name):
+        pages = in_pages(pd.DataFrame({"seq": range(6), "sensor_name": [name, None] * 3}), page_bytes=100)
+        return [len(page) for page in pages.seq]
+
+    assert (page_sizes("Probe"), page_sizes("x" * 5_000)) == ([5, 1], [1] * 6)

@@ -8,7 +8,7 @@ import pytest
 from gaugeline.operators.skew import SEGMENT_ROWS_SETTING
 from gaugeline.plans.catalog import JOBS
 from gaugeline.session import session_settings
-from gaugeline.streaming.replay import BATCH_ROWS_SETTING
+from gaugeline.streaming.traffic import BATCH_ROWS_SETTING
 from tests.support import assert_same_rows, duckdb_over, rows_of
 
 # With these limits the awkward fleet takes the routes of a large one: segments, lanes and several micro-batches.
