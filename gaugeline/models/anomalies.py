@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.smoothing import weighted_step
 from gaugeline.functions.validity import is_finite, is_valid_reading
-from gaugeline.models.daily_cycle import DAY_MS, fit_cycles, measured_ms
+from gaugeline.models.daily_cycle import DAY_MS, VALUE_ORDER, fit_cycles, measured_ms
 from gaugeline.operators.gate import is_reading, settled_events
 from gaugeline.operators.settings import current
 from gaugeline.operators.timeline import overall_max
@@ -30,15 +30,16 @@ MIN_HISTORY = 12
 def learn_profiles(readings: DataFrame, updates: DataFrame) -> DataFrame:
     """Each sensor's last settings, with the cycle of its accepted readings in that unit.
 
-    A sensor whose history is too short or too flat to judge by gets no profile.
+    A sensor whose history is too short or too flat to go by gets no profile.
     """
     last_unit = overall_max(F.when(~is_reading(), F.struct("arrival", "seq", "unit")))
     comparable = (
         settled_events(readings, updates)
         .running(last=last_unit)
-        .rows.where(is_reading() & F.col("enabled") & (F.col("unit") == F.col("last.unit")))
+        .where(is_reading() & F.col("enabled") & (F.col("unit") == F.col("last.unit")))
+        .keep("timestamp_ms", "raw_value")
     )
-    cycles = fit_cycles(comparable.select(readings.columns), like=readings)
+    cycles = fit_cycles(comparable.reordered(*VALUE_ORDER))
     is_usable = (F.col("readings") >= MIN_HISTORY) & (F.col("noise") > 0) & is_finite(F.col("noise"))
     settings = current(updates).select("sensor_id", F.lit(True).alias("known"), "enabled", "unit")
     return cycles.where(is_usable).join(settings, "sensor_id").withColumn("cycle_unit", F.col("unit"))

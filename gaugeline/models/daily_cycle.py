@@ -11,6 +11,7 @@ from gaugeline.functions.clock import delay_ms, epoch_millis
 from gaugeline.operators.timeline import Timeline, overall_max, place, row_count
 
 CYCLES = "sensor_id string, readings bigint, level double, sine double, cosine double, noise double"
+VALUE_ORDER = ("raw_value", "seq")
 
 DAY_MS = 86_400_000
 # A device clock is believed if it puts the reading between a minute after and four days before its arrival.
@@ -32,8 +33,8 @@ def swing() -> Column:
     return F.col("sine") * F.sin(_angle()) + F.col("cosine") * F.cos(_angle())
 
 
-def fit_cycles(readings: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """One ``CYCLES`` row per sensor. ``noise`` is the deviation of its ``readings`` from the wave.
+def fit_cycles(readings: Timeline) -> DataFrame:
+    """One ``CYCLES`` row per sensor, from readings in ``VALUE_ORDER``. ``noise`` is their deviation from the wave.
 
     The least-squares fit needs only sums, so it is one aggregation however many sensors there are.
     """
@@ -44,8 +45,7 @@ def fit_cycles(readings: DataFrame, like: DataFrame | None = None) -> DataFrame:
 
     margin = FENCE * (F.col("upper") - F.col("lower"))
     ordinary = (
-        Timeline.of(readings, order=("raw_value", "seq"), like=like)
-        .running(place=place(), of=row_count())
+        readings.running(place=place(), of=row_count())
         .running(lower=overall_max(quantile(0.25)), upper=overall_max(quantile(0.75)))
         .rows.where(value.between(F.col("lower") - margin, F.col("upper") + margin))
         .select("sensor_id", value.alias("y"), F.sin(_angle()).alias("s"), F.cos(_angle()).alias("c"))

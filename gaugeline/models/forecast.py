@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.smoothing import Smoother
 from gaugeline.functions.validity import is_finite
-from gaugeline.models.daily_cycle import swing
+from gaugeline.models.daily_cycle import VALUE_ORDER, fit_cycles, swing
 from gaugeline.operators.skew import join_per_sensor
 from gaugeline.operators.timeline import Timeline, previous
 
@@ -16,6 +16,11 @@ WEIGHTS = [tenths / 10 for tenths in range(1, 11)]
 TIE = 1.000001
 
 
+def train(readings: DataFrame) -> DataFrame:
+    """The model, which is a table of each sensor's daily cycle."""
+    return fit_cycles(Timeline.of(readings, VALUE_ORDER))
+
+
 def predict(readings: DataFrame, cycles: DataFrame) -> DataFrame:
     """``predicted`` and the running average as ``baseline``, for every reading that has one before it.
 

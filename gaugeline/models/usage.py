@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -14,6 +12,7 @@ from gaugeline.operators.timeline import previous
 from gaugeline.session import materialize
 
 SHARES = ("accepted_share", "repeat_share", "active_share")
+ATTEMPTS = 20
 
 
 def usage_points(readings: DataFrame, updates: DataFrame) -> DataFrame:
@@ -43,8 +42,9 @@ def cluster(points: DataFrame, groups: int) -> DataFrame:
         return points.withColumn("cluster_no", F.lit(0))
 
     # An unlucky start can leave a group empty. Another seed and a longer search for starting points mend that.
-    for attempt in count():
+    for attempt in range(ATTEMPTS):
         k_means = KMeans(k=groups, weightCol="count", predictionCol="cluster_no", tol=1e-9, maxIter=500)
         model = k_means.setSeed(attempt).setInitSteps(2 + attempt).fit(distinct)
         if sum(size > 0 for size in model.summary.clusterSizes) == groups:
             return model.transform(points.withColumn("features", features)).drop("features")
+    raise RuntimeError(f"k-means left a group empty in all of {ATTEMPTS} attempts")

@@ -96,6 +96,7 @@ def compare(earlier: DataFrame, later: DataFrame, key: Sequence[str] = ("kind",
 
 def differences(saved: DataFrame, catalog: DataFrame) -> DataFrame:
     """What each savepoint added, removed or changed against the one before it."""
+    # The catalog has one row per savepoint, however large the fleet.
     succession = (
         catalog.withColumn("previous_id", F.lag("savepoint_id").over(Window.orderBy("taken_at", "savepoint_id")))
         .select("savepoint_id", "previous_id")

@@ -21,6 +21,7 @@ def active_sensors(readings: DataFrame) -> DataFrame:
     per_day = readings.groupBy(F.to_date("arrival").alias("arrival_day")).agg(
         F.count("*").alias("readings"), sketch.alias("sketch")
     )
+    # There is only one row per day left to go through.
     trailing_week = Window.orderBy(F.unix_date("arrival_day")).rangeBetween(-6, 0)
     return per_day.select(
         "arrival_day",

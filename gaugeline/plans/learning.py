@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import moment
 from gaugeline.models import anomalies, forecast, retirement, usage
-from gaugeline.models.daily_cycle import fit_cycles
 from gaugeline.session import materialize, work_folder
 from gaugeline.sources.folder import Folder
 from gaugeline.sources.inputs import Inputs
@@ -36,7 +35,7 @@ def forecast_next_reading(
 ) -> DataFrame:
     """Learn and save each sensor's daily cycle, then predict every later reading from the ones before it."""
     readings, is_history = Inputs(spark, data_dir).readings(), F.col("arrival") < moment(cutover)
-    cycles = store(fit_cycles(readings.where(is_history)), _model_folder(spark, "forecast", model_dir))
+    cycles = store(forecast.train(readings.where(is_history)), _model_folder(spark, "forecast", model_dir))
     return forecast.predict(readings, cycles).where(~is_history).drop("arrival")
 
 

@@ -17,7 +17,6 @@ from gaugeline.streaming.averagers import Averager, DatedAverager, ExpiringAvera
 from gaugeline.streaming.events import as_listings
 from gaugeline.streaming.gate import Gate
 from gaugeline.streaming.holding import HoldingAverager
-from gaugeline.streaming.layout import StateLayout
 from gaugeline.streaming.processor import BucketProcessor
 from gaugeline.streaming.query import Checkpoint
 from gaugeline.streaming.redeliveries import RedeliveryFilter
@@ -69,7 +68,8 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str, memory: timedel
     processor, work = RedeliveryFilter(memory), work_folder(spark, RedeliveryFilter.name)
     readings = Inputs(spark, data_dir).table("reading_log")
     replay = Replay.in_arrival_order(work / "replay", remembered=memory, readings=readings)
-    layout = StateLayout.for_keys(replay.traffic.readings_per(memory), replay.traffic.cores)
+    # The key is the whole reading, which spreads a hot sensor by itself.
+    layout = replay.layout(more_keys=replay.traffic.readings_per(memory), with_lanes=False)
     state, output = JobState.open(processor, work / "checkpoint", layout), OutputLog(work / "output", READINGS)
     replay.run(jobs.typed_job(state, output, readings=processor.thin_out(replay.streams()["readings"])))
     return output.read().drop("run_no")

@@ -1 +1,10 @@
-"""Structured Streaming jobs and the state they keep."""
+"""Structured Streaming jobs and the state they keep.
+
+A stateful job is put together from these parts:
+
+* ``events`` merges the input streams, and ``layout`` assigns each event to a state key.
+* A ``processor`` holds the rules. Those are in ``gate``, ``averagers``, ``alerts``, ``holding`` and ``redeliveries``.
+* ``state`` ties a processor to a checkpoint, and converts between that and savepoints.
+* ``jobs`` connects the result to outputs, and ``query`` starts it.
+* ``replay`` stands in for live queues when the input is stored tables, sized with the help of ``traffic``.
+"""

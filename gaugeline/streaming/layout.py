@@ -36,8 +36,10 @@ from gaugeline.schemas import LISTING, READING, UPDATE
 from gaugeline.streaming.events import BLANK_EVENT, EVENT_ORDER
 
 KEYS_PER_BUCKET = 8_192
+EVENTS_PER_BUCKET = 200_000
 MAX_BUCKETS_PER_TASK = 64
 MAX_LANES = 1_024
+# Among this many numbers per key, each remainder of the hash is all but certain to turn up.
 CANDIDATES_PER_KEY = 32
 # Doubles span 2,098 halvings from the greatest to the least.
 MEMORY = 2_200
@@ -71,9 +73,9 @@ class StateLayout:
     memory: int = MEMORY
 
     @classmethod
-    def for_keys(cls, keys: int, parallelism: int) -> StateLayout:
-        """Room for ``keys`` sensors, in equally many buckets for each task."""
-        per_task = math.ceil(keys / (KEYS_PER_BUCKET * parallelism))
+    def for_keys(cls, keys: int, parallelism: int, batch_rows: int = 0) -> StateLayout:
+        """Room for ``keys`` sensors and for micro-batches of ``batch_rows``, in equally many buckets for each task."""
+        per_task = math.ceil(max(keys / KEYS_PER_BUCKET, batch_rows / EVENTS_PER_BUCKET) / parallelism)
         return cls(parallelism, parallelism * min(max(per_task, 1), MAX_BUCKETS_PER_TASK))
 
     def for_stamped_arrivals(self, chunk_rows: int) -> StateLayout:
@@ -91,8 +93,8 @@ class Router:
     def __init__(self, spark: SparkSession, layout: StateLayout, key: Sequence[str]) -> None:
         self.layout, self.is_hot = layout, is_one_of(layout.hot_sensors)
         self.home = _pick(_evenly_hashed(spark, layout.buckets, step=1), F.xxhash64(*key))
-        if layout.hot_sensors:
-            self.lanes = F.slice(_evenly_hashed(spark, layout.buckets, step=-1), 1, MAX_LANES)
+        lanes = _evenly_hashed(spark, layout.buckets, step=-1) if layout.hot_sensors else F.array()
+        self.lanes = F.slice(lanes, 1, MAX_LANES)
 
     def place_events(self, events: DataFrame, recall: Recall, timeout: int | None) -> DataFrame:
         """An event of a hot sensor may go to several buckets."""
@@ -104,9 +106,8 @@ class Router:
 
     def place_state(self, states: DataFrame) -> DataFrame:
         """Each lane starts from its own copy of the hot sensors' state."""
-        buckets = F.array(self.home)
-        if self.layout.hot_sensors:
-            buckets = F.when(self.is_hot, F.concat(buckets, self.lanes)).otherwise(buckets)
+        home = F.array(self.home)
+        buckets = F.when(self.is_hot, F.concat(home, self.lanes)).otherwise(home)
         return states.withColumn("bucket", F.explode(buckets))
 
     def _in_chunks(self, events: DataFrame, timeout: int | None) -> DataFrame:
@@ -130,6 +131,7 @@ class Router:
         own_lane = F.array(_pick(self.lanes, F.hash("sensor_id") + F.col("chunk")))
         lanes = F.when(F.col("goes_everywhere"), self.lanes).otherwise(own_lane)
         buckets = F.when(F.col("goes_home"), F.concat(F.array(self.home), lanes)).otherwise(lanes)
+        # Exactly one side answers for a reading: the home bucket while the lane warms up, and the lane after that.
         return (
             marked.withColumn("bucket", F.explode(buckets))
             .withColumn("muted", F.col("warms_up") == (F.col("bucket") < 0))

@@ -21,6 +21,7 @@ from gaugeline.streaming.layout import Recall, Router, StateLayout
 
 # Output goes back in pages: Spark takes longer to accept a row from a stateful function than it takes to compute it.
 OUTPUT_PAGE_BYTES = 8_192
+LATEST_WATERMARK = NEVER // 1_000
 
 
 class BucketProcessor(ABC):
@@ -113,7 +114,7 @@ def _with_arrival_clock(events: DataFrame) -> DataFrame:
     Watermarks count milliseconds; reading microseconds as such keeps deadlines exact. Spark would also
     discard events behind the watermark, so it gets to see the marked column without any values.
     """
-    clock = F.timestamp_millis(F.when(F.col("arrived") > 0, F.col("arrived")))
+    clock = F.timestamp_millis(F.when(F.col("arrived") > 0, F.least("arrived", F.lit(LATEST_WATERMARK))))
     clocked = events.withColumn("clock", clock).withWatermark("clock", "0 seconds")
     blank = F.lit(None).cast("timestamp").alias("clock", metadata=clocked.schema["clock"].metadata)
     return clocked.select(*events.columns, blank)

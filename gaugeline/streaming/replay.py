@@ -84,10 +84,11 @@ class Replay:
             for staged, queued in self._places(self._delivered):
                 queued.move_to(staged)
 
-    def layout(self, more_keys: int = 0, parallelism: int | None = None) -> StateLayout:
+    def layout(self, more_keys: int = 0, parallelism: int | None = None, with_lanes: bool = True) -> StateLayout:
         """A layout that suits this replay, with room for the sensors that it announces and for ``more_keys``."""
-        layout = StateLayout.for_keys(self.traffic.sensors + more_keys, parallelism or self.traffic.cores)
-        return replace(layout, **self._lanes)
+        traffic, batch_rows = self.traffic, self.traffic.total // max(1, len(self._slices))
+        layout = StateLayout.for_keys(traffic.sensors + more_keys, parallelism or traffic.cores, batch_rows)
+        return replace(layout, **self._lanes) if with_lanes else layout
 
     @cached_property
     def _lanes(self) -> dict[str, object]:

@@ -17,7 +17,7 @@ from gaugeline.schemas import LISTING, READING, UPDATE
 from gaugeline.streaming.layout import CUT_ORDER, KEYS_PER_BUCKET, best_chunk_rows
 
 BATCH_ROWS_SETTING = "spark.gaugeline.replayBatchRows"
-BATCH_ROWS_PER_CORE = 250_000
+BATCH_ROWS_PER_CORE = 1_000_000
 
 
 class Traffic:

@@ -1,7 +1,7 @@
 """Restarts, failures, savepoints and resumes of real streaming queries."""
 
 import math
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -126,7 +126,7 @@ def test_the_average_of_a_sensor_that_never_reports_again_leaves_the_state(folde
 
 def test_a_reading_behind_the_latest_arrival_is_not_discarded(folder):
     site = Installation(folder, ExpiringAverager(HOUR))
-    site.script.update().update("other", when=at(days=1))
+    site.script.update().update("other", when=datetime(9999, 12, 31))
     site.run()
     site.script.read(10, when=at(2))
     assert rows_of(site.run(), "average") == [(10,)]
