@@ -3,13 +3,15 @@
 Abuse often names a group, so a plain classifier learns to flag the name. Here each labelled sentence that
 mentions a group is paired with copies that mention another or none, and training penalises any difference between
 their logits: the counterfactual logit pairing of Garg et al., "Counterfactual Fairness in Text Classification
-through Robustness" (2019). The model is a logistic regression on which words and word stems a text has.
+through Robustness" (2019). The model is a logistic regression on *terms*, which are words and their
+stems: whether a text has each, and how densely. Weights are never negative, so polite words cannot outweigh an insult.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,10 @@ from gaugeline.llm.batches import Words, lists_by_row, map_texts, ranges
 from gaugeline.llm.expressions import matches, or_empty
 from gaugeline.llm.scaling import stored
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (3, 4, 5, 6, 7)
+# A term is as dense as can be when it occurs once in this many words.
+DENSE_WORDS = 50
+FEATURES = "array<struct<number: bigint, value: double>>"
 SENTENCE = r"[^.!?\n]+"
 
 # Words for groups of people. Those of one row can stand in for each other in a sentence.
@@ -47,17 +52,19 @@ class Training:
     """
 
     max_examples: int = 20_000
-    max_terms: int = 2_048
+    max_terms: int = 1_024
     max_sentences: int = 20_000
     pairing: float = 4.0
     lasso: float = 1.0
-    ridge: float = 1.0
+    ridge: float = 0.1
     steps: int = 400
     identity_groups: Sequence[Sequence[str]] = IDENTITY_GROUPS
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """Each term has two ``weights`` in a row: for its presence and for its density."""
+
     terms: list[str]
     weights: list[float]
     bias: float
@@ -67,8 +74,8 @@ class ToxicityModel:
         terms, weights, bias = pa.array(self.terms, pa.string()), np.array(self.weights), self.bias
 
         def score(texts: pa.Array) -> pa.Array:
-            rows, found, _ = _occurrences(texts, terms)
-            return pa.array(_sigmoid(bias + np.bincount(rows, weights[found], len(texts))))
+            rows, numbers, values = _features(texts, terms)
+            return pa.array(_sigmoid(bias + np.bincount(rows, weights[numbers] * values, len(texts))))
 
         return docs.withColumn("toxicity", map_texts(score, text, "double"))
 
@@ -86,12 +93,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     examples = stored(examples.groupBy("text").agg(F.max("toxic").alias("toxic")), "toxicity-examples")
 
     terms, scales = _telling_terms(examples, training.max_terms)
-    encoded = examples.select(F.md5("text").alias("order"), _term_numbers("text", terms).alias("terms"), "toxic")
+    encoded = examples.select(F.md5("text").alias("order"), _feature_lists("text", terms).alias("features"), "toxic")
     table = encoded.toArrow().sort_by("order")
     changes = _changes(counterfactuals(examples, training), terms).toArrow()
-    weights = _minimize(table, changes, np.append(scales, 1.0), training)
-    used = np.flatnonzero(weights[:-1])
-    return ToxicityModel(terms.take(used).to_pylist(), weights[used].tolist(), float(weights[-1]))
+    *weights, bias = _minimize(table, changes, np.append(scales.repeat(2), 1.0), training)
+    weights = np.reshape(weights, (-1, 2))
+    used = np.flatnonzero(weights.any(axis=1))
+    return ToxicityModel(terms.take(used).to_pylist(), weights[used].ravel().tolist(), float(bias))
 
 
 def counterfactuals(examples: DataFrame, training: Training) -> DataFrame:
@@ -118,19 +126,19 @@ def counterfactuals(examples: DataFrame, training: Training) -> DataFrame:
 
 
 def _changes(pairs: DataFrame, terms: pa.Array) -> DataFrame:
-    """The terms that a swap takes away and adds. Swaps that do the same are one row, with the sum of their weights."""
-    before, after = _term_numbers("sentence", terms), _term_numbers("swapped", terms)
+    """The features that a swap takes away and adds. Swaps that do the same are one row, with the sum of their weights."""
+    before, after = _feature_lists("sentence", terms), _feature_lists("swapped", terms)
     lost, gained = F.array_except(before, after), F.array_except(after, before)
     changes = pairs.select(lost.alias("lost"), gained.alias("gained"), "weight")
     return changes.groupBy("lost", "gained").agg(F.sum("weight").alias("weight"))
 
 
 def _telling_terms(examples: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray]:
-    """The terms that depend most on the label by chi-squared, and the size of each one's log odds ratio."""
+    """The terms that go most with toxic texts by chi-squared, and each one's log odds ratio."""
 
     def all_terms(texts: pa.Array) -> pa.Array:
-        rows, found, terms = _occurrences(texts)
-        return lists_by_row(rows, terms.take(found), len(texts))
+        found = _occurrences(texts)
+        return lists_by_row(found.rows, found.terms.take(found.numbers), len(texts))
 
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     rate = (toxic + 1) / (total + 2)
@@ -138,21 +146,41 @@ def _telling_terms(examples: DataFrame, limit: int) -> tuple[pa.Array, np.ndarra
         examples.select("toxic", F.explode(map_texts(all_terms, "text", "array<string>")).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic"))
-        .where(F.col("texts") > 1)
+        .where((F.col("toxic") > 1) & (F.col("toxic") > rate * F.col("texts")))
     )
     texts, hits = F.col("texts"), F.col("toxic")
     chi_squared = (hits - rate * texts) ** 2 / (texts * (1 - texts / (total + 1)))
     log_odds_ratio = F.log((hits + rate) / (texts - hits + 1 - rate) * (1 - rate) / rate)
-    best = counts.orderBy(chi_squared.desc(), "term").limit(limit).select("term", F.abs(log_odds_ratio)).toArrow()
+    best = counts.orderBy(chi_squared.desc(), "term").limit(limit).select("term", log_odds_ratio).toArrow()
     return best[0].combine_chunks(), best[1].to_numpy()
 
 
-def _term_numbers(text: str, terms: pa.Array) -> Column:
-    return map_texts(lambda texts: lists_by_row(*_occurrences(texts, terms)[:2], len(texts)), text, "array<bigint>")
+def _feature_lists(text: str, terms: pa.Array) -> Column:
+    def lists(texts: pa.Array) -> pa.Array:
+        rows, *fields = _features(texts, terms)
+        return lists_by_row(rows, pa.StructArray.from_arrays(fields, ["number", "value"]), len(texts))
+
+    return map_texts(lists, text, FEATURES)
+
+
+def _features(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, number and value of each feature that is not zero."""
+    found = _occurrences(texts, terms)
+    values = np.column_stack([np.ones(len(found.rows)), np.sqrt(np.minimum(1, DENSE_WORDS * found.shares))])
+    return found.rows.repeat(2), (2 * found.numbers[:, None] + [0, 1]).ravel(), values.ravel()
+
+
+class _Occurrences(NamedTuple):
+    """The text in each of ``rows`` has the term with that one of the ``numbers``, in that share of its words."""
+
+    terms: pa.Array
+    rows: np.ndarray
+    numbers: np.ndarray
+    shares: np.ndarray
 
 
-def _occurrences(texts: pa.Array, terms: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Which text has which of ``terms``, by default of all that occur: rows, numbers of terms, and the terms."""
+def _occurrences(texts: pa.Array, terms: pa.Array | None = None) -> _Occurrences:
+    """Which text has which of ``terms``, by default of all that occur."""
     chunks = Words.of(texts)
     words = Words.of(pc.replace_substring_regex(pc.utf8_lower(chunks.vocabulary), r"[^\pL\pN]+", " "))
     per_chunk = words.counts[chunks.codes]
@@ -161,7 +189,7 @@ def _occurrences(texts: pa.Array, terms: pa.Array | None = None) -> tuple[np.nda
     forms, lengths = [words.vocabulary], pc.utf8_length(words.vocabulary)
     for length in STEM_LENGTHS:
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.vocabulary, 0, length), "-", "")
-        forms.append(pc.if_else(pc.greater_equal(lengths, length), stems, None))
+        forms.append(pc.if_else(pc.greater(lengths, length), stems, None))
     forms = pa.concat_arrays(forms)
     terms = forms.drop_null().unique() if terms is None else terms
 
@@ -169,23 +197,25 @@ def _occurrences(texts: pa.Array, terms: pa.Array | None = None) -> tuple[np.nda
     for numbers in pc.index_in(forms, terms).fill_null(-1).to_numpy().reshape(len(STEM_LENGTHS) + 1, -1):
         places = np.flatnonzero((numbers >= 0)[codes])
         pairs.append(rows[places] * len(terms) + numbers[codes[places]])
-    pairs = np.sort(np.concatenate(pairs))
-    return *np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(1, len(terms))), terms
+    pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
+    owners, numbers = np.divmod(pairs, max(1, len(terms)))
+    return _Occurrences(terms, owners, numbers, counts / np.bincount(rows)[owners])
 
 
 def _minimize(examples: pa.Table, changes: pa.Table, scales: np.ndarray, training: Training) -> np.ndarray:
-    """The weights of the terms and then the bias, by accelerated proximal gradient descent.
+    """The weights of the features and then the bias, by accelerated proximal gradient descent.
 
-    Each row of the design is an example or, after those, the difference that a swap makes. Terms are scaled by
-    their log odds ratio, so the lasso and the ridge bear hardest on those that say little by themselves.
+    Each row of the design is an example or, after those, the difference that a swap makes. Features are scaled
+    by their term's log odds ratio, so the lasso and the ridge bear hardest on those that say little by themselves.
     """
     count, bias = len(examples), len(scales) - 1
     parts = [(np.arange(count), np.full(count, bias), np.ones(count))]
-    for lists, first_row, sign in ((examples["terms"], 0, 1), (changes["lost"], count, 1), (changes["gained"], count, -1)):
+    for lists, first, sign in ((examples["features"], 0, 1), (changes["lost"], count, 1), (changes["gained"], count, -1)):
         owners = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
-        parts.append((first_row + owners, pc.list_flatten(lists).to_numpy(), np.full(len(owners), sign)))
-    rows, columns, signs = map(np.concatenate, zip(*parts))
-    values, labels = signs * scales[columns], examples["toxic"].to_numpy()
+        numbers, values = (field.to_numpy() for field in pc.list_flatten(lists).flatten())
+        parts.append((first + owners, numbers, sign * values))
+    rows, columns, values = map(np.concatenate, zip(*parts))
+    values, labels = values * scales[columns], examples["toxic"].to_numpy()
     pairing = training.pairing * changes["weight"].to_numpy()
 
     def by_row(entries: np.ndarray) -> np.ndarray:
@@ -202,7 +232,7 @@ def _minimize(examples: pa.Table, changes: pa.Table, scales: np.ndarray, trainin
         logits = by_row(values * ahead[columns])
         errors = np.append(_sigmoid(logits[:count]) - labels, pairing * logits[count:])
         moved = ahead - step * (by_column(values * errors[rows]) + training.ridge * is_term * ahead)
-        shrunk = np.sign(moved) * np.maximum(np.abs(moved) - step * training.lasso * is_term, 0)
+        shrunk = np.where(is_term, np.maximum(moved - step * training.lasso, 0), moved)
         weights, ahead = shrunk, shrunk + number / (number + 3) * (shrunk - weights)
     return weights * scales
 
