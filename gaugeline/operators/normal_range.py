@@ -10,15 +10,17 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.operators.skew import hot_sensors, is_one_of
+from gaugeline.operators.ranges import even_cuts, with_range_index
+from gaugeline.operators.skew import hot_sensors, is_one_of, segment_rows
 from gaugeline.schemas import column_names
 from gaugeline.session import materialize
 
 SIGMAS = 3
-MAX_BROADCAST_GROUPS = 100_000
+MIN_RANGES = 64
+MAX_BROADCAST_EDGES = 100_000
 GROUP = ["sensor_id", "unit"]
 SUMMARY = "readings bigint, kept bigint, rounds int, mean_value double, deviation double"
 
@@ -26,15 +28,19 @@ SUMMARY = "readings bigint, kept bigint, rounds int, mean_value double, deviatio
 def normal_ranges(values: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """One ``SUMMARY`` row per sensor and unit of the ``raw_value`` in ``values``.
 
-    An ordinary sensor's values fit in a task, which does all its rounds at once. Hot sensors take one
-    distributed aggregation per round. ``like`` stands in for ``values`` in the search for them.
+    An ordinary sensor's values fit in a task, which does all its rounds at once. Those of hot sensors are
+    summarized by ranges, and a round reads again only the ranges that it cuts into. ``like`` stands in for
+    ``values`` in the search for hot sensors.
     """
     values = values.select(*GROUP, "raw_value")
     hot = hot_sensors(values if like is None else like)
     if not hot:
         return _clip_in_tasks(values)
-    is_hot = is_one_of(hot)
-    return _clip_in_tasks(values.where(~is_hot)).unionByName(_clip_round_by_round(values.where(is_hot)))
+    order, is_hot, hot_rows = [*GROUP, "raw_value"], is_one_of(hot), sum(hot.values())
+    values, ranges = materialize(values, "values"), max(MIN_RANGES, hot_rows // segment_rows(values.sparkSession))
+    ranged = with_range_index(values.where(is_hot), "range", order, even_cuts(values.where(is_hot), order, ranges, hot_rows))
+    by_range = materialize(ranged.sortWithinPartitions("range"), "hot-values")
+    return _clip_in_tasks(values.where(~is_hot)).unionByName(_clip_round_by_round(by_range))
 
 
 def _clip_in_tasks(values: DataFrame) -> DataFrame:
@@ -60,33 +66,42 @@ def _clip(ascending: np.ndarray) -> tuple[int, int, int, float, float]:
 
 
 def _clip_round_by_round(values: DataFrame) -> DataFrame:
-    values, value = materialize(values, "hot-values"), F.col("raw_value")
-    all_equal = F.min(value) == F.max(value)
-    statistics = [
-        F.count("*").alias("kept"),
-        F.when(all_equal, F.min(value)).otherwise(F.avg(value)).alias("mean_value"),
-        F.when(all_equal, 0.0).otherwise(F.stddev_samp(value)).alias("deviation"),
-        F.min(value).alias("low"),
-        F.max(value).alias("high"),
-    ]
-
-    def is_outlier(name: str) -> Column:
-        return F.abs(F.col(name) - F.col("mean_value")) > SIGMAS * F.col("deviation")
-
-    groups = values.groupBy(*GROUP).agg(F.count("*").alias("readings"), *statistics)
-    settled = []
+    group = Window.partitionBy(*GROUP)
+    ranges = values.groupBy(*GROUP, "range").agg(*_moments()).withColumn("readings", F.sum("size").over(group))
+    is_edge, settled = _is_outlier("low") | _is_outlier("high"), []
     while True:
-        groups = materialize(groups, "clipping-round")
-        has_outliers = is_outlier("low") | is_outlier("high")
-        settled.append(groups.where(~has_outliers).withColumn("rounds", F.lit(len(settled))))
-        unsettled = groups.where(has_outliers)
-        unsettled_count = unsettled.count()
-        if unsettled_count == 0:
-            break
-        groups = (
-            values.join(F.broadcast(unsettled) if unsettled_count <= MAX_BROADCAST_GROUPS else unsettled, GROUP)
-            .where(value.between(F.col("low"), F.col("high")) & ~is_outlier("raw_value"))
-            .groupBy(*GROUP, "readings")
-            .agg(*statistics)
+        judged = _with_statistics(ranges).withColumn("goes_on", F.bool_or(is_edge).over(group))
+        judged = materialize(judged, "clipping-round")
+        settled.append(judged.where(~F.col("goes_on")).withColumn("rounds", F.lit(len(settled))))
+        edges = judged.where(is_edge)
+        edge_count, edge_ranges = edges.agg(F.count("*"), F.collect_set("range")).first()
+        if edge_count == 0:
+            return reduce(DataFrame.unionByName, settled).select(*GROUP, *column_names(SUMMARY)).distinct()
+        trimmed = (
+            values.where(F.col("range").isin(edge_ranges))
+            .join(F.broadcast(edges) if edge_count <= MAX_BROADCAST_EDGES else edges, [*GROUP, "range"])
+            .where(F.col("raw_value").between(F.col("low"), F.col("high")) & ~_is_outlier("raw_value"))
+            .groupBy(*GROUP, "range", "readings")
+            .agg(*_moments())
         )
-    return reduce(DataFrame.unionByName, settled).select(*GROUP, *column_names(SUMMARY))
+        ranges = judged.where(F.col("goes_on") & ~is_edge).select(trimmed.columns).union(trimmed)
+
+
+def _moments() -> list[Column]:
+    value = F.col("raw_value")
+    moments = {"size": F.count, "total": F.sum, "variance": F.var_pop, "low": F.min, "high": F.max}
+    return [aggregate(value).alias(name) for name, aggregate in moments.items()]
+
+
+def _with_statistics(ranges: DataFrame) -> DataFrame:
+    """Give each range the ``kept``, ``mean_value`` and ``deviation`` of its whole group."""
+    group, size = Window.partitionBy(*GROUP), F.col("size")
+    kept, all_equal = F.sum(size).over(group), F.min("low").over(group) == F.max("high").over(group)
+    mean = F.when(all_equal, F.col("low")).otherwise(F.sum("total").over(group) / kept)
+    squares = F.sum(size * (F.col("variance") + (F.col("total") / size - F.col("mean_value")) ** 2)).over(group)
+    deviation = F.when(all_equal, 0.0).otherwise(F.sqrt(squares / (kept - 1)))
+    return ranges.withColumns({"kept": kept, "mean_value": mean}).withColumn("deviation", deviation)
+
+
+def _is_outlier(name: str) -> Column:
+    return F.abs(F.col(name) - F.col("mean_value")) > SIGMAS * F.col("deviation")

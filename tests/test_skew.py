@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.smoothing import Smoother
 from gaugeline.operators import timeline
+from gaugeline.operators.normal_range import normal_ranges
 from gaugeline.operators.ranges import with_range_index, with_row_numbers
 from gaugeline.operators.skew import SEGMENT_ROWS_SETTING, hot_sensors, join_per_sensor
 from gaugeline.operators.timeline import Timeline
@@ -90,3 +91,12 @@ def test_a_range_index_counts_the_cuts_up_to_a_row(spark, cuts):
 def test_global_row_numbers_have_no_gaps(log):
     numbered = sorted(rows_of(with_row_numbers(log, "number", ["arrival", "seq"]), "arrival", "seq", "number"))
     assert [number for *_, number in numbered] == list(range(1, ROWS + 1))
+
+
+@pytest.mark.parametrize(("zeros", "kept", "rounds", "deviation"), [(17, 19, 0, 1), (18, 18, 1, 0)])
+def test_a_value_at_exactly_three_deviations_is_normal_and_one_beyond_is_not(
+    spark, segmenting, zeros, kept, rounds, deviation
+):
+    values = [("s", "C", value) for value in (-3.0, 3.0, *[0.0] * zeros)]
+    summary = normal_ranges(frame(spark, values, "sensor_id string, unit string, raw_value double"))
+    assert rows_of(summary) == [("s", "C", zeros + 2, kept, rounds, 0, deviation)]
