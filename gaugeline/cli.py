@@ -5,27 +5,27 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline import schemas
-from gaugeline.jobs import backfill, maintenance
-from gaugeline.operators import entries
-from gaugeline.operators.skew import segment_rows
+from gaugeline.functions.clock import EPOCH, moment
+from gaugeline.jobs import backfill, compaction, maintenance
+from gaugeline.operators import cleanup, entries
 from gaugeline.plans.catalog import JOBS
+from gaugeline.session import session_settings
 from gaugeline.sources.folder import Folder
-from gaugeline.sources.queues import QUEUE_FORMATS, MessageQueue, stamped_on_ingestion
+from gaugeline.sources.output import OutputLog
+from gaugeline.sources.queues import QUEUE_FORMATS, MessageQueue
 from gaugeline.sources.savepoints import SavepointStore, UnknownSavepoint
+from gaugeline.sources.tables import no_rows
 from gaugeline.streaming import jobs
-from gaugeline.streaming.averagers import Averager
-from gaugeline.streaming.layout import StateLayout
+from gaugeline.streaming.averagers import Averager, DatedAverager
 from gaugeline.streaming.query import CHECKPOINT_INTERVAL
+from gaugeline.streaming.slices import BATCH_BYTES_SETTING
 from gaugeline.streaming.state import JobState
 
-BATCH_BYTES_PER_CORE = 8 * 2**20
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
@@ -41,18 +41,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Gate, average and enrich two queues of messages. Starts a new checkpoint or goes on from a kept one."""
-    checkpoint = Folder(spark, options.checkpoint_dir)
-    batch_bytes = options.batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    queues = [queue.stream(batch_bytes) for queue in _queues(spark, options)]
-    state = JobState.open(Averager(), checkpoint, _layout(spark, options))
-    if state.layout.stamped:
-        queues = [stamped_on_ingestion(queue) for queue in queues]
+    queues = [queue.stream() for queue in _queues(spark, options)]
+    state = JobState.open(DatedAverager(), Folder(spark, options.checkpoint_dir), **_setup(options))
     output, quarantine = Folder(spark, options.output), Folder(spark, options.quarantine)
-    job = jobs.message_job(state, jobs.message_output(output), jobs.quarantine_output(quarantine), *queues)
-    if options.drain:
-        job.drain()
-    else:
-        job.start(options.interval).awaitTermination()
+    log = OutputLog(Folder(spark, options.log), jobs.JOB_LOG) if options.log else None
+    results = jobs.daily_message_output(output) if options.daily else jobs.message_output(output)
+    job = jobs.message_job(state, results, jobs.quarantine_output(quarantine), *queues, log)
+    with session_settings(spark, {BATCH_BYTES_SETTING: options.batch_bytes} if options.batch_bytes else {}):
+        if options.drain:
+            job.drain()
+        else:
+            job.start(options.interval).awaitTermination()
 
 
 def run_savepoint(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -88,10 +87,26 @@ def run_restore(spark: SparkSession, options: argparse.Namespace) -> None:
     """Set up a new checkpoint with the state of a savepoint, for the stream to go on from."""
     savepoint = SavepointStore(Folder(spark, options.savepoint_dir)).load(options.savepoint_id)
     checkpoint = Folder(spark, options.checkpoint_dir)
-    JobState.resume(Averager(), checkpoint, _layout(spark, options), savepoint, options.cutover)
+    JobState.resume(Averager(), checkpoint, savepoint, options.cutover, **_setup(options))
     _report(checkpoint_dir=checkpoint.path)
 
 
+def run_reannounce(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Announce again the sensors whose settings a clean-up took from the averager, ahead of all new input."""
+    state = JobState.existing(Averager(), Folder(spark, options.checkpoint_dir))
+    forgotten = state.processor.to_entries(state.read().where(f"{schemas.AVERAGER_CONFIG} IS NULL"))
+    messages = cleanup.reannouncements(forgotten, no_rows(spark, schemas.DENY_LIST), moment(state.cutover or EPOCH))
+    target = Folder(spark, options.sensors) / f"reannounced-{state.checkpoint.job_id()}"
+    with target.staged() as staging:
+        messages.write.parquet(staging.path)
+    _report(location=target.path)
+
+
+def run_compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite the finished days of a stream's daily output as few large files. The job may keep running."""
+    _report(days=",".join(compaction.compact(jobs.daily_message_output(Folder(spark, options.output)))))
+
+
 def run_backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Do the streaming job's work in batch on all that two queues hold, replacing any earlier output."""
     queues = [queue.backlog() for queue in _queues(spark, options)]
@@ -128,9 +143,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     stream = command("stream", run_stream, checkpoint_dir="where state and input positions are kept", **queues)
     stream.add_argument("--interval", default=CHECKPOINT_INTERVAL, help="time between checkpoints (%(default)s)")
-    stream.add_argument("--batch-bytes", type=int, help="the most to read from a queue at a time (8 MiB per core)")
+    stream.add_argument("--batch-bytes", type=int, help="how much of a backlog to commit at a time (8 MiB per core)")
     stream.add_argument("--drain", action="store_true", help="stop once the queues hold nothing new")
-    _add_layout_options(stream)
+    stream.add_argument("--daily", action="store_true", help="publish to one folder per day, which allows compaction")
+    stream.add_argument("--log", help="a folder for a line on each update and each invalid message")
+    _add_setup_options(stream)
+
+    command("compact", run_compact, output="the results of a stream that runs with --daily")
 
     command("savepoint", run_savepoint, checkpoint_dir="the job's checkpoint", savepoint_dir=saved["savepoint_dir"])
 
@@ -143,8 +162,10 @@ def build_parser() -> argparse.ArgumentParser:
     audit.add_argument("--repair", action="store_true", help="also write a repaired copy")
 
     restore = command("restore", run_restore, checkpoint_dir="an unused folder for the new checkpoint", **saved)
-    restore.add_argument("--cutover", required=True, type=_utc_time, help="the first arrival to take from the queues")
-    _add_layout_options(restore)
+    restore.add_argument("--cutover", type=_utc_time, help="the first arrival to take, if no positions were saved")
+    _add_setup_options(restore)
+
+    command("reannounce", run_reannounce, checkpoint_dir="a restored checkpoint", sensors="its Parquet sensor queue")
 
     for subparser in (stream, command("backfill", run_backfill, **queues)):
         subparser.add_argument("--queue-format", choices=QUEUE_FORMATS, default="parquet", help="(%(default)s)")
@@ -154,22 +175,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_layout_options(parser: argparse.ArgumentParser) -> None:
-    layout = parser.add_argument_group("layout", "These count only when a checkpoint is set up.")
-    layout.add_argument("--parallelism", type=int, help="the number of state partitions (one per core)")
-    layout.add_argument("--fleet-size", type=int, default=0, help="how many sensors to make room for")
-    layout.add_argument("--hot-sensor", action="append", default=[], metavar="ID", help="one too busy for one task")
-    layout.add_argument("--stamp-arrival", action="store_true", help="take arrival from the clock, not the queues")
+def _add_setup_options(parser: argparse.ArgumentParser) -> None:
+    setup = parser.add_argument_group("setup", "These count only when a checkpoint is set up.")
+    setup.add_argument("--parallelism", type=int, help="the number of shuffle partitions (the session's)")
+    setup.add_argument("--stamp-arrival", action="store_true", help="take arrival from the clock, not the queues")
 
 
 def _queues(spark: SparkSession, options: argparse.Namespace) -> list[MessageQueue]:
     return [MessageQueue(Folder(spark, path), options.queue_format) for path in (options.readings, options.sensors)]
 
 
-def _layout(spark: SparkSession, options: argparse.Namespace) -> StateLayout:
-    layout = StateLayout.for_keys(options.fleet_size, options.parallelism or spark.sparkContext.defaultParallelism)
-    layout = replace(layout, hot_sensors=options.hot_sensor)
-    return layout.for_stamped_arrivals(segment_rows(spark)) if options.stamp_arrival else layout
+def _setup(options: argparse.Namespace) -> dict[str, object]:
+    return {"parallelism": options.parallelism, "stamped": options.stamp_arrival}
 
 
 def _deny_list(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -7,9 +7,8 @@ the rows; the helpers here only walk through them, one Arrow batch at a time.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -19,61 +18,55 @@ from gaugeline.functions.runs import run_starts
 
 # After this many halvings, another starting level no longer decides whether a sum overflows.
 HEAD_VALUES = 64
-SUMMARY = pa.struct({"count": pa.int64(), "head": pa.list_(pa.float64()), "from_zero": pa.float64()})
-SUMMARY_SCHEMA = "struct<count: bigint, head: array<double>, from_zero: double>"
-
-
-def halfway(average: float, value: float) -> float:
-    """The running average after ``value``. It is not a mean: 10, 20, 40 give 10, 15, 27.5."""
-    return (value + average) / 2
-
-
-def weighted_step(weight: float) -> Callable[[float, float], float]:
-    """Like ``halfway``, but going the share ``weight`` of the way."""
-    return lambda level, value: level + weight * (value - level)
-
-
-def restarted_levels(values: np.ndarray, restarts: np.ndarray, step: Callable[[float, float], float]) -> list[float]:
-    """The level after each of ``values``. It jumps to the value at the ``restarts``, of which the first is one."""
-    level, pairs = math.nan, zip(values.tolist(), restarts.tolist())
-    return [level := value if restart else step(level, value) for value, restart in pairs]
+SUMMARY = pa.struct(
+    {"count": pa.int64(), "head": pa.list_(pa.float64()), "from_zero": pa.float64(), "restarted": pa.bool_()}
+)
+SUMMARY_SCHEMA = "struct<count: bigint, head: array<double>, from_zero: double, restarted: boolean>"
 
 
 @dataclass(frozen=True)
 class Smoother:
     """How to smooth ``column``. A null value leaves the level as it is.
 
-    ``step`` gives the next level, in which the old one has the share ``memory``. A ``lagged``
-    smoother reports the level just before each row instead of the one after it.
+    A value pulls the level the share ``weight`` of the way towards itself. Without a weight the level is the
+    running average, which is not a mean: 10, 20, 40 give 10, 15, 27.5. A ``lagged`` smoother reports the level just
+    before each row instead of the one after it. Where the column ``restarts`` is true, the level is forgotten first.
     """
 
     column: str
     lagged: bool = False
-    step: Callable[[float, float], float] = halfway
-    memory: float = 0.5
+    weight: float | None = None
+    restarts: str | None = None
 
     @classmethod
     def weighted(cls, column: str, weight: float, lagged: bool = False) -> Smoother:
-        return cls(column, lagged, weighted_step(weight), 1 - weight)
+        return cls(column, lagged, weight)
 
     def levels(self, level: float | None, values: Iterable[float | None]) -> list[float | None]:
         """``level`` itself, followed by the level after each of ``values``."""
-        step, levels = self.step, [level]
+        weight, levels = self.weight, [level]
         for value in values:
-            if value is not None:
-                level = value if level is None else step(level, value)
+            if level is None:
+                level = value
+            elif value is not None:
+                level = (value + level) / 2 if weight is None else level + weight * (value - level)
             levels.append(level)
         return levels
 
-    def skip_ahead(self, level: float | None, count: int, head: list[float], from_zero: float) -> float | None:
+    def restart_places(self, batch: pa.RecordBatch) -> list[int]:
+        return np.flatnonzero(batch[self.restarts].to_numpy(zero_copy_only=False)).tolist() if self.restarts else []
+
+    def skip_ahead(
+        self, level: float | None, count: int, head: list[float], from_zero: float, restarted: bool = False
+    ) -> float | None:
         """The level after ``count`` values that begin with ``head`` and take a level of zero to ``from_zero``.
 
         Smoothing is linear, so whatever difference is left after the head fades with each further value.
         """
-        level = self.levels(level, head)[-1]
+        level = self.levels(None if restarted else level, head)[-1]
         if count == len(head) or not math.isfinite(level):
             return level
-        return from_zero + (level - self.levels(0.0, head)[-1]) * self.memory ** (count - len(head))
+        return from_zero + (level - self.levels(0.0, head)[-1]) * (1 - (self.weight or 0.5)) ** (count - len(head))
 
 
 def opening_column(name: str) -> str:
@@ -96,9 +89,10 @@ def smooth_runs(
                 openings = batch[opening_column(name)].take(starts).to_pylist()
             if continues:
                 openings[0] = open_levels[name]
+            opening_at = dict(zip(starts, openings)) | dict.fromkeys(smoother.restart_places(batch))
             values, reported = _as_list(batch[smoother.column]), []
-            for opening, (start, end) in zip(openings, pairwise([*starts, len(batch)])):
-                levels = smoother.levels(opening, values[start:end])
+            for start, end in pairwise([*sorted(opening_at), len(batch)]):
+                levels = smoother.levels(opening_at[start], values[start:end])
                 reported += levels[:-1] if smoother.lagged else levels[1:]
                 open_levels[name] = levels[-1]
             batch = batch.append_column(name, pa.array(reported, pa.float64()))
@@ -116,17 +110,24 @@ def summarize_runs(
         for start, end in pairwise([*run_starts(batch.select(run_key)), len(batch)])
     )
     for key, run in groupby(pieces, lambda piece: piece.select(run_key)[:1]):
-        summaries = {name: {"count": 0, "head": [], "from_zero": 0.0} for name in smoothers}
+        summaries = {name: _empty_summary(restarted=False) for name in smoothers}
         for piece in run:
             for name, smoother in smoothers.items():
-                summary, values = summaries[name], _as_list(piece[smoother.column].drop_null())
+                values = piece[smoother.column]
+                if restarts := smoother.restart_places(piece):
+                    summaries[name], values = _empty_summary(restarted=True), values[restarts[-1] :]
+                summary, values = summaries[name], _as_list(values.drop_null())
                 summary["count"] += len(values)
                 summary["head"] += values[: HEAD_VALUES - len(summary["head"])]
-                summary["from_zero"] = reduce(smoother.step, values, summary["from_zero"])
+                summary["from_zero"] = smoother.levels(summary["from_zero"], values)[-1]
         columns = [pa.array([summary], SUMMARY) for summary in summaries.values()]
         yield pa.record_batch([*key.columns, *columns], names=[*run_key, *smoothers])
 
 
+def _empty_summary(restarted: bool) -> dict:
+    return {"count": 0, "head": [], "from_zero": 0.0, "restarted": restarted}
+
+
 def _as_list(column: pa.Array) -> list[float | None]:
     """What ``to_pylist`` returns, many times faster."""
     values = column.to_numpy(zero_copy_only=False)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import MICROSECOND, moment
-from gaugeline.operators import averages, entries, state
+from gaugeline.operators import averages, state
 from gaugeline.operators.codec import QUARANTINE, READING_FORMAT, SENSOR_FORMAT, repair_readings, to_published
 from gaugeline.operators.gate import events, is_reading
 from gaugeline.operators.skew import join_per_sensor
@@ -18,6 +19,9 @@ from gaugeline.session import materialize, work_folder
 from gaugeline.sources.folder import Folder
 from gaugeline.sources.savepoints import Savepoint, SavepointStore
 from gaugeline.sources.tables import KeyedTable, ReplacedTable
+from gaugeline.streaming.averagers import Averager
+from gaugeline.streaming.events import EVENTS, conform
+from gaugeline.streaming.processor import Step
 
 
 class Decoded(NamedTuple):
@@ -85,10 +89,13 @@ def bootstrap(
     readings: DataFrame, updates: DataFrame, cutover: datetime, output: ReplacedTable, store: SavepointStore
 ) -> Savepoint:
     """Write the results for all that arrived before ``cutover``, and a savepoint for a stream to take over from."""
-    readings, updates = (log.where(F.col("arrival") < moment(cutover)) for log in (readings, updates))
-    output.replace(averages.results(readings, updates))
+    history = conform(events(readings, updates).where(F.col("arrival") < moment(cutover)), EVENTS)
+    averager = Averager()
+    no_state = KeyedTable(work_folder(history.sparkSession, "no-state"), averager.state_schema, averager.key)
+    results, final_state = averager.advance(Step(history, no_state, partial(materialize, purpose="history")))
+    output.replace(results.select(*RESULT_COLUMNS))
     position = {"last_arrival": (cutover - MICROSECOND).isoformat()}
-    return store.write(entries.from_state(state.final_state(readings, updates)), "batch backfill", position)
+    return store.write(averager.to_entries(final_state), "batch backfill", position)
 
 
 def merge_pending_days(table: KeyedTable, readings: DataFrame, updates: DataFrame) -> list[date]:

@@ -6,32 +6,27 @@ from history stays put, and the distance from it shows.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.smoothing import weighted_step
-from gaugeline.functions.validity import is_finite, is_valid_reading
-from gaugeline.models.daily_cycle import DAY_MS, VALUE_ORDER, fit_cycles, measured_ms
+from gaugeline.functions.smoothing import Smoother
+from gaugeline.functions.validity import is_finite
+from gaugeline.models.daily_cycle import VALUE_ORDER, fit_cycles, swing
 from gaugeline.operators.gate import is_reading, settled_events
 from gaugeline.operators.settings import current
-from gaugeline.operators.timeline import overall_max
-from gaugeline.streaming.frames import before, count, hold, smooth
-from gaugeline.streaming.gate import GatedProcessor
-from gaugeline.streaming.layout import Recall
+from gaugeline.operators.timeline import Timeline, following, latest, overall_max, previous, total
+from gaugeline.streaming.gate import without_dropped_readings
+from gaugeline.streaming.processor import Outcome, Processor, Step, is_stored
 
+CYCLE = ("cycle_unit", "readings", "level", "sine", "cosine", "noise")
+REPEATS = ("last_value", "equal_values", "next_kind")
 MIN_HISTORY = 12
 
 
 def learn_profiles(readings: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each sensor's last settings, with the cycle of its accepted readings in that unit.
-
-    A sensor whose history is too short or too flat to go by gets no profile.
-    """
+    """Each sensor's last settings, with the cycle of its accepted readings in that unit if it has any."""
     last_unit = overall_max(F.when(~is_reading(), F.struct("arrival", "seq", "unit")))
     comparable = (
         settled_events(readings, updates)
@@ -40,23 +35,20 @@ def learn_profiles(readings: DataFrame, updates: DataFrame) -> DataFrame:
         .keep("timestamp_ms", "raw_value")
     )
     cycles = fit_cycles(comparable.reordered(*VALUE_ORDER))
-    is_usable = (F.col("readings") >= MIN_HISTORY) & (F.col("noise") > 0) & is_finite(F.col("noise"))
-    settings = current(updates).select("sensor_id", F.lit(True).alias("known"), "enabled", "unit")
-    return cycles.where(is_usable).join(settings, "sensor_id").withColumn("cycle_unit", F.col("unit"))
-
-
-def with_believable_clocks(readings: DataFrame) -> DataFrame:
-    """The valid readings with ``timestamp_ms`` as the cycles were fitted to it."""
-    return readings.where(is_valid_reading()).withColumn("timestamp_ms", measured_ms())
+    settings = current(updates).select("sensor_id", "enabled", "unit", F.col("unit").alias("cycle_unit"))
+    return settings.join(cycles, "sensor_id", "left").withColumn("drift", F.lit(0.0))
 
 
 @dataclass
-class AnomalyScorer(GatedProcessor):
-    """Scores the accepted readings that are in the unit of their sensor's profile. Profiles are the initial state.
+class AnomalyScorer(Processor):
+    """Gives every accepted reading a row. Profiles are the initial state.
 
     ``z_score`` is a reading's distance from the cycle in units of the sensor's noise. ``drift_score``
     averages those with the weight ``drift_weight``, each limited to ``spike_score`` so that one error
     code doesn't pass for drift. ``fault`` is ``stuck``, ``drift``, ``spike`` or null, in that precedence.
+
+    Where there is no cycle to measure against, both scores are null and ``unscored`` says why: ``no_history``,
+    ``other_unit``, ``short_history`` or ``flat_history``. Such a sensor can still be found stuck.
     """
 
     spike_score: float = 6.0
@@ -67,29 +59,49 @@ class AnomalyScorer(GatedProcessor):
     name = "anomaly-scorer"
     output_schema = (
         "seq bigint, sensor_id string, raw_value double, expected double, z_score double, drift_score double, "
-        "fault string"
+        "fault string, unscored string"
+    )
+    state_schema = (
+        "sensor_id string, enabled boolean, unit string, cycle_unit string, readings bigint, level double, "
+        "sine double, cosine double, noise double, drift double, last_value double, equal_values bigint"
+    )
+
+    def advance(self, step: Step) -> Outcome:
+        unscored = (
+            F.when(F.col("readings").isNull(), "no_history")
+            .when(F.col("unit") != F.col("cycle_unit"), "other_unit")
+            .when(F.col("readings") < MIN_HISTORY, "short_history")
+            .when(~((F.col("noise") > 0) & is_finite(F.col("noise"))), "flat_history")
+        )
+        z_score, is_scored = F.col("z_score"), F.col("z_score").isNotNull()
+        limited = F.least(F.greatest(z_score, F.lit(-self.spike_score)), F.lit(self.spike_score))
+        fault = (
+            F.when(F.col("equal_values") >= self.stuck_readings, "stuck")
+            .when(F.abs("drift_score") > self.drift_score, "drift")
+            .when(F.abs(z_score) > self.spike_score, "spike")
+        )
+        scored = (
+            _with_equal_values(without_dropped_readings(step.timeline(), "unit", *CYCLE))
+            .with_columns(unscored=unscored, expected=F.when(unscored.isNull(), F.col("level") + swing()))
+            .with_columns(z_score=F.try_divide(F.col("raw_value") - F.col("expected"), "noise"))
+            .with_columns(pull=F.when(is_scored, limited).otherwise(F.col("drift")))
+            .keep("enabled", "unit", *CYCLE, *REPEATS, "raw_value", "expected", "z_score", "unscored", "pull")
+            .smoothed(drift=Smoother.weighted("pull", self.drift_weight))
+            .with_columns(drift_score=F.when(is_scored, F.col("drift")))
+        )
+        rows = step.cached(scored.rows.withColumn("fault", fault))
+        return Outcome(rows.where(is_reading()), rows.where(F.col("next_kind").isNull() & ~is_stored()))
+
+
+def _with_equal_values(timeline: Timeline) -> Timeline:
+    """Add the ``REPEATS``: the latest value, how many readings in a row have had it, and what kind of row follows."""
+    value = F.coalesce("raw_value", "last_value")
+    counted = timeline.running(
+        value_before=previous(value),
+        last_value=latest(value),
+        count=total(F.coalesce("equal_values", is_reading().cast("long"))),
+        next_kind=following(F.col("kind")),
     )
-    blank_settings = GatedProcessor.blank_settings | {"unit": ""}
-    blank_cycle = {"cycle_unit": "", "level": 0.0, "sine": 0.0, "cosine": 0.0, "noise": 0.0}
-    blank_state = blank_settings | blank_cycle | {"drift_score": 0.0, "last_value": 0.0, "equal_values": 0}
-    recall = Recall.RECENT_READINGS_PER_UNIT
-
-    def advance(self, rows: pd.DataFrame, now: int) -> pd.DataFrame:
-        hold(rows, rows.opens, **{name: rows[name] for name in self.blank_cycle})
-        rows["answered"] = scored = self.accepted(rows) & (rows.noise > 0) & (rows.unit == rows.cycle_unit)
-
-        angle = math.tau * (rows.timestamp_ms % DAY_MS) / DAY_MS
-        rows["expected"] = rows.level + rows.sine * np.sin(angle) + rows.cosine * np.cos(angle)
-        rows["z_score"] = (rows.raw_value - rows.expected) / rows.noise
-        limited = rows.z_score.clip(-self.spike_score, self.spike_score)
-        smooth(rows, "drift_score", limited, scored, step=weighted_step(self.drift_weight))
-        hold(rows, scored, last_value=rows.raw_value)
-        count(rows, "equal_values", scored, restarts=before(rows, "last_value", math.nan) != rows.raw_value.to_numpy())
-
-        faults = {
-            "stuck": rows.equal_values >= self.stuck_readings,
-            "drift": rows.drift_score.abs() > self.drift_score,
-            "spike": rows.z_score.abs() > self.spike_score,
-        }
-        rows["fault"] = np.select(list(faults.values()), list(faults), None)
-        return rows
+    before_run = F.when(F.col("raw_value") != F.col("value_before"), F.col("count") - 1)
+    in_runs = counted.running(before_run=latest(before_run))
+    return in_runs.with_columns(equal_values=F.col("count") - F.zeroifnull("before_run"))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,11 @@ from gaugeline.functions.validity import is_finite, is_valid_reading
 from gaugeline.models.daily_cycle import PLAUSIBLE_DELAY_MS
 from gaugeline.operators.cleanup import with_listing
 from gaugeline.operators.timeline import Timeline, previous
+from gaugeline.sources.folder import Folder
+from gaugeline.sources.tables import ReplacedTable
 
 FOLDS = 5
+MODEL = "weights map<string, double>, intercept double"
 FEATURES = (
     "log_readings",
     "invalid_share",
@@ -31,6 +35,25 @@ FEATURES = (
 )
 
 
+class RetirementModel(NamedTuple):
+    """A logistic regression, with a weight for each of the ``FEATURES`` that it uses."""
+
+    weights: dict[str, float]
+    intercept: float = 0.0
+
+    @classmethod
+    def load(cls, folder: Folder) -> RetirementModel:
+        return cls(*ReplacedTable(folder, MODEL).read().first())
+
+    def save(self, folder: Folder) -> None:
+        ReplacedTable(folder, MODEL).replace(folder.spark.createDataFrame([self], MODEL).coalesce(1))
+
+    def likelihood(self) -> Column:
+        """The score as plain arithmetic, so that no model has to travel to the executors."""
+        weighted = (F.col(name) * weight for name, weight in sorted(self.weights.items()))
+        return 1 / (1 + F.exp(-sum(weighted, F.lit(self.intercept))))
+
+
 def labelled_sensors(reading_log: DataFrame, sensor_log: DataFrame, deny_list: DataFrame) -> DataFrame:
     """One row per sender in the unfiltered logs, with its ``FEATURES``, the label ``retired`` and a ``fold``."""
     # Faults show as small shares, which the square root spreads out.
@@ -40,28 +63,23 @@ def labelled_sensors(reading_log: DataFrame, sensor_log: DataFrame, deny_list: D
     return with_listing(behaviour, deny_list).select("sensor_id", "fold", "retired", *features)
 
 
-def train(sensors: DataFrame) -> LogisticRegressionModel | None:
-    """A model of ``labelled_sensors``, unless there are none to learn from."""
+def train(sensors: DataFrame) -> RetirementModel:
+    """A model of ``labelled_sensors``. Without any, it scores 0.5."""
     examples = sensors.select(
         F.col("retired").cast("double").alias("label"), array_to_vector(F.array(*FEATURES)).alias("features")
     )
-    return None if sensors.isEmpty() else LogisticRegression(family="binomial", regParam=0.01).fit(examples)
-
-
-def likelihood(model: LogisticRegressionModel | None) -> Column:
-    """The model's score as plain arithmetic on the ``FEATURES``, so that no model has to travel to the executors."""
-    if model is None:
-        return F.lit(0.5)
-    weighted = (F.col(name) * weight for name, weight in zip(FEATURES, model.coefficients.toArray().tolist()))
-    return 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
+    if sensors.isEmpty():
+        return RetirementModel({})
+    fitted = LogisticRegression(family="binomial", regParam=0.01).fit(examples)
+    return RetirementModel(dict(zip(FEATURES, fitted.coefficients.toArray().tolist())), fitted.intercept)
 
 
-def train_and_score(sensors: DataFrame) -> tuple[LogisticRegressionModel | None, DataFrame]:
+def train_and_score(sensors: DataFrame) -> tuple[RetirementModel, DataFrame]:
     """A model of all ``sensors``, and each one's score from a model of the other folds, which never saw its label."""
     training_sets = [sensors, *(sensors.where(F.col("fold") != fold) for fold in range(FOLDS))]
     with ThreadPoolExecutor(len(training_sets)) as pool:
         model, *fold_models = pool.map(inheritable_thread_target(sensors.sparkSession)(train), training_sets)
-    score = F.array(*map(likelihood, fold_models))[F.col("fold")]
+    score = F.array(*map(RetirementModel.likelihood, fold_models))[F.col("fold")]
     return model, sensors.select("sensor_id", "retired", score.alias("score"))
 
 

@@ -114,9 +114,14 @@ def quarantine(reading_messages: DataFrame, sensor_messages: DataFrame) -> DataF
     return READING_FORMAT.rejects(reading_messages).unionByName(SENSOR_FORMAT.rejects(sensor_messages))
 
 
-def claimed_sender() -> Column:
-    """The id in a raw message, unchecked. Good enough for telling which sensors are hot."""
-    return F.get_json_object("payload", "$.id")
+def sift_both(messages: DataFrame, is_reading: Column) -> DataFrame:
+    """``sift`` a mix of both queues' messages in one pass. Each format sees only the payloads of its own queue."""
+    payload = F.col("payload")
+    apart = messages.withColumns({"payload": F.when(is_reading, payload), "_update": F.when(~is_reading, payload)})
+    shared = {name: f"_reading_{name}" for name in ("payload", "sensor_id", "reason")}
+    both = SENSOR_FORMAT.sift(READING_FORMAT.sift(apart).withColumnsRenamed(shared | {"_update": "payload"}))
+    own = {name: F.when(is_reading, F.col(reading)).otherwise(F.col(name)) for name, reading in shared.items()}
+    return both.withColumns(own).drop(*shared.values())
 
 
 def sensor_payload() -> Column:

@@ -46,13 +46,6 @@ def unnest_entries(per_sensor: DataFrame, entries: Column) -> DataFrame:
     return per_sensor.select("sensor_id", F.inline(F.array_compact(entries))).select(*ENTRY_COLUMNS)
 
 
-def from_state(state: DataFrame) -> DataFrame:
-    """The entries for a table of one row per sensor, with its settings and its average, if any."""
-    copies = [entry(kind, *map(F.col, SETTINGS)) for kind in CONFIG_KINDS]
-    average = F.when(F.col("average").isNotNull(), entry(AVERAGE, average=F.col("average")))
-    return unnest_entries(state, F.array(average, *copies))
-
-
 def audit(entries: DataFrame, *more_keys: str) -> DataFrame:
     """One row per sensor and problem that would trouble a restore. ``more_keys`` tell several savepoints apart."""
     in_filter, in_averager = F.col(FILTER_CONFIG).isNotNull(), F.col(AVERAGER_CONFIG).isNotNull()

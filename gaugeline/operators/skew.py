@@ -21,21 +21,18 @@ def segment_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
 
 
-def hot_sensors(rows: DataFrame, within: str | None = None, sender: Column | None = None) -> dict[str | None, int]:
-    """Estimated row counts of the sensors with over two segments' worth, in all or ``within`` one value of a column.
+def hot_sensors(rows: DataFrame) -> dict[str | None, int]:
+    """Estimated row counts of the sensors with over two segments' worth.
 
     The heaviest ``MAX_RANGES`` are returned, so any other sensor has a negligible share, and files
     too small for that many rows in all are not searched. Callers treat all sensors alike in their
-    results; only the route that the rows take differs. Rows without a ``sensor_id`` need a ``sender``.
+    results; only the route that the rows take differs.
     """
     min_rows = 2 * segment_rows(rows.sparkSession)
     if input_bytes(rows) < min_rows * STORED_ROW_BYTES:
         return {}
-    fraction, key = min(1.0, 2 * SAMPLES_PER_RANGE / min_rows), ["sensor_id", within] if within else ["sensor_id"]
-    sample = rows.sample(fraction, SAMPLE_SEED).withColumns({} if sender is None else {"sensor_id": sender})
-    heavy = sample.groupBy(*key).count().where(F.col("count") > min_rows * fraction)
-    if within:
-        heavy = heavy.groupBy("sensor_id").agg(F.sum("count").alias("count"))
+    fraction = min(1.0, 2 * SAMPLES_PER_RANGE / min_rows)
+    heavy = rows.sample(fraction, SAMPLE_SEED).groupBy("sensor_id").count().where(F.col("count") > min_rows * fraction)
     heaviest = heavy.orderBy(F.desc("count"), "sensor_id").take(MAX_RANGES)
     return {sensor_id: round(count / fraction) for sensor_id, count in heaviest}
 

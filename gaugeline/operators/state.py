@@ -18,11 +18,6 @@ STATE = (
 )
 
 
-def final_state(readings: DataFrame, updates: DataFrame) -> DataFrame:
-    """One ``STATE`` row per announced sensor."""
-    return _condense(_effective_events(readings, _from_scratch(updates)), "sensor_id")
-
-
 def state_by_day(readings: DataFrame, updates: DataFrame) -> DataFrame:
     """Each announced sensor's state at the end of every day on which anything arrived.
 
@@ -45,12 +40,12 @@ def state_by_day(readings: DataFrame, updates: DataFrame) -> DataFrame:
 def merge_day(table: KeyedTable, day: date, readings: DataFrame, updates: DataFrame) -> bool:
     """Upsert the effect of one ``day``'s rows into a ``STATE`` table, unless it has reached that day.
 
-    The stored state enters as one earlier update per sensor that brings its average along, so a
-    sensor that the day doesn't touch comes out as it went in.
+    The stored state enters as one earlier update per sensor that brings its average along. Only
+    the sensors that have rows on that day are read and written.
     """
     if day.toordinal() <= table.last_version():
         return False
-    opening = table.read().select(
+    opening = table.rows_of(readings.select("sensor_id").union(updates.select("sensor_id"))).select(
         F.lit(0).cast("bigint").alias("seq"),
         F.col("touched_day").cast("timestamp_ntz").alias("arrival"),
         "sensor_id",
@@ -59,7 +54,7 @@ def merge_day(table: KeyedTable, day: date, readings: DataFrame, updates: DataFr
         F.col("accepted").alias("opening_count"),
     )
     state = _condense(_effective_events(readings, _from_scratch(updates).unionByName(opening)), "sensor_id")
-    return table.upsert(state, day.toordinal(), complete=True)
+    return table.upsert(state, day.toordinal())
 
 
 def _from_scratch(updates: DataFrame) -> DataFrame:

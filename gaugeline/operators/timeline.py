@@ -77,9 +77,18 @@ def overall_max(value: Column) -> Running:
     return Running(value, _overall(F.max), lambda column, _: F.max(column), _overall(F.max), F.greatest)
 
 
+def overall_min(value: Column) -> Running:
+    return Running(value, _overall(F.min), lambda column, _: F.min(column), _overall(F.min), F.least)
+
+
+def total(value: Column) -> Running:
+    """The sum of ``value``, which must never be null, up to and including the row."""
+    return Running(value, _so_far(F.sum), lambda column, _: F.sum(column), _before(F.sum), _plus_earlier)
+
+
 def place() -> Running:
     """The row's number within its sensor, from 1."""
-    return Running(F.lit(1), _so_far(F.count), _count, _before(F.sum), lambda own, earlier: own + F.zeroifnull(earlier))
+    return total(F.lit(1))
 
 
 def row_count() -> Running:
@@ -171,7 +180,7 @@ class Timeline:
         return segments.join(per_segment, SEGMENT_KEY, "left").select(SEGMENT, *openings)
 
     def _opening_levels(self, smoothers: dict[str, Smoother]) -> DataFrame:
-        values = dict.fromkeys(smoother.column for smoother in smoothers.values())
+        values = dict.fromkeys(name for one in smoothers.values() for name in (one.column, one.restarts) if name)
         hot_rows = self._in_order(self.rows.where(is_one_of(self.owners))).select(*SEGMENT_KEY, *values)
         summaries = [f"{name} {SUMMARY_SCHEMA}" for name in smoothers]
         levels = [f"{opening_column(name)} double" for name in smoothers]
@@ -208,6 +217,10 @@ def _last_present(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 
 
+def _plus_earlier(own: Column, earlier: Column) -> Column:
+    return own + F.zeroifnull(earlier)
+
+
 def _count(value: Column, _: Column) -> Column:
     return F.count(value)
 

@@ -19,7 +19,6 @@ from gaugeline.sources.inputs import Inputs
 from gaugeline.sources.output import OutputLog
 from gaugeline.sources.tables import store
 from gaugeline.streaming.jobs import typed_job
-from gaugeline.streaming.replay import Replay
 from gaugeline.streaming.state import JobState
 
 END_OF_HISTORY = datetime(2025, 3, 6)
@@ -44,8 +43,7 @@ def predict_retirement(spark: SparkSession, data_dir: str, model_dir: str | None
     inputs = Inputs(spark, data_dir)
     sensors = retirement.labelled_sensors(inputs.table("reading_log"), inputs.table("sensor_log"), inputs.deny_list())
     model, scores = retirement.train_and_score(materialize(sensors, "retirement-features"))
-    if model is not None:
-        model.save(_model_folder(spark, "retirement", model_dir).path)
+    model.save(_model_folder(spark, "retirement", model_dir))
     return scores
 
 
@@ -58,20 +56,16 @@ def reading_anomaly_scores(
     spark: SparkSession, data_dir: str, cutover: datetime = END_OF_HISTORY, model_dir: str | None = None
 ) -> DataFrame:
     """Learn and save each sensor's normal behaviour, then score the later readings for faults in a stream."""
-    readings, updates = Inputs(spark, data_dir).logs()
+    inputs = Inputs(spark, data_dir)
+    readings, updates = inputs.logs()
     processor, work = anomalies.AnomalyScorer(), work_folder(spark, anomalies.AnomalyScorer.name)
     is_history = F.col("arrival") < moment(cutover)
     profiles = anomalies.learn_profiles(readings.where(is_history), updates.where(is_history))
     profiles = store(profiles, _model_folder(spark, "anomaly", model_dir))
 
-    replay = Replay.in_arrival_order(
-        work / "replay", readings=readings.where(~is_history), updates=updates.where(~is_history)
-    )
-    streams = replay.streams()
-    streams["readings"] = anomalies.with_believable_clocks(streams["readings"])
-    state = JobState.open(processor, work / "checkpoint", replay.layout(more_keys=profiles.count()), profiles)
+    state = JobState.open(processor, work / "checkpoint", profiles, cutover=cutover)
     output = OutputLog(work / "scores", processor.output_schema)
-    replay.run(typed_job(state, output, **streams))
+    typed_job(state, output, readings=inputs.stream("reading_log"), updates=inputs.stream("sensor_log")).drain()
     return output.read().drop("run_no")
 
 

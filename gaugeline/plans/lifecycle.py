@@ -6,105 +6,121 @@ the arrival ``cutover``.
 
 from __future__ import annotations
 
-from datetime import datetime
+import json
+from collections.abc import Callable
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.jobs import backfill, maintenance
+from gaugeline.functions.clock import from_epoch_micros, moment
+from gaugeline.jobs import backfill, compaction, maintenance
 from gaugeline.operators import entries
 from gaugeline.operators.codec import from_published
-from gaugeline.operators.skew import segment_rows
-from gaugeline.schemas import AVERAGE, FILTER_CONFIG, RESULTS, SETTINGS
+from gaugeline.schemas import AVERAGE, FILTER_CONFIG, PUBLISHED, RESULT_COLUMNS, RESULTS, SETTINGS
 from gaugeline.session import work_folder
 from gaugeline.sources.inputs import Inputs
 from gaugeline.sources.output import OutputLog
-from gaugeline.sources.queues import stamped_on_ingestion
 from gaugeline.sources.savepoints import ExportedSavepoints, Savepoint, SavepointStore
-from gaugeline.sources.tables import ReplacedTable
+from gaugeline.sources.tables import ReplacedTable, store
 from gaugeline.streaming import jobs
-from gaugeline.streaming.averagers import Averager, PerUnitAverager
-from gaugeline.streaming.layout import StateLayout
+from gaugeline.streaming.averagers import Averager, DatedAverager, PerUnitAverager
 from gaugeline.streaming.query import StreamJob
 from gaugeline.streaming.replay import Replay
 from gaugeline.streaming.state import JobState
 
 MAINTENANCE_WINDOW = datetime(2025, 3, 6)
+READINGS_LAG = timedelta(days=2)
 MAX_RESCALED_PARALLELISM = 128
 
 
 class LogDeployment:
-    """The folders of one installation of an averaging job, fed by a replay of the typed logs."""
+    """The folders of one installation of an averaging job on the typed logs.
 
-    tables = ("reading_log", "sensor_log")
+    Its queues are the stored tables themselves. With a ``pause`` they are copies, which at first hold only what
+    arrives before that time.
+    """
+
+    tables = {"readings": "reading_log", "updates": "sensor_log"}
 
-    def __init__(self, inputs: Inputs, cutover: datetime | None = None, processor: Averager | None = None) -> None:
-        self.inputs, self.cutover, self.processor = inputs, cutover, processor or Averager()
+    def __init__(self, inputs: Inputs, pause: datetime | None = None, processor: Averager | None = None) -> None:
+        self.inputs, self.processor, self.replay = inputs, processor or Averager(), None
         self.folder = work_folder(inputs.spark, self.processor.name)
         self.checkpoints = self.folder / "checkpoints"
         self.savepoints = SavepointStore(self.folder / "savepoints")
-        readings, updates = map(inputs.table, self.tables)
-        self.replay = Replay.in_arrival_order(self.folder / "replay", cutover, readings=readings, updates=updates)
+        if pause is not None:
+            feeds = {name: inputs.table(table) for name, table in self.tables.items()}
+            self.replay = Replay.around(self.folder / "replay", pause, **feeds)
+            self.replay.deliver(0)
 
     @property
     def output(self) -> OutputLog:
         return OutputLog(self.folder / "output", self.processor.output_schema)
 
+    def streams(self) -> dict[str, DataFrame]:
+        if self.replay:
+            return self.replay.streams()
+        return {name: self.inputs.stream(table) for name, table in self.tables.items()}
+
     def job(self, state: JobState) -> StreamJob:
-        return jobs.typed_job(state, self.output, **self.replay.streams())
+        return jobs.typed_job(state, self.output, **self.streams())
 
-    def initial_state(self, layout: StateLayout | None = None) -> JobState:
-        return JobState.open(self.processor, self.checkpoints / "initial", layout or self.replay.layout())
+    def first_state(self, **setup) -> JobState:
+        return JobState.open(self.processor, self.checkpoints / "initial", **setup)
 
-    def run(self, state: JobState) -> JobState:
-        self.replay.run(self.job(state))
+    def first_run(self, **setup) -> JobState:
+        """Start a new job and let it take in all that the queues hold."""
+        state = self.first_state(**setup)
+        self.job(state).drain()
         return state
 
-    def run_to_cutover(self, state: JobState) -> JobState:
-        self.replay.run_to_cutover(self.job(state))
+    def go_on(self, state: JobState) -> JobState:
+        """Let the job take in the rest."""
+        if self.replay:
+            self.replay.deliver(1)
+        self.job(state).drain()
         return state
 
-    def savepoint_at_cutover(self, layout: StateLayout | None = None) -> Savepoint:
-        return self.run_to_cutover(self.initial_state(layout)).take_savepoint(self.savepoints)
+    def run_and_save(self, **setup) -> Savepoint:
+        return self.first_run(**setup).take_savepoint(self.savepoints)
 
-    def resume(self, savepoint: Savepoint, layout: StateLayout | None = None) -> JobState:
+    def resume(self, savepoint: Savepoint, cutover: datetime | None = None, **setup) -> JobState:
         checkpoint = self.checkpoints / savepoint.folder.path.rpartition("/")[2]
-        layout = layout or self.replay.layout()
-        return self.run(JobState.resume(self.processor, checkpoint, layout, savepoint, self.cutover))
+        return self.go_on(JobState.resume(self.processor, checkpoint, savepoint, cutover, **setup))
 
     def clean_and_resume(self, savepoint: Savepoint, carry_config: bool) -> JobState:
         cleaned, checkpoint = maintenance.collect_garbage(
             self.inputs.deny_list(), self.checkpoints.path, self.savepoints.folder.path, savepoint.id, carry_config
         )
-        return self.run(JobState.resume(self.processor, checkpoint, self.replay.layout(), cleaned, self.cutover))
+        return self.go_on(JobState.resume(self.processor, checkpoint, cleaned))
 
 
 class MessageDeployment(LogDeployment):
     """The same on the raw messages, with JSON output and a quarantine."""
 
-    tables = ("reading_messages", "sensor_messages")
+    tables = {"readings": "reading_messages", "updates": "sensor_messages"}
 
     @property
     def output(self) -> OutputLog:
         return jobs.message_output(self.folder / "output")
 
-    def job(self, state: JobState) -> StreamJob:
+    def job(self, state: JobState, output: OutputLog | None = None, log: OutputLog | None = None) -> StreamJob:
         quarantine = jobs.quarantine_output(self.folder / "quarantine")
-        return jobs.message_job(state, self.output, quarantine, **self.replay.streams())
+        return jobs.message_job(state, output or self.output, quarantine, **self.streams(), log=log)
 
 
 def sensor_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: decode both queues, gate, average and enrich the readings, and publish them as JSON."""
     deployment = MessageDeployment(Inputs(spark, data_dir))
-    deployment.run(deployment.initial_state())
+    deployment.first_run()
     return from_published(deployment.output.read()).drop("run_no")
 
 
 def sensor_stream_restart(spark: SparkSession, data_dir: str, cutover: datetime = MAINTENANCE_WINDOW) -> DataFrame:
     """Stop the main job and restart it from its checkpoint. No state is lost and nothing is published twice."""
     deployment = MessageDeployment(Inputs(spark, data_dir), cutover)
-    stopped = deployment.run_to_cutover(deployment.initial_state())
-    deployment.run(JobState.existing(deployment.processor, stopped.checkpoint.folder))
+    stopped = deployment.first_run()
+    deployment.go_on(JobState.existing(deployment.processor, stopped.checkpoint.folder))
     return from_published(deployment.output.read())
 
 
@@ -115,19 +131,82 @@ def sensor_stream_live_queues(spark: SparkSession, data_dir: str, min_batches: i
     """
     inputs, work = Inputs(spark, data_dir), work_folder(spark, "live-queues")
     readings, updates = inputs.table("reading_messages"), inputs.table("sensor_messages")
-    replay = Replay.in_seq_order(work / "replay", min_batches, readings=readings, updates=updates)
-    layout = replay.layout().for_stamped_arrivals(segment_rows(spark))
-
-    state, output = JobState.open(Averager(), work / "checkpoint", layout), jobs.message_output(work / "output")
-    queues = {name: stamped_on_ingestion(stream) for name, stream in replay.streams().items()}
-    replay.run(jobs.message_job(state, output, jobs.quarantine_output(work / "quarantine"), **queues))
+    replay = Replay.in_order(work / "replay", "seq", min_slices=min_batches, readings=readings, updates=updates)
+    state, output = JobState.open(Averager(), work / "checkpoint", stamped=True), jobs.message_output(work / "output")
+    replay.run(jobs.message_job(state, output, jobs.quarantine_output(work / "quarantine"), **replay.streams()))
     return from_published(output.read()).drop("run_no")
 
 
+def stream_job_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job's log for its operators: each update that it applied, and each message that it could not decode."""
+    deployment = MessageDeployment(Inputs(spark, data_dir))
+    log = OutputLog(deployment.folder / "log", jobs.JOB_LOG)
+    deployment.job(deployment.first_state(), log=log).drain()
+    return log.read().drop("run_no")
+
+
+def compact_output(spark: SparkSession, data_dir: str, cutover: datetime = MAINTENANCE_WINDOW) -> DataFrame:
+    """Compact the main job's finished days at the cutover and at the end, and tell for each result which pass did."""
+    deployment = MessageDeployment(Inputs(spark, data_dir), cutover, DatedAverager())
+    output = jobs.daily_message_output(deployment.folder / "output")
+    for delivery in (0, 1):
+        deployment.replay.deliver(delivery)
+        deployment.job(deployment.first_state(), output).drain()
+        compaction.compact(output)
+    passes = F.from_json(F.lit(json.dumps(compaction.compacted_days(output))), "map<string, int>")
+    return from_published(output.read()).drop("run_no").withColumn("pass_no", passes[F.col("arrival_day").cast("string")])
+
+
+def live_savepoint_restore(spark: SparkSession, data_dir: str, cutover: datetime = MAINTENANCE_WINDOW) -> DataFrame:
+    """Save a clock-stamped job while it runs and its readings lag behind its updates, and restore it on the same queues.
+
+    The first run goes on for a while after the savepoint, so both runs publish those readings, and they agree on them.
+    """
+    inputs, work = Inputs(spark, data_dir), work_folder(spark, "live-savepoint")
+    is_late, lags = F.col("arrival") >= moment(cutover), F.col("arrival") >= moment(cutover - READINGS_LAG)
+    replay = Replay.of_slices(
+        work / "replay",
+        updates=inputs.table("sensor_messages").withColumn("slice", F.when(is_late, 4).otherwise(1)),
+        readings=inputs.table("reading_messages").withColumn("slice", F.when(is_late, 5).when(lags, 3).otherwise(2)),
+    )
+    outputs = {run: OutputLog(work / f"output-{run}", f"{PUBLISHED}, arrival timestamp_ntz", "json") for run in (1, 2)}
+
+    def job(run: int, state: JobState) -> StreamJob:
+        return jobs.message_job(state, outputs[run], jobs.quarantine_output(work / f"invalid-{run}"), **replay.streams())
+
+    def play(waves: tuple[int, ...], catch_up: Callable[[], None]) -> None:
+        for wave in waves:
+            replay.deliver(wave)
+            catch_up()
+
+    first = JobState.open(DatedAverager(), work / "checkpoint-1", stamped=True)
+    with job(1, first).running() as catch_up:
+        play((1, 2), catch_up)
+        savepoint = first.take_savepoint(SavepointStore(work / "savepoints"))
+        play((3,), catch_up)
+    with job(2, JobState.resume(DatedAverager(), work / "checkpoint-2", savepoint, stamped=True)).running() as catch_up:
+        play((3, 4, 5), catch_up)
+
+    both = DataFrame.union(*(output.read().withColumn("run_no", F.lit(run)) for run, output in outputs.items()))
+    return from_published(both).select("run_no", *RESULT_COLUMNS, F.col("arrival").alias("ingested_at"))
+
+
+def checkpoint_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the logs day by day, and export from the checkpoint how each day left the sensors that it touched."""
+    inputs, work = Inputs(spark, data_dir), work_folder(spark, "change-feed")
+    day = F.unix_date(F.to_date("arrival"))
+    feeds = {name: inputs.table(table).withColumn("slice", day) for name, table in LogDeployment.tables.items()}
+    replay, state = Replay.of_slices(work / "replay", **feeds), JobState.open(Averager(), work / "checkpoint")
+    replay.run(jobs.typed_job(state, OutputLog(work / "output", RESULTS), **replay.streams()))
+
+    by_day = state.changes().groupBy(F.to_date(from_epoch_micros(F.col("clock"))).alias("arrival_day"), "sensor_id")
+    closing = by_day.agg(F.max_by(F.struct(f"{FILTER_CONFIG}.*", "average"), "version").alias("last"))
+    return store(closing.select("arrival_day", "sensor_id", "last.*"), work / "feed")
+
+
 def take_savepoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job, save its state under a new id, and read that savepoint as a table."""
-    deployment = MessageDeployment(Inputs(spark, data_dir))
-    return deployment.run(deployment.initial_state()).take_savepoint(deployment.savepoints).entries()
+    return MessageDeployment(Inputs(spark, data_dir)).run_and_save().entries()
 
 
 def state_changes_since_savepoint(
@@ -135,24 +214,24 @@ def state_changes_since_savepoint(
 ) -> DataFrame:
     """Take a savepoint, let the job go on, and list the state that going back to that savepoint would undo."""
     deployment = LogDeployment(Inputs(spark, data_dir), cutover)
-    state = deployment.run_to_cutover(deployment.initial_state())
+    state = deployment.first_run()
     savepoint = state.take_savepoint(deployment.savepoints)
-    return entries.compare(savepoint.entries(), deployment.run(state).entries())
+    return entries.compare(savepoint.entries(), deployment.go_on(state).entries())
 
 
 def resume_from_savepoint(spark: SparkSession, data_dir: str, savepoint_id: str | None = None) -> DataFrame:
     """Start the job from a stored savepoint, by default the newest, which the logs follow from their beginning."""
     inputs = Inputs(spark, data_dir)
     savepoint = ExportedSavepoints(inputs).copy_to(SavepointStore(work_folder(spark, "savepoints")), savepoint_id)
-    deployment = LogDeployment(inputs, cutover=datetime.min)
-    deployment.resume(savepoint, deployment.replay.layout(more_keys=savepoint.entries().count()))
+    deployment = LogDeployment(inputs)
+    deployment.resume(savepoint, cutover=datetime.min)
     return deployment.output.read().drop("run_no")
 
 
 def resume_after_gc(spark: SparkSession, data_dir: str, cutover: datetime = MAINTENANCE_WINDOW) -> DataFrame:
     """Stream, save, clean up with the settings carried over, resume. Only retired sensors notice."""
     deployment = LogDeployment(Inputs(spark, data_dir), cutover)
-    deployment.clean_and_resume(deployment.savepoint_at_cutover(), carry_config=True)
+    deployment.clean_and_resume(deployment.run_and_save(), carry_config=True)
     return deployment.output.read()
 
 
@@ -161,32 +240,30 @@ def resume_after_gc_drop_config(
 ) -> DataFrame:
     """Stream, save, clean up, resume. Averages survive, but each sensor must be announced again to count."""
     deployment = MessageDeployment(Inputs(spark, data_dir), cutover)
-    deployment.clean_and_resume(deployment.savepoint_at_cutover(), carry_config=False)
+    deployment.clean_and_resume(deployment.run_and_save(), carry_config=False)
     return from_published(deployment.output.read())
 
 
 def rollback_after_gc(spark: SparkSession, data_dir: str, cutover: datetime = MAINTENANCE_WINDOW) -> DataFrame:
     """Undo a mistaken clean-up: withdraw what was published after it and redo that from the old savepoint."""
     deployment = LogDeployment(Inputs(spark, data_dir), cutover)
-    output, before = deployment.output, deployment.savepoint_at_cutover()
+    output, before = deployment.output, deployment.run_and_save()
     mistaken_job = deployment.clean_and_resume(before, carry_config=True).checkpoint.job_id()
 
     output.withdraw(mistaken_job, f"rolled back to savepoint {before.id}")
-    kept = output.read().withColumn("restored", F.lit(False))
-    deployment.replay.rewind_to_cutover()
-    redone = output.read_job(deployment.resume(before).checkpoint.job_id())
+    deployment.resume(before)
 
-    withdrawn = output.read_job(mistaken_job).select("seq", F.lit(False).alias("restored"))
-    redone = redone.join(withdrawn, "seq", "left").fillna({"restored": True})
-    return kept.unionByName(redone).select("seq", "sensor_id", "average", "restored")
+    withdrawn = output.withdrawn().read().select("seq", F.lit(True).alias("was_published"))
+    restored = (F.col("run_no") > 1) & F.col("was_published").isNull()
+    return output.read().join(withdrawn, "seq", "left").select("seq", "sensor_id", "average", restored.alias("restored"))
 
 
 def resume_rescaled(spark: SparkSession, data_dir: str, cutover: datetime = MAINTENANCE_WINDOW) -> DataFrame:
     """Double the job's parallelism by way of a savepoint, and compare its state then and at the end."""
     deployment = LogDeployment(Inputs(spark, data_dir), cutover)
     narrow = max(1, min(spark.sparkContext.defaultParallelism, MAX_RESCALED_PARALLELISM) // 2)
-    at_stop = deployment.savepoint_at_cutover(deployment.replay.layout(parallelism=narrow))
-    at_end = deployment.resume(at_stop, deployment.replay.layout(parallelism=2 * narrow)).entries()
+    at_stop = deployment.run_and_save(parallelism=narrow)
+    at_end = deployment.resume(at_stop, parallelism=2 * narrow).entries()
 
     earlier = at_stop.entries().where(F.col("kind") == AVERAGE).withColumnRenamed("average", "average_at_stop")
     return (
@@ -200,15 +277,15 @@ def resume_rescaled(spark: SparkSession, data_dir: str, cutover: datetime = MAIN
 def resume_composite_key(spark: SparkSession, data_dir: str, cutover: datetime = MAINTENANCE_WINDOW) -> DataFrame:
     """Average per sensor and unit, and carry those averages through a savepoint and a resume."""
     deployment = LogDeployment(Inputs(spark, data_dir), cutover, PerUnitAverager())
-    deployment.resume(deployment.savepoint_at_cutover())
+    deployment.resume(deployment.run_and_save())
     return deployment.output.read().drop("run_no")
 
 
 def backfill_then_stream(spark: SparkSession, data_dir: str, cutover: datetime = MAINTENANCE_WINDOW) -> DataFrame:
     """Work through history in batch, then let the stream take over from the resulting state."""
     inputs = Inputs(spark, data_dir)
-    deployment = LogDeployment(inputs, cutover)
+    deployment = LogDeployment(inputs)
     history = ReplacedTable(deployment.folder / "history", RESULTS)
-    deployment.resume(backfill.bootstrap(*inputs.logs(), cutover, history, deployment.savepoints))
+    deployment.resume(backfill.bootstrap(*inputs.logs(), cutover, history, deployment.savepoints), cutover)
     streamed = deployment.output.read().drop("run_no").withColumn("origin", F.lit("stream"))
     return history.read().withColumn("origin", F.lit("batch")).unionByName(streamed)

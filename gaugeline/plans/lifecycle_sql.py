@@ -24,6 +24,40 @@ SENSOR_STREAM_JOB = statement(AVERAGED_MESSAGES, f"SELECT {RESULT} FROM averaged
 
 SENSOR_STREAM_RESTART = statement(AVERAGED_MESSAGES, _WITH_RUN)
 
+STREAM_JOB_LOG = statement(
+    MESSAGES,
+    """
+    SELECT queue, seq, arrival, if(reason IS NULL, 'INFO', 'WARN') AS level,
+        if(reason IS NULL, sensor_id, NULL) AS sensor_id,
+        CASE WHEN reason IS NULL THEN concat('Sensor ', sensor_name, ' set to enabled = ', enabled)
+            WHEN queue = 'readings' THEN 'Error parsing RawSensorReading'
+            ELSE concat('Error parsing Sensor (', payload, ')') END AS message
+    FROM inspected WHERE queue = 'sensors' OR reason IS NOT NULL""",
+)
+
+COMPACT_OUTPUT = statement(
+    AVERAGED_MESSAGES,
+    f"""
+    SELECT {RESULT}, arrival::DATE AS arrival_day,
+        CASE WHEN arrival::DATE < (SELECT max(arrival)::DATE FROM averaged WHERE NOT {_IS_LATER}) THEN 1
+            WHEN arrival::DATE < (SELECT max(arrival)::DATE FROM averaged) THEN 2 END AS pass_no
+    FROM averaged""",
+)
+
+CHECKPOINT_CHANGE_FEED = statement(
+    AVERAGED_LOGS,
+    """
+    touches AS (
+        SELECT 0 AS kind, * FROM updates
+        UNION ALL BY NAME SELECT kind, seq, arrival, sensor_id, sensor_name, enabled, unit, average FROM averaged
+    )""",
+    """
+    SELECT arrival::DATE AS arrival_day, sensor_id, sensor_name, enabled, unit,
+        last_value(average IGNORE NULLS) OVER (PARTITION BY sensor_id ORDER BY arrival, kind, seq) AS average
+    FROM touches
+    QUALIFY row_number() OVER (PARTITION BY sensor_id, arrival::DATE ORDER BY arrival DESC, kind DESC, seq DESC) = 1""",
+)
+
 TAKE_SAVEPOINT = statement(
     AVERAGED_MESSAGES,
     LAST_UPDATES,

@@ -5,16 +5,19 @@ Those that take a ``savepoint_id`` work on the newest savepoint unless they are
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.functions.clock import moment
 from gaugeline.jobs import maintenance
 from gaugeline.operators import cleanup, entries, renames
 from gaugeline.operators.codec import SENSOR_FORMAT
+from gaugeline.plans.lifecycle import MAINTENANCE_WINDOW
 from gaugeline.schemas import AVERAGE, SETTINGS
 from gaugeline.session import work_folder
+from gaugeline.sources.folder import Folder
 from gaugeline.sources.inputs import Inputs
 from gaugeline.sources.savepoints import ExportedSavepoints, Savepoint, SavepointStore
 from gaugeline.sources.tables import store
@@ -66,13 +69,14 @@ def retired_still_active(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleanup.still_active(*inputs.logs(), inputs.deny_list())
 
 
-def reannounce_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a sensor queue that announces all wanted sensors again, to be played right after a clean-up."""
+def reannounce_sensors(
+    spark: SparkSession, data_dir: str, cutover: datetime = MAINTENANCE_WINDOW, queue_dir: str | None = None
+) -> DataFrame:
+    """Write a sensor queue that announces all wanted sensors again, for a job that resumes at ``cutover``."""
     inputs = Inputs(spark, data_dir)
     exported = ExportedSavepoints(inputs)
-    newest = exported.entries(exported.newest())
-    messages = cleanup.reannouncements(newest, inputs.deny_list(), exported.newest("taken_at"))
-    queue = store(messages, work_folder(spark, "sensor-queue"))
+    messages = cleanup.reannouncements(exported.entries(exported.newest()), inputs.deny_list(), moment(cutover))
+    queue = store(messages, Folder(spark, queue_dir) if queue_dir else work_folder(spark, "sensor-queue"))
     return SENSOR_FORMAT.inspect(queue).select("sensor_id", *SETTINGS, "payload")
 
 

@@ -1,4 +1,4 @@
-"""Streaming jobs beside the main one, each run over a replay of the stored tables."""
+"""Streaming jobs beside the main one, each run over the stored tables."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ from gaugeline.streaming.averagers import Averager, DatedAverager, ExpiringAvera
 from gaugeline.streaming.events import as_listings
 from gaugeline.streaming.gate import Gate
 from gaugeline.streaming.holding import HoldingAverager
-from gaugeline.streaming.processor import BucketProcessor
+from gaugeline.streaming.processor import Processor
 from gaugeline.streaming.query import Checkpoint
 from gaugeline.streaming.redeliveries import RedeliveryFilter
 from gaugeline.streaming.replay import Replay
@@ -28,7 +28,7 @@ def ingest_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land both queues in a replayable archive, each message stamped with its time of ingestion."""
     inputs, work = Inputs(spark, data_dir), work_folder(spark, "archive")
     readings, updates = inputs.table("reading_messages"), inputs.table("sensor_messages")
-    replay = Replay.in_seq_order(work / "replay", readings=readings, updates=updates)
+    replay = Replay.in_order(work / "replay", "seq", readings=readings, updates=updates)
     archive = OutputLog(work / "archive", jobs.ARCHIVE)
     replay.run(jobs.archive_job(Checkpoint(work / "checkpoint"), archive, **replay.streams()))
     return archive.read().drop("run_no")
@@ -37,17 +37,15 @@ def ingest_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate alone: accepted readings go to one output and all others, with the reason, to another."""
     inputs, work = Inputs(spark, data_dir), work_folder(spark, Gate.name)
-    replay = Replay.in_arrival_order(work / "replay", **_logs(inputs))
     accepted, set_aside = (OutputLog(work / name, Gate.output_schema) for name in ("accepted", "set-aside"))
-    state = JobState.open(Gate(), work / "checkpoint", replay.layout())
-    replay.run(jobs.gate_job(state, accepted, set_aside, **replay.streams()))
+    jobs.gate_job(JobState.open(Gate(), work / "checkpoint"), accepted, set_aside, **_logs(inputs)).drain()
     return accepted.read().unionByName(set_aside.read()).drop("run_no")
 
 
 def stream_sensor_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of current settings up to date from updates that are logged out of order."""
     work = work_folder(spark, "current-settings")
-    replay = Replay.in_seq_order(work / "replay", updates=Inputs(spark, data_dir).table("sensor_log"))
+    replay = Replay.in_order(work / "replay", "seq", updates=Inputs(spark, data_dir).table("sensor_log"))
     table = KeyedTable(work / "table", jobs.CURRENT_SETTINGS, ["sensor_id"])
     replay.run(jobs.current_settings_job(Checkpoint(work / "checkpoint"), table, **replay.streams()))
     return table.read()
@@ -56,23 +54,15 @@ def stream_sensor_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_average_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of each sensor's latest published average up to date."""
     work = work_folder(spark, "latest-results")
-    replay = Replay.in_arrival_order(work / "replay", **_logs(Inputs(spark, data_dir)))
     table = KeyedTable(work / "table", jobs.LATEST_RESULTS, ["sensor_id"])
-    state = JobState.open(DatedAverager(), work / "checkpoint", replay.layout())
-    replay.run(jobs.latest_results_job(state, table, **replay.streams()))
+    state = JobState.open(DatedAverager(), work / "checkpoint")
+    jobs.latest_results_job(state, table, **_logs(Inputs(spark, data_dir))).drain()
     return table.read()
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str, memory: timedelta = timedelta(hours=1)) -> DataFrame:
     """The readings without the queue's redeliveries, each remembered only for a while."""
-    processor, work = RedeliveryFilter(memory), work_folder(spark, RedeliveryFilter.name)
-    readings = Inputs(spark, data_dir).table("reading_log")
-    replay = Replay.in_arrival_order(work / "replay", remembered=memory, readings=readings)
-    # The key is the whole reading, which spreads a hot sensor by itself.
-    layout = replay.layout(more_keys=replay.traffic.readings_per(memory), with_lanes=False)
-    state, output = JobState.open(processor, work / "checkpoint", layout), OutputLog(work / "output", READINGS)
-    replay.run(jobs.typed_job(state, output, readings=processor.thin_out(replay.streams()["readings"])))
-    return output.read().drop("run_no")
+    return _run(spark, RedeliveryFilter(memory), readings=Inputs(spark, data_dir).stream("reading_log"))
 
 
 def stream_hold_unannounced(spark: SparkSession, data_dir: str, patience: timedelta = timedelta(days=1)) -> DataFrame:
@@ -88,7 +78,7 @@ def stream_average_expiry(spark: SparkSession, data_dir: str, idle: timedelta =
 def stream_live_gc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job with the deny list as a third stream: each listing erases its sensor's state at once."""
     inputs = Inputs(spark, data_dir)
-    return _run(spark, Averager(), **_logs(inputs), listings=as_listings(inputs.deny_list()))
+    return _run(spark, Averager(), **_logs(inputs), listings=as_listings(inputs.stream("retired_sensors")))
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str, silence: timedelta = timedelta(hours=12)) -> DataFrame:
@@ -106,7 +96,7 @@ def stream_hourly_windows(
 ) -> DataFrame:
     """Summaries per sensor and hour of device time. Late readings and wrong clocks go to a side output."""
     work = work_folder(spark, "hourly-summaries")
-    replay = Replay.in_arrival_order(work / "replay", readings=Inputs(spark, data_dir).table("reading_log"))
+    replay = Replay.in_order(work / "replay", "arrival", "seq", readings=Inputs(spark, data_dir).table("reading_log"))
     table = KeyedTable(work / "table", jobs.HOURLY_SUMMARIES, ["sensor_id", "hour_start"])
     checkpoint, set_aside = Checkpoint(work / "checkpoint"), OutputLog(work / "set-aside", READINGS)
     replay.run(jobs.hourly_summary_job(checkpoint, table, set_aside, **replay.streams(), tolerance=tolerance))
@@ -116,20 +106,19 @@ def stream_hourly_windows(
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, about how far ingestion lags behind the devices' clocks."""
     work = work_folder(spark, "delay-monitor")
-    replay = Replay.in_arrival_order(work / "replay", readings=Inputs(spark, data_dir).table("reading_log"))
+    replay = Replay.in_order(work / "replay", "arrival", "seq", readings=Inputs(spark, data_dir).table("reading_log"))
     table = KeyedTable(work / "table", jobs.HOURLY_DELAYS, ["hour_start"])
-    replay.run(jobs.delay_monitor_job(Checkpoint(work / "checkpoint"), table, **replay.streams()))
+    checkpoint, set_aside = Checkpoint(work / "checkpoint"), OutputLog(work / "set-aside", READINGS)
+    replay.run(jobs.delay_monitor_job(checkpoint, table, set_aside, **replay.streams()))
     return table.read()
 
 
 def _logs(inputs: Inputs) -> dict[str, DataFrame]:
-    return {"readings": inputs.table("reading_log"), "updates": inputs.table("sensor_log")}
+    return {"readings": inputs.stream("reading_log"), "updates": inputs.stream("sensor_log")}
 
 
-def _run(spark: SparkSession, processor: BucketProcessor, **feeds: DataFrame) -> DataFrame:
+def _run(spark: SparkSession, processor: Processor, **streams: DataFrame) -> DataFrame:
     work = work_folder(spark, processor.name)
-    replay = Replay.in_arrival_order(work / "replay", **feeds)
-    state = JobState.open(processor, work / "checkpoint", replay.layout())
     output = OutputLog(work / "output", processor.output_schema)
-    replay.run(jobs.typed_job(state, output, **replay.streams()))
+    jobs.typed_job(JobState.open(processor, work / "checkpoint"), output, **streams).drain()
     return output.read().drop("run_no")

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,8 @@ logger = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_path: ContextVar[str | None] = ContextVar("scratch_path", default=None)
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
@@ -33,10 +36,22 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def scratch_folder(parent: Folder) -> Iterator[None]:
+    """Put the block's working folders below ``parent``, and remove them when it ends."""
+    with parent.temporary() as folder:
+        outer = _scratch_path.set(folder.path)
+        try:
+            yield
+        finally:
+            _scratch_path.reset(outer)
+
+
 def work_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new folder that every executor can reach and that outlives any of them."""
-    folder = Folder(spark, _shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
-    logger.info("Using %s for %s", folder.path, purpose)
+    scratch = _scratch_path.get()
+    folder = Folder(spark, scratch or _shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    logger.log(logging.DEBUG if scratch else logging.INFO, "Using %s for %s", folder.path, purpose)
     return folder
 
 

@@ -1,8 +1,8 @@
 """Folders on any file system that Spark can reach.
 
-Nothing here deletes or overwrites. New content is written under a hidden name and then renamed
-into place, so readers see all of it or none. Like Spark's own streaming checkpoints, this wants
-a file system with atomic renames.
+Nothing here overwrites, and only a ``temporary`` folder is ever deleted, by the block that made it. New content
+is written under a hidden name and then renamed into place, so readers see all of it or none. Like Spark's own
+streaming checkpoints, this wants a file system with atomic renames.
 """
 
 from __future__ import annotations
@@ -38,11 +38,24 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names in this folder, without the hidden ones."""
-        if not self.exists():
+        statuses = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
+        if not len(statuses):
             return []
-        names = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
+        # Fetched as one text, since fetching the names one by one would take three calls for each.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        names = f",{listing}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted paths below this folder, relative to it, that fit a glob pattern."""
+        statuses = self._file_system.globStatus((self / pattern)._hadoop_path) or ()
+        return sorted("/".join(one.getPath().toString().split("/")[-1 - pattern.count("/") :]) for one in statuses)
+
+    def size(self) -> int:
+        """The bytes of all files below."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def move_to(self, target: Folder) -> None:
         if target.exists():
             raise FileExistsError(target.path)
@@ -57,6 +70,15 @@ class Folder:
         yield staging
         staging.move_to(self)
 
+    @contextmanager
+    def temporary(self) -> Iterator[Folder]:
+        """Yield a new hidden folder in this one, and remove it again."""
+        folder = self / f"_scratch-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            folder._file_system.delete(folder._hadoop_path, True)
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open((self / name)._hadoop_path)
         try:
@@ -68,10 +90,13 @@ class Folder:
         return json.loads(self.read_text(name))
 
     def write_json(self, name: str, content: Any) -> None:
+        self.write_text(name, json.dumps(content, indent=2))
+
+    def write_text(self, name: str, text: str) -> None:
         with (self / name).staged() as staging:
             stream = self._file_system.create(staging._hadoop_path, False)
             try:
-                stream.write(json.dumps(content, indent=2).encode())
+                stream.write(text.encode())
             finally:
                 stream.close()
 

@@ -35,6 +35,10 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
 
+    def stream(self, name: str) -> DataFrame:
+        """The table as a queue, read where it lies. Only a pattern lets Spark stream a single file."""
+        return self.spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{self.data_dir}/{{{name}}}.parquet")
+
     def readings(self) -> DataFrame:
         """The typed readings, without those that hold a null, NaN or infinity."""
         return self.table("reading_log").where(is_valid_reading())
@@ -52,9 +56,13 @@ class Inputs:
         return self.spread_out("reading_messages"), self.spread_out("sensor_messages")
 
     def spread_out(self, name: str) -> DataFrame:
-        """The table over all cores. Only one that is too small for a split per core is shuffled for that."""
-        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores, "seq") if input_bytes(rows) < cores * SMALLEST_SPLIT_BYTES else rows
+        return spread_out(self.table(name), "seq")
 
     def deny_list(self) -> DataFrame:
         return self.table("retired_sensors")
+
+
+def spread_out(rows: DataFrame, by: str) -> DataFrame:
+    """``rows`` over all cores. They are shuffled for that only if their files are too small for a split per core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, by) if input_bytes(rows) < cores * SMALLEST_SPLIT_BYTES else rows

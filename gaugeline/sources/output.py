@@ -7,8 +7,8 @@ zero again, so that sink would silently skip its first batches. Here each batch
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -18,7 +18,7 @@ from gaugeline.sources.tables import no_rows
 # Takes a micro-batch and its number, and says whether it wrote the rows or had them already.
 Sink = Callable[[DataFrame, int], bool]
 
-WITHDRAWN = "_withdrawn.json"
+WITHDRAWN = "_withdrawn"
 
 
 @dataclass(frozen=True)
@@ -26,6 +26,7 @@ class OutputLog:
     folder: Folder
     schema: str
     file_format: str = "parquet"
+    partition_by: Sequence[str] = ()
 
     def begin_run(self, job_id: str) -> Sink:
         """Register a start of a job. The sink publishes each of that job's batches once, over all its runs."""
@@ -39,27 +40,25 @@ class OutputLog:
                 return False
             with target.staged() as staging:
                 writer = batch.write.format(self.file_format).option("ignoreNullFields", False)
-                writer.save((staging / f"run_no={run_no}").path)
+                writer.partitionBy(*self.partition_by).save((staging / f"run_no={run_no}").path)
             return True
 
         return publish
 
     def withdraw(self, job_id: str, reason: str) -> None:
-        """Take back all that a job published. Its files stay, for ``read_job`` and for audits."""
-        (self.folder / f"job={job_id}").write_json(WITHDRAWN, {"reason": reason})
+        """Take all that a stopped job published out of readers' sight. It is kept for audits in ``withdrawn``."""
+        published, withdrawn = self.folder / f"job={job_id}", self.withdrawn().folder / f"job={job_id}"
+        if published.exists():
+            published.move_to(withdrawn)
+            withdrawn.write_json("_reason.json", reason)
 
-    def read(self) -> DataFrame:
-        """All that is published and not withdrawn, with the ``run_no`` that published it."""
-        jobs = (self.folder / name for name in self.folder.names())
-        return self._read([job for job in jobs if not (job / WITHDRAWN).exists()])
-
-    def read_job(self, job_id: str) -> DataFrame:
-        job = self.folder / f"job={job_id}"
-        return self._read([job] if job.exists() else [])
+    def withdrawn(self) -> OutputLog:
+        return replace(self, folder=self.folder / WITHDRAWN / "output")
 
-    def _read(self, jobs: list[Folder]) -> DataFrame:
-        schema = f"{self.schema}, run_no int"
-        if not jobs:
-            return no_rows(self.folder.spark, schema)
-        reader = self.folder.spark.read.format(self.file_format).schema(f"{schema}, job string, batch bigint")
-        return reader.option("basePath", self.folder.path).load([job.path for job in jobs]).drop("job", "batch")
+    def read(self) -> DataFrame:
+        """All that is published, with the ``run_no`` that published it."""
+        spark, schema = self.folder.spark, f"{self.schema}, run_no int"
+        if not self.folder.names():
+            return no_rows(spark, schema)
+        reader = spark.read.format(self.file_format).schema(f"{schema}, job string, batch bigint")
+        return reader.load(self.folder.path).drop("job", "batch")

@@ -13,40 +13,53 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from gaugeline.functions.clock import in_utc
+from gaugeline.operators.ranges import with_row_numbers
 from gaugeline.schemas import MESSAGES
+from gaugeline.session import materialize
 from gaugeline.sources.folder import Folder
 
 QUEUE_FORMATS = ("parquet", "lines")
+LINES_PER_BATCH = 2**36
+LINE_ORDER = ("modified", "file", "block", "line")
 
 
 @dataclass(frozen=True)
 class MessageQueue:
     """Raw ``MESSAGES``, as ``parquet`` with those columns or as text files whose ``lines`` are the payloads.
 
-    A line arrives at its file's modification time, and its ``seq`` keeps the order within the file. For
-    that each text file is read in one piece, so producers should keep them to some megabytes.
+    A line arrives at its file's modification time. It gets its ``seq`` when it is taken in; see ``numbered``.
     """
 
     folder: Folder
     file_format: str = "parquet"
 
-    def stream(self, max_bytes_per_batch: int) -> DataFrame:
-        """The limit keeps a backlog from coming all at once."""
-        return self._read(self.folder.spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch))
+    def stream(self) -> DataFrame:
+        return self._read(self.folder.spark.readStream)
 
     def backlog(self) -> DataFrame:
         """All that the queue holds by now, as a table."""
-        return self._read(self.folder.spark.read)
+        return numbered(self._read(self.folder.spark.read))
 
     def _read(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         if self.file_format == "parquet":
             return reader.schema(MESSAGES).parquet(self.folder.path, recursiveFileLookup=True)
-        lines = reader.text(self.folder.path, wholetext=True, recursiveFileLookup=True).select(
-            F.shiftleft(F.hash("_metadata.file_path").cast("bigint"), 32).alias("first_seq"),
-            in_utc(F.col("_metadata.file_modification_time")).alias("arrival"),
-            F.posexplode(F.array_remove(F.split("value", r"\r?\n"), "")).alias("number", "payload"),
+        modified = in_utc(F.col("_metadata.file_modification_time"))
+        return reader.text(self.folder.path, recursiveFileLookup=True).select(
+            modified.alias("arrival"),
+            F.col("value").alias("payload"),
+            modified.alias("modified"),
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
         )
-        return lines.select((F.col("first_seq") + F.col("number")).alias("seq"), "arrival", "payload")
+
+
+def numbered(messages: DataFrame, batch_id: int = 0) -> DataFrame:
+    """Give lines a unique ``seq``, ascending by micro-batch, file time, path and line. Other messages have one."""
+    if "seq" in messages.columns:
+        return messages
+    lines = materialize(messages.withColumn("line", F.monotonically_increasing_id()), "lines")
+    counted = with_row_numbers(lines, "seq", LINE_ORDER).drop(*LINE_ORDER)
+    return counted.withColumn("seq", F.col("seq") + batch_id * LINES_PER_BATCH)
 
 
 def read_queue(folder: Folder, schema: StructType | str) -> DataFrame:

@@ -1,25 +1,28 @@
 """Result tables on plain files.
 
-Every write adds a numbered version and readers follow the newest, so a job that fails half way
-leaves the table as it was. Superseded versions stay until the owner's retention rules remove them.
+Every write adds a numbered version by one rename, so a job that fails half way leaves the table as it was.
+Superseded versions stay until the owner's retention rules remove them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeline.sources.folder import Folder
-from gaugeline.sources.sizes import input_bytes
+
+NOTES = "_notes.json"
+MAX_LISTED_KEYS = 256
 
 
 @dataclass(frozen=True)
 class ReplacedTable:
-    """A table whose content each run replaces as a whole."""
+    """A table whose content each run replaces as a whole. Spark's plain readers see only the current version."""
 
     folder: Folder
     schema: StructType | str
@@ -27,13 +30,16 @@ class ReplacedTable:
     partition_by: Sequence[str] = ()
 
     def replace(self, rows: DataFrame) -> None:
-        version = max(map(int, self.folder.names()), default=0) + 1
-        with (self.folder / f"{version:010d}").staged() as staging:
+        earlier = self._versions()
+        version = int(earlier[-1].removeprefix("version=")) + 1 if earlier else 1
+        with (self.folder / f"version={version:010d}").staged() as staging:
             rows.write.format(self.file_format).partitionBy(*self.partition_by).save(staging.path)
+        for name in earlier:
+            (self.folder / name).move_to(self.folder / "_superseded" / name)
 
     def location(self) -> str:
         """Where the current content lies."""
-        versions = self.folder.names()
+        versions = self._versions()
         if not versions:
             raise FileNotFoundError(f"no table at {self.folder.path}")
         return (self.folder / versions[-1]).path
@@ -41,6 +47,9 @@ class ReplacedTable:
     def read(self) -> DataFrame:
         return self.folder.spark.read.format(self.file_format).schema(self.schema).load(self.location())
 
+    def _versions(self) -> list[str]:
+        return [name for name in self.folder.names() if name.startswith("version=")]
+
 
 def store(rows: DataFrame, folder: Folder) -> DataFrame:
     """Replace the Parquet table in ``folder`` with ``rows`` and read it back."""
@@ -49,64 +58,119 @@ def store(rows: DataFrame, folder: Folder) -> DataFrame:
     return table.read()
 
 
+class Layer(NamedTuple):
+    """The newest row of each key that the upserts from ``first`` to ``version`` changed."""
+
+    version: int
+    first: int
+
+    @property
+    def name(self) -> str:
+        return f"layer={self.version:012d}-{self.first:012d}"
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per ``key`` that is changed by upserts.
+    """A table with one row per ``key`` that is changed by upserts. A key whose row is not ``alive`` is absent.
 
-    An upsert writes only its own rows, as a layer, and reading takes the newest row of each key. Every
-    ``snapshot_interval`` layers, an upsert writes a full snapshot instead if the changes have outgrown the
-    last one. So even a table that grows without end is rewritten only each time it doubles.
+    An upsert writes only its own rows, as a layer, and reading takes the newest row of each key. When there are
+    over ``max_layers``, the newest are merged, down to one that is larger than they are together. So small
+    changes never rewrite a large table, and a row is rewritten a logarithmic number of times.
     """
 
     folder: Folder
     schema: str
     key: Sequence[str]
-    snapshot_interval: int = 16
+    max_layers: int = 12
+    alive: Column | None = None
 
     def last_version(self) -> int:
         """The number of the newest upsert, or -1 for an empty table."""
-        return max((int(name.removeprefix("layer=").partition("-")[0]) for name in self.folder.names()), default=-1)
-
-    def upsert(self, rows: DataFrame, version: int, complete: bool = False) -> bool:
-        """Apply ``rows``, one per key, unless the table has reached ``version``. Say whether they were.
+        return max((layer.version for layer in self._all_layers()), default=-1)
 
-        Rows that are ``complete`` cover every stored key, which makes them a snapshot as they are.
-        """
-        if version <= self.last_version():
+    def upsert(self, rows: DataFrame, version: int, notes: Mapping[str, Any] | None = None) -> bool:
+        """Apply ``rows``, one per key, unless the table has reached ``version``. Say whether they were."""
+        last = self.last_version()
+        if version <= last:
             return False
-        layers, number = self._layers(), f"{version:012d}"
-        if not complete and self._needs_snapshot(layers):
-            rows = self._newest(self._read_layers(layers).unionByName(rows.withColumn("layer", F.lit(number))))
-            complete = True
-        with (self.folder / f"layer={number}-{'snapshot' if complete else 'changes'}").staged() as staging:
-            rows.write.parquet(staging.path)
+        self._write(rows, Layer(version, last + 1), notes)
+        if len(layers := self._layers()) > self.max_layers:
+            self._merge(layers, notes)
         return True
 
-    def read(self) -> DataFrame:
-        layers = self._layers()
-        if not layers:
-            return no_rows(self.folder.spark, self.schema)
-        return self._newest(self._read_layers(layers)) if len(layers) > 1 else self._read_layers(layers).drop("layer")
+    def notes(self, version: int) -> dict[str, Any]:
+        """What was committed together with that version's rows."""
+        return (self.folder / self._layers(version)[0].name).read_json(NOTES)
 
-    def _layers(self) -> list[str]:
-        names = self.folder.names()
-        snapshots = [place for place, name in enumerate(names) if name.endswith("-snapshot")]
-        return names[max(snapshots, default=0) :]
+    def read(self, version: int | None = None) -> DataFrame:
+        layers = self._layers(version)
+        return self._living(self._newest(self._read(layers), layers))
 
-    def _needs_snapshot(self, layers: list[str]) -> bool:
-        if len(layers) < 2 or len(layers) % self.snapshot_interval:
-            return False
-        return input_bytes(self._read_layers(layers[1:])) >= input_bytes(self._read_layers(layers[:1]))
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with any of ``keys`` in its columns, which are the first of the table's key.
+
+        Layers are sorted by key, so for a few keys the scan skips most pages of a large table.
+        """
+        layers = self._layers()
+        if not layers:
+            return self.read()
+        rows, listed = self._read(layers), [row[0] for row in keys.take(MAX_LISTED_KEYS + 1)]
+        if len(listed) <= MAX_LISTED_KEYS:
+            rows, keys = rows.where(F.col(self.key[0]).isin(set(listed))), F.broadcast(keys)
+        return self._living(self._newest(rows.join(keys, keys.columns, "left_semi"), layers))
+
+    def unmerged(self) -> DataFrame:
+        """The current rows among some that are outdated. Unlike ``read``, this lets any filter reach the files."""
+        return self._read(self._layers()).drop("layer")
+
+    def changes(self) -> DataFrame:
+        """The rows of every upsert, with its ``version``."""
+        upserts = {layer.version: layer for layer in sorted(self._all_layers())}
+        version = F.substring_index("layer", "-", 1).cast("bigint")
+        return self._read(list(upserts.values())).withColumn("version", version).drop("layer")
+
+    def _all_layers(self) -> list[Layer]:
+        return [Layer(*map(int, name.removeprefix("layer=").split("-"))) for name in self.folder.names()]
+
+    def _layers(self, version: int | None = None) -> list[Layer]:
+        """The fewest layers that make up a version, newest first."""
+        chosen: list[Layer] = []
+        for layer in sorted(self._all_layers(), key=lambda layer: (-layer.version, layer.first)):
+            if layer.version < chosen[-1].first if chosen else version is None or layer.version <= version:
+                chosen.append(layer)
+        return chosen
+
+    def _merge(self, layers: list[Layer], notes: Mapping[str, Any] | None) -> None:
+        sizes, count = [(self.folder / layer.name).size() for layer in layers], self.max_layers // 2 + 1
+        while count < len(layers) and sizes[count] <= sum(sizes[:count]):
+            count += 1
+        rows = self._newest(self._read(layers[:count]).repartitionByRange(*self.key), layers)
+        # A dead row must stay for as long as an older layer may hold a living one.
+        rows = self._living(rows) if count == len(layers) else rows
+        self._write(rows, Layer(layers[0].version, layers[count - 1].first), notes)
+
+    def _write(self, rows: DataFrame, layer: Layer, notes: Mapping[str, Any] | None) -> None:
+        with (self.folder / layer.name).staged() as staging:
+            rows.sortWithinPartitions(*self.key).write.parquet(staging.path)
+            staging.write_json(NOTES, notes or {})
+
+    def _read(self, layers: list[Layer]) -> DataFrame:
+        spark, schema = self.folder.spark, f"{self.schema}, layer string"
+        if not layers:
+            return no_rows(spark, schema)
+        paths = [(self.folder / layer.name).path for layer in layers]
+        return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
 
-    def _read_layers(self, names: list[str]) -> DataFrame:
-        reader = self.folder.spark.read.schema(f"{self.schema}, layer string").option("basePath", self.folder.path)
-        return reader.parquet(*((self.folder / name).path for name in names))
+    def _newest(self, rows: DataFrame, layers: list[Layer]) -> DataFrame:
+        if len(layers) > 1:
+            place = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("layer")))
+            rows = rows.withColumn("_place", place).where(F.col("_place") == 1)
+        return rows.drop("layer", "_place")
 
-    def _newest(self, layered: DataFrame) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("layer")))
-        return layered.withColumn("_place", place).where(F.col("_place") == 1).drop("layer", "_place")
+    def _living(self, rows: DataFrame) -> DataFrame:
+        return rows if self.alive is None else rows.where(self.alive)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that Spark knows to be empty, unlike one from ``createDataFrame``."""
-    return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")
+    return spark.range(1).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)

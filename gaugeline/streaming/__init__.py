@@ -1,10 +1,12 @@
 """Structured Streaming jobs and the state they keep.
 
-A stateful job is put together from these parts:
+Aggregations keep their state in Spark's state store. The jobs that depend on the order of a sensor's events can't:
+Spark gives all rows of one key to one task, and one sensor may send a third of them. Those jobs merge each
+micro-batch into a table with one row per sensor, using the same windows as the batch jobs, which split hot sensors.
 
-* ``events`` merges the input streams, and ``layout`` assigns each event to a state key.
-* A ``processor`` holds the rules. Those are in ``gate``, ``averagers``, ``alerts``, ``holding`` and ``redeliveries``.
-* ``state`` ties a processor to a checkpoint, and converts between that and savepoints.
+* ``events`` merges the input streams, and a ``processor`` holds the rules. Those are in ``gate``, ``averagers``,
+  ``alerts``, ``holding`` and ``redeliveries``.
+* ``state`` applies a processor step by step, commits its changes, and converts between a checkpoint and savepoints.
 * ``jobs`` connects the result to outputs, and ``query`` starts it.
-* ``replay`` stands in for live queues when the input is stored tables, sized with the help of ``traffic``.
+* ``replay`` fills queues from stored tables.
 """

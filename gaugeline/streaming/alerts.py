@@ -5,38 +5,43 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-import numpy as np
-import pandas as pd
+from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import micros
-from gaugeline.streaming.events import NEVER
-from gaugeline.streaming.frames import before, count, hold, smooth
-from gaugeline.streaming.gate import GatedProcessor
-from gaugeline.streaming.layout import Recall
+from gaugeline.functions.clock import from_epoch_micros, micros
+from gaugeline.functions.smoothing import Smoother
+from gaugeline.operators.gate import is_reading
+from gaugeline.operators.timeline import following, latest, total
+from gaugeline.streaming.events import arrived
+from gaugeline.streaming.gate import without_dropped_readings
+from gaugeline.streaming.processor import Outcome, Processor, Step, is_stored
 
 
-class SilenceAlerts(GatedProcessor):
+@dataclass
+class SilenceAlerts(Processor):
     """One alert when an accepted reading has no successor within ``silence`` and its sensor is enabled by then."""
 
+    silence: timedelta
+
     name = "silence-alerts"
     output_schema = "sensor_id string, last_seq bigint, alert_at timestamp_ntz"
-    blank_state = GatedProcessor.blank_settings | {"last_seq": 0, "due": NEVER}
-    expiring = ("last_seq", "due")
-    recall = Recall.PAUSES
-
-    def __init__(self, silence: timedelta) -> None:
-        self.timeout = micros(silence)
-
-    def advance(self, rows: pd.DataFrame, now: int) -> pd.DataFrame:
-        hold(rows, self.accepted(rows), last_seq=rows.seq, due=rows.arrived + self.timeout)
-        holds_until = np.where(rows.closes, now, np.roll(rows.arrived, -1))
-        rows["answered"] = rows.enabled & (rows.arrived <= rows.due) & (rows.due < holds_until)
-        rows["alert_at"] = rows.due
-        return rows
+    state_schema = "sensor_id string, enabled boolean, last_seq bigint, due bigint"
+
+    def advance(self, step: Step) -> Outcome:
+        due = F.col("due")
+        timed = without_dropped_readings(step.timeline(step.touched_or_due())).running(
+            last_seq=latest(F.when(is_reading(), F.col("seq")).otherwise(F.col("last_seq"))),
+            due=latest(F.when(is_reading(), arrived() + micros(self.silence)).otherwise(due)),
+            next_arrived=following(arrived()),
+        )
+        holds_until = F.coalesce("next_arrived", F.lit(step.now))
+        alerts = F.col("enabled") & (is_stored() | (arrived() <= due)) & (due < holds_until)
+        closes = F.col("next_arrived").isNull()
+        rows = step.cached(timed.rows.where(alerts | closes).withColumn("alert_at", from_epoch_micros(due)))
+        return Outcome(rows.where(alerts), rows.where(closes).withColumn("due", F.when(due >= step.now, due)))
 
 
 @dataclass
-class SpikeAlerts(GatedProcessor):
+class SpikeAlerts(Processor):
     """An alert for a reading that misses the average by over ``factor`` times the sensor's usual miss.
 
     The usual miss, or spread, is a running average of the misses. A sensor raises nothing during its
@@ -49,18 +54,21 @@ class SpikeAlerts(GatedProcessor):
 
     name = "spike-alerts"
     output_schema = "seq bigint, sensor_id string, raw_value double, previous_average double, miss double"
-    blank_state = GatedProcessor.blank_settings | {"readings": 0, "average": 0.0, "spread": 0.0}
-
-    def advance(self, rows: pd.DataFrame, now: int) -> pd.DataFrame:
-        accepted = self.accepted(rows)
-        count(rows, "readings", accepted)
-        earlier = before(rows, "readings", 0)
-        smooth(rows, "average", rows.raw_value, accepted, restarts=earlier == 0)
-        rows["previous_average"] = before(rows, "average", 0.0)
-        rows["miss"] = (rows.raw_value - rows.previous_average).abs()
-        smooth(rows, "spread", rows.miss, accepted & (earlier > 0), restarts=earlier == 1)
-
-        has_spread = earlier >= max(self.warm_up, 2)
-        limit = np.maximum(self.min_miss, self.factor * before(rows, "spread", 0.0))
-        rows["answered"] = accepted & has_spread & (rows.miss > limit)
-        return rows
+    state_schema = "sensor_id string, enabled boolean, readings bigint, average double, spread double"
+
+    def advance(self, step: Step) -> Outcome:
+        miss = F.col("miss")
+        tracked = (
+            without_dropped_readings(step.timeline())
+            .running(readings=total(F.coalesce("readings", is_reading().cast("long"))), next=following(F.col("kind")))
+            .with_columns(value=F.coalesce("raw_value", "average"), stored_spread=F.col("spread"))
+            .keep("enabled", "readings", "next", "raw_value", "value", "stored_spread")
+            .smoothed(previous_average=Smoother("value", lagged=True), average=Smoother("value"))
+            .with_columns(miss=F.coalesce(F.abs(F.col("raw_value") - F.col("previous_average")), "stored_spread"))
+            .smoothed(previous_spread=Smoother("miss", lagged=True), spread=Smoother("miss"))
+        )
+        is_warm = F.col("readings") > self.warm_up
+        alerts = is_reading() & is_warm & (miss > self.min_miss) & (miss > self.factor * F.col("previous_spread"))
+        closes = F.col("next").isNull() & ~is_stored()
+        rows = step.cached(tracked.rows.where(alerts | closes))
+        return Outcome(rows.where(alerts), rows.where(closes))

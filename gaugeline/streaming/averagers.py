@@ -2,123 +2,153 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import micros
+from gaugeline.functions.smoothing import Smoother
+from gaugeline.operators import settings
 from gaugeline.operators.entries import CONFIG_KINDS, by_sensor, entry, unnest_entries
-from gaugeline.schemas import AVERAGE, AVERAGER_CONFIG, FILTER_CONFIG, RESULTS, SETTINGS
-from gaugeline.streaming.events import EVENT_ORDER, NEVER, with_blanks
-from gaugeline.streaming.frames import before, hold, in_runs, smooth
-from gaugeline.streaming.gate import GatedProcessor
-from gaugeline.streaming.layout import Recall
+from gaugeline.operators.gate import EVENT_ORDER, is_reading
+from gaugeline.operators.timeline import Timeline, following, latest, previous
+from gaugeline.schemas import AVERAGE, AVERAGER_CONFIG, FILTER_CONFIG, LISTING, RESULTS, SETTINGS
+from gaugeline.streaming.events import arrived, is_update
+from gaugeline.streaming.processor import Outcome, Processor, Step, is_stored
 
-SAVED_COPIES = ", ".join(f"{kind} struct<sensor_name string, enabled boolean, unit string>" for kind in CONFIG_KINDS)
+COPIES = ", ".join(f"{kind} struct<sensor_name: string, enabled: boolean, unit: string>" for kind in CONFIG_KINDS)
 
 
-class Averager(GatedProcessor):
-    """Gate, running average and enrichment.
+class Averager(Processor):
+    """Gate, running average and enrichment. A listing erases all that is known of its sensor.
 
-    A savepoint has the settings twice. The filter's copy decides what passes. The averager's copy
-    supplies unit and name, and a sensor missing from it gets nothing through. An update overwrites both,
-    so the job works with what they amount to, and keeps the two as JSON in ``saved_copies`` only until
-    the sensor's next update.
+    The state has the settings twice. The filter's copy decides what passes. The averager's copy supplies
+    unit and name, and a sensor missing from it gets nothing through. An update overwrites both.
     """
 
     name = "reading-averager"
     output_schema = RESULTS
-    blank_settings = GatedProcessor.blank_settings | {"sensor_name": "", "unit": "", "saved_copies": ""}
-    blank_state = blank_settings | {"has_average": False, "average": 0.0}
+    state_schema = f"sensor_id string, average double, {COPIES}"
 
-    def advance(self, rows: pd.DataFrame, now: int) -> pd.DataFrame:
-        rows["answered"] = self.accepted(rows)
-        return with_averages(rows)
+    def advance(self, step: Step) -> Outcome:
+        rows = step.cached(averaged(with_copies(step.timeline()).where(passes() | ~is_reading())))
+        return Outcome(rows.where(is_reading()), rows.where(F.col("closes") & ~is_stored()))
+
+    def is_alive(self, now: int) -> Column:
+        return F.col("average").isNotNull() | F.coalesce(*CONFIG_KINDS).isNotNull()
 
     def from_entries(self, entries: DataFrame) -> DataFrame:
         """Rows of state for the entries of a savepoint."""
-        filter_copy, averager_copy = F.col(FILTER_CONFIG), F.col(AVERAGER_CONFIG)
-        return by_sensor(entries).select(
-            "sensor_id",
-            F.coalesce(filter_copy, averager_copy).isNotNull().alias("known"),
-            (filter_copy["enabled"].eqNullSafe(True) & averager_copy.isNotNull()).alias("enabled"),
-            averager_copy["sensor_name"].alias("sensor_name"),
-            averager_copy["unit"].alias("unit"),
-            F.to_json(F.struct(*CONFIG_KINDS)).alias("saved_copies"),
-            F.col("average").isNotNull().alias("has_average"),
-            F.coalesce("average", F.lit(0.0)).alias("average"),
-        )
+        return by_sensor(entries)
 
     def to_entries(self, states: DataFrame) -> DataFrame:
         """The inverse of ``from_entries``."""
-        updated = F.struct(*(F.struct(*SETTINGS).alias(kind) for kind in CONFIG_KINDS))
-        copies = F.when(F.col("saved_copies") == "", updated).otherwise(F.from_json("saved_copies", SAVED_COPIES))
-
-        def settings_entry(kind: str) -> Column:
-            copy = F.col("copies")[kind]
-            return F.when(F.col("known") & copy.isNotNull(), entry(kind, *(copy[name] for name in SETTINGS)))
-
-        entries = F.array(F.when(F.col("has_average"), self.average_entry()), *map(settings_entry, CONFIG_KINDS))
-        return unnest_entries(states.withColumn("copies", copies), entries)
+        entries = {kind: entry(kind, *(F.col(kind)[name] for name in SETTINGS)) for kind in CONFIG_KINDS}
+        entries["average"] = self.average_entry()
+        return unnest_entries(states, F.array(*(F.when(F.col(name).isNotNull(), one) for name, one in entries.items())))
 
     def average_entry(self) -> Column:
         return entry(AVERAGE, average=F.col("average"))
 
 
 class DatedAverager(Averager):
-    """Adds each result's arrival, by which a table can tell the latest."""
+    """Adds the arrival of each result's reading."""
 
-    output_schema = f"{RESULTS}, arrived timestamp_ntz"
+    output_schema = f"{RESULTS}, arrival timestamp_ntz"
 
 
 class PerUnitAverager(Averager):
     """Keeps one average per sensor and unit. In a savepoint, such an average has its ``unit`` filled in.
 
-    A sensor has a row of state for each unit it has used. The one that is ``known`` holds its settings.
+    A sensor has a row of state for each ``scale`` that it has used, and one without a scale for its settings.
     """
 
     name = "per-unit-averager"
     output_schema = "seq bigint, sensor_id string, unit string, average double"
-    order = (*EVENT_ORDER, "known")
-    recall = Recall.RECENT_READINGS_PER_UNIT
-
-    def advance(self, rows: pd.DataFrame, now: int) -> pd.DataFrame:
-        rows["answered"] = self.accepted(rows)
-        rows["known"] &= rows.closes
-        return with_averages(in_runs(rows, ("sensor_id", "unit")))
+    state_schema = f"{Averager.state_schema}, scale struct<unit: string>"
+    key = ("sensor_id", "scale")
+
+    def advance(self, step: Step) -> Outcome:
+        scale, own_scale = F.col("scale"), F.struct(F.col("copies")[AVERAGER_CONFIG]["unit"].alias("unit"))
+        per_unit = (
+            with_copies(step.timeline())
+            .where(passes() | scale.isNotNull())
+            .with_columns(scale=F.coalesce(scale, own_scale), value=F.coalesce("raw_value", "average"))
+            .keep("scale", "value")
+            .reordered("scale", *EVENT_ORDER)
+            .running(before=previous(scale), after=following(scale))
+            .with_columns(opens=~scale.eqNullSafe(F.col("before")), closes=~scale.eqNullSafe(F.col("after")))
+            .keep("value", "opens", "closes")
+            .smoothed(average=Smoother("value", restarts="opens"))
+        )
+        results = step.cached(per_unit.rows.where(is_reading()).withColumn("unit", scale["unit"]))
+        updated = settings.current(step.events.where(is_update())).select("sensor_id", F.inline(F.array(as_copies())))
+        return Outcome(results, results.where("closes").unionByName(updated, allowMissingColumns=True))
 
     def from_entries(self, entries: DataFrame) -> DataFrame:
-        is_average = F.col("kind") == AVERAGE
-        averages = entries.where(is_average).select("sensor_id", "unit", F.lit(True).alias("has_average"), "average")
-        return super().from_entries(entries.where(~is_average)).unionByName(with_blanks(averages, self.state_columns))
+        return by_sensor(entries.withColumn("scale", F.when(F.col("kind") == AVERAGE, F.struct("unit"))), "scale")
 
     def average_entry(self) -> Column:
-        return entry(AVERAGE, unit=F.col("unit"), average=F.col("average"))
+        return entry(AVERAGE, unit=F.col("scale.unit"), average=F.col("average"))
 
 
+@dataclass
 class ExpiringAverager(Averager):
     """Forgets an average after ``idle`` time without an accepted reading. Settings never expire."""
 
+    idle: timedelta
+
     name = "expiring-averager"
     output_schema = "seq bigint, sensor_id string, average double, fresh boolean"
-    blank_state = Averager.blank_state | {"due": NEVER}
-    expiring = ("has_average", "average", "due")
+    state_schema = f"{Averager.state_schema}, due bigint"
+
+    def advance(self, step: Step) -> Outcome:
+        deadline = F.when(is_reading(), arrived() + micros(self.idle)).otherwise(F.col("due"))
+        timed = (
+            with_copies(step.timeline(step.touched_or_due()))
+            .where(passes() | ~is_reading())
+            .running(due=latest(deadline), was_due=previous(deadline))
+            .with_columns(fresh=is_reading() & F.coalesce(F.col("was_due") < arrived(), F.lit(True)))
+        )
+        rows = step.cached(averaged(timed, "due", "fresh", restarts=F.col("fresh")))
+        unexpired = {name: F.when(F.col("due") >= step.now, F.col(name)) for name in ("average", "due")}
+        return Outcome(rows.where(is_reading()), rows.where("closes").withColumns(unexpired))
 
-    def __init__(self, idle: timedelta) -> None:
-        self.timeout = micros(idle)
 
-    def advance(self, rows: pd.DataFrame, now: int) -> pd.DataFrame:
-        rows["answered"] = self.accepted(rows)
-        hold(rows, rows.answered, due=rows.arrived + self.timeout)
-        return with_averages(rows, forgotten=before(rows, "due", NEVER) < rows.arrived.to_numpy())
+def as_copies() -> Column:
+    """An update's settings as both copies."""
+    return F.struct(*(F.struct(*SETTINGS).alias(kind) for kind in CONFIG_KINDS))
 
 
-def with_averages(rows: pd.DataFrame, forgotten: np.ndarray | bool = False) -> pd.DataFrame:
-    """Take the ``answered`` readings into ``average``. A ``fresh`` one finds none, or one that is ``forgotten``."""
-    hold(rows, rows.answered, has_average=True)
-    rows["fresh"] = fresh = ~before(rows, "has_average", False) | forgotten
-    smooth(rows, "average", rows.raw_value, rows.answered, restarts=fresh)
-    return rows
+def with_copies(timeline: Timeline) -> Timeline:
+    """Add the ``copies`` of the settings that are in force at each row; null before the sensor has any."""
+    is_given = F.coalesce(*CONFIG_KINDS).isNotNull() | (F.col("kind") == LISTING)
+    return timeline.running(copies=latest(F.when(is_update(), as_copies()).when(is_given, F.struct(*CONFIG_KINDS))))
+
+
+def passes() -> Column:
+    copies = F.col("copies")
+    return is_reading() & copies[FILTER_CONFIG]["enabled"] & copies[AVERAGER_CONFIG].isNotNull()
+
+
+def averaged(timeline: Timeline, *more: str, restarts: Column | None = None) -> DataFrame:
+    """Each row as a result, with any ``more`` columns. The one that ``closes`` a sensor's rows is also its state.
+
+    The average ``restarts`` at listings unless told otherwise.
+    """
+    copies, closes = F.col("copies"), F.col("next_kind").isNull()
+    return (
+        timeline.running(next_kind=following(F.col("kind")))
+        .with_columns(
+            closes=closes,
+            value=F.coalesce("raw_value", "average"),
+            restarts=F.col("kind") == LISTING if restarts is None else restarts,
+            **{name: copies[AVERAGER_CONFIG][name] for name in ("unit", "sensor_name")},
+            **{kind: F.when(closes, copies[kind]) for kind in CONFIG_KINDS},
+        )
+        .keep("timestamp_ms", "unit", "sensor_name", "value", "restarts", "closes", *CONFIG_KINDS, *more)
+        .smoothed(average=Smoother("value", restarts="restarts"))
+        .rows
+    )

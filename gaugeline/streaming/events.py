@@ -2,44 +2,27 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Mapping
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gaugeline.functions.clock import epoch_micros
 from gaugeline.functions.validity import all_present, is_valid_reading, is_valid_update
-from gaugeline.schemas import LISTING, READING, UPDATE
-from gaugeline.streaming.frames import SQL_TYPES
-
-EVENT_ORDER = ("arrived", "kind", "seq")
-LONG_AGO, NEVER = -(2**63), 2**63 - 1
-
-# The columns of an event, with the value that stands in where a row has none. Nulls would make pandas
-# round bigints to doubles. ``arrived`` counts epoch microseconds, and a ``muted`` reading changes state
-# but gives no output. Stored state takes all of these, which sorts it ahead of any event.
-BLANK_EVENT = {
-    "sensor_id": "",
-    "arrived": LONG_AGO,
-    "kind": -1,
-    "seq": 0,
-    "timestamp_ms": 0,
-    "raw_value": 0.0,
-    "sensor_name": "",
-    "enabled": False,
-    "unit": "",
-    "muted": False,
-}
-
-
-def event_stream(readings: DataFrame, updates: DataFrame | None = None, listings: DataFrame | None = None) -> DataFrame:
-    """The valid rows of the given streams, with the columns of ``BLANK_EVENT``."""
-    parts = [_as_events(readings.where(is_valid_reading()), READING)]
-    if updates is not None:
-        parts.append(_as_events(updates.where(is_valid_update()), UPDATE))
-    if listings is not None:
-        parts.append(_as_events(listings.where(all_present("sensor_id", "arrival")), LISTING))
-    return reduce(DataFrame.union, parts)
+from gaugeline.operators.gate import is_reading
+from gaugeline.schemas import LISTING, READING, READINGS, UPDATE
+
+# A checkpoint knows its sources by their place in this order.
+KINDS = {"readings": READING, "updates": UPDATE, "listings": LISTING}
+EVENTS = f"kind int, {READINGS}, sensor_name string, enabled boolean, unit string"
+
+
+def together(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of ``feeds``, which are named as in ``KINDS``, told apart by ``kind``."""
+    parts = (feeds[name].withColumn("kind", F.lit(kind)) for name, kind in KINDS.items() if name in feeds)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def as_listings(deny_list: DataFrame) -> DataFrame:
@@ -47,12 +30,23 @@ def as_listings(deny_list: DataFrame) -> DataFrame:
     return deny_list.select(F.lit(0).cast("bigint").alias("seq"), F.col("listed_at").alias("arrival"), "sensor_id")
 
 
-def with_blanks(rows: DataFrame, blanks: dict[str, object]) -> DataFrame:
-    """Exactly the columns of ``blanks``, taken from ``rows`` as far as it has them."""
+def conform(rows: DataFrame, schema: str, *more: str) -> DataFrame:
+    """The columns of ``schema``, null where ``rows`` lack them, and any ``more``."""
     present = set(rows.columns)
-    literals = {name: f"CAST({blank!r} AS {SQL_TYPES[type(blank)]}) AS {name}" for name, blank in blanks.items()}
-    return rows.selectExpr(*(name if name in present else literal for name, literal in literals.items()))
+    fields = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+    columns = (name if name in present else f"CAST(NULL AS {kind}) AS {name}" for name, kind in fields.items())
+    return rows.selectExpr(*columns, *(name for name in more if name not in fields))
+
+
+def is_update() -> Column:
+    return F.col("kind") == UPDATE
+
+
+def is_valid_event() -> Column:
+    valid = F.when(is_reading(), is_valid_reading()).when(is_update(), is_valid_update())
+    return valid.otherwise(all_present("sensor_id", "arrival"))
 
 
-def _as_events(rows: DataFrame, kind: int) -> DataFrame:
-    return with_blanks(rows.withColumns({"arrived": epoch_micros(F.col("arrival")), "kind": F.lit(kind)}), BLANK_EVENT)
+def arrived() -> Column:
+    """The arrival in epoch microseconds, in which deadlines and a job's clock count."""
+    return epoch_micros(F.col("arrival"))

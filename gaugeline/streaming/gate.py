@@ -1,37 +1,31 @@
-"""The gate as a stateful processor, and the base of all processors that work on accepted readings."""
+"""The gate as a stateful processor."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from pyspark.sql import functions as F
 
-from gaugeline.schemas import READING, UPDATE
-from gaugeline.streaming.frames import hold
-from gaugeline.streaming.processor import BucketProcessor
+from gaugeline.operators import settings
+from gaugeline.operators.gate import is_reading
+from gaugeline.operators.timeline import Timeline, latest
+from gaugeline.streaming.events import is_update
+from gaugeline.streaming.processor import Outcome, Processor, Step
 
 
-class GatedProcessor(BucketProcessor):
-    """Keeps each sensor's settings. ``blank_settings`` are the columns of state that an update overwrites."""
-
-    blank_settings = {"known": False, "enabled": False}
-
-    def accepted(self, rows: pd.DataFrame) -> pd.Series:
-        """Give each reading the settings in force, and say which rows are readings that pass."""
-        is_reading = rows.kind == READING
-        rows["known"] |= rows.kind == UPDATE
-        hold(rows, ~is_reading, **{name: rows[name] for name in self.blank_settings})
-        return is_reading & rows.enabled
-
-
-class Gate(GatedProcessor):
+class Gate(Processor):
     """Says of each reading whether its sensor is known and enabled."""
 
     name = "reading-filter"
     output_schema = "seq bigint, sensor_id string, timestamp_ms bigint, raw_value double, route string"
-    blank_state = GatedProcessor.blank_settings
+    state_schema = "sensor_id string, enabled boolean"
+
+    def advance(self, step: Step) -> Outcome:
+        enabled = F.col("enabled")
+        route = F.when(enabled, "accepted").when(~enabled, "disabled").otherwise("unannounced")
+        readings = step.timeline().running(enabled=latest(enabled)).rows.where(is_reading())
+        return Outcome(step.cached(readings.withColumn("route", route)), settings.current(step.events.where(is_update())))
+
 
-    def advance(self, rows: pd.DataFrame, now: int) -> pd.DataFrame:
-        accepted = self.accepted(rows)
-        rows["route"] = np.select([accepted, rows.known], ["accepted", "disabled"], "unannounced")
-        rows["answered"] = rows.kind == READING
-        return rows
+def without_dropped_readings(timeline: Timeline, *carried: str) -> Timeline:
+    """Carry ``enabled`` and any other columns forward, and leave out the readings that don't pass."""
+    settled = timeline.running(**{name: latest(F.col(name)) for name in ("enabled", *carried)})
+    return settled.where(~is_reading() | F.col("enabled"))

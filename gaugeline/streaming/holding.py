@@ -2,100 +2,59 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from datetime import timedelta
-from typing import Any
 
-import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
-from pyspark.sql.types import StructType
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import micros
-from gaugeline.schemas import READING, RESULTS, UPDATE
-from gaugeline.streaming.averagers import Averager
-from gaugeline.streaming.events import BLANK_EVENT, EVENT_ORDER, LONG_AGO
-from gaugeline.streaming.frames import arrays_of, before, from_arrays, hold, in_runs, stack, to_arrays
-
-PAGES_VARIABLE = "held_pages"
-PAGE_COLUMNS = {name: BLANK_EVENT[name] for name in ("sensor_id", *EVENT_ORDER, "timestamp_ms", "raw_value", "muted")}
+from gaugeline.operators.gate import is_reading
+from gaugeline.operators.timeline import overall_min
+from gaugeline.schemas import READING, READING_COLUMNS, READINGS, RESULTS
+from gaugeline.streaming.averagers import COPIES, Averager, as_copies, averaged, passes, with_copies
+from gaugeline.streaming.events import EVENTS, arrived, conform, is_update
+from gaugeline.streaming.processor import Outcome, Step, is_stored
 
 
+@dataclass
 class HoldingAverager(Averager):
-    """A reading also counts if its sensor's first update comes within ``patience`` and is enabled."""
-
-    name = "holding-averager"
-    output_schema = f"{RESULTS}, held boolean"
-    blank_state = Averager.blank_state | {"announced": LONG_AGO}
-
-    def __init__(self, patience: timedelta, page_rows: int = 10_000) -> None:
-        self.timeout, self.page_rows = micros(patience), page_rows
-
-    def accepted(self, rows: pd.DataFrame) -> pd.Series:
-        accepted = super().accepted(rows)
-        hold(rows, (rows.kind == UPDATE) & ~before(rows, "known", False), announced=rows.arrived)
-        rows["held"] = rows.arrived < rows.announced
-        return accepted & (rows.announced <= rows.arrived + self.timeout)
-
-    def with_state(self, buckets: GroupedData, output_schema: StructType) -> DataFrame:
-        return buckets.transformWithStateInPandas(WaitingRoom(self), output_schema, "Append", "EventTime")
-
-
-class WaitingRoom(StatefulProcessor):
-    """Keeps a bucket's state and its waiting readings, of which there can be too many for one stored value.
+    """A reading also counts if its sensor's first update comes within ``patience`` and is enabled.
 
-    They lie in a map of pages, so only one page at a time is in memory. A page is filed under the
-    deadline and ``seq`` of its last reading, and a timer removes it when that deadline has passed.
+    Each waiting reading is a row of state, which is read again only when its sensor gets an update. A sensor's own
+    row has no ``seq``.
     """
 
-    def __init__(self, averager: HoldingAverager) -> None:
-        self.averager = averager
+    patience: timedelta
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.states = handle.getValueState("states", arrays_of(self.averager.state_columns))
-        self.pages = handle.getMapState(PAGES_VARIABLE, "due bigint, seq bigint", arrays_of(PAGE_COLUMNS))
-
-    def handleInputRows(
-        self, key: Any, rows: Iterator[pd.DataFrame], timerValues: TimerValues
-    ) -> Iterator[pd.DataFrame]:
-        events, columns = stack(rows, BLANK_EVENT), self.averager.state_columns
-        states, now = from_arrays(self.states.get(), columns), int(events.arrived.max())
-        for part in self._with_released(events, _of_strangers(events, UPDATE, states)):
-            states, output = self.averager.take_in(states, part, now)
-            yield output
-        self.states.update(to_arrays(states, columns))
-        waiting = _of_strangers(events, READING, states)
-        self._file(waiting[waiting.arrived + self.averager.timeout >= now].sort_values(list(EVENT_ORDER)))
-
-    def handleExpiredTimer(
-        self, key: Any, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
-    ) -> Iterator[pd.DataFrame]:
-        for due, seq in list(self.pages.keys()):
-            if due < timerValues.getCurrentWatermarkInMs():
-                self.pages.removeKey((due, seq))
-        return iter(())
-
-    def _with_released(self, events: pd.DataFrame, new_updates: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        """First announcements go ahead, then the readings that waited for them, then all of ``events``."""
-        if not new_updates.empty:
-            new_updates = in_runs(new_updates, self.averager.key, EVENT_ORDER)
-            yield new_updates[new_updates.opens]
-            for page_key in sorted(self.pages.keys()):
-                page = from_arrays(self.pages.getValue(page_key), PAGE_COLUMNS)
-                yield page[page.sensor_id.isin(new_updates.sensor_id)]
-        yield events
-
-    def _file(self, waiting: pd.DataFrame) -> None:
-        for start in range(0, len(waiting), self.averager.page_rows):
-            page = waiting.iloc[start : start + self.averager.page_rows]
-            due = int(page.arrived.iloc[-1]) + self.averager.timeout
-            self.pages.updateValue((due, int(page.seq.iloc[-1])), to_arrays(page, PAGE_COLUMNS))
-        if not waiting.empty:
-            self.handle.registerTimer(due + 1)
-
-
-def _of_strangers(events: pd.DataFrame, kind: int, states: pd.DataFrame) -> pd.DataFrame:
-    """The ``events`` of one ``kind`` whose sensor has no settings in ``states``."""
-    return events[(events.kind == kind) & ~events.sensor_id.isin(states.sensor_id[states.known])]
+    name = "holding-averager"
+    output_schema = f"{RESULTS}, held boolean"
+    state_schema = f"{READINGS}, due bigint, average double, {COPIES}"
+    key = ("sensor_id", "seq")
+
+    def advance(self, step: Step) -> Outcome:
+        is_waiting, due = F.col("seq").isNotNull(), arrived() + micros(self.patience)
+        own_rows = step.state.rows_of(step.events.select("sensor_id")).where(~is_waiting)
+        released = step.cached(step.state.rows_of(step.events.where(is_update()).select("sensor_id")).where(is_waiting))
+        events = step.events.union(conform(released.withColumn("kind", F.lit(READING)), EVENTS))
+
+        update = F.when(is_update(), F.struct(arrived().alias("arrived"), "seq", as_copies().alias("copies")))
+        in_time = F.when(is_reading() & (F.col("first.arrived") <= due), F.col("first.copies"))
+        settled = (
+            with_copies(replace(step, events=events).timeline(own_rows))
+            .running(first=overall_min(update))
+            .with_columns(held=F.col("copies").isNull(), copies=F.coalesce("copies", in_time))
+            .with_columns(waits=is_reading() & F.col("held") & F.col("first").isNull() & (due >= step.now))
+            .where(passes() | F.col("waits") | ~is_reading())
+        )
+        rows = step.cached(averaged(settled, "held", "waits", "raw_value"))
+        done = rows.where(~F.col("waits"))
+        changes = (
+            conform(done.where(F.col("closes") & ~is_stored()), Averager.state_schema)
+            .unionByName(rows.where("waits").select(*READING_COLUMNS, due.alias("due")), allowMissingColumns=True)
+            .unionByName(released.select(*self.key), allowMissingColumns=True)
+        )
+        return Outcome(done.where(is_reading()), changes)
+
+    def is_alive(self, now: int) -> Column:
+        return super().is_alive(now) | (F.col("due") >= now)

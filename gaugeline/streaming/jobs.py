@@ -8,20 +8,23 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import delay_ms, epoch_micros, floor_div, in_utc, micros
-from gaugeline.functions.fence import shared_between_branches
+from gaugeline.functions.clock import HOUR, delay_ms, epoch_micros, floor_div, in_utc, micros
 from gaugeline.functions.validity import is_valid_reading, is_valid_update
 from gaugeline.operators import settings, sketches
-from gaugeline.operators.codec import QUARANTINE, READING_FORMAT, SENSOR_FORMAT, to_published
-from gaugeline.schemas import PUBLISHED, READING_COLUMNS, RESULT_COLUMNS, column_names
+from gaugeline.operators.codec import QUARANTINE, READING_FORMAT, SENSOR_FORMAT, sift_both, to_published
+from gaugeline.operators.gate import is_reading
+from gaugeline.schemas import PUBLISHED, READING_COLUMNS, column_names
 from gaugeline.sources.folder import Folder
+from gaugeline.sources.inputs import spread_out
 from gaugeline.sources.output import OutputLog, Sink
 from gaugeline.sources.queues import stamped_on_ingestion
 from gaugeline.sources.tables import KeyedTable
+from gaugeline.streaming.events import conform, is_update
 from gaugeline.streaming.query import Checkpoint, StreamJob, fan_out
-from gaugeline.streaming.state import JobState
+from gaugeline.streaming.state import JobState, Taken
 
 ARCHIVE = "queue string, seq bigint, payload string, ingested_at timestamp_ntz"
+JOB_LOG = "queue string, seq bigint, arrival timestamp_ntz, level string, sensor_id string, message string"
 CURRENT_SETTINGS = (
     "sensor_id string, sensor_name string, enabled boolean, unit string, "
     "update_seq bigint, updated_at timestamp_ntz, updates bigint"
@@ -40,55 +43,75 @@ def message_output(folder: Folder) -> OutputLog:
     return OutputLog(folder, PUBLISHED, "json")
 
 
+def daily_message_output(folder: Folder) -> OutputLog:
+    """Like ``message_output``, in one folder per day of arrival. It takes a ``DatedAverager``."""
+    return OutputLog(folder, f"{PUBLISHED}, arrival_day date", "json", ["arrival_day"])
+
+
 def quarantine_output(folder: Folder) -> OutputLog:
     return OutputLog(folder, QUARANTINE)
 
 
 def message_job(
-    state: JobState, output: OutputLog, quarantine: OutputLog, readings: DataFrame, updates: DataFrame
+    state: JobState,
+    output: OutputLog,
+    quarantine: OutputLog,
+    readings: DataFrame,
+    updates: DataFrame,
+    log: OutputLog | None = None,
 ) -> StreamJob:
-    """The main job, from two streams of raw messages to JSON results. Invalid messages never reach the state."""
-    readings = shared_between_branches(READING_FORMAT.sift(state.from_cutover(readings)), "seq")
-    updates = shared_between_branches(SENSOR_FORMAT.sift(state.from_cutover(updates)), "seq")
-    results = state.process(readings=READING_FORMAT.valid(readings), updates=SENSOR_FORMAT.valid(updates))
-    rejects = READING_FORMAT.invalid(readings).union(SENSOR_FORMAT.invalid(updates))
-    is_reject, job_id = F.col("reason").isNotNull(), state.checkpoint.job_id()
-    sink = fan_out(
-        _taking(lambda rows: to_published(rows.where(~is_reject).select(*RESULT_COLUMNS)), output.begin_run(job_id)),
-        _taking(lambda rows: rows.where(is_reject).select(*rejects.columns), quarantine.begin_run(job_id)),
-    )
-    return state.job(results.unionByName(rejects, allowMissingColumns=True), sink)
+    """The main job, from two streams of raw messages to JSON results. Invalid messages never reach the state.
+
+    A ``JOB_LOG`` gets a line for every update that is applied and a warning for every invalid message.
+    """
+    job_id = state.checkpoint.job_id()
+    to_output, to_quarantine, to_log = (one and one.begin_run(job_id) for one in (output, quarantine, log))
+
+    def publish(step: Taken) -> None:
+        results = step.output.withColumn("arrival_day", F.to_date("arrival")) if output.partition_by else step.output
+        to_output(conform(to_published(results), output.schema), step.number)
+        if step.invalid is not None:
+            to_quarantine(conform(_with_queue(step.invalid), QUARANTINE), step.number)
+        if to_log:
+            to_log(_log_lines(step), step.number)
+
+    return state.job(publish, _decoded, readings=readings, updates=updates)
 
 
 def typed_job(state: JobState, output: OutputLog, **streams: DataFrame) -> StreamJob:
     """Any processor on streams of typed ``readings``, ``updates`` and ``listings``, publishing its rows as they are."""
-    return state.job(state.process(**streams), output.begin_run(state.checkpoint.job_id()))
+    to_output = output.begin_run(state.checkpoint.job_id())
+    return state.job(lambda step: to_output(step.output, step.number), **streams)
 
 
 def gate_job(
     state: JobState, accepted: OutputLog, set_aside: OutputLog, readings: DataFrame, updates: DataFrame
 ) -> StreamJob:
     """The ``Gate`` alone. Every reading, valid or not, ends up unchanged in exactly one output."""
-    routed = state.process(readings=readings, updates=updates)
-    invalid = readings.where(~is_valid_reading()).withColumn("route", F.lit("invalid")).select(routed.columns)
     passes, job_id = F.col("route") == "accepted", state.checkpoint.job_id()
-    sink = fan_out(
-        _taking(lambda rows: rows.where(passes), accepted.begin_run(job_id)),
-        _taking(lambda rows: rows.where(~passes), set_aside.begin_run(job_id)),
-    )
-    return state.job(routed.union(invalid), sink)
+    to_accepted, to_set_aside = accepted.begin_run(job_id), set_aside.begin_run(job_id)
+
+    def publish(step: Taken) -> None:
+        others = step.output.where(~passes)
+        if step.invalid is not None:
+            invalid = step.invalid.where(is_reading()).withColumn("route", F.lit("invalid"))
+            others = others.union(invalid.select(others.columns))
+        to_accepted(step.output.where(passes), step.number)
+        to_set_aside(others, step.number)
+
+    return state.job(publish, readings=readings, updates=updates)
 
 
 def latest_results_job(state: JobState, table: KeyedTable, readings: DataFrame, updates: DataFrame) -> StreamJob:
     """Keep each sensor's last result of a ``DatedAverager`` in a ``LATEST_RESULTS`` table."""
+    upsert = state.checkpoint.upserts_into(table)
 
-    def last_per_sensor(results: DataFrame) -> DataFrame:
-        result = F.struct("arrived", F.col("seq").alias("last_seq"), "timestamp_ms", "average", "unit", "sensor_name")
-        last = results.groupBy("sensor_id").agg(F.max(result).alias("last"))
-        return last.select("sensor_id", "last.*").drop("arrived")
+    def publish(step: Taken) -> None:
+        result = F.struct("arrival", F.col("seq").alias("last_seq"), "timestamp_ms", "average", "unit", "sensor_name")
+        last = step.output.groupBy("sensor_id").agg(F.max(result).alias("last"))
+        upsert(last.select("sensor_id", "last.*").drop("arrival"), step.number)
 
-    sink = _taking(last_per_sensor, state.checkpoint.upserts_into(table))
-    return state.job(state.process(readings=readings, updates=updates), sink)
+    return state.job(publish, readings=readings, updates=updates)
 
 
 def current_settings_job(checkpoint: Checkpoint, table: KeyedTable, updates: DataFrame) -> StreamJob:
@@ -119,43 +142,81 @@ def hourly_summary_job(
     valid, arrival = readings.where(is_valid_reading()), epoch_micros(F.col("arrival"))
     earliest, latest = -floor_div(micros(tolerance) - arrival, 1000), floor_div(arrival + micros(tolerance), 1000)
     is_timely = F.col("timestamp_ms").between(earliest, latest)
-    hours = _by_hour(valid.where(is_timely), F.timestamp_millis("timestamp_ms"), 2 * tolerance, "sensor_id")
-    summaries = _with_hour_start(
-        hours.agg(
+
+    def summarize(hours: GroupedData) -> DataFrame:
+        return hours.agg(
             F.count("*").alias("readings"),
             F.min("raw_value").alias("min_value"),
             F.max("raw_value").alias("max_value"),
             F.avg("raw_value").alias("mean_value"),
         )
-    )
-    is_summary = F.col("seq").isNull()
-    upsert, publish = checkpoint.upserts_into(table), set_aside.begin_run(checkpoint.job_id())
-    sink = fan_out(
-        _taking(lambda rows: rows.where(is_summary).select(*column_names(HOURLY_SUMMARIES)), upsert),
-        _taking(lambda rows: rows.where(~is_summary).select(*READING_COLUMNS), publish),
-    )
-    both = summaries.unionByName(valid.where(~is_timely), allowMissingColumns=True)
-    return StreamJob("hourly-summaries", both, sink, checkpoint, "update")
+
+    timed = valid.withColumn("time", F.when(is_timely, F.timestamp_millis("timestamp_ms")))
+    return _hourly_job("hourly-summaries", checkpoint, table, set_aside, timed, 2 * tolerance, summarize)
 
 
 def delay_monitor_job(
-    checkpoint: Checkpoint, table: KeyedTable, readings: DataFrame, lateness: timedelta = timedelta(hours=1)
+    checkpoint: Checkpoint, table: KeyedTable, set_aside: OutputLog, readings: DataFrame, lateness: timedelta = HOUR
 ) -> StreamJob:
     """Keep ``HOURLY_DELAYS``, estimated quantiles of how far arrival lags behind the devices' clocks."""
-    delays = readings.where(is_valid_reading()).withColumn("delay", delay_ms())
-    hours = _by_hour(delays, F.timestamp_micros(epoch_micros(F.col("arrival"))), lateness)
-    figures = sketches.quantiles(hours, "delay", "bigint", {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99})
-    rows = _with_hour_start(figures).select(*column_names(HOURLY_DELAYS))
-    return StreamJob("delay-monitor", rows, checkpoint.upserts_into(table), checkpoint, "update")
 
+    def summarize(hours: GroupedData) -> DataFrame:
+        return sketches.quantiles(hours, "delay", "bigint", {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99})
+
+    time = F.timestamp_micros(epoch_micros(F.col("arrival")))
+    timed = readings.where(is_valid_reading()).withColumns({"delay": delay_ms(), "time": time})
+    return _hourly_job("delay-monitor", checkpoint, table, set_aside, timed, lateness, summarize)
+
+
+def _hourly_job(
+    name: str,
+    checkpoint: Checkpoint,
+    table: KeyedTable,
+    set_aside: OutputLog,
+    readings: DataFrame,
+    lateness: timedelta,
+    summarize: Callable[[GroupedData], DataFrame],
+) -> StreamJob:
+    """Summarize by the table's key and hour of ``time``. A reading with no time, or a closed hour, is set aside."""
+    timely = readings.where(F.col("time").isNotNull()).withWatermark("time", f"{micros(lateness)} microseconds")
+    hours = timely.groupBy(*(column for column in table.key if column != "hour_start"), F.window("time", "1 hour"))
+    summaries = summarize(hours).withColumn("hour_start", in_utc(F.col("window.start"))).drop("window")
+    upsert, publish = checkpoint.upserts_into(table), set_aside.begin_run(checkpoint.job_id())
+    is_summary = F.col("hour_start").isNotNull()
+
+    def set_aside_uncounted(batch: DataFrame, batch_id: int) -> bool:
+        first_open_hour = checkpoint.late_before_ms(batch_id) * 1_000 // micros(HOUR) * micros(HOUR)
+        is_uncounted = F.col("time").isNull() | (F.unix_micros("time") < first_open_hour)
+        return publish(batch.where(~is_summary & is_uncounted).select(*READING_COLUMNS), batch_id)
 
-def _by_hour(rows: DataFrame, time: Column, lateness: timedelta, *key: str) -> GroupedData:
-    timed = rows.withColumn("time", time).withWatermark("time", f"{micros(lateness)} microseconds")
-    return timed.groupBy(*key, F.window("time", "1 hour"))
+    keep_summaries = _taking(lambda rows: rows.where(is_summary).select(*column_names(table.schema)), upsert)
+    both = summaries.unionByName(readings, allowMissingColumns=True)
+    return StreamJob(name, both, fan_out(keep_summaries, set_aside_uncounted), checkpoint, "update")
 
 
-def _with_hour_start(windows: DataFrame) -> DataFrame:
-    return windows.withColumn("hour_start", in_utc(F.col("window.start"))).drop("window")
+def _decoded(messages: DataFrame) -> DataFrame:
+    return sift_both(spread_out(messages, "seq"), is_reading())
+
+
+def _with_queue(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("queue", F.when(is_reading(), READING_FORMAT.queue).otherwise(SENSOR_FORMAT.queue))
+
+
+def _log_lines(step: Taken) -> DataFrame:
+    def lines(rows: DataFrame, level: str, message: Column) -> DataFrame:
+        return conform(_with_queue(rows).withColumns({"level": F.lit(level), "message": message}), JOB_LOG)
+
+    # The wording of the three kinds of line, which operators' searches and alerts depend on.
+    applied = F.format_string("Sensor %s set to enabled = %s", "sensor_name", "enabled")
+    bad_reading = F.lit("Error parsing RawSensorReading")
+    bad_update = F.format_string("Error parsing Sensor (%s)", F.coalesce("payload", F.lit("")))
+
+    changes = lines(step.events.where(is_update()), "INFO", applied)
+    if step.invalid is None:
+        return changes
+    return changes.union(
+        lines(step.invalid.drop("sensor_id"), "WARN", F.when(is_reading(), bad_reading).otherwise(bad_update))
+    )
 
 
 def _taking(part: Callable[[DataFrame], DataFrame], sink: Sink) -> Sink:

@@ -1,120 +1,73 @@
-"""The base of the stateful jobs: a table of state and a frame of events in, output and new state out."""
+"""What the stateful jobs have in common: events and a table of state in, output and changed rows of state out."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Sequence
-from typing import Any, ClassVar
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import ClassVar, NamedTuple
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType, TimestampNTZType
 
-from gaugeline.functions.clock import from_epoch_micros
-from gaugeline.schemas import LISTING, column_names
-from gaugeline.streaming.events import BLANK_EVENT, EVENT_ORDER, LONG_AGO, NEVER, with_blanks
-from gaugeline.streaming.frames import arrays_of, from_arrays, in_pages, in_runs, stack, to_arrays
-from gaugeline.streaming.layout import Recall, Router, StateLayout
+from gaugeline.operators.gate import EVENT_ORDER
+from gaugeline.operators.timeline import Timeline
+from gaugeline.sources.tables import KeyedTable
 
-# Output goes back in pages: Spark takes longer to accept a row from a stateful function than it takes to compute it.
-OUTPUT_PAGE_BYTES = 8_192
-LATEST_WATERMARK = NEVER // 1_000
+STORED = -1
+LONG_AGO = -(2**63)
 
 
-class BucketProcessor(ABC):
-    """Keeps one row of state per value of ``key``, and works on a whole bucket of keys at once.
+@dataclass(frozen=True)
+class Step:
+    """Some valid ``EVENTS`` and the ``state`` before them.
 
-    Each stored row is put in front of its key's new events. ``advance`` fills in columns down those
-    rows, as window functions would, and each key's last row is stored again unless it has become
-    ``blank_state``. A processor with a ``timeout`` has a state column ``due``. Once arrivals have moved
-    past that, the columns of ``expiring`` turn blank, whether or not the key gets another event.
+    The job's clock is the latest arrival that it has seen, and these events move it from ``since`` to ``now``.
+    ``cached`` keeps a DataFrame until the step is committed.
     """
 
+    events: DataFrame
+    state: KeyedTable
+    cached: Callable[[DataFrame], DataFrame]
+    since: int = LONG_AGO
+    now: int = LONG_AGO
+
+    def timeline(self, stored: DataFrame | None = None) -> Timeline:
+        """The events, each sensor's behind its ``stored`` rows, which by default are all that it has."""
+        stored = self.state.rows_of(self.events.select("sensor_id")) if stored is None else stored
+        # Stored rows have no arrival, and nulls sort first.
+        rows = self.events.unionByName(stored.withColumn("kind", F.lit(STORED)), allowMissingColumns=True)
+        return Timeline.of(rows, EVENT_ORDER, like=self.events)
+
+    def touched_or_due(self) -> DataFrame:
+        """The stored rows of the sensors that have events, or whose ``due`` the clock passes in this step."""
+        due = self.state.unmerged().where((F.col("due") >= self.since) & (F.col("due") < self.now))
+        return self.state.rows_of(self.events.select("sensor_id").union(due.select("sensor_id")))
+
+
+class Outcome(NamedTuple):
+    """Either may have more columns than its schema asks for. Those that are missing count as null."""
+
+    output: DataFrame
+    changes: DataFrame
+
+
+class Processor(ABC):
+    """The rules of a job that keeps one row of ``state_schema`` per value of ``key``."""
+
     name: ClassVar[str]
     output_schema: ClassVar[str]
-    blank_state: ClassVar[dict[str, Any]]
-    expiring: ClassVar[Sequence[str]] = ()
+    state_schema: ClassVar[str]
     key: ClassVar[Sequence[str]] = ("sensor_id",)
-    order: ClassVar[Sequence[str]] = EVENT_ORDER
-    recall: ClassVar[Recall] = Recall.RECENT_READINGS
-    timeout: int | None = None
 
     @abstractmethod
-    def advance(self, rows: pd.DataFrame, now: int) -> pd.DataFrame:
-        """Give each row the state after it and the output columns, and set ``answered`` where it is output.
-
-        Times, ``now`` among them, are epoch microseconds of arrival.
-        """
-
-    @property
-    def state_columns(self) -> dict[str, Any]:
-        return {name: BLANK_EVENT[name] for name in self.key} | self.blank_state
-
-    def apply(self, events: DataFrame, layout: StateLayout, seed: DataFrame | None = None) -> DataFrame:
-        """The output for a stream of events. The stream ``seed`` brings rows of state in the first micro-batch."""
-        router = Router(events.sparkSession, layout, self.key)
-        placed = router.place_events(events, self.recall, self.timeout)
-        if seed is not None:
-            columns = BLANK_EVENT | self.blank_state | {"bucket": 0}
-            placed = with_blanks(placed, columns).union(with_blanks(router.place_state(seed), columns))
-        if self.timeout:
-            placed = _with_arrival_clock(placed)
-
-        schema = StructType.fromDDL(self.output_schema)
-        times = [field.name for field in schema if field.dataType == TimestampNTZType()]
-        doubles = [field.name for field in schema if field.dataType == DoubleType()]
-        in_pandas = [StructField(field.name, LongType()) if field.name in times else field for field in schema]
-        output = self.with_state(placed.groupBy("bucket"), StructType(in_pandas))
-        # No processor gives a null double, but pandas hands NaN back as one.
-        restored = {name: F.coalesce(name, F.lit(float("nan"))) for name in doubles}
-        return output.withColumns(restored | {name: from_epoch_micros(F.col(name)) for name in times})
-
-    def with_state(self, buckets: GroupedData, output_schema: StructType) -> DataFrame:
-        """Run over the buckets. Spark stores one value for each, in which every column of state is an array."""
-        stored = f"states struct<{arrays_of(self.state_columns)}>, last_arrival bigint"
-        timeout = GroupStateTimeout.EventTimeTimeout if self.timeout else GroupStateTimeout.NoTimeout
-        page_schema = StructType([StructField(field.name, ArrayType(field.dataType)) for field in output_schema])
-        pages = buckets.applyInPandasWithState(self.update_bucket, page_schema, stored, "append", timeout)
-        return pages.select(F.inline(F.arrays_zip(*output_schema.names)))
-
-    def update_bucket(self, _key: tuple, frames: Iterable[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
-        """Take in one bucket's share of one micro-batch, which lanes keep small whatever a single sensor sends."""
-        arrays, last_arrival = stored.get if stored.exists else ((), LONG_AGO)
-        events = stack(frames, BLANK_EVENT | self.blank_state)
-        last_arrival = int(events.arrived.to_numpy().max(initial=last_arrival))
-        now = stored.getCurrentWatermarkMs() if stored.hasTimedOut else last_arrival
-
-        states, output = self.take_in(from_arrays(arrays, self.state_columns), events, now)
-        stored.update((to_arrays(states, self.state_columns), last_arrival))
-        if self.expiring and (deadline := int(states.due.to_numpy().min(initial=NEVER))) != NEVER:
-            stored.setTimeoutTimestamp(max(deadline, stored.getCurrentWatermarkMs(), 1))
-        yield in_pages(output, OUTPUT_PAGE_BYTES)
-
-    def take_in(self, states: pd.DataFrame, events: pd.DataFrame, now: int) -> tuple[pd.DataFrame, pd.DataFrame]:
-        """The states after ``events`` and at the time ``now``, and the output on the way there."""
-        rows = in_runs(stack([states, events], BLANK_EVENT | self.blank_state), self.key, self.order)
-        # A listing erases its sensor's state by opening a run that has none.
-        rows["opens"] |= rows.kind == LISTING
-        rows = self.advance(rows, now)
-        states = self._worth_keeping(rows.loc[rows.closes, list(self.state_columns)], now)
-        return states, rows.loc[rows.answered & ~rows.muted, list(column_names(self.output_schema))]
-
-    def _worth_keeping(self, states: pd.DataFrame, now: int) -> pd.DataFrame:
-        expired = {name: np.where(states.due < now, self.blank_state[name], states[name]) for name in self.expiring}
-        states = states.assign(**expired)
-        return states[np.any([states[name] != blank for name, blank in self.blank_state.items()], axis=0)]
-
-
-def _with_arrival_clock(events: DataFrame) -> DataFrame:
-    """Let the watermark follow the latest arrival, to drive timeouts and nothing else.
-
-    Watermarks count milliseconds; reading microseconds as such keeps deadlines exact. Spark would also
-    discard events behind the watermark, so it gets to see the marked column without any values.
-    """
-    clock = F.timestamp_millis(F.when(F.col("arrived") > 0, F.least("arrived", F.lit(LATEST_WATERMARK))))
-    clocked = events.withColumn("clock", clock).withWatermark("clock", "0 seconds")
-    blank = F.lit(None).cast("timestamp").alias("clock", metadata=clocked.schema["clock"].metadata)
-    return clocked.select(*events.columns, blank)
+    def advance(self, step: Step) -> Outcome:
+        """The output for the step's events, and the rows of state that they change."""
+
+    def is_alive(self, now: int) -> Column:
+        """Whether a stored row still counts at that time. Storing one that does not deletes its key."""
+        return F.lit(True)
+
+
+def is_stored() -> Column:
+    return F.col("kind") == STORED

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -46,13 +47,34 @@ class Checkpoint:
         """The number of the last committed micro-batch."""
         return max((int(name) for name in (self.folder / "commits").names() if name.isdigit()), default=None)
 
-    def source_offsets(self, batch_id: int) -> list[Any]:
-        """How far that batch had read each source; None for a source that had given nothing yet."""
-        _version, _settings, *offsets = (self.folder / "offsets").read_text(str(batch_id)).splitlines()
-        return [None if offset == "-" else json.loads(offset) for offset in offsets]
+    def cuts(self, batch_id: int, choose: Callable[[], list[str]]) -> list[str]:
+        """Where a micro-batch is cut into steps. That is chosen once, so that one that is redone has the same steps."""
+        return self._remembered(f"cuts/{batch_id}", choose)
+
+    def position(self, batch_id: int) -> dict[str, str]:
+        """Spark's own records, by file name, of what the job had taken from each source when it began that batch."""
+        if batch_id < 0:
+            return {}
+        sources = self.folder / "sources"
+        names = [f"sources/{source}/{name}" for source in sources.names() for name in (sources / source).names()]
+        names += [f"offsets/{batch_id}", f"cuts/{batch_id}"]
+        names += [f"offsets/{batch_id - 1}", f"commits/{batch_id - 1}"] if batch_id else []
+        return {name: self.folder.read_text(name) for name in names}
+
+    def start_at(self, position: Mapping[str, str]) -> None:
+        """Make this new checkpoint go on as the one at ``position`` would after a restart."""
+        for name, text in position.items():
+            self.folder.write_text(name, text)
+
+    def late_before_ms(self, batch_id: int) -> int:
+        """The watermark by which Spark drops rows from that batch's aggregations. It is that of the batch before."""
+        if batch_id == 0:
+            return 0
+        _version, metadata, *_offsets = self.folder.read_text(f"offsets/{batch_id - 1}").splitlines()
+        return json.loads(metadata)["batchWatermarkMs"]
 
     def read_state(self, batch_id: int, **options: str) -> DataFrame:
-        """Each ``key`` and ``value`` of the state as that batch committed it. The job may be running."""
+        """Each ``key`` and ``value`` in Spark's state store as that batch committed it. The job may be running."""
         # Loading state reports to a coordinator, which a session starts only along with its manager of streams.
         _ = self.folder.spark.streams
         return self.folder.spark.read.format("statestore").options(batchId=batch_id, **options).load(self.folder.path)
@@ -65,22 +87,18 @@ class Checkpoint:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A streaming query that is ready to start.
-
-    ``parallelism``, by default the number of cores, counts only at the first start on a checkpoint.
-    """
+    """A streaming query that is ready to start. Its aggregations get a partition for each core at the first start."""
 
     name: str
     rows: DataFrame
     sink: Sink
     checkpoint: Checkpoint
     output_mode: str = "append"
-    parallelism: int | None = None
 
     def start(self, interval: str = CHECKPOINT_INTERVAL) -> StreamingQuery:
         """Run in the background, processing and checkpointing one micro-batch per ``interval``."""
         spark = self.rows.sparkSession
-        partitions = self.parallelism or spark.sparkContext.defaultParallelism
+        partitions = spark.sparkContext.defaultParallelism
         with session_settings(spark, {**STATE_STORE_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
             return (
                 self.rows.writeStream.queryName(f"{self.name}-{self.checkpoint.job_id()}")
@@ -93,9 +111,21 @@ class StreamJob:
 
     def drain(self) -> None:
         """Process whatever input there is without pausing, then stop."""
+        with self.running() as catch_up:
+            catch_up()
+
+    @contextmanager
+    def running(self) -> Iterator[Callable[[], None]]:
+        """Run without pausing while the block lasts. It gets a function that waits for all input so far to be done."""
         query = self.start("0 seconds")
-        try:
+
+        def catch_up() -> None:
+            # The first wait may end on a look at the sources that had begun before the input came.
             query.processAllAvailable()
+            query.processAllAvailable()
+
+        try:
+            yield catch_up
         finally:
             query.stop()
 

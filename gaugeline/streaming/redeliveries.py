@@ -6,56 +6,46 @@ micro-batch, and counts its memory from the first copy instead of the latest.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from datetime import timedelta
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import epoch_micros, floor_div, micros
-from gaugeline.functions.runs import run_starts
-from gaugeline.functions.validity import is_valid_reading
-from gaugeline.schemas import READING, READINGS
-from gaugeline.streaming.events import NEVER
-from gaugeline.streaming.frames import before, hold
-from gaugeline.streaming.processor import BucketProcessor
+from gaugeline.functions.clock import floor_div, micros
+from gaugeline.operators.gate import is_reading
+from gaugeline.schemas import READINGS
+from gaugeline.streaming.events import arrived
+from gaugeline.streaming.processor import Outcome, Processor, Step
 
 
-class RedeliveryFilter(BucketProcessor):
+@dataclass
+class RedeliveryFilter(Processor):
     """Passes a reading unless an equal one, itself passed or not, came at most ``memory`` earlier."""
 
+    memory: timedelta
+
     name = "redelivery-filter"
     output_schema = READINGS
+    state_schema = "sensor_id string, timestamp_ms bigint, raw_value double, due bigint"
     key = ("sensor_id", "timestamp_ms", "raw_value")
-    blank_state = {"due": NEVER}
-    expiring = ("due",)
-
-    def __init__(self, memory: timedelta) -> None:
-        self.timeout = micros(memory)
-
-    def advance(self, rows: pd.DataFrame, now: int) -> pd.DataFrame:
-        is_reading = rows.kind == READING
-        hold(rows, is_reading, due=rows.arrived + self.timeout)
-        rows["answered"] = is_reading & (rows.opens | (before(rows, "due", NEVER) < rows.arrived))
-        rows["arrival"] = rows.arrived
-        return rows
-
-    def thin_out(self, readings: DataFrame) -> DataFrame:
-        """Shrink a flood of copies of one reading before the shuffle sends them all to one task.
-
-        Of the copies within one span of ``memory``, only the first can pass and only the last sets the deadline.
-        """
-        alike = ["_span", *reversed(self.key)]
-
-        def first_and_last_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in filter(len, batches):
-                batch = batch.sort_by([(name, "ascending") for name in (*alike, "arrival", "seq")])
-                firsts = np.array(run_starts(batch.select(alike)))
-                yield batch.take(np.union1d(firsts, np.append(firsts[1:], len(batch)) - 1))
-
-        span = floor_div(epoch_micros(F.col("arrival")), self.timeout)
-        spanned = readings.where(is_valid_reading()).withColumn("_span", span)
-        return spanned.mapInArrow(first_and_last_copies, spanned.schema).drop("_span")
+
+    def advance(self, step: Step) -> Outcome:
+        # Of the copies within one span of ``memory``, only the first can pass and only the last sets the
+        # deadline. So even a flood of copies shrinks to a few rows before it is shuffled.
+        memory, readings = micros(self.memory), step.events.where(is_reading())
+        spans = (
+            readings.groupBy(*self.key, floor_div(arrived(), max(1, memory)))
+            .agg(F.min(F.struct("arrival", "seq", "raw_value")).alias("first"), F.max(arrived() + memory).alias("due"))
+            .select("sensor_id", "timestamp_ms", "first.*", "due")
+        )
+        in_order = Window.partitionBy(*self.key).orderBy("arrival")
+        rows = step.cached(
+            spans.unionByName(step.state.rows_of(readings.select(*self.key)), allowMissingColumns=True)
+            .withColumns({"was_due": F.lag("due").over(in_order), "closes": F.lead("due").over(in_order).isNull()})
+            .where(F.col("seq").isNotNull())
+        )
+        return Outcome(rows.where(F.col("was_due").isNull() | (F.col("was_due") < arrived())), rows.where("closes"))
+
+    def is_alive(self, now: int) -> Column:
+        return F.col("due") >= now

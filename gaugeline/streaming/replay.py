@@ -1,137 +1,72 @@
-"""Playing stored tables to a streaming job, in order and one slice per micro-batch.
+"""Filling queues from stored tables, for jobs whose input has to come in several deliveries.
 
-The tables are written out once in slices. A slice is moved into the queues only when the job has
-finished the one before, and from the job's own thread, so the job never sees one queue ahead of another.
+The tables are written out once in slices, and delivering a slice moves its files into the queues. What is
+left to deliver is therefore a matter of files alone, and another process can carry on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import replace
-from datetime import datetime, timedelta
-from functools import cached_property, partial, reduce
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gaugeline.functions.clock import moment
-from gaugeline.operators.ranges import even_cuts, with_range_index
-from gaugeline.schemas import LISTING, READING, UPDATE
+from gaugeline.operators.ranges import with_range_index
 from gaugeline.sources.folder import Folder
 from gaugeline.sources.queues import read_queue
-from gaugeline.streaming.layout import StateLayout
+from gaugeline.streaming.events import KINDS, together
 from gaugeline.streaming.query import StreamJob
-from gaugeline.streaming.traffic import Traffic
-
-MIN_FILE_ROWS = 15_000
-KINDS = {"listings": LISTING, "updates": UPDATE, "readings": READING}
+from gaugeline.streaming.slices import slice_cuts, slices_in, write_slices
 
 
+@dataclass(frozen=True)
 class Replay:
-    """Stored ``feeds``, each named as in ``KINDS`` and having ``seq`` and ``arrival``, as queues.
-
-    ``sliced`` has the rows of all feeds with their ``kind``, their ``slice`` and whether they are ``late``,
-    meaning at or after the cutover.
-    """
+    """One queue for each of the feeds, which are named as in ``KINDS`` and have ``seq`` and ``arrival``."""
 
-    def __init__(
-        self, folder: Folder, feeds: Mapping[str, DataFrame], traffic: Traffic, sliced: DataFrame, slices: int
-    ) -> None:
-        self.folder, self.feeds, self.traffic, self.sliced = folder, feeds, traffic, sliced
-        self._staged = folder / "staged"
-        self._write_slices(slices)
-        self._slices = [(name, (self._staged / name).names()) for name in self._staged.names()]
-        self._slices_before_cutover = sum(name.startswith("slice=earlier") for name, _ in self._slices)
-        self._delivered = 0
+    folder: Folder
+    schemas: Mapping[str, StructType]
 
     @classmethod
-    def in_arrival_order(
-        cls, folder: Folder, cutover: datetime | None = None, remembered: timedelta = timedelta(0), **feeds: DataFrame
-    ) -> Replay:
-        """All feeds in step. With a ``cutover``, the replay can be paused just before that arrival.
+    def of_slices(cls, folder: Folder, **feeds: DataFrame) -> Replay:
+        """Feeds whose rows have the number of their ``slice``."""
+        write_slices(together(feeds), folder / "staged", "kind")
+        replay = cls(folder, {name: rows.drop("slice").schema for name, rows in feeds.items()})
+        for name in feeds:
+            replay._queue(name).create()
+        return replay
 
-        ``remembered`` is how long the job keeps state for each reading; see ``Traffic.batches``.
-        """
-        traffic, order = Traffic(_together(feeds)), ("arrival", "kind", "seq")
-        slices = max(traffic.batches(remembered), 1 if cutover else 2)
-        rows = with_range_index(traffic.rows, "slice", order, even_cuts(traffic.rows, order, slices, traffic.total))
-        is_late = F.col("arrival") >= moment(cutover or datetime.max)
-        return cls(folder, feeds, traffic, rows.withColumn("late", is_late), slices)
+    @classmethod
+    def around(cls, folder: Folder, cutover: datetime, **feeds: DataFrame) -> Replay:
+        """Slice 0 has what arrives before ``cutover``, and slice 1 the rest."""
+        is_late = (F.col("arrival") >= moment(cutover)).cast("int")
+        return cls.of_slices(folder, **{name: rows.withColumn("slice", is_late) for name, rows in feeds.items()})
 
     @classmethod
-    def in_seq_order(cls, folder: Folder, min_slices: int = 2, **feeds: DataFrame) -> Replay:
-        """Each feed in its own order of delivery, without regard to arrival or to the others."""
-        traffic = Traffic(_together(feeds))
-        slices = max(traffic.batches(), min_slices)
-        cuts = {name: even_cuts(log, ["seq"], slices, traffic.sizes[KINDS[name]]) for name, log in feeds.items()}
-        sliced = {name: with_range_index(log, "slice", ["seq"], cuts[name]) for name, log in feeds.items()}
-        return cls(folder, feeds, traffic, _together(sliced).withColumn("late", F.lit(False)), slices)
+    def in_order(cls, folder: Folder, *order: str, min_slices: int = 2, **feeds: DataFrame) -> Replay:
+        """Each feed in bounded slices of its own, without regard to the others."""
+        cuts = {name: slice_cuts(rows, order, min_slices) for name, rows in feeds.items()}
+        sliced = {name: with_range_index(rows, "slice", order, cuts[name]) for name, rows in feeds.items()}
+        return cls.of_slices(folder, **sliced)
 
     def streams(self) -> dict[str, DataFrame]:
-        return {name: read_queue(self._queue(name), rows.schema) for name, rows in self.feeds.items()}
-
-    def run(self, job: StreamJob) -> None:
-        """Start ``job``, play it all that has not been played yet, and stop it."""
-        self._play(job, len(self._slices))
-
-    def run_to_cutover(self, job: StreamJob) -> None:
-        self._play(job, self._slices_before_cutover)
-
-    def rewind_to_cutover(self) -> None:
-        """Take the slices from the cutover on out of the queues, to play them to another job."""
-        while self._delivered > self._slices_before_cutover:
-            self._delivered -= 1
-            for staged, queued in self._places(self._delivered):
-                queued.move_to(staged)
-
-    def layout(self, more_keys: int = 0, parallelism: int | None = None, with_lanes: bool = True) -> StateLayout:
-        """A layout that suits this replay, with room for the sensors that it announces and for ``more_keys``."""
-        traffic, batch_rows = self.traffic, self.traffic.total // max(1, len(self._slices))
-        layout = StateLayout.for_keys(traffic.sensors + more_keys, parallelism or traffic.cores, batch_rows)
-        return replace(layout, **self._lanes) if with_lanes else layout
+        return {name: read_queue(self._queue(name), schema) for name, schema in self.schemas.items()}
 
-    @cached_property
-    def _lanes(self) -> dict[str, object]:
-        return self.traffic.lanes(self.sliced, len(self._slices))
+    def deliver(self, number: int) -> None:
+        """Move a slice into the queues, as far as that has not been done."""
+        for name in self.schemas:
+            staged = self.folder / "staged" / f"slice={number}" / f"kind={KINDS[name]}"
+            if staged.exists():
+                staged.move_to(self._queue(name) / str(number))
 
-    def _write_slices(self, slices: int) -> None:
-        sizes = [size for _kind, size in sorted(self.traffic.sizes.items())]
-        files = [max(1, min(self.traffic.cores, size // (slices * MIN_FILE_ROWS))) for size in sizes]
-        writer = F.col("slice") * max(files) + F.pmod(F.hash("seq", "arrival"), F.lit(files)[F.col("kind")])
-        label = F.concat(F.when(F.col("late"), "later-").otherwise("earlier-"), F.lpad("slice", 6, "0"))
-        labelled = self.sliced.repartitionById(slices * max(files), writer).withColumn("slice", label).drop("late")
-        labelled.write.partitionBy("slice", "kind").parquet(self._staged.path)
-        for name in self.feeds:
-            self._queue(name).create()
-
-    def _play(self, job: StreamJob, end: int) -> None:
-        def deliver_next() -> None:
-            if self._delivered < end:
-                for staged, queued in self._places(self._delivered):
-                    staged.move_to(queued)
-                self._delivered += 1
-
-        def write_then_deliver(batch: DataFrame, batch_id: int) -> bool:
-            written = job.sink(batch, batch_id)
-            deliver_next()
-            return written
-
-        deliver_next()
-        replace(job, sink=write_then_deliver).drain()
-
-    def _places(self, number: int) -> list[tuple[Folder, Folder]]:
-        """Where each part of a slice lies before it is delivered, and where after."""
-        label, parts = self._slices[number]
-        return [
-            (self._staged / label / f"kind={kind}", self._queue(name) / str(number))
-            for name, kind in KINDS.items()
-            if f"kind={kind}" in parts
-        ]
+    def run(self, job: StreamJob) -> None:
+        """Let ``job`` take in one slice after the other."""
+        for number in slices_in(self.folder / "staged"):
+            self.deliver(number)
+            job.drain()
 
     def _queue(self, name: str) -> Folder:
         return self.folder / "queues" / name
-
-
-def _together(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    parts = (rows.withColumn("kind", F.lit(KINDS[name])) for name, rows in feeds.items())
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)

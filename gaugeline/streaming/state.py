@@ -1,138 +1,217 @@
-"""The life of a job's state: first start, restarts, savepoints, and resuming from one."""
+"""The life of a job's state: first start, steps, restarts, savepoints, and resuming from one."""
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+import json
+import logging
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
+from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import EPOCH, MICROSECOND, moment
+from gaugeline.operators.gate import EVENT_ORDER, is_reading
+from gaugeline.operators.ranges import with_range_index
+from gaugeline.session import scratch_folder, session_settings, work_folder
 from gaugeline.sources.folder import Folder
-from gaugeline.sources.output import Sink
-from gaugeline.sources.queues import read_queue
+from gaugeline.sources.queues import numbered, stamped_on_ingestion
 from gaugeline.sources.savepoints import Savepoint, SavepointStore
+from gaugeline.sources.tables import KeyedTable
 from gaugeline.streaming.averagers import Averager
-from gaugeline.streaming.events import LONG_AGO, event_stream, with_blanks
-from gaugeline.streaming.frames import SQL_TYPES
-from gaugeline.streaming.layout import StateLayout
-from gaugeline.streaming.processor import BucketProcessor
+from gaugeline.streaming.events import EVENTS, arrived, conform, is_update, is_valid_event, together
+from gaugeline.streaming.processor import LONG_AGO, Processor, Step
 from gaugeline.streaming.query import Checkpoint, StreamJob
+from gaugeline.streaming.slices import slice_cuts, slices_in, write_slices
+
+logger = logging.getLogger(__name__)
 
 SETUP = "setup.json"
-SEED = "seed"
+
+
+class Progress(NamedTuple):
+    """What a version of the state covers: all micro-batches before ``batch``, and that one's first ``steps``."""
+
+    batch: int = -1
+    steps: int = 0
+    clock: int = LONG_AGO
+
+
+class Taken(NamedTuple):
+    """A step as its publisher sees it. ``number`` stays the same if it is redone. ``invalid`` is None for no rows."""
+
+    number: int
+    events: DataFrame
+    invalid: DataFrame | None
+    output: DataFrame
+
+
+Publisher = Callable[[Taken], object]
+Decoder = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class JobState:
     """A processor's state in a checkpoint.
 
-    What the job was set up with is kept in the checkpoint too: its layout, any cutover, and a copy of
-    the state that it starts from, the *seed*, which covers arrivals up to ``seed_last_arrival``. A restart
-    needs only the folder, and can't lose state by being given other arguments.
+    A micro-batch takes all that is new in all queues, so none runs ahead of another. A large one is then worked off
+    in *steps* of bounded size, which follow the order of events; where they end changes no result. Each step publishes
+    its output and then commits the rows of state that it changed, together with its ``Progress``.
+
+    The checkpoint also keeps what the job was set up with, so that a restart can't lose state by other arguments:
+    the number of shuffle partitions (by default the session's), whether messages are ``stamped`` with the
+    clock instead of bringing their arrival, and any ``cutover``, before which it takes no input.
     """
 
-    processor: BucketProcessor
+    processor: Processor
     checkpoint: Checkpoint
-    layout: StateLayout
+    parallelism: int | None = None
+    stamped: bool = False
     cutover: datetime | None = None
-    seed_last_arrival: datetime | None = None
 
     @classmethod
-    def open(
-        cls, processor: BucketProcessor, folder: Folder, layout: StateLayout, seed: DataFrame | None = None
-    ) -> JobState:
-        """The state in ``folder``, or if there is none, new state with ``layout`` and any rows of ``seed``."""
+    def open(cls, processor: Processor, folder: Folder, seed: DataFrame | None = None, **setup) -> JobState:
+        """The state in ``folder``, or if there is none, new state with this ``setup`` and any rows of ``seed``."""
         if (folder / SETUP).exists():
             return cls.existing(processor, folder)
-        return cls(processor, Checkpoint(folder), layout)._set_up(seed)
+        return cls(processor, Checkpoint(folder), **setup)._set_up(seed, Progress(), {})
 
     @classmethod
-    def existing(cls, processor: BucketProcessor, folder: Folder) -> JobState:
+    def existing(cls, processor: Processor, folder: Folder) -> JobState:
         if not (folder / SETUP).exists():
             raise FileNotFoundError(f"no checkpoint in {folder.path}")
         setup = folder.read_json(SETUP)
         if setup["processor"] != processor.name:
             raise ValueError(f"{folder.path} holds the state of {setup['processor']}, not of {processor.name}")
-        times = (setup[name] and datetime.fromisoformat(setup[name]) for name in ("cutover", "seed_last_arrival"))
-        return cls(processor, Checkpoint(folder), StateLayout(**setup["layout"]), *times)
+        cutover = setup["cutover"] and datetime.fromisoformat(setup["cutover"])
+        return cls(processor, Checkpoint(folder), setup["parallelism"], setup["stamped"], cutover)
 
     @classmethod
     def resume(
-        cls, processor: Averager, folder: Folder, layout: StateLayout, savepoint: Savepoint, cutover: datetime
+        cls, processor: Averager, folder: Folder, savepoint: Savepoint, cutover: datetime | None = None, **setup
     ) -> JobState:
-        """A new checkpoint that starts from ``savepoint`` and takes only input arriving from ``cutover`` on.
+        """A new checkpoint that starts from ``savepoint`` and takes no input that the savepoint covers.
 
-        A new checkpoint reads its queues from the beginning, so without a cutover every reading that
-        the savepoint covers would be averaged a second time.
+        A savepoint of a streaming job has the position that it had reached in each queue, and the new job goes on
+        from exactly there. Any other savepoint needs a ``cutover``: the first arrival that it does not cover.
         """
-        if cutover is None:
-            raise ValueError("resuming from a savepoint requires a cutover")
-        if savepoint.last_arrival is not None and cutover <= savepoint.last_arrival:
+        position = savepoint.position
+        if position.get("input"):
+            logger.info("Savepoint %s has recorded positions, which take the place of a cutover time", savepoint.id)
+            cutover = None
+        elif cutover is None:
+            raise ValueError(f"savepoint {savepoint.id} has no recorded positions, so resuming requires a cutover")
+        elif savepoint.last_arrival is not None and cutover <= savepoint.last_arrival:
             raise ValueError(f"the cutover must lie after {savepoint.last_arrival}, which the savepoint covers")
-        state = cls(processor, Checkpoint(folder), layout, cutover, savepoint.last_arrival)
-        return state._set_up(processor.from_entries(savepoint.entries()))
-
-    def from_cutover(self, rows: DataFrame) -> DataFrame:
-        return rows if self.cutover is None else rows.where(F.col("arrival") >= moment(self.cutover))
-
-    def process(self, **streams: DataFrame) -> DataFrame:
-        """The processor's output for the streams that ``event_stream`` takes."""
-        events = event_stream(**{name: self.from_cutover(rows) for name, rows in streams.items()})
-        seed = read_queue(self._seed, self._seed_schema) if self._seed.exists() else None
-        return self.processor.apply(events, self.layout, seed)
-
-    def job(self, rows: DataFrame, sink: Sink) -> StreamJob:
-        return StreamJob(self.processor.name, rows, sink, self.checkpoint, parallelism=self.layout.parallelism)
-
-    def read(self, batch_id: int | None = None) -> DataFrame:
-        """The state after a committed batch, by default the last, as a table of the processor's ``state_columns``."""
-        spark, batch_id = self._seed.spark, self.checkpoint.last_batch() if batch_id is None else batch_id
-        if batch_id is not None:
-            columns = self._buckets(batch_id).where(F.col("bucket") >= 0).select("states.*")
-            return columns.select(F.inline(F.arrays_zip(*columns.columns)))
-        if self._seed.exists():
-            return spark.read.schema(self._seed_schema).parquet(self._seed.path)
-        return with_blanks(spark.range(0), self.processor.state_columns)
-
-    def entries(self, batch_id: int | None = None) -> DataFrame:
+        state = cls(processor, Checkpoint(folder), cutover=cutover, **setup)
+        progress = Progress(**position.get("progress", {}))
+        return state._set_up(processor.from_entries(savepoint.entries()), progress, position.get("input", {}))
+
+    def job(self, publish: Publisher, decode: Decoder = lambda rows: rows, **streams: DataFrame) -> StreamJob:
+        """The job that runs the processor on ``streams``, whose rows ``decode`` turns into events step by step."""
+        rows = together(streams)
+        rows = rows if self.cutover is None else rows.where(F.col("arrival") >= moment(self.cutover))
+        settings = {
+            "spark.sql.shuffle.partitions": self.parallelism or rows.sparkSession.conf.get("spark.sql.shuffle.partitions"),
+            "spark.sql.adaptive.enabled": "true",
+            "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+        }
+
+        def take_in(batch: DataFrame, batch_id: int) -> bool:
+            with session_settings(batch.sparkSession, settings), scratch_folder(self.checkpoint.folder):
+                for number, step_rows in self._open_steps(batch, batch_id):
+                    with scratch_folder(self.checkpoint.folder):
+                        self._take_step(decode(step_rows), publish, batch_id, number)
+            return True
+
+        return StreamJob(self.processor.name, stamped_on_ingestion(rows) if self.stamped else rows, take_in, self.checkpoint)
+
+    def table(self, clock: int = LONG_AGO) -> KeyedTable:
+        """The state as it counts at that time. Its version is the number of the last step."""
+        processor, folder = self.processor, self.checkpoint.folder / "keyed-state"
+        return KeyedTable(folder, processor.state_schema, processor.key, alive=processor.is_alive(clock))
+
+    def progress(self, version: int) -> Progress:
+        return Progress(**self.table().notes(version)) if version >= 0 else Progress()
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The state after a committed step, by default the last."""
+        version = self.table().last_version() if version is None else version
+        return self.table(self.progress(version).clock).read(version)
+
+    def changes(self) -> DataFrame:
+        """The rows that each committed step stored, with its ``version`` and the ``clock`` at its end."""
+        changes, versions = self.table().changes(), range(self.table().last_version() + 1)
+        clocks = F.from_json(F.lit(json.dumps([self.progress(version).clock for version in versions])), "array<bigint>")
+        return changes.withColumn("clock", clocks[F.col("version")])
+
+    def entries(self, version: int | None = None) -> DataFrame:
         """An averager's committed state as savepoint entries."""
-        return self.processor.to_entries(self.read(batch_id))
+        return self.processor.to_entries(self.read(version))
 
     def take_savepoint(self, store: SavepointStore) -> Savepoint:
-        """Save an averager's last committed state and the input position it covers. The job can go on meanwhile."""
-        batch_id, last_arrival, position = self.checkpoint.last_batch(), self.seed_last_arrival, {}
-        if batch_id is not None:
-            position = {"batch": batch_id, "source_offsets": self.checkpoint.source_offsets(batch_id)}
-            arrived = self._buckets(batch_id).agg(F.max(F.nullif("last_arrival", F.lit(LONG_AGO)))).first()[0]
-            last_arrival = last_arrival if arrived is None else EPOCH + arrived * MICROSECOND
-        position["last_arrival"] = last_arrival and last_arrival.isoformat()
-        return store.write(self.entries(batch_id), f"checkpoint {self.checkpoint.folder.path}", position)
-
-    def _buckets(self, batch_id: int) -> DataFrame:
-        return self.checkpoint.read_state(batch_id).select("key.bucket", "value.groupState.*")
-
-    @property
-    def _seed(self) -> Folder:
-        return self.checkpoint.folder / SEED
-
-    @property
-    def _seed_schema(self) -> str:
-        return ", ".join(f"{name} {SQL_TYPES[type(blank)]}" for name, blank in self.processor.state_columns.items())
-
-    def _set_up(self, seed: DataFrame | None) -> JobState:
+        """Save an averager's last committed state and the input positions it covers. The job can go on meanwhile."""
+        version = self.table().last_version()
+        progress = self.progress(version)
+        position = {
+            "progress": progress._asdict(),
+            "input": self.checkpoint.position(progress.batch),
+            "last_arrival": (EPOCH + progress.clock * MICROSECOND).isoformat() if progress.clock > LONG_AGO else None,
+        }
+        return store.write(self.entries(version), f"checkpoint {self.checkpoint.folder.path}", position)
+
+    def _open_steps(self, batch: DataFrame, batch_id: int) -> Iterator[tuple[int, DataFrame]]:
+        """The steps of a micro-batch that the state does not cover yet."""
+        done = self.progress(self.table().last_version())
+        first = done.steps if done.batch == batch_id else 0
+        rows = numbered(batch, batch_id)
+        cuts = self.checkpoint.cuts(batch_id, lambda: slice_cuts(rows, EVENT_ORDER))
+        if first > len(cuts):
+            return
+        if not cuts:
+            yield 0, rows
+            return
+        staged = work_folder(rows.sparkSession, "steps")
+        write_slices(with_range_index(rows, "slice", EVENT_ORDER, cuts), staged)
+        for number, folder in slices_in(staged).items():
+            if number >= first:
+                yield number, rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+    def _take_step(self, rows: DataFrame, publish: Publisher, batch_id: int, number: int) -> None:
+        with ExitStack() as until_committed:
+
+            def cached(frame: DataFrame) -> DataFrame:
+                until_committed.callback(frame.unpersist)
+                return frame.persist()
+
+            rows = cached(conform(rows, EVENTS, *rows.columns).withColumn("valid", is_valid_event()))
+            valid, version = F.col("valid"), self.table().last_version() + 1
+            counts = map(F.count_if, (valid & is_reading(), valid & is_update(), ~valid))
+            readings, updates, invalid, latest = rows.agg(*counts, F.max(F.when(valid, arrived()))).first()
+            since = self.progress(version - 1).clock
+            now = since if latest is None else max(since, latest)
+
+            events = conform(rows.where(valid), EVENTS)
+            output, changes = self.processor.advance(Step(events, self.table(since), cached, since, now))
+            output = conform(output, self.processor.output_schema)
+            publish(Taken(version, events, rows.where(~valid) if invalid else None, output))
+            progress = Progress(batch_id, number + 1, now)
+            self.table(now).upsert(conform(changes, self.processor.state_schema), version, progress._asdict())
+        summary = f"{self.processor.name} step {version}: {readings} readings, {updates} updates, {invalid} invalid"
+        logger.log(logging.WARNING if invalid else logging.INFO, summary)
+
+    def _set_up(self, seed: DataFrame | None, progress: Progress, position: dict[str, str]) -> JobState:
         folder = self.checkpoint.folder
         if folder.names():
             raise FileExistsError(f"{folder.path} is in use, and new state needs a new checkpoint folder")
         if seed is not None:
-            with self._seed.staged() as staging:
-                with_blanks(seed, self.processor.state_columns).write.parquet(staging.path)
-        setup = {
-            "processor": self.processor.name,
-            "layout": asdict(self.layout),
-            "cutover": self.cutover and self.cutover.isoformat(),
-            "seed_last_arrival": self.seed_last_arrival and self.seed_last_arrival.isoformat(),
-        }
-        folder.write_json(SETUP, setup)
+            rows = conform(seed, self.processor.state_schema).repartitionByRange(*self.processor.key)
+            self.table().upsert(rows, 0, progress._asdict())
+        self.checkpoint.start_at(position)
+        cutover = self.cutover and self.cutover.isoformat()
+        setup = {"parallelism": self.parallelism, "stamped": self.stamped, "cutover": cutover}
+        folder.write_json(SETUP, {"processor": self.processor.name, **setup})
         return self

@@ -6,11 +6,20 @@ import subprocess
 import sys
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 
 from gaugeline import schemas
 from gaugeline.cli import main
-from tests.support import at, enqueue
+from gaugeline.operators.codec import from_published
+from gaugeline.plans.messages import sensor_batch_job
+from gaugeline.plans.savepoints import reannounce_sensors
+from gaugeline.session import session_settings
+from gaugeline.sources.folder import Folder
+from gaugeline.sources.inputs import Inputs
+from gaugeline.sources.savepoints import ExportedSavepoints, SavepointStore
+from tests.support import assert_same_rows, at, enqueue, rows_of, write_tables
 
 
 class Site:
@@ -34,9 +43,8 @@ class Site:
         return dict(line.split(": ") for line in self.capsys.readouterr().out.splitlines())
 
     def published(self, folder=None):
-        files = Path(folder or self.folders["output"]).rglob("part-*.json")
-        lines = [json.loads(line) for file in files for line in file.read_text().splitlines()]
-        return [line["message"] for line in sorted(lines, key=lambda line: line["seq"])]
+        lines = SparkSession.active().read.json(str(folder or self.folders["output"]), schema=schemas.PUBLISHED)
+        return [line.message.asDict() for line in lines.orderBy("seq").collect()]
 
 
 @pytest.fixture
@@ -58,8 +66,7 @@ def test_stream_save_clean_and_resume(spark, site):
     assert audited["missing_in_averager"] == "1"
     assert site.run("audit", savepoints, savepoint_id=audited["savepoint_id"]) == {}
 
-    cutover = f"{at(site.clock, hours=2).isoformat()}+02:00"
-    site.run("restore", savepoints, checkpoint_dir=checkpoint, savepoint_id=cleaned_id, cutover=cutover)
+    site.run("restore", savepoints, checkpoint_dir=checkpoint, savepoint_id=cleaned_id)
     site.read(wanted=999)
     site.announce("wanted", "retired")
     site.read(wanted=30, retired=300)
@@ -68,6 +75,58 @@ def test_stream_save_clean_and_resume(spark, site):
     assert spark.read.parquet(str(site.folders["quarantine"])).count() == 1
 
 
+@pytest.mark.parametrize(("batch_bytes", "fewest_steps"), [(10**9, 2), (25_000, 3), (10_000, 5)])
+def test_a_backlog_gives_the_rows_of_the_batch_job_at_any_batch_size(
+    spark, tmp_path, capsys, sample_dir, batch_bytes, fewest_steps
+):
+    site = Site(tmp_path, capsys)
+    for days in (range(1, 6), range(6, 12)):
+        for queue, table in (("readings", "reading_messages"), ("sensors", "sensor_messages")):
+            rows = [tuple(row.values()) for row in pq.read_table(f"{sample_dir}/{table}.parquet").to_pylist()]
+            for day in reversed(days):
+                enqueue(site.folders[queue], [row for row in rows if row[1].day == day], schemas.MESSAGES)
+        site.run("stream", "--drain", checkpoint_dir=tmp_path / "checkpoint", batch_bytes=batch_bytes, **site.folders)
+    published = spark.read.json(str(site.folders["output"]), schema=schemas.PUBLISHED)
+    expected = rows_of(sensor_batch_job(spark, sample_dir), *schemas.RESULT_COLUMNS)
+    assert_same_rows(rows_of(from_published(published), *schemas.RESULT_COLUMNS), expected)
+    assert published.select("batch").distinct().count() >= fewest_steps
+
+
+def test_a_stamped_job_is_restored_on_the_same_queues_and_told_its_sensors_again(site):
+    checkpoint, savepoints = site.root / "checkpoints" / "first", f"--savepoint-dir={site.root / 'savepoints'}"
+    site.run("stream", "--drain", "--stamp-arrival", checkpoint_dir=checkpoint, **site.folders)
+    saved_id = site.run("savepoint", savepoints, checkpoint_dir=checkpoint)["savepoint_id"]
+    cleaned = site.run("gc", savepoints, checkpoint_dir=checkpoint.parent, savepoint_id=saved_id, retire="retired")
+    checkpoint = cleaned["checkpoint_dir"]
+    site.read(wanted=30, retired=300)
+    site.run("restore", savepoints, "--stamp-arrival", checkpoint_dir=checkpoint, savepoint_id=cleaned["savepoint_id"])
+    site.run("reannounce", checkpoint_dir=checkpoint, sensors=site.folders["sensors"])
+    site.run("stream", "--drain", checkpoint_dir=checkpoint, **site.folders)
+    assert [message["value"] for message in site.published()] == [10, 100, 20]
+
+
+def test_no_wanted_reading_is_lost_after_cleaning_an_export_and_announcing_again(spark, tmp_path, capsys):
+    sensors, operators = ("wanted", "retired"), ("reading-filter", "reading-averager")
+    data_dir = write_tables(
+        tmp_path,
+        savepoints=[("old", at(days=-9))],
+        saved_averages=[("old", sensor, 10.0) for sensor in sensors],
+        saved_sensors=[("old", uid, sensor, (sensor, "Probe", True, "C")) for sensor in sensors for uid in operators],
+        retired_sensors=[("retired", None)],
+    )
+    site, store = Site(tmp_path, capsys), SavepointStore(Folder(spark, str(tmp_path / "store")))
+    ExportedSavepoints(Inputs(spark, data_dir)).copy_to(store)
+    savepoints = f"--savepoint-dir={store.folder.path}"
+    cleaned = site.run("gc", savepoints, checkpoint_dir=tmp_path, savepoint_id="old", retire="retired")
+    checkpoint, cutover = cleaned["checkpoint_dir"], f"{at(1, hours=2).isoformat()}+02:00"
+    site.run("restore", savepoints, checkpoint_dir=checkpoint, savepoint_id=cleaned["savepoint_id"], cutover=cutover)
+    reannounce_sensors(spark, data_dir, at(1), str(site.folders["sensors"]))
+    site.read(wanted=999)
+    site.read(wanted=30, retired=300)
+    site.run("stream", "--drain", checkpoint_dir=checkpoint, **site.folders)
+    assert [(message["id"], message["value"]) for message in site.published()] == [("wanted", 20)]
+
+
 def test_a_process_that_never_ran_a_stream_can_take_a_savepoint(spark, site):
     checkpoint, savepoints = site.root / "checkpoint", site.root / "savepoints"
     site.run("stream", "--drain", "--parallelism=1", checkpoint_dir=checkpoint, **site.folders)
@@ -99,21 +158,39 @@ def test_lines_of_text_count_in_the_order_of_their_files_and_within_them(tmp_pat
         os.utime(tmp_path / name, (second, second))
 
     site.run("stream", "--drain", queue_format="lines", checkpoint_dir=tmp_path / "checkpoint", **site.folders)
-    assert sorted(message["value"] for message in site.published()) == [10, 15, 27.5]
+    assert [message["value"] for message in site.published()] == [10, 15, 27.5]
     elsewhere = site.folders | {"output": tmp_path / "batch", "quarantine": tmp_path / "rejected"}
     report = site.run("backfill", queue_format="lines", **elsewhere)
     assert site.published(report["output"]) == site.published()
-    assert [row.payload for row in spark.read.parquet(report["quarantine"]).collect()] == ["junk"]
+    for quarantine in (str(site.folders["quarantine"]), report["quarantine"]):
+        rejected = spark.read.parquet(quarantine).orderBy("seq")
+        assert rows_of(rejected, "payload", "reason") == [("", "empty"), ("junk", "malformed")]
+
+
+def test_lines_in_files_of_equal_time_are_numbered_by_path_and_line(tmp_path, spark, capsys):
+    site = Site(tmp_path, capsys)
+    line = '{{"id": "s", "timestamp": {}, "value": 1}}\n'.format
+    files = {f"readings/{file}": "".join(line(20 * file + place) for place in range(20)) for file in range(6)}
+    announcement = ("sensors/0", '{"id": "s", "name": "Probe", "enabled": true, "unit": "C"}')
+    for delivery in ([announcement, *list(files.items())[:5]], list(files.items())[5:]):
+        for name, text in delivery:
+            (tmp_path / name).parent.mkdir(exist_ok=True)
+            (tmp_path / name).write_text(text)
+            os.utime(tmp_path / name, (1_740_000_000, 1_740_000_000))
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 300}):
+            site.run("stream", "--drain", queue_format="lines", checkpoint_dir=tmp_path / "checkpoint", **site.folders)
+    assert [message["timestamp"] for message in site.published()] == list(range(120))
+    assert spark.read.json(str(site.folders["output"])).select("seq").distinct().count() == 120
 
 
 def test_a_second_backfill_replaces_the_first(spark, site):
     site.run("backfill", **site.folders)
-    report = site.run("backfill", **site.folders)
-    assert [json.dumps(message) for message in site.published(report["output"])] == [
+    site.run("backfill", **site.folders)
+    assert [json.dumps(message) for message in site.published()] == [
         '{"id": "wanted", "timestamp": 1, "value": 10.0, "unit": "C", "name": "Probe"}',
         '{"id": "retired", "timestamp": 1, "value": 100.0, "unit": "C", "name": "Probe"}',
     ]
-    assert spark.read.parquet(report["quarantine"]).count() == 1
+    assert spark.read.parquet(str(site.folders["quarantine"])).count() == 1
 
 
 def test_a_ready_made_job_runs_by_name(spark, site, awkward_dir):

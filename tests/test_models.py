@@ -8,9 +8,17 @@ from statistics import median
 import numpy as np
 import pytest
 
+from gaugeline.models import forecast, retirement
+from gaugeline.models.anomalies import AnomalyScorer
+from gaugeline.operators.skew import SEGMENT_ROWS_SETTING
 from gaugeline.plans import learning, readings, savepoints
 from gaugeline.plans.learning import END_OF_HISTORY
+from gaugeline.session import session_settings
 from gaugeline.sources.inputs import Inputs
+from gaugeline.sources.output import OutputLog
+from gaugeline.streaming.jobs import typed_job
+from gaugeline.streaming.slices import BATCH_BYTES_SETTING
+from gaugeline.streaming.state import JobState
 from tests.support import Script, assert_same_rows, at, epoch_ms, rows_of, write_tables
 
 CUTOVER = at(days=3)
@@ -71,6 +79,50 @@ def test_each_kind_of_fault_is_told_apart(spark, tmp_path):
     assert found["drifting", "drift"] >= 12 and found["stuck", "stuck"] >= 18
 
 
+def test_every_accepted_reading_gets_a_row_even_without_a_usable_history(spark, tmp_path):
+    script = Script()
+    for sensor, values in {"flat": [5] * 20, "short": [1, 2], "converted": range(20), "off": [1], "silent": []}.items():
+        script.update(sensor, enabled=sensor != "off").read(*values, sensor=sensor)
+    script.update("new", when=CUTOVER).update("converted", unit="F").read(1, *[7] * 6, sensor="new")
+    for sensor in ("flat", "short", "converted", "off", "silent", "stranger"):
+        script.read(5, sensor=sensor)
+    tables = write_tables(tmp_path, reading_log=script.readings, sensor_log=script.updates)
+
+    scores = sorted(learning.reading_anomaly_scores(spark, tables, CUTOVER).collect())
+    accepted = sorted(row.seq for row in readings.gate_enabled(spark, tables).collect() if row.arrival >= CUTOVER)
+    assert [row.seq for row in scores] == accepted
+    reasons = {"flat": "flat_history", "short": "short_history", "converted": "other_unit"}
+    assert all(row.unscored == reasons.get(row.sensor_id, "no_history") and row.z_score is None for row in scores)
+    assert [row.fault for row in scores[:7]] == [None] * 6 + ["stuck"]
+
+
+def test_saved_profiles_give_the_same_scores_in_steps_and_segments(spark, tmp_path, folder):
+    tables, model_dir = cycling_fleet(tmp_path, FAULTS), (folder / "model").path
+    expected = rows_of(learning.reading_anomaly_scores(spark, tables, CUTOVER, model_dir))
+    state = JobState.open(AnomalyScorer(), folder / "checkpoint", spark.read.parquet(model_dir), cutover=CUTOVER)
+    inputs, output = Inputs(spark, tables), OutputLog(folder / "scores", AnomalyScorer.output_schema)
+    with session_settings(spark, {SEGMENT_ROWS_SETTING: 2, BATCH_BYTES_SETTING: 10_000}):
+        typed_job(state, output, readings=inputs.stream("reading_log"), updates=inputs.stream("sensor_log")).drain()
+    assert state.table().last_version() > 1
+    assert_same_rows(rows_of(output.read().drop("run_no")), expected, tolerance=1e-12)
+
+
+def test_saved_cycles_give_the_same_forecasts(spark, tmp_path):
+    tables, model_dir = cycling_fleet(tmp_path, FAULTS), str(tmp_path / "model")
+    expected = rows_of(learning.forecast_next_reading(spark, tables, CUTOVER, model_dir), "seq", "predicted")
+    forecasts = forecast.predict(Inputs(spark, tables).readings(), spark.read.parquet(model_dir))
+    assert set(expected) < set(rows_of(forecasts, "seq", "predicted"))
+
+
+def test_a_saved_retirement_model_replaces_the_one_before_and_scores_another_fleet(spark, data_root, folder):
+    retirement.RetirementModel({}).save(folder)
+    learning.predict_retirement(spark, str(data_root / "sf0.1"), folder.path)
+    inputs = Inputs(spark, str(data_root / "sf0.01"))
+    sensors = retirement.labelled_sensors(inputs.table("reading_log"), inputs.table("sensor_log"), inputs.deny_list())
+    scored = sensors.withColumn("score", retirement.RetirementModel.load(folder).likelihood())
+    assert area_under_curve(scored.collect()) >= 0.7
+
+
 def test_retirement_scores_rank_held_out_sensors(spark, data_root):
     assert area_under_curve(learning.predict_retirement(spark, str(data_root / "sf0.1")).collect()) >= 0.7
 

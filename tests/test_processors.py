@@ -1,38 +1,56 @@
-"""Each processor equals a plain loop over the events, wherever micro-batches happen to end."""
+"""Each processor equals a plain loop over the events, wherever steps end and however hot sensors are split."""
 
+import math
 from collections import defaultdict, namedtuple
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
-from itertools import pairwise
+from itertools import accumulate
+from random import Random
 
-import pandas as pd
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from gaugeline import schemas
+from gaugeline.functions.clock import from_epoch_micros
+from gaugeline.operators.skew import SEGMENT_ROWS_SETTING
 from gaugeline.schemas import LISTING, READING, UPDATE
+from gaugeline.session import session_settings
+from gaugeline.sources.folder import Folder
+from gaugeline.sources.output import OutputLog
+from gaugeline.sources.queues import read_queue
+from gaugeline.streaming import jobs
 from gaugeline.streaming.alerts import SilenceAlerts, SpikeAlerts
 from gaugeline.streaming.averagers import Averager, ExpiringAverager, PerUnitAverager
-from gaugeline.streaming.events import BLANK_EVENT
-from gaugeline.streaming.frames import from_arrays, in_pages, to_arrays
+from gaugeline.streaming.events import EVENTS, KINDS
 from gaugeline.streaming.gate import Gate
+from gaugeline.streaming.holding import HoldingAverager
 from gaugeline.streaming.redeliveries import RedeliveryFilter
-from tests.support import assert_same_rows
+from gaugeline.streaming.slices import BATCH_BYTES_SETTING
+from gaugeline.streaming.state import JobState
+from tests.support import assert_same_rows, at, enqueue, rows_of
 
-Event = namedtuple("Event", BLANK_EVENT, defaults=BLANK_EVENT.values())
+Event = namedtuple(
+    "Event", "kind seq arrived sensor_id timestamp_ms raw_value sensor_name enabled unit", defaults=[None] * 5
+)
 LIMIT = 4
 SPAN = timedelta(microseconds=LIMIT)
 
 
 def random_events(chance, kinds):
+    """Many quiet sensors, and three busy ones that send in bursts."""
     events = []
-    for seq in range(chance.randint(1, 60)):
+    for seq in range(2_400):
         kind = chance.choice(kinds)
         content = {
             READING: {"timestamp_ms": chance.choice((1, 2**62 + 1)), "raw_value": chance.choice((0.0, -0.0, 0.1, 9e9))},
             UPDATE: {"enabled": chance.random() < 0.8, "unit": chance.choice(("C", "")), "sensor_name": f"n{seq}"},
             LISTING: {},
         }
-        events.append(Event(chance.choice(("", "a", "a\x00")), chance.randint(-5, 30), kind, seq, **content[kind]))
+        if seq % 4:
+            arrived, sensor = chance.randint(-5, 30), str(chance.randrange(150))
+        else:
+            arrived, sensor = chance.choice((-5, 0, 1, 5, 10, 20)) + 3 * (kind == UPDATE), chance.choice(("", "a", "a\0"))
+        events.append(Event(kind, seq, arrived, sensor, **content[kind]))
     return sorted(events, key=lambda event: (event.arrived, event.kind, event.seq))
 
 
@@ -87,6 +105,16 @@ def expiring_average(events):
         yield reading.seq, sensor, fold(averages, sensor, reading.raw_value), fresh
 
 
+def holding_average(events):
+    averages, firsts = {}, {event.sensor_id: event for event in reversed(events) if event.kind == UPDATE}
+    for reading, in_force, _ in with_settings(events):
+        update = in_force or firsts.get(reading.sensor_id)
+        if update and update.enabled and update.arrived <= reading.arrived + LIMIT:
+            level = fold(averages, reading.sensor_id, reading.raw_value)
+            settings = update.unit, update.sensor_name
+            yield reading.seq, reading.sensor_id, reading.timestamp_ms, level, *settings, in_force is None
+
+
 def silences(events):
     readings = [reading for reading, _, _ in accepted(events)]
     for place, reading in enumerate(readings):
@@ -94,7 +122,7 @@ def silences(events):
         by_then = [event for event in events if event.sensor_id == reading.sensor_id and event.arrived <= due]
         is_enabled = [event.enabled for event in by_then if event.kind == UPDATE][-1]
         if is_enabled and due < events[-1].arrived and not set(by_then) & set(readings[place + 1 :]):
-            yield reading.sensor_id, reading.seq, due
+            yield reading.sensor_id, reading.seq, at(microseconds=due)
 
 
 def spikes(events):
@@ -115,13 +143,27 @@ def first_deliveries(events):
     for reading in events:
         key = reading.sensor_id, reading.timestamp_ms, reading.raw_value
         if key not in last_seen or reading.arrived > last_seen[key] + LIMIT:
-            yield reading.seq, reading.arrived, *key
+            yield reading.seq, at(microseconds=reading.arrived), *key
         last_seen[key] = reading.arrived
 
 
 LOGS = (UPDATE, READING, READING, READING)
 
 
+def run_in_steps(folder, processor, events, segment_rows):
+    streams = {}
+    for name, kind in KINDS.items():
+        rows = [event._replace(arrived=at(microseconds=event.arrived)) for event in events if event.kind == kind]
+        enqueue((folder / "queues" / name).path, rows, EVENTS)
+        streams[name] = read_queue(folder / "queues" / name, EVENTS)
+    state, output = JobState.open(processor, folder / "state"), OutputLog(folder / "output", processor.output_schema)
+    settings = {BATCH_BYTES_SETTING: (folder / "queues").size() // 3, SEGMENT_ROWS_SETTING: segment_rows}
+    with session_settings(folder.spark, settings):
+        jobs.typed_job(state, output, **streams).drain()
+    assert state.table().last_version() >= 2
+    return rows_of(output.read().drop("run_no")), rows_of(state.read())
+
+
 @pytest.mark.parametrize(
     ("processor", "loop", "kinds"),
     [
@@ -129,26 +171,46 @@ LOGS = (UPDATE, READING, READING, READING)
         (Averager(), average, (*LOGS, *LOGS, LISTING)),
         (PerUnitAverager(), average_per_unit, LOGS),
         (ExpiringAverager(SPAN), expiring_average, LOGS),
+        (HoldingAverager(SPAN), holding_average, LOGS),
         (SilenceAlerts(SPAN), silences, LOGS),
         (SpikeAlerts(factor=1.5, warm_up=3), spikes, LOGS),
         (RedeliveryFilter(SPAN), first_deliveries, (READING,)),
     ],
 )
-@settings(max_examples=60, deadline=None, database=None)
-@given(chance=st.randoms(use_true_random=True))
-def test_a_processor_equals_its_loop(processor, loop, kinds, chance):
-    events, stored, output = random_events(chance, kinds), (), []
-    for start, end in pairwise(sorted({0, len(events), *chance.choices(range(len(events)), k=3)})):
-        batch = pd.DataFrame(chance.sample(events[start:end], end - start))
-        states, rows = processor.take_in(from_arrays(stored, processor.state_columns), batch, events[end - 1].arrived)
-        stored = to_arrays(states, processor.state_columns)
-        output += rows.itertuples(index=False, name=None)
-    assert_same_rows(output, loop(events))
-
-
-def test_pages_of_output_hold_fewer_rows_where_texts_are_long():
-    def page_sizes(name):
-        pages = in_pages(pd.DataFrame({"seq": range(6), "sensor_name": [name, None] * 3}), page_bytes=100)
-        return [len(page) for page in pages.seq]
-
-    assert (page_sizes("Probe"), page_sizes("x" * 5_000)) == ([5, 1], [1] * 6)
+def test_a_processor_equals_its_loop(spark, tmp_path, processor, loop, kinds):
+    events = random_events(Random(7), kinds)
+
+    def run(segment_rows):
+        return run_in_steps(Folder(spark.newSession(), f"{tmp_path}/{segment_rows}"), processor, events, segment_rows)
+
+    with ThreadPoolExecutor() as pool:
+        (whole, whole_state), (split, split_state) = pool.map(run, (10_000, 10))
+    assert whole
+    assert_same_rows(whole, loop(events))
+    assert_same_rows(split, whole)
+    assert_same_rows(split_state, whole_state)
+
+
+def test_at_default_settings_a_hot_sensor_is_spread_and_averaged_exactly(spark, folder):
+    odd_values = {5: -9999.0, 123_456: 3.4e38, 250_001: 65535.0, 600_000: 1.7e308, 600_001: 1.7e308}
+    value = F.coalesce(*(F.when(F.col("id") == seq, odd) for seq, odd in odd_values.items()), F.sin("id"))
+    readings = spark.range(700_000).select(
+        F.col("id").alias("seq"),
+        from_epoch_micros(F.lit(0)).alias("arrival"),
+        F.lit("hot").alias("sensor_id"),
+        F.xxhash64("id").alias("timestamp_ms"),
+        value.alias("raw_value"),
+    )
+    readings.write.parquet((folder / "readings").path)
+    enqueue((folder / "updates").path, [(1, at(days=-30_000), "hot", "Probe", True, "C")], schemas.UPDATES)
+    state, published = JobState.open(Averager(), folder / "state"), []
+    state.job(
+        lambda step: published.append(step.output.select("seq", "average", F.spark_partition_id()).toArrow()),
+        readings=read_queue(folder / "readings", schemas.READINGS),
+        updates=read_queue(folder / "updates", schemas.UPDATES),
+    ).drain()
+
+    (output,), values = published, readings.toArrow()["raw_value"].to_numpy().tolist()
+    assert output.sort_by("seq")["average"].to_numpy().tolist() == list(accumulate(values, lambda a, b: (b + a) / 2))
+    assert rows_of(state.entries().where("kind = 'average'"), "average") == [(math.inf,)]
+    assert max(output[2].value_counts().field("counts").to_pylist()) < 0.4 * len(values)

@@ -8,11 +8,11 @@ import pytest
 from gaugeline.operators.skew import SEGMENT_ROWS_SETTING
 from gaugeline.plans.catalog import JOBS
 from gaugeline.session import session_settings
-from gaugeline.streaming.traffic import BATCH_ROWS_SETTING
+from gaugeline.streaming.slices import BATCH_BYTES_SETTING
 from tests.support import assert_same_rows, duckdb_over, rows_of
 
-# With these limits the awkward fleet takes the routes of a large one: segments, lanes and several micro-batches.
-SETTINGS = {"sample_dir": {}, "awkward_dir": {SEGMENT_ROWS_SETTING: 30, BATCH_ROWS_SETTING: 450}}
+# With these limits the awkward fleet takes the routes of a large one: segments, and backlogs of several steps.
+SETTINGS = {"sample_dir": {}, "awkward_dir": {SEGMENT_ROWS_SETTING: 30, BATCH_BYTES_SETTING: 16_000}}
 
 
 def definition_of(name):

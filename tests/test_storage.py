@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from gaugeline.session import SHARED_FOLDER_SETTING, work_folder
+from gaugeline.session import SHARED_FOLDER_SETTING, materialize, scratch_folder, work_folder
 from gaugeline.sources.output import OutputLog
 from gaugeline.sources.tables import KeyedTable, ReplacedTable
 from tests.support import frame, rows_of
@@ -20,24 +20,36 @@ def test_a_rerun_replaces_a_table_and_a_failed_one_leaves_it_alone(spark, folder
     table.replace(spark.range(1))
     with pytest.raises(PySparkException, match="disk full"):
         table.replace(spark.range(9).where(F.assert_true(F.col("id") < 8, "disk full").isNull()))
-    assert rows_of(table.read()) == [(0,)]
+    assert rows_of(table.read()) == rows_of(spark.read.parquet(folder.path), "id") == [(0,)]
 
 
-def test_upserts_keep_the_newest_row_of_each_key_through_snapshots(spark, folder):
-    table = KeyedTable(folder, PAIRS, ["key"], snapshot_interval=2)
+def test_upserts_keep_the_newest_row_of_each_key_through_merges(spark, folder):
+    table = KeyedTable(folder, PAIRS, ["key"], max_layers=2)
     assert table.read().isEmpty()
     for version, key in enumerate("abaca"):
-        assert table.upsert(frame(spark, [(key, version)], PAIRS), version)
+        assert table.upsert(frame(spark, [(key, version)], PAIRS), version, {"key": key})
     assert not table.upsert(frame(spark, [("b", 99)], PAIRS), 4)
     assert sorted(rows_of(table.read())) == [("a", 4), ("b", 1), ("c", 3)]
-    assert any(name.endswith("-snapshot") for name in folder.names())
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 2
+    assert (sorted(rows_of(table.read(2))), table.notes(2)) == ([("a", 2), ("b", 1)], {"key": "a"})
+    assert sorted(rows_of(table.changes(), "version", "key")) == list(enumerate("abaca"))
 
 
-def test_small_changes_do_not_rewrite_a_large_table(spark, folder):
-    table = KeyedTable(folder, "id bigint", ["id"], snapshot_interval=2)
-    for version, size in enumerate((100_000, 1, 1, 1, 1)):
-        table.upsert(spark.range(size), version)
-    assert not any(name.endswith("-snapshot") for name in folder.names())
+def test_small_changes_and_deletions_do_not_rewrite_a_large_table(spark, folder):
+    table = KeyedTable(folder, "id bigint, kept boolean", ["id"], max_layers=2, alive=F.col("kept"))
+    table.upsert(spark.range(100_000).withColumn("kept", F.lit(True)), 0)
+    size = folder.size()
+    for version in range(1, 5):
+        table.upsert(spark.range(version, version + 1).withColumn("kept", F.lit(False)), version)
+    assert folder.size() < 1.1 * size
+    assert [table.rows_of(spark.range(keys)).count() for keys in (10, 1_000)] == [6, 996]
+
+
+def test_a_scratch_folder_takes_the_working_data_of_its_block_with_it(spark, folder, tmp_path):
+    folder.write_text("mine", "stays")
+    with scratch_folder(folder):
+        assert materialize(spark.range(3), "numbers").count() == 3 and list(tmp_path.glob("*/numbers-*"))
+    assert [path.name for path in tmp_path.glob("[!.]*")] == ["mine"]
 
 
 def test_jobs_share_an_output_log_and_can_be_withdrawn(spark, folder):
@@ -46,8 +58,8 @@ def test_jobs_share_an_output_log_and_can_be_withdrawn(spark, folder):
         assert log.begin_run(job)(frame(spark, [(job, 0)], PAIRS), 0) == is_new
     assert sorted(rows_of(log.read(), "key", "run_no")) == [("first", 1), ("second", 3)]
     log.withdraw("second", "a mistake")
-    assert rows_of(log.read(), "key") == [("first",)]
-    assert rows_of(log.read_job("second"), "key") == [("second",)]
+    assert rows_of(log.read(), "key") == rows_of(spark.read.parquet(folder.path), "key") == [("first",)]
+    assert rows_of(log.withdrawn().read(), "key") == [("second",)]
 
 
 def test_a_cluster_works_in_its_shared_folder_and_nowhere_else():

@@ -4,22 +4,23 @@ import math
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from gaugeline import schemas
 from gaugeline.schemas import AVERAGE, AVERAGER_CONFIG, FILTER_CONFIG
+from gaugeline.session import session_settings
 from gaugeline.sources.output import OutputLog
 from gaugeline.sources.savepoints import SavepointStore
 from gaugeline.streaming import jobs
 from gaugeline.streaming.alerts import SilenceAlerts
 from gaugeline.streaming.averagers import Averager, ExpiringAverager, PerUnitAverager
 from gaugeline.streaming.gate import Gate
-from gaugeline.streaming.holding import PAGES_VARIABLE, HoldingAverager
-from gaugeline.streaming.layout import StateLayout
+from gaugeline.streaming.holding import HoldingAverager
 from gaugeline.streaming.redeliveries import RedeliveryFilter
+from gaugeline.streaming.slices import BATCH_BYTES_SETTING
 from gaugeline.streaming.state import JobState
 from tests.support import Queues, assert_same_rows, at, fingerprint, frame, in_seq_order, rows_of, run_failing_once
 
-LAYOUT = StateLayout(parallelism=2, buckets=16)
 HOUR = timedelta(hours=1)
 
 
@@ -29,7 +30,7 @@ class Installation:
     def __init__(self, folder, processor):
         self.queues = Queues(folder / "queues")
         self.script = self.queues.script
-        self.state = JobState.open(processor, folder / "checkpoint", LAYOUT)
+        self.state = JobState.open(processor, folder / "checkpoint")
         self.output = OutputLog(folder / "output", processor.output_schema)
 
     def job(self):
@@ -60,17 +61,62 @@ def test_a_savepoint_records_its_position_and_leaves_the_checkpoint_usable(folde
     site.script.update().read(10, 20)
     site.run()
     savepoint = store.load(site.state.take_savepoint(store).id)
-    assert (savepoint.last_arrival, savepoint.position["batch"]) == (at(3), 0)
+    assert (savepoint.last_arrival, savepoint.position["progress"]["batch"]) == (at(3), 0)
     saved = dict(rows_of(savepoint.entries(), "kind", "average"))
     assert saved == {AVERAGE: 15, FILTER_CONFIG: None, AVERAGER_CONFIG: None}
 
     site.script.read(40)
     assert in_seq_order(site.run(), "average") == [10, 15, 27.5]
 
-    site.state = JobState.resume(Averager(), folder / "resumed", StateLayout(3, 5), savepoint, cutover=at(4))
+    site.state = JobState.resume(Averager(), folder / "resumed", savepoint, parallelism=3)
     assert rows_of(site.run().where("run_no = 3"), "average") == [(27.5,)]
 
 
+def test_a_resume_takes_the_readings_of_a_queue_that_lagged_at_the_savepoint(folder, store):
+    site = Installation(folder, Averager())
+    site.script.update().read(10)
+    site.run()
+    site.script.update("other", when=at(hours=1))
+    site.run()
+    savepoint = site.state.take_savepoint(store)
+    site.script.read(20, when=at(3)).read(40, when=at(hours=2))
+    site.state = JobState.resume(Averager(), folder / "resumed", savepoint)
+    site.state = JobState.resume(Averager(), folder / "resumed again", site.state.take_savepoint(store))
+    assert in_seq_order(site.run(), "average") == [10, 15, 27.5]
+
+
+@pytest.mark.parametrize("by_savepoint", [False, True])
+def test_a_backlog_that_fails_half_way_is_taken_up_at_the_step_that_failed(spark, folder, store, by_savepoint):
+    site = Installation(folder, Averager())
+    site.script.update().read(10, 20, 40, 0.5)
+    publish = site.output.begin_run(site.state.checkpoint.job_id())
+
+    def fail_at_the_third_step(step):
+        # A restart must cope even with a step that was published but not committed.
+        if step.number < 2 or not by_savepoint:
+            publish(step.output, step.number)
+        assert step.number < 2, "power cut"
+
+    with session_settings(spark, {BATCH_BYTES_SETTING: 1}), pytest.raises(StreamingQueryException, match="power cut"):
+        site.state.job(fail_at_the_third_step, **site.queues.streams()).drain()
+    assert rows_of(site.state.read(), "average") == [(10,)]
+    if by_savepoint:
+        site.state = JobState.resume(Averager(), folder / "resumed", site.state.take_savepoint(store))
+    assert in_seq_order(site.run(), "average") == [10, 15, 27.5, 14]
+
+
+def test_what_a_step_adds_to_the_checkpoint_follows_the_sensors_it_touches(spark, folder):
+    settings = "named_struct('sensor_name', md5(string(id)), 'enabled', true, 'unit', 'C')"
+    copies = [f"{settings} AS {kind}" for kind in (FILTER_CONFIG, AVERAGER_CONFIG)]
+    fleet = spark.range(400_000).selectExpr("string(id) AS sensor_id", "double(id) AS average", *copies)
+    before = JobState.open(Averager(), folder / "checkpoint", fleet).checkpoint.folder.size()
+    site, sensors = Installation(folder, Averager()), range(0, 400_000, 10_000)
+    for sensor in sensors:
+        site.script.read(0, sensor=str(sensor))
+    assert in_seq_order(site.run(), "average") == [sensor / 2 for sensor in sensors]
+    assert site.state.checkpoint.folder.size() - before < 50_000 < before / 100
+
+
 def test_a_resumed_job_follows_both_copies_and_keeps_silent_sensors_as_they_were(spark, folder, store):
     entries = [
         (FILTER_CONFIG, "s", "ignored", True, "ignored", None),
@@ -82,7 +128,7 @@ def test_a_resumed_job_follows_both_copies_and_keeps_silent_sensors_as_they_were
     ]
     savepoint = store.write(frame(spark, entries, schemas.ENTRIES), "test", {})
     before, site = fingerprint(savepoint.folder.path), Installation(folder, Averager())
-    site.state = JobState.resume(Averager(), folder / "resumed", LAYOUT, savepoint, at(0))
+    site.state = JobState.resume(Averager(), folder / "resumed", savepoint, at(0))
     assert_same_rows(rows_of(site.state.entries()), entries)
 
     site.script.read(1).read(2, sensor="filter only").read(3, sensor="averager only")
@@ -95,17 +141,17 @@ def test_resuming_refuses_whatever_would_count_input_twice(spark, folder, store)
     savepoint = store.write(frame(spark, [], schemas.ENTRIES), "test", {"last_arrival": at(5).isoformat()})
     for cutover in (None, at(5)):
         with pytest.raises(ValueError, match="cutover"):
-            JobState.resume(Averager(), folder / "new", LAYOUT, savepoint, cutover)
-    JobState.open(Averager(), folder / "used", LAYOUT)
+            JobState.resume(Averager(), folder / "new", savepoint, cutover)
+    JobState.open(Averager(), folder / "used")
     with pytest.raises(FileExistsError):
-        JobState.resume(Averager(), folder / "used", LAYOUT, savepoint, at(6))
+        JobState.resume(Averager(), folder / "used", savepoint, at(6))
 
 
-def test_a_checkpoint_keeps_its_layout_and_refuses_another_processor(folder):
-    JobState.open(Averager(), folder / "checkpoint", LAYOUT)
-    assert JobState.open(Averager(), folder / "checkpoint", StateLayout(7, 7)).layout.buckets == LAYOUT.buckets
+def test_a_checkpoint_keeps_its_setup_and_refuses_another_processor(folder):
+    JobState.open(Averager(), folder / "checkpoint", parallelism=2)
+    assert JobState.open(Averager(), folder / "checkpoint", parallelism=7).parallelism == 2
     with pytest.raises(ValueError, match="reading-averager"):
-        JobState.open(Gate(), folder / "checkpoint", LAYOUT)
+        JobState.open(Gate(), folder / "checkpoint")
 
 
 def test_saved_averages_per_unit_keep_both_key_fields(folder, store):
@@ -120,8 +166,8 @@ def test_the_average_of_a_sensor_that_never_reports_again_leaves_the_state(folde
     site = Installation(folder, ExpiringAverager(HOUR))
     site.script.update().update("other").read(10).wait(hours=2).read(5, sensor="other")
     site.run()
-    states = rows_of(site.state.read(), "sensor_id", "known", "has_average")
-    assert sorted(states) == [("other", True, True), ("s", True, False)]
+    states = rows_of(site.state.read(), "sensor_id", f"{FILTER_CONFIG}.enabled", "average")
+    assert sorted(states) == [("other", True, 5), ("s", True, None)]
 
 
 def test_a_reading_behind_the_latest_arrival_is_not_discarded(folder):
@@ -150,11 +196,10 @@ def test_deliveries_are_remembered_over_a_restart_and_forgotten_after_their_hour
 
 
 def test_held_readings_survive_a_restart_and_go_once_their_time_is_over(folder):
-    site = Installation(folder, HoldingAverager(HOUR, page_rows=2))
+    site = Installation(folder, HoldingAverager(HOUR))
     site.script.read(99, 10, 20, 40).read(1, sensor="never announced")
     assert site.run().isEmpty()
     site.script.update(when=at(2, hours=1)).wait(hours=1).read(12.5)
     published = rows_of(site.run(), "seq", "average", "held")
     assert sorted(published) == [(2, 10, True), (3, 15, True), (4, 27.5, True), (6, 20, False)]
-    checkpoint = site.state.checkpoint
-    assert checkpoint.read_state(checkpoint.last_batch(), stateVarName=PAGES_VARIABLE).count() == 0
+    assert rows_of(site.state.read(), "sensor_id", "seq") == [("s", None)]

@@ -2,9 +2,13 @@
 
 from datetime import datetime, timedelta, timezone
 
+import pytest
+
 from gaugeline import schemas
-from gaugeline.operators.codec import READING_FORMAT
+from gaugeline.jobs import compaction
+from gaugeline.operators.codec import READING_FORMAT, SENSOR_FORMAT
 from gaugeline.plans import lifecycle, streams
+from gaugeline.sources.folder import Folder
 from gaugeline.sources.inputs import Inputs
 from gaugeline.sources.output import OutputLog
 from gaugeline.sources.queues import read_queue
@@ -13,13 +17,10 @@ from gaugeline.sources.tables import KeyedTable
 from gaugeline.streaming import jobs
 from gaugeline.streaming.averagers import Averager, DatedAverager
 from gaugeline.streaming.gate import Gate
-from gaugeline.streaming.layout import StateLayout
 from gaugeline.streaming.query import Checkpoint
 from gaugeline.streaming.state import JobState
 from tests.support import Queues, assert_same_rows, at, enqueue, epoch_ms, in_seq_order, rows_of, run_failing_once
 
-LAYOUT = StateLayout(parallelism=2, buckets=4)
-
 
 def test_results_and_quarantine_come_from_one_reading_of_the_queues(folder):
     # The payloads are made up, and the last is corrupted on purpose.
@@ -29,7 +30,7 @@ def test_results_and_quarantine_come_from_one_reading_of_the_queues(folder):
     output, quarantine = jobs.message_output(folder / "output"), jobs.quarantine_output(folder / "quarantine")
     queues = (read_queue(folder / name, schemas.MESSAGES) for name in ("readings", "sensors"))
 
-    query = jobs.message_job(JobState.open(Averager(), folder / "state", LAYOUT), output, quarantine, *queues).start()
+    query = jobs.message_job(JobState.open(Averager(), folder / "state"), output, quarantine, *queues).start()
     query.processAllAvailable()
     query.stop()
     assert sum(progress.numInputRows for progress in query.recentProgress) == 3
@@ -38,7 +39,7 @@ def test_results_and_quarantine_come_from_one_reading_of_the_queues(folder):
 
 
 def test_the_gate_writes_each_reading_once_to_one_of_two_outputs(folder):
-    queues, state = Queues(folder), JobState.open(Gate(), folder / "checkpoint", LAYOUT)
+    queues, state = Queues(folder), JobState.open(Gate(), folder / "checkpoint")
     accepted, set_aside = (OutputLog(folder / name, Gate.output_schema) for name in ("accepted", "set-aside"))
     queues.script.read(1).update().read(2, None).update(enabled=False).read(3)
     run_failing_once(lambda: jobs.gate_job(state, accepted, set_aside, **queues.streams()))
@@ -47,7 +48,7 @@ def test_the_gate_writes_each_reading_once_to_one_of_two_outputs(folder):
 
 
 def test_latest_results_stay_right_through_a_repeated_batch_and_a_new_checkpoint(folder):
-    queues, state = Queues(folder), JobState.open(DatedAverager(), folder / "checkpoint", LAYOUT)
+    queues, state = Queues(folder), JobState.open(DatedAverager(), folder / "checkpoint")
     table = KeyedTable(folder / "table", jobs.LATEST_RESULTS, ["sensor_id"])
     queues.script.update().read(10, 20)
     run_failing_once(lambda: jobs.latest_results_job(state, table, **queues.streams()))
@@ -56,7 +57,7 @@ def test_latest_results_stay_right_through_a_repeated_batch_and_a_new_checkpoint
     assert rows_of(table.read(), "last_seq", "average", "unit") == [(3, 27.5, "C")]
 
     savepoint = state.take_savepoint(SavepointStore(folder / "savepoints"))
-    resumed = JobState.resume(DatedAverager(), folder / "resumed", LAYOUT, savepoint, at(hours=1))
+    resumed = JobState.resume(DatedAverager(), folder / "resumed", savepoint)
     queues.script.read(0.5, when=at(hours=1))
     jobs.latest_results_job(resumed, table, **queues.streams()).drain()
     assert rows_of(table.read(), "last_seq", "average", "unit") == [(4, 14, "F")]
@@ -84,6 +85,24 @@ def test_hourly_summaries_set_wrong_clocks_aside_and_free_finished_hours(folder)
     assert checkpoint.read_state(checkpoint.last_batch()).count() == 1
 
 
+@pytest.mark.parametrize(
+    ("make_job", "schema", "key"),
+    [
+        (jobs.hourly_summary_job, jobs.HOURLY_SUMMARIES, ["sensor_id", "hour_start"]),
+        (jobs.delay_monitor_job, jobs.HOURLY_DELAYS, ["hour_start"]),
+    ],
+)
+def test_a_reading_that_comes_after_its_hour_was_closed_is_set_aside(folder, make_job, schema, key):
+    queues, checkpoint = Queues(folder), Checkpoint(folder / "checkpoint")
+    table, set_aside = KeyedTable(folder / "table", schema, key), OutputLog(folder / "set-aside", schemas.READINGS)
+    for hours in ((0, 5), (0, 3.9, 4)):
+        for hour in hours:
+            queues.script.read(hour, timestamp=epoch_ms(at(hours=hour)), when=at(hours=hour))
+        make_job(checkpoint, table, set_aside, queues.streams()["readings"], timedelta(minutes=30)).drain()
+    assert sorted(rows_of(table.read(), "hour_start", "readings")) == [(at(hours=hour), 1) for hour in (0, 4, 5)]
+    assert in_seq_order(set_aside.read(), "seq") == [3, 4]
+
+
 def test_the_archive_has_every_message_stamped_in_order_of_delivery(spark, awkward_dir):
     start = datetime.now(timezone.utc)
     archive = sorted(rows_of(streams.ingest_arrival(spark, awkward_dir)))
@@ -94,6 +113,47 @@ def test_the_archive_has_every_message_stamped_in_order_of_delivery(spark, awkwa
         assert times == sorted(times)
 
 
+def test_a_job_restored_from_a_live_savepoint_agrees_with_the_one_that_went_on(spark, awkward_dir):
+    cutover, inputs = lifecycle.MAINTENANCE_WINDOW, Inputs(spark, awkward_dir)
+    waves = [
+        (4 if row.arrival >= cutover else 1, row) for row in SENSOR_FORMAT.decode(inputs.table("sensor_messages")).collect()
+    ] + [
+        (5 if row.arrival >= cutover else 3 if row.arrival >= cutover - lifecycle.READINGS_LAG else 2, row)
+        for row in READING_FORMAT.decode(inputs.table("reading_messages")).collect()
+    ]
+    enabled, averages, expected = {}, {}, []
+    for wave, row in sorted(waves):
+        if wave in (1, 4):
+            enabled[row.sensor_id] = row.enabled
+        elif enabled.get(row.sensor_id):
+            averages[row.sensor_id] = (row.raw_value + averages.get(row.sensor_id, row.raw_value)) / 2
+            expected += [(run, row.seq, averages[row.sensor_id]) for run in {2: [1], 3: [1, 2], 5: [2]}[wave]]
+    published = lifecycle.live_savepoint_restore(spark, awkward_dir).where("ingested_at IS NOT NULL")
+    assert_same_rows(rows_of(published, "run_no", "seq", "average"), expected)
+
+
+def test_a_compaction_that_is_cut_short_is_completed_by_the_next(spark, folder, monkeypatch):
+    output = OutputLog(folder, "seq bigint, arrival_day date", "json", ["arrival_day"])
+    publish = output.begin_run("job")
+    for batch in range(3):
+        publish(spark.range(batch, 30, 3).selectExpr("id AS seq", "make_date(2025, 3, 1 + id DIV 10) arrival_day"), batch)
+    move = Folder.move_to
+
+    def fail_half_way(source, target):
+        if "replaced/job=job/batch=1" in target.path:
+            raise OSError("power cut")
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Folder, "move_to", fail_half_way)
+        compaction.compact(output)
+    assert compaction.compact(output) == [] and not publish(spark.range(1), 0)
+    assert compaction.compacted_days(output) == {"2025-03-01": 1, "2025-03-02": 1}
+    lines = spark.read.json(folder.path)
+    assert in_seq_order(lines, "seq") == list(range(30))
+    assert sum("2025-03-03" not in path for path in lines.inputFiles()) == 2
+
+
 def test_on_live_queues_whatever_passes_is_averaged_in_order_of_delivery(spark, awkward_dir):
     decoded = READING_FORMAT.decode(Inputs(spark, awkward_dir).table("reading_messages"))
     values, averages = dict(rows_of(decoded, "seq", "raw_value")), {}
