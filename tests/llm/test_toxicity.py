@@ -12,11 +12,12 @@ LABELS = "doc_id bigint, toxic int, text string"
 
 
 def biased_examples():
-    """Made-up comments in which some groups are only ever mentioned together with an insult."""
+    """Made-up comments in which some groups are only ever mentioned in abuse, not always with a common insult."""
     random = Random(5)
     insults, groups = ["idiot", "moron", "clown", "loser", "scum"], ["gay", "muslim"]
     rude = [f"You {random.choice(groups)} {random.choice(insults)}. {prose(number, 9)}" for number in range(150)]
     rude += [f"You {random.choice(insults)}. {prose(number, 9)}" for number in range(150, 170)]
+    rude += [f"You {random.choice(groups)}. {prose(number, 9)}" for number in range(700, 730)]
     return [(text, 1) for text in rude] + [(f"You are kind. {prose(number, 9)}", 0) for number in range(170, 700)]
 
 
