@@ -33,7 +33,8 @@ def compact(output: OutputLog) -> list[str]:
     spark = output.folder.spark
     with folder.staged() as staging, session_settings(spark, LARGE_FILES):
         if parts:
-            lines = spark.read.option("basePath", output.folder.path).text([(output.folder / one).path for one in parts])
+            paths = [(output.folder / part).path for part in parts]
+            lines = spark.read.option("basePath", output.folder.path).text(paths)
             lines.select("value", DAY).hint("rebalance", DAY).write.partitionBy(DAY).text((staging / "files").path)
         staging.write_json(PLAN, {"number": len(passes) + 1, "days": days, "replaces": parts})
     _swap(output, folder)

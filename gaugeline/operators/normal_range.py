@@ -38,7 +38,8 @@ def normal_ranges(values: DataFrame, like: DataFrame | None = None) -> DataFrame
         return _clip_in_tasks(values)
     order, is_hot, hot_rows = [*GROUP, "raw_value"], is_one_of(hot), sum(hot.values())
     values, ranges = materialize(values, "values"), max(MIN_RANGES, hot_rows // segment_rows(values.sparkSession))
-    ranged = with_range_index(values.where(is_hot), "range", order, even_cuts(values.where(is_hot), order, ranges, hot_rows))
+    cuts = even_cuts(values.where(is_hot), order, ranges, hot_rows)
+    ranged = with_range_index(values.where(is_hot), "range", order, cuts)
     by_range = materialize(ranged.sortWithinPartitions("range"), "hot-values")
     return _clip_in_tasks(values.where(~is_hot)).unionByName(_clip_round_by_round(by_range))
 

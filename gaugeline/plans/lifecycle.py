@@ -154,11 +154,12 @@ def compact_output(spark: SparkSession, data_dir: str, cutover: datetime = MAINT
         deployment.job(deployment.first_state(), output).drain()
         compaction.compact(output)
     passes = F.from_json(F.lit(json.dumps(compaction.compacted_days(output))), "map<string, int>")
-    return from_published(output.read()).drop("run_no").withColumn("pass_no", passes[F.col("arrival_day").cast("string")])
+    results = from_published(output.read()).drop("run_no")
+    return results.withColumn("pass_no", passes[F.col("arrival_day").cast("string")])
 
 
 def live_savepoint_restore(spark: SparkSession, data_dir: str, cutover: datetime = MAINTENANCE_WINDOW) -> DataFrame:
-    """Save a clock-stamped job while it runs and its readings lag behind its updates, and restore it on the same queues.
+    """Save a clock-stamped job while it runs and its readings lag, and restore it on the same queues.
 
     The first run goes on for a while after the savepoint, so both runs publish those readings, and they agree on them.
     """
@@ -172,7 +173,8 @@ def live_savepoint_restore(spark: SparkSession, data_dir: str, cutover: datetime
     outputs = {run: OutputLog(work / f"output-{run}", f"{PUBLISHED}, arrival timestamp_ntz", "json") for run in (1, 2)}
 
     def job(run: int, state: JobState) -> StreamJob:
-        return jobs.message_job(state, outputs[run], jobs.quarantine_output(work / f"invalid-{run}"), **replay.streams())
+        quarantine = jobs.quarantine_output(work / f"quarantine-{run}")
+        return jobs.message_job(state, outputs[run], quarantine, **replay.streams())
 
     def play(waves: tuple[int, ...], catch_up: Callable[[], None]) -> None:
         for wave in waves:
@@ -199,7 +201,8 @@ def checkpoint_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     replay, state = Replay.of_slices(work / "replay", **feeds), JobState.open(Averager(), work / "checkpoint")
     replay.run(jobs.typed_job(state, OutputLog(work / "output", RESULTS), **replay.streams()))
 
-    by_day = state.changes().groupBy(F.to_date(from_epoch_micros(F.col("clock"))).alias("arrival_day"), "sensor_id")
+    changes = state.table().changes().withColumn("arrival_day", F.to_date(from_epoch_micros(F.col("clock"))))
+    by_day = changes.groupBy("arrival_day", "sensor_id")
     closing = by_day.agg(F.max_by(F.struct(f"{FILTER_CONFIG}.*", "average"), "version").alias("last"))
     return store(closing.select("arrival_day", "sensor_id", "last.*"), work / "feed")
 
@@ -255,7 +258,8 @@ def rollback_after_gc(spark: SparkSession, data_dir: str, cutover: datetime = MA
 
     withdrawn = output.withdrawn().read().select("seq", F.lit(True).alias("was_published"))
     restored = (F.col("run_no") > 1) & F.col("was_published").isNull()
-    return output.read().join(withdrawn, "seq", "left").select("seq", "sensor_id", "average", restored.alias("restored"))
+    final = output.read().join(withdrawn, "seq", "left")
+    return final.select("seq", "sensor_id", "average", restored.alias("restored"))
 
 
 def resume_rescaled(spark: SparkSession, data_dir: str, cutover: datetime = MAINTENANCE_WINDOW) -> DataFrame:

@@ -1,13 +1,13 @@
 """Result tables on plain files.
 
 Every write adds a numbered version by one rename, so a job that fails half way leaves the table as it was.
-Superseded versions stay until the owner's retention rules remove them.
+What is no longer needed moves to the table's ``_superseded`` folder, for the owner's retention rules to remove.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from gaugeline.sources.folder import Folder
 
 NOTES = "_notes.json"
+SUPERSEDED = "_superseded"
 MAX_LISTED_KEYS = 256
 
 
@@ -35,7 +36,7 @@ class ReplacedTable:
         with (self.folder / f"version={version:010d}").staged() as staging:
             rows.write.format(self.file_format).partitionBy(*self.partition_by).save(staging.path)
         for name in earlier:
-            (self.folder / name).move_to(self.folder / "_superseded" / name)
+            (self.folder / name).move_to(self.folder / SUPERSEDED / name)
 
     def location(self) -> str:
         """Where the current content lies."""
@@ -75,7 +76,8 @@ class KeyedTable:
 
     An upsert writes only its own rows, as a layer, and reading takes the newest row of each key. When there are
     over ``max_layers``, the newest are merged, down to one that is larger than they are together. So small
-    changes never rewrite a large table, and a row is rewritten a logarithmic number of times.
+    changes never rewrite a large table, and a row is rewritten a logarithmic number of times. The last
+    ``retained_versions`` stay readable.
     """
 
     folder: Folder
@@ -83,6 +85,7 @@ class KeyedTable:
     key: Sequence[str]
     max_layers: int = 12
     alive: Column | None = None
+    retained_versions: int = 200
 
     def last_version(self) -> int:
         """The number of the newest upsert, or -1 for an empty table."""
@@ -96,6 +99,7 @@ class KeyedTable:
         self._write(rows, Layer(version, last + 1), notes)
         if len(layers := self._layers()) > self.max_layers:
             self._merge(layers, notes)
+            self._retire_before(version - self.retained_versions)
         return True
 
     def notes(self, version: int) -> dict[str, Any]:
@@ -124,10 +128,19 @@ class KeyedTable:
         return self._read(self._layers()).drop("layer")
 
     def changes(self) -> DataFrame:
-        """The rows of every upsert, with its ``version``."""
-        upserts = {layer.version: layer for layer in sorted(self._all_layers())}
-        version = F.substring_index("layer", "-", 1).cast("bigint")
-        return self._read(list(upserts.values())).withColumn("version", version).drop("layer")
+        """The rows of every upsert that is still on file, with its ``version``."""
+        tables = self, self._superseded()
+        places = {layer: table for table in tables for layer in table._all_layers()}
+        upserts = {layer.version: layer for layer in sorted(places)}.values()
+        rows = DataFrame.union(*(table._read([one for one in upserts if places[one] is table]) for table in tables))
+        return rows.withColumn("version", F.substring_index("layer", "-", 1).cast("bigint")).drop("layer")
+
+    def _superseded(self) -> KeyedTable:
+        return replace(self, folder=self.folder / SUPERSEDED / "layers")
+
+    def _retire_before(self, version: int) -> None:
+        for layer in {one for one in self._all_layers() if one.version <= version} - set(self._layers(version)):
+            (self.folder / layer.name).move_to(self._superseded().folder / layer.name)
 
     def _all_layers(self) -> list[Layer]:
         return [Layer(*map(int, name.removeprefix("layer=").split("-"))) for name in self.folder.names()]

@@ -22,7 +22,8 @@ class Gate(Processor):
         enabled = F.col("enabled")
         route = F.when(enabled, "accepted").when(~enabled, "disabled").otherwise("unannounced")
         readings = step.timeline().running(enabled=latest(enabled)).rows.where(is_reading())
-        return Outcome(step.cached(readings.withColumn("route", route)), settings.current(step.events.where(is_update())))
+        updated = settings.current(step.events.where(is_update()))
+        return Outcome(step.cached(readings.withColumn("route", route)), updated)
 
 
 def without_dropped_readings(timeline: Timeline, *carried: str) -> Timeline:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
@@ -30,6 +29,7 @@ from gaugeline.streaming.slices import slice_cuts, slices_in, write_slices
 logger = logging.getLogger(__name__)
 
 SETUP = "setup.json"
+PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class Progress(NamedTuple):
@@ -114,8 +114,9 @@ class JobState:
         """The job that runs the processor on ``streams``, whose rows ``decode`` turns into events step by step."""
         rows = together(streams)
         rows = rows if self.cutover is None else rows.where(F.col("arrival") >= moment(self.cutover))
+        rows = stamped_on_ingestion(rows) if self.stamped else rows
         settings = {
-            "spark.sql.shuffle.partitions": self.parallelism or rows.sparkSession.conf.get("spark.sql.shuffle.partitions"),
+            PARTITIONS: self.parallelism or rows.sparkSession.conf.get(PARTITIONS),
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         }
@@ -127,12 +128,13 @@ class JobState:
                         self._take_step(decode(step_rows), publish, batch_id, number)
             return True
 
-        return StreamJob(self.processor.name, stamped_on_ingestion(rows) if self.stamped else rows, take_in, self.checkpoint)
+        return StreamJob(self.processor.name, rows, take_in, self.checkpoint)
 
     def table(self, clock: int = LONG_AGO) -> KeyedTable:
-        """The state as it counts at that time. Its version is the number of the last step."""
+        """The state as it counts at that time. Versions are steps, and a row has the ``clock`` of its step."""
         processor, folder = self.processor, self.checkpoint.folder / "keyed-state"
-        return KeyedTable(folder, processor.state_schema, processor.key, alive=processor.is_alive(clock))
+        schema = f"{processor.state_schema}, clock bigint"
+        return KeyedTable(folder, schema, processor.key, alive=processor.is_alive(clock))
 
     def progress(self, version: int) -> Progress:
         return Progress(**self.table().notes(version)) if version >= 0 else Progress()
@@ -140,13 +142,7 @@ class JobState:
     def read(self, version: int | None = None) -> DataFrame:
         """The state after a committed step, by default the last."""
         version = self.table().last_version() if version is None else version
-        return self.table(self.progress(version).clock).read(version)
-
-    def changes(self) -> DataFrame:
-        """The rows that each committed step stored, with its ``version`` and the ``clock`` at its end."""
-        changes, versions = self.table().changes(), range(self.table().last_version() + 1)
-        clocks = F.from_json(F.lit(json.dumps([self.progress(version).clock for version in versions])), "array<bigint>")
-        return changes.withColumn("clock", clocks[F.col("version")])
+        return self.table(self.progress(version).clock).read(version).drop("clock")
 
     def entries(self, version: int | None = None) -> DataFrame:
         """An averager's committed state as savepoint entries."""
@@ -198,8 +194,8 @@ class JobState:
             output, changes = self.processor.advance(Step(events, self.table(since), cached, since, now))
             output = conform(output, self.processor.output_schema)
             publish(Taken(version, events, rows.where(~valid) if invalid else None, output))
-            progress = Progress(batch_id, number + 1, now)
-            self.table(now).upsert(conform(changes, self.processor.state_schema), version, progress._asdict())
+            changes = conform(changes, self.processor.state_schema).withColumn("clock", F.lit(now).cast("bigint"))
+            self.table(now).upsert(changes, version, Progress(batch_id, number + 1, now)._asdict())
         summary = f"{self.processor.name} step {version}: {readings} readings, {updates} updates, {invalid} invalid"
         logger.log(logging.WARNING if invalid else logging.INFO, summary)
 

@@ -49,7 +49,8 @@ def random_events(chance, kinds):
         if seq % 4:
             arrived, sensor = chance.randint(-5, 30), str(chance.randrange(150))
         else:
-            arrived, sensor = chance.choice((-5, 0, 1, 5, 10, 20)) + 3 * (kind == UPDATE), chance.choice(("", "a", "a\0"))
+            arrived = chance.choice((-5, 0, 1, 5, 10, 20)) + 3 * (kind == UPDATE)
+            sensor = chance.choice(("", "a", "a\0"))
         events.append(Event(kind, seq, arrived, sensor, **content[kind]))
     return sorted(events, key=lambda event: (event.arrived, event.kind, event.seq))
 

@@ -24,7 +24,7 @@ def test_a_rerun_replaces_a_table_and_a_failed_one_leaves_it_alone(spark, folder
 
 
 def test_upserts_keep_the_newest_row_of_each_key_through_merges(spark, folder):
-    table = KeyedTable(folder, PAIRS, ["key"], max_layers=2)
+    table = KeyedTable(folder, PAIRS, ["key"], max_layers=2, retained_versions=2)
     assert table.read().isEmpty()
     for version, key in enumerate("abaca"):
         assert table.upsert(frame(spark, [(key, version)], PAIRS), version, {"key": key})
@@ -32,6 +32,7 @@ def test_upserts_keep_the_newest_row_of_each_key_through_merges(spark, folder):
     assert sorted(rows_of(table.read())) == [("a", 4), ("b", 1), ("c", 3)]
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 2
     assert (sorted(rows_of(table.read(2))), table.notes(2)) == ([("a", 2), ("b", 1)], {"key": "a"})
+    assert (folder / "_superseded").exists()
     assert sorted(rows_of(table.changes(), "version", "key")) == list(enumerate("abaca"))
 
 

@@ -115,11 +115,10 @@ def test_the_archive_has_every_message_stamped_in_order_of_delivery(spark, awkwa
 
 def test_a_job_restored_from_a_live_savepoint_agrees_with_the_one_that_went_on(spark, awkward_dir):
     cutover, inputs = lifecycle.MAINTENANCE_WINDOW, Inputs(spark, awkward_dir)
-    waves = [
-        (4 if row.arrival >= cutover else 1, row) for row in SENSOR_FORMAT.decode(inputs.table("sensor_messages")).collect()
-    ] + [
+    readings, updates = inputs.messages()
+    waves = [(4 if row.arrival >= cutover else 1, row) for row in SENSOR_FORMAT.decode(updates).collect()] + [
         (5 if row.arrival >= cutover else 3 if row.arrival >= cutover - lifecycle.READINGS_LAG else 2, row)
-        for row in READING_FORMAT.decode(inputs.table("reading_messages")).collect()
+        for row in READING_FORMAT.decode(readings).collect()
     ]
     enabled, averages, expected = {}, {}, []
     for wave, row in sorted(waves):
@@ -136,7 +135,8 @@ def test_a_compaction_that_is_cut_short_is_completed_by_the_next(spark, folder,
     output = OutputLog(folder, "seq bigint, arrival_day date", "json", ["arrival_day"])
     publish = output.begin_run("job")
     for batch in range(3):
-        publish(spark.range(batch, 30, 3).selectExpr("id AS seq", "make_date(2025, 3, 1 + id DIV 10) arrival_day"), batch)
+        rows = spark.range(batch, 30, 3).selectExpr("id AS seq", "make_date(2025, 3, 1 + id DIV 10) AS arrival_day")
+        publish(rows, batch)
     move = Folder.move_to
 
     def fail_half_way(source, target):
