@@ -21,20 +21,21 @@ from gaugeline.llm.spans import Span
 LABELS = ("other", *BASE_KINDS, "name")
 OPENERS, CLOSERS = "\"'([{<“‘«¿¡", "\"')]}>”’».,;:!?"
 
-# A word has the first shape that fits it.
-SHAPES = (
-    r"^\p{Lu}$",
-    r"^\p{Lu}[\p{Lu}'’-]+$",
-    r"^\p{Lu}[\pL\pM'’-]+$",
-    r"^[^@]+@[^@]+$",
-    r"^[0-9a-fA-F]{1,4}(:[0-9a-fA-F]{0,4}){3,7}$",
-    r"^\+?\d{1,2}$",
-    r"^\d{3,4}$",
-    r"^\+?\d{5,12}$",
-    r"^\d{13,19}$",
-    r"^\+?\d[\d()./-]{4,20}\d$",
-    r"[\d@]",
-)
+# A word has the first shape that fits it, and can be part of only these kinds of entity.
+SHAPES = {
+    r"^\p{Lu}$": ("name",),
+    r"^\p{Lu}[\p{Lu}'’-]+$": ("name",),
+    r"^\p{Lu}[\pL\pM'’-]+$": ("name",),
+    r"^[^@]+@[^@]+$": ("email",),
+    r"^[0-9a-fA-F]{1,4}(:[0-9a-fA-F]{0,4}){3,7}$": ("ip",),
+    r"^\+?\d{1,2}$": ("phone",),
+    r"^\d{3,4}$": ("phone", "card"),
+    r"^\+?\d{5,12}$": ("phone", "card"),
+    r"^\d{13,19}$": ("phone", "card"),
+    r"^\+?\d[\d()./-]{4,20}\d$": ("phone", "card", "ip"),
+    r"[\d@]": BASE_KINDS,
+}
+RULED_OUT = -200
 
 # Words that announce personal data. The first two rows may be abbreviations, whose full stop ends no sentence.
 CUES = (
@@ -69,6 +70,9 @@ def weight_bounds() -> tuple[np.ndarray, np.ndarray]:
     """The range of each unary weight. Only a pattern or a cue may speak for an entity."""
     lowest, highest = np.zeros((2, len(LABELS), FEATURE_COUNT))
     lowest[1:, PRIORS:], highest[1:, PATTERNS:] = -30, 30
+    for shape, kinds in enumerate(SHAPES.values()):
+        others, priors = [LABELS.index(kind) for kind in LABELS[1:] if kind not in kinds], PRIORS + 4 * shape
+        lowest[others, priors : priors + 4] = highest[others, priors : priors + 4] = RULED_OUT
     return lowest, highest
 
 

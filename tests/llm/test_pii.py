@@ -72,6 +72,7 @@ def test_skip_edges_carry_one_telling_mention_to_the_others():
         ("Paid with 4111111111111111 once. So 1111 expired in 2024.", [("card", "1111")]),
         ("Dear Customer, Paris Central opened in 1999 with order 555-0199.", []),
         ("Word " * 300, []),
+        ("It rang. +1 (555) 555-0100 Nobody came.", []),
     ],
 )
 def test_what_the_model_adds(text, expected):
@@ -84,7 +85,8 @@ def test_evidence_stays_within_its_document():
 
 
 def test_a_model_from_annotated_rows_labels_unseen_texts(spark):
-    annotated = table(spark, [*labelled_examples(300, seed=2), (None, None), ("", None)], f"text string, spans {SPANS_TYPE}")
+    rows = [*labelled_examples(300, seed=2), (None, None), ("", None)]
+    annotated = table(spark, rows, f"text string, spans {SPANS_TYPE}")
     texts, truth = zip(*labelled_examples(200, seed=3))
 
     def covered(spans_by_text):
