@@ -6,9 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.sources.sizes import input_bytes
-
-SMALLEST_SPLIT_BYTES = 4 * 2**20
+from gaugeline.sources.inputs import spread_out
 
 TABLE_SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -29,6 +27,4 @@ class Corpus:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
 
     def documents(self) -> DataFrame:
-        """The documents over all cores. Only a table that is too small for a split per core is shuffled for that."""
-        docs, cores = self.table("documents"), self.spark.sparkContext.defaultParallelism
-        return docs.repartition(cores, "doc_id") if input_bytes(docs) < cores * SMALLEST_SPLIT_BYTES else docs
+        return spread_out(self.table("documents"), "doc_id")

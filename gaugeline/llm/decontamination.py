@@ -48,7 +48,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, width: int = 5, threshold: flo
     for partition in partitions.collect():
         by_width.setdefault(partition.width, []).append(partition)
     if not by_width:
-        return docs.select("doc_id", F.lit(None).cast("long").alias("item_id"), F.lit(0.0).alias("containment")).limit(0)
+        return docs.selectExpr("doc_id", "bigint(NULL) AS item_id", "double(NULL) AS containment").limit(0)
 
     texts = docs.select("doc_id", "text")
     found = [_search(texts, sketched.where(F.col("width") == words), words, own) for words, own in by_width.items()]

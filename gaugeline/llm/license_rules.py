@@ -252,7 +252,7 @@ NOTICES = (
 
 # Sentences from the text of a license that tell it from the others.
 _BSD_OPENING = "<redistribution> and use in source and binary forms with or without modification are permitted"
-_ISC_OPENING = "permission to use copy modify and (?:or )?distribute this software for any purpose with or without <fee>"
+_ISC_OPENING = "to use copy modify and (?:or )?distribute this software for any purpose with or without <fee>"
 WORDINGS = (
     ("0bsd", _ISC_OPENING + " is hereby granted the software is provided"),
     ("agpl-3.0", "specifically designed to ensure <cooperation> with the community in the case of network server"),
@@ -269,7 +269,7 @@ WORDINGS = (
     ("fsfap", "with or without modification are permitted in any medium without <royalty>"),
     ("fsful", "the free software foundation gives <unlimited> permission to copy"),
     ("gpl-2.0", "<gnu> general public license version 2 june 1991"),
-    ("gpl-3.0", "general public license is a free <copyleft> license for software and other kinds of works the licenses"),
+    ("gpl-3.0", "general public license is a free <copyleft> license for software and other kinds of works the"),
     ("hpnd", "not be used in advertising or publicity <pertaining> to distribution of the software"),
     ("isc", _ISC_OPENING + " is hereby granted provided that"),
     ("json", "the software shall be used for good not <evil>"),

@@ -126,7 +126,7 @@ def counterfactuals(examples: DataFrame, training: Training) -> DataFrame:
 
 
 def _changes(pairs: DataFrame, terms: pa.Array) -> DataFrame:
-    """The features that a swap takes away and adds. Swaps that do the same are one row, with the sum of their weights."""
+    """The features that a swap takes away and adds. Equal changes are one row, with the sum of their weights."""
     before, after = _feature_lists("sentence", terms), _feature_lists("swapped", terms)
     lost, gained = F.array_except(before, after), F.array_except(after, before)
     changes = pairs.select(lost.alias("lost"), gained.alias("gained"), "weight")
@@ -210,7 +210,8 @@ def _minimize(examples: pa.Table, changes: pa.Table, scales: np.ndarray, trainin
     """
     count, bias = len(examples), len(scales) - 1
     parts = [(np.arange(count), np.full(count, bias), np.ones(count))]
-    for lists, first, sign in ((examples["features"], 0, 1), (changes["lost"], count, 1), (changes["gained"], count, -1)):
+    sources = (examples["features"], 0, 1), (changes["lost"], count, 1), (changes["gained"], count, -1)
+    for lists, first, sign in sources:
         owners = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
         numbers, values = (field.to_numpy() for field in pc.list_flatten(lists).flatten())
         parts.append((first + owners, numbers, sign * values))

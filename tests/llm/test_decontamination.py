@@ -19,12 +19,13 @@ def compare_all_pairs(docs, items, threshold):
         words = re.findall(r"[^\W_]+", (text or "").lower())
         return [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
 
+    least = Fraction(str(threshold))
     docs = [(doc_id, {width: set(shingles(text, width)) for width in range(1, 6)}) for doc_id, text in docs]
     for item_id, item in items:
         if width := min(5, len(shingles(item, 1))):
             wanted = set(shingles(item, width))
             shares = ((doc_id, Fraction(len(wanted & own[width]), len(wanted))) for doc_id, own in docs)
-            yield from ((doc_id, item_id, float(share)) for doc_id, share in shares if share >= Fraction(str(threshold)))
+            yield from ((doc_id, item_id, float(share)) for doc_id, share in shares if share >= least)
 
 
 @pytest.mark.parametrize("threshold, broadcast_bytes", [(0.8, 10**7), (0.5, 0)])

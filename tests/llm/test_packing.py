@@ -35,16 +35,17 @@ def test_every_token_is_in_one_batch_and_batches_are_full(spark):
     pieces = [(doc, start, min(32, total - start)) for doc, total in lengths for start in range(0, total or 0, 32)]
     assert Counter(row[:3] for row in packed) == Counter(pieces)
     best = optimal_bucket_lengths(Counter(piece[2] for piece in pieces), 4)
-    assert all(row.padded_length == best[row.bucket] == min(one for one in best if one >= row.n_tokens) for row in packed)
 
     batches = defaultdict(list)
     for row in packed:
+        assert row.padded_length == best[row.bucket] == min(one for one in best if one >= row.n_tokens)
         batches[row.batch_id].append(row)
     assert sorted(batches) == list(range(len(batches)))
     for number, rows in batches.items():
         (length,) = {row.padded_length for row in rows}
         assert sorted(row.slot for row in rows) == list(range(len(rows))) and len(rows) * length <= 100
-        assert len(rows) == 100 // length or number == max(row.batch_id for row in packed if row.padded_length == length)
+        last_of_bucket = max(row.batch_id for row in packed if row.padded_length == length)
+        assert len(rows) == 100 // length or number == last_of_bucket
 
 
 def test_batches_do_not_depend_on_how_the_input_is_partitioned(spark):

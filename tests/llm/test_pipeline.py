@@ -23,7 +23,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         *ODD_TEXTS,
     ]
     rows = [(number, text, None, "web", None) for number, text in enumerate(texts)]
-    data_dir = write_corpus(tmp_path, documents=[*rows, rows[0], (None, prose(7), "en", None, 1)], benchmark=[(1, item)])
+    rows += [rows[0], (None, prose(7), "en", None, 1)]
+    data_dir = write_corpus(tmp_path, documents=rows, benchmark=[(1, item)])
     docs, kept = Corpus(spark, data_dir).documents().selectExpr("*", "'mine' AS quality", "'too' AS n_tokens"), []
     for name, stage in corpus_pipeline.STAGES[:-1]:
         result = stored(stage(spark, docs, data_dir), name)

@@ -41,7 +41,8 @@ def test_each_kind_of_line(spark):
         "cheap flights hotels best deals": "punctuation",
         "WIN!! BIG!! NOW!!": "punctuation",
     }
-    faults = by_text(lambda docs: docs.withColumn("fault", line_fault(docs.text, QualityRules())), spark, cases, "fault")
+    rules = QualityRules()
+    faults = by_text(lambda docs: docs.withColumn("fault", line_fault(docs.text, rules)), spark, cases, "fault")
     assert faults == list(cases.values())
 
 
@@ -50,12 +51,13 @@ def test_a_document_goes_when_it_loses_more_than_half(spark):
     texts = [good, f"Menu\n{good}\n\nWe use cookies.", f"{good}\n{'x' * len(good)}", f"{good}\n{'x' * (len(good) + 1)}"]
     rows = [(number, text, "mine", "too") for number, text in enumerate([*texts, None])]
     kept = cleaned(table(spark, rows, "doc_id bigint, text string, quality string, row string"))
-    assert sorted(rows_of(kept)) == [(0, good, "mine", "too"), (1, f"{good}\n", "mine", "too"), (2, good, "mine", "too")]
+    assert sorted(rows_of(kept)) == [(*row, "mine", "too") for row in enumerate([good, f"{good}\n", good])]
 
 
 def test_the_report_on_the_sample_agrees_with_its_labels(spark, data_root):
     data_dir = data_root / "sf0.01"
     report = {row.doc_id: row for row in jobs.quality_report(spark, str(data_dir)).collect()}
     assert all(report[doc_id][1:7] == base_facts(text) for doc_id, text in stored_texts(data_dir).items())
-    labels = [row for row in pq.read_table(data_dir / "labels.parquet").to_pylist() if not report[row["doc_id"]].base_failed]
+    labels = pq.read_table(data_dir / "labels.parquet").to_pylist()
+    labels = [row for row in labels if not report[row["doc_id"]].base_failed]
     assert sum(report[row["doc_id"]].kept == row["quality"] for row in labels) >= 0.98 * len(labels)

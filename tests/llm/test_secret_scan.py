@@ -59,7 +59,8 @@ def test_patterns_that_an_automaton_cannot_hold_are_refused(pattern):
 
 
 def test_base_spans_equal_those_of_the_plain_patterns(spark):
-    pieces = ["token", "API_key", "Secret", "to\u212aen", "=", ":", " ", '"', "AKIA", "ZZZZ0000", "0123abcdef", "é😀", "\n"]
+    pieces = ["token", "API_key", "Secret", "to\u212aen", "=", ":", " ", '"']
+    pieces += ["AKIA", "ZZZZ0000", "0123abcdef", "é😀", "\n"]
     long_runs = ["token" + " " * 5_000 + "=" + "z" * 300_000, "0" * 100_000 + " é " + "f" * 24]
     texts = [*ODD_TEXTS, "token: token: madeup", "a" * 12, "a" * 12, *long_runs, *jumbles(pieces, 4_000, 25)]
     found = by_text(with_secrets, spark, texts, "secrets")
@@ -90,8 +91,8 @@ def test_each_added_rule_finds_its_format(spark):
 
 def test_overlapping_secrets_get_one_mask_and_other_texts_stay(spark):
     texts = [*ODD_TEXTS, prose(1), f"é token={'0' * 30} und {'f' * 24}!"]
-    redacted = by_text(lambda docs: redact_secrets(docs.withColumn("copy", docs.text), text="copy"), spark, texts, "copy")
-    assert redacted == [*texts[:-1], "é [REDACTED] und [REDACTED]!"]
+    new = by_text(lambda docs: redact_secrets(docs.withColumn("body", docs.text), RULES, "body"), spark, texts, "body")
+    assert new == [*texts[:-1], "é [REDACTED] und [REDACTED]!"]
 
 
 def test_the_report_on_the_sample(spark, sample_dir):

@@ -44,7 +44,7 @@ def test_pairing_clears_neutral_mentions_and_still_flags_insults(spark):
 def test_a_mention_is_swapped_for_each_other_of_its_kind_and_left_out(spark):
     examples = documents(spark, ["No one. A Deaf poet, deafened!"])
     pairs = counterfactuals(examples, Training(identity_groups=[("deaf", "blind")]))
-    assert sorted(rows_of(pairs, "swapped", "weight")) == [(" a  poet, deafened", 0.5), (" a blind poet, deafened", 0.5)]
+    assert dict(rows_of(pairs, "swapped", "weight")) == {" a  poet, deafened": 0.5, " a blind poet, deafened": 0.5}
 
 
 def test_without_examples_every_score_is_even(spark):

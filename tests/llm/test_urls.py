@@ -16,8 +16,8 @@ COLUMNS = ("page_id", "host", "path", "rule", "verdict")
 def by_rules_alone(url):
     host, slash, path = (url or "").partition("://")[2].split("?")[0].split("#")[0].partition("/")
     host, path = ascii_lower(host), slash + path
-    parts = {rule: rule.split("/", 1) for rule in RULES}
-    fits = [rule for rule, (own, start) in parts.items() if f".{host}".endswith(f".{own}") and path.startswith(f"/{start}")]
+    on_host = [rule for rule in RULES if f".{host}".endswith(f".{rule.partition('/')[0]}")]
+    fits = [rule for rule in on_host if path.startswith(rule[rule.index("/") :])]
     rule = max(fits, key=len, default=None)
     return host, path, rule, RULES.get(rule, "allow")
 
@@ -54,7 +54,7 @@ def test_blocks_reach_aliases_unless_one_of_them_is_explicitly_allowed(spark):
         ("http://worse.net/", canonical("http://shared.com/"), "block"),
         ("http://shared.com/", "", "allow"),
         ("http://a.com/1?page=2", '<a href="http://bad.net/">a link is no alias</a>', "allow"),
-        ("http://b.com/", f"<!--{canonical('http://bad.net/')}--><script>{canonical('http://bad.net/')}</script>", "allow"),
+        ("http://b.com/", "<!--{0}--><script>{0}</script>".format(canonical("http://bad.net/")), "allow"),
         ("http://c.com/", canonical("http://[broken") + "<link rel=canonical>", "allow"),
         (None, canonical("http://bad.net/"), "allow"),
     ]
