@@ -101,7 +101,9 @@ class JobState:
         position = savepoint.position
         if position.get("input"):
             logger.info("Savepoint %s has recorded positions, which take the place of a cutover time", savepoint.id)
-            cutover = None
+            cutover = position["cutover"] and datetime.fromisoformat(position["cutover"])
+            if not position["between_batches"] and position["stamped"] != setup.get("stamped", False):
+                raise ValueError("this savepoint lies within a backlog, so the job must stamp arrivals as it did then")
         elif cutover is None:
             raise ValueError(f"savepoint {savepoint.id} has no recorded positions, so resuming requires a cutover")
         elif savepoint.last_arrival is not None and cutover <= savepoint.last_arrival:
@@ -152,7 +154,10 @@ class JobState:
         """Save an averager's last committed state and the input positions it covers. The job can go on meanwhile."""
         version = self.table().last_version()
         progress = self.progress(version)
+        cuts = self.checkpoint.cuts(progress.batch, list) if progress.batch >= 0 else []
         position = {
+            **self._settings(),
+            "between_batches": progress.steps > len(cuts),
             "progress": progress._asdict(),
             "input": self.checkpoint.position(progress.batch),
             "last_arrival": (EPOCH + progress.clock * MICROSECOND).isoformat() if progress.clock > LONG_AGO else None,
@@ -207,7 +212,9 @@ class JobState:
             rows = conform(seed, self.processor.state_schema).repartitionByRange(*self.processor.key)
             self.table().upsert(rows, 0, progress._asdict())
         self.checkpoint.start_at(position)
-        cutover = self.cutover and self.cutover.isoformat()
-        setup = {"parallelism": self.parallelism, "stamped": self.stamped, "cutover": cutover}
-        folder.write_json(SETUP, {"processor": self.processor.name, **setup})
+        folder.write_json(SETUP, {"processor": self.processor.name, **self._settings()})
         return self
+
+    def _settings(self) -> dict[str, object]:
+        cutover = self.cutover and self.cutover.isoformat()
+        return {"parallelism": self.parallelism, "stamped": self.stamped, "cutover": cutover}

@@ -101,7 +101,10 @@ def test_a_backlog_that_fails_half_way_is_taken_up_at_the_step_that_failed(spark
         site.state.job(fail_at_the_third_step, **site.queues.streams()).drain()
     assert rows_of(site.state.read(), "average") == [(10,)]
     if by_savepoint:
-        site.state = JobState.resume(Averager(), folder / "resumed", site.state.take_savepoint(store))
+        savepoint = site.state.take_savepoint(store)
+        with pytest.raises(ValueError, match="within a backlog"):
+            JobState.resume(Averager(), folder / "resumed", savepoint, stamped=True)
+        site.state = JobState.resume(Averager(), folder / "resumed", savepoint)
     assert in_seq_order(site.run(), "average") == [10, 15, 27.5, 14]
 
 
