@@ -5,12 +5,15 @@
    prefix is all private is finished. Counting a share of the hashes proves that for most of a corpus.
 3. The inverted list of a shingle belongs to a *cell*, named after one set that has it. Near copies mostly agree on
    that set, so each travels to a few cells rather than to one list per shingle of its prefix.
-4. A large cell is cut into blocks, and each pair of blocks is a *tile* of bounded size. A tile returns a
-   spanning forest and counts, never pairs. Connected components join the forests.
+4. In a large cell, the sets within half the allowed distance of that set form a *clique*: by the triangle
+   inequality they all link with each other, so their answers follow from one comparison each.
+5. What is left to compare in a cell is cut into blocks, and each pair of blocks is a *tile* of bounded size.
+   A tile returns a spanning forest and counts, never pairs. Connected components join the forests.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +27,8 @@ from gaugeline.llm.scaling import look_up, stored
 
 SHINGLES_PER_SLOT = 2_048
 SCREENED_PREFIXES = 2
+SMALLEST_BLOCK = 32
+TILES_PER_TASK = 2
 
 
 def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8, block_sets: int = 512) -> DataFrame:
@@ -45,11 +50,15 @@ def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8,
 
     distinct = texts.withColumnRenamed("doc_id", "set_id").join(classes.drop("digest"), "set_id")
     sets = stored(_linkable_sets(distinct, width, share), "linkable-sets")
-    tiles = _tiles(sets, stored(_prefixes(sets, share), "prefixes"), block_sets)
-    forests = tiles.groupBy("cell", "low_block", "high_block").applyInArrow(
+    prefixes = stored(_prefixes(sets, share), "prefixes")
+    cliques = stored(_cliques(sets, prefixes, share), "cliques")
+    tiles = _tiles(sets, prefixes.join(cliques.drop("copies"), "set_id", "left"), block_sets)
+    compared = tiles.groupBy("cell", "low_block", "high_block").applyInArrow(
         lambda rows: link_tile(rows, share), LINKS_SCHEMA
     )
-    forests = stored(forests, "forests")
+    totals = cliques.groupBy("clique").agg(F.sum("copies").alias("total"))
+    implied = look_up(cliques, totals, "clique").select("set_id", "clique", F.col("total") - F.col("copies"))
+    forests = stored(compared.union(implied), "forests")
 
     components = connected_components(forests.select("set_id", "root")).withColumnRenamed("node", "set_id")
     links = forests.groupBy("set_id").agg(F.sum("links").alias("links"))
@@ -93,12 +102,15 @@ def _linkable_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFra
     return linkable.select("set_id", "size", "copies", shingle_set("text", width).alias("shingles"))
 
 
+def _cell_name() -> Column:
+    """The greatest name wins. It is that of the set with most copies, which is the likeliest to be an original."""
+    return F.shiftleft(F.least("copies", F.lit(2**14)), 48) + F.shiftrightunsigned(F.xxhash64("set_id"), 16)
+
+
 def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """For each set, the number of its private shingles and the rest of its prefix, with the cell of each shingle."""
-    # The set with most copies names the cell, as it is the likeliest to be the original of its near copies.
-    name = F.shiftleft(F.least("copies", F.lit(2**14)), 48) + F.shiftrightunsigned(F.xxhash64("set_id"), 16)
     lists = (
-        sets.select(name.alias("cell"), F.explode("shingles").alias("shingle"))
+        sets.select(_cell_name().alias("cell"), F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.count("*").alias("frequency"), F.max("cell").alias("cell"))
         .where(F.col("frequency") > 1)
@@ -115,23 +127,72 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _visits(prefixes: DataFrame) -> DataFrame:
+    return prefixes.withColumn("cell", F.explode(F.array_distinct("prefix.cell"))).drop("prefix")
+
+
+def _cliques(sets: DataFrame, prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+    """``set_id, clique, copies`` for the sets that are close enough to the one that names their largest cell."""
+    visits = _visits(prefixes).select("set_id", "cell")
+    large = visits.groupBy("cell").count().where(F.col("count") > SMALLEST_BLOCK)
+    named = sets.select(_cell_name().alias("cell"), F.col("set_id").alias("clique")).join(large, "cell")
+    largest = F.max(F.struct("count", "clique"))["clique"].alias("clique")
+    chosen = stored(look_up(visits, named, "cell", "inner").groupBy("set_id").agg(largest), "cliques")
+
+    centres = sets.select(F.col("set_id").alias("clique"), F.col("shingles").alias("centre"))
+    centres = centres.join(chosen.select("clique").distinct(), "clique")
+    shared = F.size(F.array_intersect("shingles", "centre"))
+    is_close = shared >= share_of(F.col("size") + F.size("centre") - shared, (1 + threshold) / 2)
+    compared = look_up(sets.join(chosen, "set_id"), centres, "clique", "inner")
+    return compared.where(is_close).select("set_id", "clique", "copies")
+
+
+def _cells(visits: DataFrame, block_sets: int) -> DataFrame:
+    """The cells that have anything to compare, with the numbers of their ``blocks``.
+
+    A cell's largest clique is its ``core``, whose blocks come after the ``open_blocks`` and never meet each other.
+    """
+    slots, rest = F.col("slots"), F.col("slots") - F.zeroifnull("core.slots")
+    cells = (
+        visits.groupBy("cell", "clique")
+        .agg(F.sum(F.ceil(F.col("size") / SHINGLES_PER_SLOT)).alias("slots"), F.count("*").alias("sets"))
+        .withColumn("core", F.when(F.col("clique").isNotNull(), F.struct("slots", "clique")))
+        .groupBy("cell")
+        .agg(F.sum("slots").alias("slots"), F.sum("sets").alias("sets"), F.max("core").alias("core"))
+        .where((F.col("sets") > 1) & (rest > 0))
+    )
+
+    # Blocks are as large as memory allows, unless one tile would then be more than a task's share of all the work.
+    partitions = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = cells.agg(F.sum(rest * (slots - rest / 2))).first()[0] or 0
+    block = min(block_sets, max(SMALLEST_BLOCK, math.isqrt(int(pairs) // (TILES_PER_TASK * partitions))))
+    return cells.select(
+        "cell",
+        F.col("core.clique").alias("core"),
+        F.ceil(rest / block).alias("open_blocks"),
+        (F.ceil(rest / block) + F.ceil((slots - rest) / block)).alias("blocks"),
+    )
+
+
 def _tiles(sets: DataFrame, prefixes: DataFrame, block_sets: int) -> DataFrame:
     """Each set once for every tile that it takes part in."""
-    visits = prefixes.select("set_id", "size", F.explode(F.array_distinct("prefix.cell")).alias("cell"))
-    blocks = F.ceil(F.sum(F.ceil(F.col("size") / SHINGLES_PER_SLOT)) / block_sets)
-    cells = visits.groupBy("cell").agg(blocks.alias("blocks"), F.count("*").alias("sets")).where(F.col("sets") > 1)
-    routes = look_up(visits, cells, "cell", "inner").groupBy("set_id")
+    visits = _visits(prefixes)
+    cells = _cells(visits, block_sets)
+    routes = look_up(visits.select("set_id", "cell"), cells, "cell", "inner").groupBy("set_id")
+    in_core, chance = F.col("clique") == F.col("core"), F.xxhash64("set_id", "cell")
+    opened, blocks = F.col("open_blocks"), F.col("blocks")
+    block = F.when(in_core, opened + F.pmod(chance, blocks - opened)).otherwise(F.pmod(chance, opened))
     return (
         sets.join(prefixes.drop("size"), "set_id")
-        .join(routes.agg(F.collect_list(F.struct("cell", "blocks")).alias("cells")), "set_id")
+        .join(routes.agg(F.collect_list(F.struct(*cells.columns)).alias("cells")), "set_id")
         .select("*", F.inline("cells"))
-        .withColumn("block", F.pmod(F.xxhash64("set_id", "cell"), "blocks"))
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("block", block)
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.when(in_core, opened).otherwise(blocks) - 1)))
         .select(
             "cell",
             F.least("block", "other_block").alias("low_block"),
             F.greatest("block", "other_block").alias("high_block"),
-            *("block", "set_id", "size", "copies", "private", "shingles"),
+            *("block", "set_id", "size", "copies", "clique", "private", "shingles"),
             F.transform("prefix", lambda entry: entry.cell == F.col("cell")).alias("owned"),
             F.col("prefix.shingle").alias("prefix"),
         )

@@ -106,11 +106,13 @@ class Overlaps:
 def link_tile(rows: pa.Table, threshold: Fraction) -> pa.Table:
     """For each set with links in this tile: the least set that they lead to, and how many documents it links with.
 
-    So the output is linear in the tile's sets, however many pairs of them are similar.
+    So the output is linear in the tile's sets, however many pairs of them are similar. Links within
+    a clique are left out, as they are known already.
     """
     rows = rows.sort_by([("block", "ascending"), ("set_id", "ascending")]).combine_chunks()
     ids, sizes, copies = (rows[name].to_numpy() for name in ("set_id", "size", "copies"))
     sets = _sets(rows)
+    cliques = rows["clique"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
     low, high = rows["low_block"][0].as_py(), rows["high_block"][0].as_py()
     indexed = int((rows["block"].to_numpy() == low).sum())
     roots, links = ids.copy(), np.zeros(len(ids), np.int64)
@@ -120,7 +122,7 @@ def link_tile(rows: pa.Table, threshold: Fraction) -> pa.Table:
         index, overlaps = SkipIndex(sets[:indexed], threshold), Overlaps(sets[:indexed])
         for probe in range(1 if low == high else indexed, len(sets)):
             others = index.candidates(sets[probe])
-            others = others[others < probe]
+            others = others[(others < probe) & ((cliques[others] != cliques[probe]) | (cliques[probe] < 0))]
             if len(others):
                 shared = overlaps.of(sets[probe].shingles)[others]
                 similar = others[shared * below >= (sizes[probe] + sizes[others] - shared) * above]

@@ -8,6 +8,7 @@ import pytest
 
 from gaugeline.llm import jobs, jobs_sql
 from gaugeline.llm.components import connected_components
+from gaugeline.llm.jaccard import join
 from gaugeline.llm.jaccard.join import similarity_classes, without_near_copies
 from gaugeline.llm.jaccard.tile import Overlaps, ShingleSet, SkipIndex
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, edited, jumbles, prose, table, words_of
@@ -50,6 +51,13 @@ def test_classes_and_links_equal_those_from_comparing_all_pairs(spark, width, th
     assert sorted(rows_of(classes)) == compare_all_pairs(texts, width, threshold)
 
 
+def test_a_large_group_of_close_copies_is_never_compared_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr(join, "link_tile", None)
+    texts = [f"{prose('original', 200)} variant{number}" for number in range(3_000)]
+    classes = similarity_classes(documents(spark, texts), width=3, threshold=0.9)
+    assert set(rows_of(classes, "component_id", "n_links")) == {(0, 2_999)}
+
+
 def test_the_sample_equals_its_sql_definition(spark, sample_dir):
     connection = duckdb.connect()
     connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
