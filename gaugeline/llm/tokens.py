@@ -16,9 +16,10 @@ from tokenizers import Tokenizer
 from gaugeline.llm.batches import Words, as_list, map_texts, offsets_of
 
 TOKEN_ID = np.dtype("<u4")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 LONGEST_CACHED_WORD = 32
-WORDS_PER_CALL = 64
+WORDS_PER_CALL = 96
+MARKER = " \x01 "
 
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -88,7 +89,11 @@ def _encode_by_word(tokenizer: Tokenizer, known: dict[str, bytes], texts: pa.Arr
 
 
 def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-    ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-    cuts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * TOKEN_ID.itemsize
-    return [ids[start:end] for start, end in pairwise(cuts.tolist())]
+    """One text with a marker after each word is encoded much faster than the words one by one."""
+    ids = np.array(tokenizer.encode(MARKER.join([*words, ""]), add_special_tokens=False).ids, TOKEN_ID)
+    marker = tokenizer.encode(MARKER, add_special_tokens=False).ids
+    ends = np.flatnonzero(ids == marker[0]) if len(marker) == 1 else []
+    if len(ends) != len(words):
+        return [np.array(tokenizer.encode(word, add_special_tokens=False).ids, TOKEN_ID).tobytes() for word in words]
+    content, size = ids.tobytes(), TOKEN_ID.itemsize
+    return [content[start + size : end] for start, end in pairwise([-size, *(ends * size).tolist()])]

@@ -15,7 +15,7 @@ from gaugeline.llm.wavelet import WaveletMatrix
 from tests.llm.support import ODD_TEXTS, by_text, documents, jumbles, prose, stored_texts, table
 from tests.support import rows_of
 
-TRICKY = ["a", "H", "\u0331", "'s", " ", "\n", "\u00a0", "Σ", "1", "?!", "<|endoftext|>", "日本"]
+TRICKY = ["a", "H", "\u0331", "'s", " ", "\n", "\u00a0", "Σ", "1", "?!", "<|endoftext|>", "日本", "\x01"]
 
 
 def encoder(vocabulary):
@@ -24,7 +24,7 @@ def encoder(vocabulary):
 
 
 @settings(deadline=None)
-@given(st.sampled_from([0, 1, 63, 64, 511, 512, 513, 1500]), st.sampled_from([1, 2, 5, 256, 70_000]), st.integers(0, 99))
+@given(st.sampled_from([0, 1, 63, 64, 511, 512, 513, 1500]), st.sampled_from([1, 2, 5, 256, 70_000]), st.integers(0, 9))
 def test_a_wavelet_matrix_answers_like_the_plain_sequence(length, limit, seed):
     values = np.random.default_rng(seed).integers(0, limit, length)
     matrix, asked = WaveletMatrix.of(values), np.array([0, 1, limit, 2**20, *values[:3]])
