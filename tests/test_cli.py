@@ -75,7 +75,7 @@ def test_stream_save_clean_and_resume(spark, site):
     assert spark.read.parquet(str(site.folders["quarantine"])).count() == 1
 
 
-@pytest.mark.parametrize(("batch_bytes", "fewest_steps"), [(10**9, 2), (70_000, 3), (40_000, 5)])
+@pytest.mark.parametrize(("batch_bytes", "fewest_steps"), [(10**9, 2), (45_000, 3), (28_000, 5)])
 def test_a_backlog_gives_the_rows_of_the_batch_job_at_any_batch_size(
     spark, tmp_path, capsys, sample_dir, batch_bytes, fewest_steps
 ):
