@@ -26,6 +26,8 @@ from gaugeline.llm.scaling import stored
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 # A term is as dense as can be when it occurs once in this many words.
 DENSE_WORDS = 50
+# Below 1, so that the lasso prefers presence where both tell the same, and a lone insult in a long text counts.
+DENSITY_SCALE = 0.8
 FEATURES = "array<struct<number: bigint, value: double>>"
 SENTENCE = r"[^.!?\n]+"
 
@@ -166,7 +168,8 @@ def _feature_lists(text: str, terms: pa.Array) -> Column:
 def _features(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, number and value of each feature that is not zero."""
     found = _occurrences(texts, terms)
-    values = np.column_stack([np.ones(len(found.rows)), np.sqrt(np.minimum(1, DENSE_WORDS * found.shares))])
+    densities = DENSITY_SCALE * np.sqrt(np.minimum(1, DENSE_WORDS * found.shares))
+    values = np.column_stack([np.ones(len(densities)), densities])
     return found.rows.repeat(2), (2 * found.numbers[:, None] + [0, 1]).ravel(), values.ravel()
 
 
