@@ -57,7 +57,10 @@ def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, resu
 
     @F.arrow_udf(result_type)
     def by_slice(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in slices(texts)])
+        results = pa.concat_arrays([function(part) for part in slices(texts)])
+        # An idle worker outlives its stage, and what it holds is missing from the next one.
+        pa.default_memory_pool().release_unused()
+        return results
 
     return by_slice(text)
 

@@ -10,14 +10,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from gaugeline.llm.batches import Words, as_list, map_texts, offsets_of
 
 TOKEN_ID = np.dtype("<u4")
-CACHED_WORDS = 1_000_000
-LONGEST_CACHED_WORD = 32
+CACHE_BYTES = 32 * 2**20
 WORDS_PER_CALL = 96
 MARKER = " \x01 "
 
@@ -43,7 +43,7 @@ class Vocabulary:
 
     def encoder(self, spark: SparkSession) -> Encoder:
         """A function for tasks, from texts to all their ids in a row and the number of ids of each, end id included."""
-        shared = spark.sparkContext.broadcast({"definition": Path(self.path).read_text(encoding="utf-8"), "words": {}})
+        shared = spark.sparkContext.broadcast({"definition": Path(self.path).read_text(encoding="utf-8"), "words": []})
 
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             # A worker keeps its copy of a broadcast from task to task, and with it the tokenizer and the known words.
@@ -72,18 +72,25 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np
     return np.concatenate([np.empty(0, TOKEN_ID), *ids]), offsets_of([len(part) for part in ids])
 
 
-def _encode_by_word(tokenizer: Tokenizer, known: dict[str, bytes], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _encode_by_word(tokenizer: Tokenizer, cache: list[pa.RecordBatch], texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The cache holds Arrow arrays, which take a fifth of the memory of a dictionary."""
     words = Words.of(texts)
-    distinct = as_list(words.vocabulary)
-    encoded = list(map(known.get, distinct))
-    unknown = [place for place, ids in enumerate(encoded) if ids is None]
-    for first in range(0, len(unknown), WORDS_PER_CALL):
-        places = unknown[first : first + WORDS_PER_CALL]
-        for place, ids in zip(places, _encode_words(tokenizer, [distinct[place] for place in places])):
-            encoded[place] = ids
-            if len(known) < CACHED_WORDS and len(distinct[place]) <= LONGEST_CACHED_WORD:
-                known[distinct[place]] = ids
-    _, byte_offsets, content = pa.array(encoded, pa.large_binary()).take(words.codes).buffers()
+    known = pa.Table.from_batches(cache, pa.schema({"word": words.vocabulary.type, "ids": pa.large_binary()}))
+    places = pc.index_in(known["word"], words.vocabulary)
+    found, is_new = places.drop_null().to_numpy(), np.ones(len(words.vocabulary), bool)
+    is_new[found] = False
+
+    new_words = words.vocabulary.filter(is_new)
+    listed = as_list(new_words)
+    calls = (listed[first : first + WORDS_PER_CALL] for first in range(0, len(listed), WORDS_PER_CALL))
+    new_ids = pa.array([ids for some in calls for ids in _encode_words(tokenizer, some)], pa.large_binary())
+    if listed and known.nbytes + new_words.nbytes + new_ids.nbytes <= CACHE_BYTES:
+        cache.append(pa.record_batch([new_words, new_ids], known.schema))
+
+    encoded = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, new_ids])
+    numbers = np.empty(len(encoded), np.int32)
+    numbers[np.concatenate([found, np.flatnonzero(is_new)])] = np.arange(len(encoded))
+    _, byte_offsets, content = encoded.take(numbers[words.codes]).buffers()
     offsets = np.frombuffer(byte_offsets, np.int64)[words.offsets] // TOKEN_ID.itemsize
     return np.frombuffer(content, TOKEN_ID, count=offsets[-1]), offsets
 
