@@ -5,21 +5,16 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from gaugeline.llm.batches import Words, as_list, map_texts, offsets_of
-
-TOKEN_ID = np.dtype("<u4")
-CACHE_BYTES = 32 * 2**20
-WORDS_PER_CALL = 96
-MARKER = " \x01 "
+from gaugeline.llm.batches import as_list, map_texts, offsets_of
+from gaugeline.llm.word_encoding import TOKEN_ID, UncasedWordEncoder, WordEncoder
 
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -30,36 +25,42 @@ class Vocabulary:
 
     The file is read where the job is submitted; executors need no copy. Set ``drops_white_space`` only
     if the tokenizer splits at white space and discards it. Each distinct word is then encoded only once.
+    Set ``uncased_word_bpe`` as well if it is of the kind that ``UncasedWordEncoder`` describes.
     """
 
     path: str
     end_id: int
     drops_white_space: bool = False
+    uncased_word_bpe: bool = False
 
     @classmethod
     def word_bpe(cls, folder: str | None = None) -> Vocabulary:
         """The lower-casing 49k word BPE in ``folder``, by default in ``TOKENIZER_DIR``."""
-        return cls(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1, True)
+        path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+        return cls(path, end_id=1, drops_white_space=True, uncased_word_bpe=True)
 
     def encoder(self, spark: SparkSession) -> Encoder:
         """A function for tasks, from texts to all their ids in a row and the number of ids of each, end id included."""
-        shared = spark.sparkContext.broadcast({"definition": Path(self.path).read_text(encoding="utf-8"), "words": []})
+        shared = spark.sparkContext.broadcast({"definition": Path(self.path).read_text(encoding="utf-8")})
 
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             # A worker keeps its copy of a broadcast from task to task, and with it the tokenizer and the known words.
             kept = shared.value
-            if "tokenizer" not in kept:
-                kept["tokenizer"] = Tokenizer.from_str(kept["definition"])
-                kept["tokenizer"].no_truncation()
-                kept["tokenizer"].no_padding()
-            if self.drops_white_space:
-                ids, offsets = _encode_by_word(kept["tokenizer"], kept["words"], texts)
-            else:
-                ids, offsets = _encode_whole(kept["tokenizer"], texts)
+            if "encode" not in kept:
+                kept["encode"] = self._load(kept["definition"])
+            ids, offsets = kept["encode"](texts)
             return np.insert(ids, offsets[1:], self.end_id), np.diff(offsets) + 1
 
         return encode
 
+    def _load(self, definition: str) -> Encoder:
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        if not self.drops_white_space:
+            return partial(_encode_whole, tokenizer)
+        return (UncasedWordEncoder if self.uncased_word_bpe else WordEncoder)(tokenizer).encode
+
 
 def with_token_counts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add ``n_tokens``. It includes the end id, so an empty or null text has one token."""
@@ -70,37 +71,3 @@ def with_token_counts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ids = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_ID) for text in as_list(texts)]
     return np.concatenate([np.empty(0, TOKEN_ID), *ids]), offsets_of([len(part) for part in ids])
-
-
-def _encode_by_word(tokenizer: Tokenizer, cache: list[pa.RecordBatch], texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """The cache holds Arrow arrays, which take a fifth of the memory of a dictionary."""
-    words = Words.of(texts)
-    known = pa.Table.from_batches(cache, pa.schema({"word": words.vocabulary.type, "ids": pa.large_binary()}))
-    places = pc.index_in(known["word"], words.vocabulary)
-    found, is_new = places.drop_null().to_numpy(), np.ones(len(words.vocabulary), bool)
-    is_new[found] = False
-
-    new_words = words.vocabulary.filter(is_new)
-    listed = as_list(new_words)
-    calls = (listed[first : first + WORDS_PER_CALL] for first in range(0, len(listed), WORDS_PER_CALL))
-    new_ids = pa.array([ids for some in calls for ids in _encode_words(tokenizer, some)], pa.large_binary())
-    if listed and known.nbytes + new_words.nbytes + new_ids.nbytes <= CACHE_BYTES:
-        cache.append(pa.record_batch([new_words, new_ids], known.schema))
-
-    encoded = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, new_ids])
-    numbers = np.empty(len(encoded), np.int32)
-    numbers[np.concatenate([found, np.flatnonzero(is_new)])] = np.arange(len(encoded))
-    _, byte_offsets, content = encoded.take(numbers[words.codes]).buffers()
-    offsets = np.frombuffer(byte_offsets, np.int64)[words.offsets] // TOKEN_ID.itemsize
-    return np.frombuffer(content, TOKEN_ID, count=offsets[-1]), offsets
-
-
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    """One text with a marker after each word is encoded much faster than the words one by one."""
-    ids = np.array(tokenizer.encode(MARKER.join([*words, ""]), add_special_tokens=False).ids, TOKEN_ID)
-    marker = tokenizer.encode(MARKER, add_special_tokens=False).ids
-    ends = np.flatnonzero(ids == marker[0]) if len(marker) == 1 else []
-    if len(ends) != len(words):
-        return [np.array(tokenizer.encode(word, add_special_tokens=False).ids, TOKEN_ID).tobytes() for word in words]
-    content, size = ids.tobytes(), TOKEN_ID.itemsize
-    return [content[start + size : end] for start, end in pairwise([-size, *(ends * size).tolist()])]
