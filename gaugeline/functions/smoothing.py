@@ -7,6 +7,7 @@ the rows; the helpers here only walk through them, one Arrow batch at a time.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -18,6 +19,8 @@ from gaugeline.functions.runs import run_starts
 
 # After this many halvings, another starting level no longer decides whether a sum overflows.
 HEAD_VALUES = 64
+# No sum of differences between smaller numbers overflows.
+SAFE_MAGNITUDE = 1e300
 SUMMARY = pa.struct(
     {"count": pa.int64(), "head": pa.list_(pa.float64()), "from_zero": pa.float64(), "restarted": pa.bool_()}
 )
@@ -53,6 +56,22 @@ class Smoother:
             levels.append(level)
         return levels
 
+    def levels_of_runs(self, values: pa.Array, starts: list[int], openings: list[float | None]) -> pa.Array:
+        """The level after each of ``values``, which form runs that begin at ``starts`` with the levels ``openings``.
+
+        Weighted levels are worked out for all runs at once. The running average must be exact to the last bit, so it
+        goes value by value, and so do batches with nulls or a chance of an overflow.
+        """
+        if self.weight is not None:
+            numbers = values.to_numpy(zero_copy_only=False)
+            firsts = [numbers[start] if opening is None else opening for start, opening in zip(starts, openings)]
+            if np.abs(np.append(numbers, firsts)).max() < SAFE_MAGNITUDE:
+                return pa.array(_weighted_levels(numbers, starts, firsts, self.weight))
+        listed, levels = _as_list(values), []
+        for opening, (start, end) in zip(openings, pairwise([*starts, len(listed)])):
+            levels += self.levels(opening, listed[start:end])[1:]
+        return pa.array(levels, pa.float64())
+
     def restart_places(self, batch: pa.RecordBatch) -> list[int]:
         return np.flatnonzero(batch[self.restarts].to_numpy(zero_copy_only=False)).tolist() if self.restarts else []
 
@@ -90,12 +109,11 @@ def smooth_runs(
             if continues:
                 openings[0] = open_levels[name]
             opening_at = dict(zip(starts, openings)) | dict.fromkeys(smoother.restart_places(batch))
-            values, reported = _as_list(batch[smoother.column]), []
-            for start, end in pairwise([*sorted(opening_at), len(batch)]):
-                levels = smoother.levels(opening_at[start], values[start:end])
-                reported += levels[:-1] if smoother.lagged else levels[1:]
-                open_levels[name] = levels[-1]
-            batch = batch.append_column(name, pa.array(reported, pa.float64()))
+            places = sorted(opening_at)
+            openings = [opening_at[place] for place in places]
+            levels = smoother.levels_of_runs(batch[smoother.column], places, openings)
+            open_levels[name] = levels[-1].as_py()
+            batch = batch.append_column(name, _lagged(levels, places, openings) if smoother.lagged else levels)
         open_run = keys.slice(len(keys) - 1).to_pylist()
         yield batch
 
@@ -116,14 +134,37 @@ def summarize_runs(
                 values = piece[smoother.column]
                 if restarts := smoother.restart_places(piece):
                     summaries[name], values = _empty_summary(restarted=True), values[restarts[-1] :]
-                summary, values = summaries[name], _as_list(values.drop_null())
-                summary["count"] += len(values)
-                summary["head"] += values[: HEAD_VALUES - len(summary["head"])]
-                summary["from_zero"] = smoother.levels(summary["from_zero"], values)[-1]
+                summary, values = summaries[name], values.drop_null()
+                if len(values):
+                    summary["count"] += len(values)
+                    summary["head"] += _as_list(values[: HEAD_VALUES - len(summary["head"])])
+                    summary["from_zero"] = smoother.levels_of_runs(values, [0], [summary["from_zero"]])[-1].as_py()
         columns = [pa.array([summary], SUMMARY) for summary in summaries.values()]
         yield pa.record_batch([*key.columns, *columns], names=[*run_key, *smoothers])
 
 
+def _weighted_levels(values: np.ndarray, starts: list[int], openings: list[float], weight: float) -> np.ndarray:
+    """A level trails its value by the faded sum of the run's changes so far, which is added up in doubling strides.
+
+    Summing changes rather than values keeps the level of a constant run exact.
+    """
+    earlier = np.roll(values, 1)
+    earlier[starts] = openings
+    places = np.arange(len(values)) - np.repeat(starts, np.diff(starts, append=len(values)))
+    stride, fade, last_place = 1, 1 - weight, places.max()
+    gaps = fade * (values - earlier)
+    while stride <= last_place and fade**stride >= sys.float_info.min:
+        gaps[stride:] += np.where(places[stride:] >= stride, fade**stride * gaps[:-stride], 0.0)
+        stride *= 2
+    return values - gaps
+
+
+def _lagged(levels: pa.Array, starts: list[int], openings: list[float | None]) -> pa.Array:
+    sources = np.arange(len(levels)) - 1
+    sources[starts] = len(levels) + np.arange(len(starts))
+    return pa.concat_arrays([levels, pa.array(openings, pa.float64())]).take(sources)
+
+
 def _empty_summary(restarted: bool) -> dict:
     return {"count": 0, "head": [], "from_zero": 0.0, "restarted": restarted}
 
