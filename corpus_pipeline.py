@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.llm.corpus import Corpus
-from gaugeline.llm.decontamination import find_leaks, without_leaks
+from gaugeline.llm.decontamination import decontaminated
 from gaugeline.llm.jaccard.join import without_near_copies
 from gaugeline.llm.packing import pack
 from gaugeline.llm.quality import cleaned
@@ -31,7 +31,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that have 80% of the 5-word shingles of any benchmark item."""
-    return without_leaks(docs, find_leaks(docs, Corpus(spark, sf_dir).table("benchmark"), width=5, threshold=0.8))
+    return decontaminated(docs, Corpus(spark, sf_dir).table("benchmark"), width=5, threshold=0.8)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

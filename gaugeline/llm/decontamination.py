@@ -76,6 +76,16 @@ def without_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return docs.alias("docs").join(leaks.alias("leaks"), F.expr("docs.doc_id <=> leaks.doc_id"), "left_anti")
 
 
+def decontaminated(docs: DataFrame, items: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """The rows of ``docs``, with all their columns, in whose own text ``find_leaks`` finds nothing.
+
+    A clean row stays even if it shares its id, or the lack of one, with a row that goes. Null and empty texts stay,
+    and repeated rows stay or go together.
+    """
+    rows = docs.select(F.struct("doc_id", F.xxhash64("text")).alias("doc_id"), "text", F.struct("*").alias("row"))
+    return without_leaks(rows, find_leaks(rows, items, width, threshold)).select("row.*")
+
+
 def _words() -> Column:
     return matches(F.lower(or_empty("text")), WORD)
 

@@ -5,7 +5,7 @@ import pytest
 
 from gaugeline.llm import jobs
 from gaugeline.llm.corpus import Corpus
-from gaugeline.llm.decontamination import contamination_report, find_leaks, without_leaks
+from gaugeline.llm.decontamination import contamination_report, decontaminated, find_leaks, without_leaks
 from gaugeline.llm.scaling import BROADCAST_BYTES_SETTING
 from gaugeline.session import session_settings
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, stored_texts, table
@@ -52,6 +52,14 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
     assert_same_rows(rows_of(contamination_report(docs, leaks)), expected)
 
 
+def test_a_clean_row_stays_whatever_shares_its_id(spark):
+    item = prose(1, 20)
+    clean = [(1, prose(2), "a"), (None, prose(3), "b"), (None, prose(3), "b"), (None, None, None), (1, "", "c")]
+    docs = table(spark, [*clean, (1, item, "d"), (None, item, "e")], "doc_id bigint, text string, row string")
+    assert_same_rows(rows_of(decontaminated(docs, table(spark, [(7, item)], ITEMS))), clean)
+    assert_same_rows(rows_of(decontaminated(docs, table(spark, [], ITEMS))), rows_of(docs))
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [prose(1)])
     assert without_leaks(docs, find_leaks(docs, table(spark, [], ITEMS))).count() == 1
