@@ -6,7 +6,8 @@
 3. The inverted list of a shingle belongs to a *cell*, named after one set that has it. Near copies mostly agree on
    that set, so each travels to a few cells rather than to one list per shingle of its prefix.
 4. In a large cell, the sets within half the allowed distance of that set form a *clique*: by the triangle
-   inequality they all link with each other, so their answers follow from one comparison each.
+   inequality they all link with each other, so their answers follow from one comparison each. Where only classes are
+   wanted, the whole distance will do: links among sets that all link with that one connect nothing new.
 5. What is left to compare in a cell is cut into blocks, and each pair of blocks is a *tile* of bounded size.
    A tile returns a spanning forest and counts, never pairs. Connected components join the forests.
 """
@@ -28,10 +29,13 @@ from gaugeline.llm.scaling import look_up, stored
 SHINGLES_PER_SLOT = 2_048
 SCREENED_PREFIXES = 2
 SMALLEST_BLOCK = 32
+BLOCK_SETS = 512
 TILES_PER_TASK = 2
 
 
-def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8, block_sets: int = 512) -> DataFrame:
+def similarity_classes(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_sets: int = BLOCK_SETS
+) -> DataFrame:
     """``doc_id, n_shingles, component_id, n_links`` for each document of ``docs`` (``doc_id, text``).
 
     A document's set is its distinct runs of ``width`` words, split at ASCII white space and with A-Z lower-cased.
@@ -43,6 +47,24 @@ def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8,
     ``block_sets`` bounds a task's memory, not the result. A long text counts as several sets.
     """
     share = exact_share(threshold)
+    return _classes(docs, width, share, (1 + share) / 2, block_sets)
+
+
+def without_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Keep one row of each class, with all its columns: that of the smallest id. Rows without an id all stay."""
+    share = exact_share(threshold)
+    classes = _classes(docs, width, share, closeness=share, block_sets=BLOCK_SETS)
+    firsts = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
+    rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
+    unique = rows.groupBy("doc_id").agg(F.max_by("row", F.struct("row.text")).alias("row"))
+    return unique.join(firsts, "doc_id", "left_semi").select("row.*").union(docs.where(F.col("doc_id").isNull()))
+
+
+def _classes(docs: DataFrame, width: int, share: Fraction, closeness: Fraction, block_sets: int) -> DataFrame:
+    """Sets with a similarity of ``closeness`` to one centre are taken to link with each other, without a comparison.
+
+    Components are exact for any closeness from ``share`` on. ``n_links`` is exact from halfway between that and 1.
+    """
     texts = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("text").alias("text"))
     members = stored(texts.select("doc_id", set_summary("text", width).alias("set")).select("doc_id", "set.*"), "sets")
     classes = members.where(F.col("size") > 0).groupBy("digest", "size")
@@ -51,7 +73,7 @@ def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8,
     distinct = texts.withColumnRenamed("doc_id", "set_id").join(classes.drop("digest"), "set_id")
     sets = stored(_linkable_sets(distinct, width, share), "linkable-sets")
     prefixes = stored(_prefixes(sets, share), "prefixes")
-    cliques = stored(_cliques(sets, prefixes, share), "cliques")
+    cliques = stored(_cliques(sets, prefixes, closeness), "cliques")
     tiles = _tiles(sets, prefixes.join(cliques.drop("copies"), "set_id", "left"), block_sets)
     compared = tiles.groupBy("cell", "low_block", "high_block").applyInArrow(
         lambda rows: link_tile(rows, share), LINKS_SCHEMA
@@ -71,15 +93,6 @@ def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8,
     )
 
 
-def without_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep one row of each class, with all its columns: that of the smallest id. Rows without an id all stay."""
-    classes = similarity_classes(docs, width, threshold)
-    firsts = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
-    unique = rows.groupBy("doc_id").agg(F.max_by("row", F.struct("row.text")).alias("row"))
-    return unique.join(firsts, "doc_id", "left_semi").select("row.*").union(docs.where(F.col("doc_id").isNull()))
-
-
 def _prefix_length(threshold: Fraction) -> Column:
     return F.col("size") - share_of(F.col("size"), threshold) + 1
 
@@ -131,7 +144,7 @@ def _visits(prefixes: DataFrame) -> DataFrame:
     return prefixes.withColumn("cell", F.explode(F.array_distinct("prefix.cell"))).drop("prefix")
 
 
-def _cliques(sets: DataFrame, prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+def _cliques(sets: DataFrame, prefixes: DataFrame, closeness: Fraction) -> DataFrame:
     """``set_id, clique, copies`` for the sets that are close enough to the one that names their largest cell."""
     visits = _visits(prefixes).select("set_id", "cell")
     large = visits.groupBy("cell").count().where(F.col("count") > SMALLEST_BLOCK)
@@ -142,7 +155,7 @@ def _cliques(sets: DataFrame, prefixes: DataFrame, threshold: Fraction) -> DataF
     centres = sets.select(F.col("set_id").alias("clique"), F.col("shingles").alias("centre"))
     centres = centres.join(chosen.select("clique").distinct(), "clique")
     shared = F.size(F.array_intersect("shingles", "centre"))
-    is_close = shared >= share_of(F.col("size") + F.size("centre") - shared, (1 + threshold) / 2)
+    is_close = shared >= share_of(F.col("size") + F.size("centre") - shared, closeness)
     compared = look_up(sets.join(chosen, "set_id"), centres, "clique", "inner")
     return compared.where(is_close).select("set_id", "clique", "copies")
 

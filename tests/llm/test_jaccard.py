@@ -58,6 +58,22 @@ def test_a_large_group_of_close_copies_is_never_compared_pair_by_pair(spark, mon
     assert set(rows_of(classes, "component_id", "n_links")) == {(0, 2_999)}
 
 
+def test_the_rows_that_stay_are_those_from_comparing_all_pairs(spark):
+    texts = awkward_corpus()
+    firsts = {component for _, _, component, _ in compare_all_pairs(texts, 5, 0.8)}
+    assert sorted(row.doc_id for row in without_near_copies(documents(spark, texts)).collect()) == sorted(firsts)
+
+
+def test_loose_copies_of_one_original_are_dropped_without_comparing_them_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(join, "link_tile", None)
+    original = prose("original", 200)
+    texts = [original, original]
+    for number in range(1_000):
+        changed = {place: f"new{number}" for place in Random(number).sample(range(200), 4)}
+        texts.append(" ".join(changed.get(place, word) for place, word in enumerate(original.split())))
+    assert rows_of(without_near_copies(documents(spark, texts)), "doc_id") == [(0,)]
+
+
 def test_the_sample_equals_its_sql_definition(spark, sample_dir):
     connection = duckdb.connect()
     connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
