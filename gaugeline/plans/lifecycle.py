@@ -257,8 +257,10 @@ def rollback_after_gc(spark: SparkSession, data_dir: str, cutover: datetime = MA
     deployment.resume(before)
 
     withdrawn = output.withdrawn().read().select("seq", F.lit(True).alias("was_published"))
-    restored = (F.col("run_no") > 1) & F.col("was_published").isNull()
-    final = output.read().join(withdrawn, "seq", "left")
+    published, is_redone = output.read(), F.col("run_no") > 1
+    redone = published.where(is_redone).join(withdrawn, "seq", "left")
+    final = published.where(~is_redone).unionByName(redone, allowMissingColumns=True)
+    restored = is_redone & F.col("was_published").isNull()
     return final.select("seq", "sensor_id", "average", restored.alias("restored"))
 
 

@@ -31,9 +31,9 @@ class Replay:
     schemas: Mapping[str, StructType]
 
     @classmethod
-    def of_slices(cls, folder: Folder, **feeds: DataFrame) -> Replay:
-        """Feeds whose rows have the number of their ``slice``."""
-        write_slices(together(feeds), folder / "staged", "kind")
+    def of_slices(cls, folder: Folder, expected: int = 1, **feeds: DataFrame) -> Replay:
+        """Feeds whose rows have the number of their ``slice``, of which about ``expected`` occur."""
+        write_slices(together(feeds), folder / "staged", "kind", expected=expected)
         replay = cls(folder, {name: rows.drop("slice").schema for name, rows in feeds.items()})
         for name in feeds:
             replay._queue(name).create()
@@ -50,7 +50,7 @@ class Replay:
         """Each feed in bounded slices of its own, without regard to the others."""
         cuts = {name: slice_cuts(rows, order, min_slices) for name, rows in feeds.items()}
         sliced = {name: with_range_index(rows, "slice", order, cuts[name]) for name, rows in feeds.items()}
-        return cls.of_slices(folder, **sliced)
+        return cls.of_slices(folder, max(map(len, cuts.values())) + 1, **sliced)
 
     def streams(self) -> dict[str, DataFrame]:
         return {name: read_queue(self._queue(name), schema) for name, schema in self.schemas.items()}

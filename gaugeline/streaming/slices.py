@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.operators.ranges import even_cuts
+from gaugeline.session import session_settings
 from gaugeline.sources.folder import Folder
 from gaugeline.sources.sizes import input_bytes
 
@@ -16,6 +17,7 @@ BATCH_BYTES_SETTING = "spark.gaugeline.batchBytes"
 BATCH_BYTES_PER_CORE = 8 * 2**20
 # For sources that don't tell their size.
 LARGEST_USUAL_ROW_BYTES = 4_096
+MAX_OPEN_FILES = 64
 
 
 def slice_cuts(rows: DataFrame, order: Sequence[str], at_least: int = 1) -> list[str]:
@@ -30,11 +32,18 @@ def slice_cuts(rows: DataFrame, order: Sequence[str], at_least: int = 1) -> list
     return even_cuts(rows, order, max(slices, at_least), count)
 
 
-def write_slices(rows: DataFrame, folder: Folder, *more_levels: str) -> None:
-    """Write each ``slice`` to a folder of its own, in at most as many files as there are cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    dealt = rows.repartition("slice", *more_levels, F.pmod(F.hash("seq", "arrival"), cores))
-    dealt.write.partitionBy("slice", *more_levels).parquet(folder.path)
+def write_slices(rows: DataFrame, folder: Folder, *more_levels: str, expected: int = 1) -> None:
+    """Write each ``slice`` to a folder of its own.
+
+    A task writes its rows straight to one file per slice, without a shuffle or a sort. Only if so many slices are
+    ``expected`` that those files would be tiny are the rows gathered first, into a file per slice and core.
+    """
+    spark = rows.sparkSession
+    if expected > MAX_OPEN_FILES:
+        lot = F.pmod(F.hash("seq", "arrival"), spark.sparkContext.defaultParallelism)
+        rows = rows.repartition("slice", *more_levels, lot)
+    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": MAX_OPEN_FILES}):
+        rows.write.partitionBy("slice", *more_levels).parquet(folder.path)
 
 
 def slices_in(folder: Folder) -> dict[int, Folder]:
