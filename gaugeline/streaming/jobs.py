@@ -14,13 +14,14 @@ from gaugeline.operators import settings, sketches
 from gaugeline.operators.codec import QUARANTINE, READING_FORMAT, SENSOR_FORMAT, sift_both, to_published
 from gaugeline.operators.gate import is_reading
 from gaugeline.schemas import PUBLISHED, READING_COLUMNS, column_names
+from gaugeline.session import session_settings
 from gaugeline.sources.folder import Folder
 from gaugeline.sources.inputs import spread_out
 from gaugeline.sources.output import OutputLog, Sink
 from gaugeline.sources.queues import stamped_on_ingestion
 from gaugeline.sources.tables import KeyedTable
 from gaugeline.streaming.events import conform, is_update
-from gaugeline.streaming.query import Checkpoint, StreamJob, fan_out
+from gaugeline.streaming.query import Checkpoint, StreamJob, batch_job_settings, fan_out
 from gaugeline.streaming.state import JobState, Taken
 
 ARCHIVE = "queue string, seq bigint, payload string, ingested_at timestamp_ntz"
@@ -139,20 +140,26 @@ def hourly_summary_job(
     One timely reading can be that far ahead and a later one that far behind, so an hour's state is
     freed once device time has moved twice the tolerance past it. Wrong clocks never move the watermark.
     """
+    hours = checkpoint.open_hours()
+    if checkpoint.last_batch() is not None and not hours.folder.exists():
+        raise ValueError(f"{checkpoint.folder.path} has no table of open hours, so this job needs a new checkpoint")
     valid, arrival = readings.where(is_valid_reading()), epoch_micros(F.col("arrival"))
     earliest, latest = -floor_div(micros(tolerance) - arrival, 1000), floor_div(arrival + micros(tolerance), 1000)
     is_timely = F.col("timestamp_ms").between(earliest, latest)
+    timed = valid.withColumn("time", F.when(is_timely, F.col("timestamp_ms") * 1000))
+    upsert, to_set_aside = checkpoint.upserts_into(table), set_aside.begin_run(checkpoint.job_id())
+    like_a_batch_job = batch_job_settings(readings)
 
-    def summarize(hours: GroupedData) -> DataFrame:
-        return hours.agg(
-            F.count("*").alias("readings"),
-            F.min("raw_value").alias("min_value"),
-            F.max("raw_value").alias("max_value"),
-            F.avg("raw_value").alias("mean_value"),
-        )
+    def take_in(batch: DataFrame, batch_id: int) -> bool:
+        def publish(summaries: DataFrame, uncounted: DataFrame) -> None:
+            upsert(conform(summaries, table.schema), batch_id)
+            to_set_aside(uncounted.select(*READING_COLUMNS), batch_id)
+
+        with session_settings(batch.sparkSession, like_a_batch_job):
+            hours.advance(batch, batch_id, 2 * tolerance, publish)
+        return True
 
-    timed = valid.withColumn("time", F.when(is_timely, F.timestamp_millis("timestamp_ms")))
-    return _hourly_job("hourly-summaries", checkpoint, table, set_aside, timed, 2 * tolerance, summarize)
+    return StreamJob("hourly-summaries", timed, take_in, checkpoint)
 
 
 def delay_monitor_job(

@@ -16,8 +16,10 @@ from gaugeline.session import session_settings
 from gaugeline.sources.folder import Folder
 from gaugeline.sources.output import Sink
 from gaugeline.sources.tables import KeyedTable
+from gaugeline.streaming.hours import OpenHours
 
 CHECKPOINT_INTERVAL = "5 seconds"
+PARTITIONS = "spark.sql.shuffle.partitions"
 
 # State lives off the heap, and each commit uploads only what changed.
 STATE_STORE_SETTINGS = {
@@ -73,8 +75,16 @@ class Checkpoint:
         _version, metadata, *_offsets = self.folder.read_text(f"offsets/{batch_id - 1}").splitlines()
         return json.loads(metadata)["batchWatermarkMs"]
 
+    def open_hours(self) -> OpenHours:
+        return OpenHours(self.folder / "open-hours")
+
     def read_state(self, batch_id: int, **options: str) -> DataFrame:
-        """Each ``key`` and ``value`` in Spark's state store as that batch committed it. The job may be running."""
+        """An aggregating job's state as that batch committed it. The job may be running.
+
+        That is its ``open_hours`` if it keeps those, or else each ``key`` and ``value`` in Spark's state store.
+        """
+        if self.open_hours().folder.exists():
+            return self.open_hours().read(batch_id)
         # Loading state reports to a coordinator, which a session starts only along with its manager of streams.
         _ = self.folder.spark.streams
         return self.folder.spark.read.format("statestore").options(batchId=batch_id, **options).load(self.folder.path)
@@ -99,7 +109,7 @@ class StreamJob:
         """Run in the background, processing and checkpointing one micro-batch per ``interval``."""
         spark = self.rows.sparkSession
         partitions = spark.sparkContext.defaultParallelism
-        with session_settings(spark, {**STATE_STORE_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
+        with session_settings(spark, {**STATE_STORE_SETTINGS, PARTITIONS: partitions}):
             return (
                 self.rows.writeStream.queryName(f"{self.name}-{self.checkpoint.job_id()}")
                 .outputMode(self.output_mode)
@@ -136,6 +146,15 @@ class StreamJob:
             batch.write.format("noop").mode("append").save()
 
 
+def batch_job_settings(stream: DataFrame) -> dict[str, object]:
+    """Settings under which the work on a micro-batch of ``stream`` is planned like a batch job of its session."""
+    return {
+        PARTITIONS: stream.sparkSession.conf.get(PARTITIONS),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    }
+
+
 def fan_out(*sinks: Sink) -> Sink:
     """Give each micro-batch to all ``sinks``, computing it once."""
 

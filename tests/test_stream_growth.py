@@ -1,9 +1,14 @@
 """What keeps the cost of the streaming jobs in proportion to their input."""
 
 from contextlib import contextmanager
+from datetime import timedelta
 
-from gaugeline.streaming import slices
-from tests.support import rows_of
+from gaugeline import schemas
+from gaugeline.sources.output import OutputLog
+from gaugeline.sources.tables import KeyedTable
+from gaugeline.streaming import jobs, slices
+from gaugeline.streaming.query import Checkpoint
+from tests.support import Queues, at, epoch_ms, rows_of, run_failing_once
 
 
 @contextmanager
@@ -26,3 +31,21 @@ def test_a_few_slices_are_written_without_a_shuffle(spark, folder):
     assert len(stages) == 1
     written = spark.read.parquet((folder / "slices").path)
     assert sorted(rows_of(written)) == [(seq, seq, seq % 3) for seq in range(90)]
+
+
+def test_only_open_hours_are_stored_and_they_count_on_through_a_repeated_batch(spark, folder):
+    queues, checkpoint = Queues(folder), Checkpoint(folder / "checkpoint")
+    table = KeyedTable(folder / "table", jobs.HOURLY_SUMMARIES, ["sensor_id", "hour_start"])
+    set_aside = OutputLog(folder / "set-aside", schemas.READINGS)
+
+    def job():
+        return jobs.hourly_summary_job(checkpoint, table, set_aside, queues.streams()["readings"], timedelta(minutes=5))
+
+    for hours in ((0, 1, 2, 3.25), (3.75, 4.5)):
+        for hour in hours:
+            queues.script.read(hour, timestamp=epoch_ms(at(hours=hour)), when=at(hours=hour))
+        run_failing_once(job)
+    alone = [("s", at(hours=int(hour)), 1, hour, hour, hour) for hour in (0, 1, 2, 4.5)]
+    assert sorted(rows_of(table.read())) == sorted([*alone, ("s", at(hours=3), 2, 3.25, 3.75, 3.5)])
+    ever_stored = spark.read.parquet(checkpoint.open_hours().folder.path)
+    assert sorted(rows_of(ever_stored, "total")) == [(3.25,), (4.5,)]
