@@ -39,13 +39,19 @@ class RedeliveryFilter(Processor):
             .agg(F.min(F.struct("arrival", "seq", "raw_value")).alias("first"), F.max(arrived() + memory).alias("due"))
             .select("sensor_id", "timestamp_ms", "first.*", "due")
         )
+        # Only readings that arrive by the last stored deadline can be copies of what is remembered.
+        last_due = step.state.unmerged().agg(F.max("due")).first()[0]
+        remembered = step.state.rows_of(readings.where(arrived() <= F.lit(last_due)).select(*self.key))
         in_order = Window.partitionBy(*self.key).orderBy("arrival")
+        # A reading that is forgotten within the step is stored only if it has to replace a living row.
+        outlasts_step = F.max("due").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) >= step.now
+        to_store = F.lead("due").over(in_order).isNull() & outlasts_step
         rows = step.cached(
-            spans.unionByName(step.state.rows_of(readings.select(*self.key)), allowMissingColumns=True)
-            .withColumns({"was_due": F.lag("due").over(in_order), "closes": F.lead("due").over(in_order).isNull()})
+            spans.unionByName(remembered, allowMissingColumns=True)
+            .withColumns({"was_due": F.lag("due").over(in_order), "to_store": to_store})
             .where(F.col("seq").isNotNull())
         )
-        return Outcome(rows.where(F.col("was_due").isNull() | (F.col("was_due") < arrived())), rows.where("closes"))
+        return Outcome(rows.where(F.col("was_due").isNull() | (F.col("was_due") < arrived())), rows.where("to_store"))
 
     def is_alive(self, now: int) -> Column:
         return F.col("due") >= now

@@ -8,7 +8,9 @@ from gaugeline.sources.output import OutputLog
 from gaugeline.sources.tables import KeyedTable
 from gaugeline.streaming import jobs, slices
 from gaugeline.streaming.query import Checkpoint
-from tests.support import Queues, at, epoch_ms, rows_of, run_failing_once
+from gaugeline.streaming.redeliveries import RedeliveryFilter
+from gaugeline.streaming.state import JobState
+from tests.support import Queues, at, epoch_ms, in_seq_order, rows_of, run_failing_once
 
 
 @contextmanager
@@ -49,3 +51,15 @@ def test_only_open_hours_are_stored_and_they_count_on_through_a_repeated_batch(s
     assert sorted(rows_of(table.read())) == sorted([*alone, ("s", at(hours=3), 2, 3.25, 3.75, 3.5)])
     ever_stored = spark.read.parquet(checkpoint.open_hours().folder.path)
     assert sorted(rows_of(ever_stored, "total")) == [(3.25,), (4.5,)]
+
+
+def test_a_reading_that_is_forgotten_within_its_step_is_never_stored(folder):
+    queues, state = Queues(folder), JobState.open(RedeliveryFilter(timedelta(hours=1)), folder / "checkpoint")
+    output = OutputLog(folder / "output", schemas.READINGS)
+    queues.script.read(1, 2, 3).read(4, timestamp=7, when=at(hours=2))
+    jobs.typed_job(state, output, **queues.streams()).drain()
+    assert rows_of(state.table().unmerged(), "raw_value") == [(4,)]
+
+    queues.script.read(4, timestamp=7, when=at(hours=3)).read(4, timestamp=7, when=at(hours=4, microseconds=1))
+    jobs.typed_job(state, output, **queues.streams()).drain()
+    assert in_seq_order(output.read(), "seq") == [1, 2, 3, 4, 6]
