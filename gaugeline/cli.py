@@ -143,7 +143,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     stream = command("stream", run_stream, checkpoint_dir="where state and input positions are kept", **queues)
     stream.add_argument("--interval", default=CHECKPOINT_INTERVAL, help="time between checkpoints (%(default)s)")
-    stream.add_argument("--batch-bytes", type=int, help="how much of a backlog to commit at a time (8 MiB per core)")
+    stream.add_argument("--batch-bytes", type=int, help="how much of a backlog to commit at a time (grows with it)")
     stream.add_argument("--drain", action="store_true", help="stop once the queues hold nothing new")
     stream.add_argument("--daily", action="store_true", help="publish to one folder per day, which allows compaction")
     stream.add_argument("--log", help="a folder for a line on each update and each invalid message")

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import EPOCH, MICROSECOND, moment
-from gaugeline.operators.gate import EVENT_ORDER, is_reading
-from gaugeline.operators.ranges import with_range_index
-from gaugeline.session import scratch_folder, session_settings, work_folder
+from gaugeline.operators.gate import is_reading
+from gaugeline.session import scratch_folder, session_settings
 from gaugeline.sources.folder import Folder
 from gaugeline.sources.queues import numbered, stamped_on_ingestion
 from gaugeline.sources.savepoints import Savepoint, SavepointStore
@@ -23,13 +22,14 @@ from gaugeline.sources.tables import KeyedTable
 from gaugeline.streaming.averagers import Averager
 from gaugeline.streaming.events import EVENTS, arrived, conform, is_update, is_valid_event, together
 from gaugeline.streaming.processor import LONG_AGO, Processor, Step
-from gaugeline.streaming.query import Checkpoint, StreamJob
-from gaugeline.streaming.slices import slice_cuts, slices_in, write_slices
+from gaugeline.streaming.query import PARTITIONS, Checkpoint, StreamJob, batch_job_settings
+from gaugeline.streaming.steps import partitions_for, step_cuts, steps_from
 
 logger = logging.getLogger(__name__)
 
 SETUP = "setup.json"
-PARTITIONS = "spark.sql.shuffle.partitions"
+# What a step caches is read a few times and then dropped, so compressing it costs more than it saves.
+STEP_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
 
 class Progress(NamedTuple):
@@ -58,7 +58,7 @@ class JobState:
     """A processor's state in a checkpoint.
 
     A micro-batch takes all that is new in all queues, so none runs ahead of another. A large one is then worked off
-    in *steps* of bounded size, which follow the order of events; where they end changes no result. Each step publishes
+    in *steps*, which follow the order of events; where they end changes no result. Each step publishes
     its output and then commits the rows of state that it changed, together with its ``Progress``.
 
     The checkpoint also keeps what the job was set up with, so that a restart can't lose state by other arguments:
@@ -117,11 +117,9 @@ class JobState:
         rows = together(streams)
         rows = rows if self.cutover is None else rows.where(F.col("arrival") >= moment(self.cutover))
         rows = stamped_on_ingestion(rows) if self.stamped else rows
-        settings = {
-            PARTITIONS: self.parallelism or rows.sparkSession.conf.get(PARTITIONS),
-            "spark.sql.adaptive.enabled": "true",
-            "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-        }
+        settings = batch_job_settings(rows) | STEP_SETTINGS
+        if self.parallelism:
+            settings[PARTITIONS] = self.parallelism
 
         def take_in(batch: DataFrame, batch_id: int) -> bool:
             with session_settings(batch.sparkSession, settings), scratch_folder(self.checkpoint.folder):
@@ -169,17 +167,7 @@ class JobState:
         done = self.progress(self.table().last_version())
         first = done.steps if done.batch == batch_id else 0
         rows = numbered(batch, batch_id)
-        cuts = self.checkpoint.cuts(batch_id, lambda: slice_cuts(rows, EVENT_ORDER))
-        if first > len(cuts):
-            return
-        if not cuts:
-            yield 0, rows
-            return
-        staged = work_folder(rows.sparkSession, "steps")
-        write_slices(with_range_index(rows, "slice", EVENT_ORDER, cuts), staged)
-        for number, folder in slices_in(staged).items():
-            if number >= first:
-                yield number, rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+        return steps_from(first, rows, self.checkpoint.cuts(batch_id, lambda: step_cuts(rows)))
 
     def _take_step(self, rows: DataFrame, publish: Publisher, batch_id: int, number: int) -> None:
         with ExitStack() as until_committed:
@@ -194,6 +182,8 @@ class JobState:
             readings, updates, invalid, latest = rows.agg(*counts, F.max(F.when(valid, arrived()))).first()
             since = self.progress(version - 1).clock
             now = since if latest is None else max(since, latest)
+            partitions = self.parallelism or partitions_for(rows, readings + updates)
+            until_committed.enter_context(session_settings(rows.sparkSession, {PARTITIONS: partitions}))
 
             events = conform(rows.where(valid), EVENTS)
             output, changes = self.processor.advance(Step(events, self.table(since), cached, since, now))

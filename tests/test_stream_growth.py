@@ -5,8 +5,9 @@ from datetime import timedelta
 
 from gaugeline import schemas
 from gaugeline.sources.output import OutputLog
+from gaugeline.sources.sizes import input_bytes
 from gaugeline.sources.tables import KeyedTable
-from gaugeline.streaming import jobs, slices
+from gaugeline.streaming import jobs, slices, steps
 from gaugeline.streaming.query import Checkpoint
 from gaugeline.streaming.redeliveries import RedeliveryFilter
 from gaugeline.streaming.state import JobState
@@ -63,3 +64,19 @@ def test_a_reading_that_is_forgotten_within_its_step_is_never_stored(folder):
     queues.script.read(4, timestamp=7, when=at(hours=3)).read(4, timestamp=7, when=at(hours=4, microseconds=1))
     jobs.typed_job(state, output, **queues.streams()).drain()
     assert in_seq_order(output.read(), "seq") == [1, 2, 3, 4, 6]
+
+
+def backlog_of(batches, folder, monkeypatch):
+    """Events that take the room of that many usual batches."""
+    spark, path = folder.spark, (folder / "backlog").path
+    spark.range(50_000).selectExpr("id AS seq", "id AS arrival", "2 AS kind").write.parquet(path)
+    rows = spark.read.parquet(path)
+    per_core = input_bytes(rows) // (batches * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(slices, "BATCH_BYTES_PER_CORE", per_core)
+    return rows
+
+
+def test_a_backlog_gets_one_more_step_each_time_it_quadruples(folder, monkeypatch):
+    rows = backlog_of(40, folder, monkeypatch)
+    parts = [in_seq_order(part, "seq") for _, part in steps.steps_from(0, rows, steps.step_cuts(rows))]
+    assert len(parts) == 3 and sum(parts, []) == list(range(50_000))
