@@ -113,7 +113,8 @@ class KeyedTable:
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with any of ``keys`` in its columns, which are the first of the table's key.
 
-        Layers are sorted by key, so for a few keys the scan skips most pages of a large table.
+        Layers are sorted by key, so for a few keys the scan skips most pages of a large table. Many keys are
+        made distinct before the join, so that it moves a row per key however often they repeat.
         """
         layers = self._layers()
         if not layers:
@@ -121,6 +122,8 @@ class KeyedTable:
         rows, listed = self._read(layers), [row[0] for row in keys.take(MAX_LISTED_KEYS + 1)]
         if len(listed) <= MAX_LISTED_KEYS:
             rows, keys = rows.where(F.col(self.key[0]).isin(set(listed))), F.broadcast(keys)
+        else:
+            keys = keys.distinct()
         return self._living(self._newest(rows.join(keys, keys.columns, "left_semi"), layers))
 
     def unmerged(self) -> DataFrame:

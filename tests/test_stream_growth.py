@@ -80,3 +80,12 @@ def test_a_backlog_gets_one_more_step_each_time_it_quadruples(folder, monkeypatc
     rows = backlog_of(40, folder, monkeypatch)
     parts = [in_seq_order(part, "seq") for _, part in steps.steps_from(0, rows, steps.step_cuts(rows))]
     assert len(parts) == 3 and sum(parts, []) == list(range(50_000))
+
+
+def test_repeated_keys_are_merged_before_they_are_looked_up(spark, folder, capsys):
+    table = KeyedTable(folder, "id bigint", ["id"])
+    table.upsert(spark.range(1_000), 0)
+    found = table.rows_of(spark.range(9_000).selectExpr("id % 300 AS id"))
+    found.explain()
+    assert "HashAggregate" in capsys.readouterr().out
+    assert sorted(rows_of(found)) == [(key,) for key in range(300)]
