@@ -91,6 +91,10 @@ class KeyedTable:
         """The number of the newest upsert, or -1 for an empty table."""
         return max((layer.version for layer in self._all_layers()), default=-1)
 
+    def size(self) -> int:
+        """The bytes that a reader of the current version goes through."""
+        return sum((self.folder / layer.name).size() for layer in self._layers())
+
     def upsert(self, rows: DataFrame, version: int, notes: Mapping[str, Any] | None = None) -> bool:
         """Apply ``rows``, one per key, unless the table has reached ``version``. Say whether they were."""
         last = self.last_version()

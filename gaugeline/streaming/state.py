@@ -167,7 +167,7 @@ class JobState:
         done = self.progress(self.table().last_version())
         first = done.steps if done.batch == batch_id else 0
         rows = numbered(batch, batch_id)
-        return steps_from(first, rows, self.checkpoint.cuts(batch_id, lambda: step_cuts(rows)))
+        return steps_from(first, rows, self.checkpoint.cuts(batch_id, lambda: step_cuts(rows, self.table().size())))
 
     def _take_step(self, rows: DataFrame, publish: Publisher, batch_id: int, number: int) -> None:
         with ExitStack() as until_committed:

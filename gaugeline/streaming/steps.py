@@ -22,12 +22,15 @@ GROWTH_PER_STEP = 4
 EVENTS_PER_PARTITION = 1_000_000
 
 
-def step_cuts(rows: DataFrame) -> list[str]:
-    """Where to cut a backlog: at the configured size, or else once for each time that it quadruples from a usual batch."""
+def step_cuts(rows: DataFrame, state_bytes: int = 0) -> list[str]:
+    """Where to cut a backlog: at the configured size, or else once for each time that it quadruples.
+
+    That is counted from the size of a usual batch, or of the state if that is larger.
+    """
     spark = rows.sparkSession
     if spark.conf.get(slices.BATCH_BYTES_SETTING, None) is not None:
         return slices.slice_cuts(rows, EVENT_ORDER)
-    unit = slices.BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    unit = max(slices.BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism, state_bytes)
     if (size := input_bytes(rows)) < GROWTH_PER_STEP * unit:
         return []
     count = rows.count()

@@ -89,3 +89,8 @@ def test_repeated_keys_are_merged_before_they_are_looked_up(spark, folder, capsy
     found.explain()
     assert "HashAggregate" in capsys.readouterr().out
     assert sorted(rows_of(found)) == [(key,) for key in range(300)]
+
+
+def test_a_backlog_is_not_cut_finer_than_the_state_that_each_step_reads(folder, monkeypatch):
+    rows = backlog_of(40, folder, monkeypatch)
+    assert [len(steps.step_cuts(rows, input_bytes(rows) // share)) for share in (2, 8)] == [0, 1]
