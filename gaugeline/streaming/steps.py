@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gaugeline.operators.gate import EVENT_ORDER
 from gaugeline.operators.ranges import even_cuts, with_range_index
@@ -19,6 +20,8 @@ from gaugeline.streaming import slices
 from gaugeline.streaming.query import PARTITIONS
 
 GROWTH_PER_STEP = 4
+# Up to this many steps, reading the backlog once for each costs less than writing it out by step.
+MAX_REREADS = 4
 EVENTS_PER_PARTITION = 1_000_000
 
 
@@ -46,6 +49,10 @@ def steps_from(first: int, rows: DataFrame, cuts: Sequence[str]) -> Iterator[tup
         yield 0, rows
         return
     sliced, steps = with_range_index(rows, "slice", EVENT_ORDER, cuts), len(cuts) + 1
+    if steps <= MAX_REREADS:
+        for number in range(first, steps):
+            yield number, sliced.where(F.col("slice") == number).drop("slice")
+        return
     staged = work_folder(rows.sparkSession, "steps")
     slices.write_slices(sliced, staged, expected=steps)
     for number, folder in slices.slices_in(staged).items():

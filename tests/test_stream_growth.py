@@ -4,11 +4,13 @@ from contextlib import contextmanager
 from datetime import timedelta
 
 from gaugeline import schemas
+from gaugeline.session import session_settings
 from gaugeline.sources.output import OutputLog
 from gaugeline.sources.sizes import input_bytes
 from gaugeline.sources.tables import KeyedTable
 from gaugeline.streaming import jobs, slices, steps
-from gaugeline.streaming.query import Checkpoint
+from gaugeline.streaming.averagers import Averager
+from gaugeline.streaming.query import PARTITIONS, Checkpoint
 from gaugeline.streaming.redeliveries import RedeliveryFilter
 from gaugeline.streaming.state import JobState
 from tests.support import Queues, at, epoch_ms, in_seq_order, rows_of, run_failing_once
@@ -94,3 +96,17 @@ def test_repeated_keys_are_merged_before_they_are_looked_up(spark, folder, capsy
 def test_a_backlog_is_not_cut_finer_than_the_state_that_each_step_reads(folder, monkeypatch):
     rows = backlog_of(40, folder, monkeypatch)
     assert [len(steps.step_cuts(rows, input_bytes(rows) // share)) for share in (2, 8)] == [0, 1]
+
+
+def test_a_few_steps_need_no_copy_of_the_backlog_and_keep_the_given_parallelism(spark, folder):
+    queues, state, seen = Queues(folder), JobState.open(Averager(), folder / "checkpoint", parallelism=3), []
+    queues.script.update().read(10, 20)
+
+    def look(step):
+        copies = state.checkpoint.folder.matching("_scratch-*/steps-*")
+        partitions = step.events.sparkSession.conf.get(PARTITIONS)
+        seen.extend((row.average, partitions, copies) for row in step.output.collect())
+
+    with session_settings(spark, {slices.BATCH_BYTES_SETTING: 1}):
+        state.job(look, **queues.streams()).drain()
+    assert seen == [(10, "3", []), (15, "3", [])] and state.table().last_version() > 1
