@@ -129,6 +129,20 @@ class Timeline:
         """The columns that the rows are partitioned by. Grouping by them and more needs no new shuffle."""
         return SEGMENT_KEY if self.owners else ["sensor_id"]
 
+    def in_parts(
+        self, work: Callable[[Timeline], DataFrame], kept: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """``work(self)`` for a new timeline and any ``work`` that treats each sensor on its own.
+
+        It is done for the hot sensors and for the others apart, so the others take the plain plan: they are never
+        joined, written out or computed twice for the sake of the hot ones. ``kept`` may store the hot sensors' rows.
+        """
+        if not self.owners:
+            return work(self)
+        is_hot = is_one_of(self.owners)
+        others = Timeline(self.rows.where(~is_hot).drop(SEGMENT), self.order)
+        return work(others).unionByName(work(replace(self, rows=kept(self.rows.where(is_hot)))).drop(SEGMENT))
+
     def where(self, condition: Column) -> Timeline:
         return replace(self, rows=self.rows.where(condition))
 

@@ -71,9 +71,14 @@ class PerUnitAverager(Averager):
     key = ("sensor_id", "scale")
 
     def advance(self, step: Step) -> Outcome:
+        results = step.along(self._per_unit)
+        updated = settings.current(step.events.where(is_update())).select("sensor_id", F.inline(F.array(as_copies())))
+        return Outcome(results, results.where("closes").unionByName(updated, allowMissingColumns=True))
+
+    def _per_unit(self, timeline: Timeline) -> DataFrame:
         scale, own_scale = F.col("scale"), F.struct(F.col("copies")[AVERAGER_CONFIG]["unit"].alias("unit"))
         per_unit = (
-            with_copies(step.timeline())
+            with_copies(timeline)
             .where(passes() | scale.isNotNull())
             .with_columns(scale=F.coalesce(scale, own_scale), value=F.coalesce("raw_value", "average"))
             .keep("scale", "value")
@@ -83,9 +88,7 @@ class PerUnitAverager(Averager):
             .keep("value", "opens", "closes")
             .smoothed(average=Smoother("value", restarts="opens"))
         )
-        results = step.cached(per_unit.rows.where(is_reading()).withColumn("unit", scale["unit"]))
-        updated = settings.current(step.events.where(is_update())).select("sensor_id", F.inline(F.array(as_copies())))
-        return Outcome(results, results.where("closes").unionByName(updated, allowMissingColumns=True))
+        return per_unit.rows.where(is_reading()).withColumn("unit", scale["unit"])
 
     def from_entries(self, entries: DataFrame) -> DataFrame:
         return by_sensor(entries.withColumn("scale", F.when(F.col("kind") == AVERAGE, F.struct("unit"))), "scale")

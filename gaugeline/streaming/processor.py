@@ -39,6 +39,10 @@ class Step:
         rows = self.events.unionByName(stored.withColumn("kind", F.lit(STORED)), allowMissingColumns=True)
         return Timeline.of(rows, EVENT_ORDER, like=self.events)
 
+    def along(self, work: Callable[[Timeline], DataFrame], stored: DataFrame | None = None) -> DataFrame:
+        """The cached result of ``work`` on the ``timeline``, with the hot sensors picked out once and done apart."""
+        return self.cached(self.timeline(stored).in_parts(work, self.cached))
+
     def touched_or_due(self) -> DataFrame:
         """The stored rows of the sensors that have events, or whose ``due`` the clock passes in this step."""
         due = self.state.unmerged().where((F.col("due") >= self.since) & (F.col("due") < self.now))

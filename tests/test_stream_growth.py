@@ -4,16 +4,19 @@ from contextlib import contextmanager
 from datetime import timedelta
 
 from gaugeline import schemas
-from gaugeline.session import session_settings
+from gaugeline.operators.skew import SEGMENT_ROWS_SETTING
+from gaugeline.session import scratch_folder, session_settings
 from gaugeline.sources.output import OutputLog
 from gaugeline.sources.sizes import input_bytes
 from gaugeline.sources.tables import KeyedTable
 from gaugeline.streaming import jobs, slices, steps
-from gaugeline.streaming.averagers import Averager
+from gaugeline.streaming.averagers import Averager, PerUnitAverager
+from gaugeline.streaming.events import EVENTS, conform, together
+from gaugeline.streaming.processor import Step
 from gaugeline.streaming.query import PARTITIONS, Checkpoint
 from gaugeline.streaming.redeliveries import RedeliveryFilter
 from gaugeline.streaming.state import JobState
-from tests.support import Queues, at, epoch_ms, in_seq_order, rows_of, run_failing_once
+from tests.support import Queues, Script, at, epoch_ms, in_seq_order, rows_of, run_failing_once
 
 
 @contextmanager
@@ -110,3 +113,29 @@ def test_a_few_steps_need_no_copy_of_the_backlog_and_keep_the_given_parallelism(
     with session_settings(spark, {slices.BATCH_BYTES_SETTING: 1}):
         state.job(look, **queues.streams()).drain()
     assert seen == [(10, "3", []), (15, "3", [])] and state.table().last_version() > 1
+
+
+@contextmanager
+def with_a_hot_sensor(folder):
+    """Yield the logs of a quiet sensor and a hot one. Working folders go below ``folder``."""
+    script = Script().update("quiet").update("hot").read(10, 20, sensor="quiet").read(*[8] * 12, 88, sensor="hot")
+    with session_settings(folder.spark, {SEGMENT_ROWS_SETTING: 2}), scratch_folder(folder):
+        yield script.frames(folder.spark)
+
+
+def first_output(processor, folder, readings, updates):
+    events = conform(together({"readings": readings, "updates": updates}), EVENTS)
+    no_state = KeyedTable(folder / "state", processor.state_schema, processor.key)
+    return processor.advance(Step(events, no_state, lambda rows: rows)).output
+
+
+def reordered_on_disk(folder):
+    paths = [(folder / name).path for name in folder.matching("_scratch-*/reordered-*")]
+    return set(rows_of(folder.spark.read.parquet(*paths), "sensor_id"))
+
+
+def test_averaging_per_unit_writes_out_only_the_hot_sensors(folder):
+    with with_a_hot_sensor(folder) as logs:
+        output = first_output(PerUnitAverager(), folder, *logs)
+        assert in_seq_order(output, "average") == [10, 15, *[8] * 12, 48]
+        assert reordered_on_disk(folder) == {("hot",)}
