@@ -33,7 +33,7 @@ class Averager(Processor):
     state_schema = f"sensor_id string, average double, {COPIES}"
 
     def advance(self, step: Step) -> Outcome:
-        rows = step.cached(averaged(with_copies(step.timeline()).where(passes() | ~is_reading())))
+        rows = step.along(lambda timeline: averaged(with_copies(timeline).where(passes() | ~is_reading())))
         return Outcome(rows.where(is_reading()), rows.where(F.col("closes") & ~is_stored()))
 
     def is_alive(self, now: int) -> Column:
@@ -153,5 +153,6 @@ def averaged(timeline: Timeline, *more: str, restarts: Column | None = None) ->
         )
         .keep("timestamp_ms", "unit", "sensor_name", "value", "restarts", "closes", *CONFIG_KINDS, *more)
         .smoothed(average=Smoother("value", restarts="restarts"))
+        .keep("timestamp_ms", "unit", "sensor_name", "average", "closes", *CONFIG_KINDS, *more)
         .rows
     )

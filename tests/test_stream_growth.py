@@ -1,5 +1,6 @@
 """What keeps the cost of the streaming jobs in proportion to their input."""
 
+import re
 from contextlib import contextmanager
 from datetime import timedelta
 
@@ -139,3 +140,16 @@ def test_averaging_per_unit_writes_out_only_the_hot_sensors(folder):
         output = first_output(PerUnitAverager(), folder, *logs)
         assert in_seq_order(output, "average") == [10, 15, *[8] * 12, 48]
         assert reordered_on_disk(folder) == {("hot",)}
+
+
+def windows_by_sensor_alone(rows, capsys):
+    """Whether some of the rows are taken in order without being given a segment."""
+    rows.explain()
+    return bool(re.search(r"windowspecdefinition\(sensor_id#\d+, arrival#", capsys.readouterr().out))
+
+
+def test_quiet_sensors_are_averaged_by_the_plain_plan_beside_a_hot_one(folder, capsys):
+    with with_a_hot_sensor(folder) as logs:
+        output = first_output(Averager(), folder, *logs)
+        assert windows_by_sensor_alone(output, capsys)
+        assert in_seq_order(output, "average") == [10, 15, *[8] * 12, 48]
