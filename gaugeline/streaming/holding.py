@@ -5,12 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import micros
 from gaugeline.operators.gate import is_reading
-from gaugeline.operators.timeline import overall_min
+from gaugeline.operators.timeline import Timeline, overall_min
 from gaugeline.schemas import READING, READING_COLUMNS, READINGS, RESULTS
 from gaugeline.streaming.averagers import COPIES, Averager, as_copies, averaged, passes, with_copies
 from gaugeline.streaming.events import EVENTS, arrived, conform, is_update
@@ -40,14 +40,18 @@ class HoldingAverager(Averager):
 
         update = F.when(is_update(), F.struct(arrived().alias("arrived"), "seq", as_copies().alias("copies")))
         in_time = F.when(is_reading() & (F.col("first.arrived") <= due), F.col("first.copies"))
-        settled = (
-            with_copies(replace(step, events=events).timeline(own_rows))
-            .running(first=overall_min(update))
-            .with_columns(held=F.col("copies").isNull(), copies=F.coalesce("copies", in_time))
-            .with_columns(waits=is_reading() & F.col("held") & F.col("first").isNull() & (due >= step.now))
-            .where(passes() | F.col("waits") | ~is_reading())
-        )
-        rows = step.cached(averaged(settled, "held", "waits", "raw_value"))
+
+        def settle(timeline: Timeline) -> DataFrame:
+            settled = (
+                with_copies(timeline)
+                .running(first=overall_min(update))
+                .with_columns(held=F.col("copies").isNull(), copies=F.coalesce("copies", in_time))
+                .with_columns(waits=is_reading() & F.col("held") & F.col("first").isNull() & (due >= step.now))
+                .where(passes() | F.col("waits") | ~is_reading())
+            )
+            return averaged(settled, "held", "waits", "raw_value")
+
+        rows = replace(step, events=events).along(settle, own_rows)
         done = rows.where(~F.col("waits"))
         changes = (
             conform(done.where(F.col("closes") & ~is_stored()), Averager.state_schema)

@@ -13,6 +13,7 @@ from gaugeline.sources.tables import KeyedTable
 from gaugeline.streaming import jobs, slices, steps
 from gaugeline.streaming.averagers import Averager, PerUnitAverager
 from gaugeline.streaming.events import EVENTS, conform, together
+from gaugeline.streaming.holding import HoldingAverager
 from gaugeline.streaming.processor import Step
 from gaugeline.streaming.query import PARTITIONS, Checkpoint
 from gaugeline.streaming.redeliveries import RedeliveryFilter
@@ -153,3 +154,10 @@ def test_quiet_sensors_are_averaged_by_the_plain_plan_beside_a_hot_one(folder, c
         output = first_output(Averager(), folder, *logs)
         assert windows_by_sensor_alone(output, capsys)
         assert in_seq_order(output, "average") == [10, 15, *[8] * 12, 48]
+
+
+def test_quiet_sensors_are_held_by_the_plain_plan_beside_a_hot_one(folder, capsys):
+    with with_a_hot_sensor(folder) as logs:
+        output = first_output(HoldingAverager(timedelta(days=1)), folder, *logs)
+        assert windows_by_sensor_alone(output, capsys)
+        assert in_seq_order(output, "average") == [10, 15, *[8] * 12, 48]
