@@ -101,12 +101,14 @@ class Timeline:
     """``rows`` with a non-null ``sensor_id``, taken in an ``order`` that is unique within a sensor.
 
     Segments are numbered from 1 over all hot sensors, and ``owners`` names the sensor of each. The rows of
-    all other sensors have segment 0.
+    all other sensors have segment 0. ``is_sorted`` says that each sensor's rows already lie together and in order,
+    which Spark can't tell once they have been ``smoothed``.
     """
 
     rows: DataFrame
     order: Sequence[str]
     owners: Sequence[str] = ()
+    is_sorted: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str] = ("arrival", "seq"), like: DataFrame | None = None) -> Timeline:
@@ -156,7 +158,7 @@ class Timeline:
     def reordered(self, *order: str) -> Timeline:
         """The same rows in another order. Hot sensors are cut anew, and writing the rows out spares a recomputation."""
         if not self.owners:
-            return replace(self, order=order)
+            return replace(self, order=order, is_sorted=False)
         return Timeline.of(materialize(self.rows.drop(SEGMENT), "reordered"), order)
 
     def running(self, **columns: Running) -> Timeline:
@@ -175,9 +177,11 @@ class Timeline:
             rows = _with_openings(rows, self._opening_levels(smoothers))
         schema = StructType([*rows.schema, *(StructField(name, DoubleType()) for name in smoothers)])
         rows = self._in_order(rows).mapInArrow(partial(smooth_runs, run_key=self.key, smoothers=smoothers), schema)
-        return replace(self, rows=rows.drop(*map(opening_column, smoothers)))
+        return replace(self, rows=rows.drop(*map(opening_column, smoothers)), is_sorted=not self.owners)
 
     def _in_order(self, rows: DataFrame) -> DataFrame:
+        if self.is_sorted:
+            return rows
         return rows.repartition(*self.key).sortWithinPartitions(*self.key, *self.order)
 
     def _running_openings(self, columns: dict[str, Running]) -> DataFrame:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import from_epoch_micros, micros
 from gaugeline.functions.smoothing import Smoother
 from gaugeline.operators.gate import is_reading
-from gaugeline.operators.timeline import following, latest, total
+from gaugeline.operators.timeline import Timeline, following, latest, total
 from gaugeline.streaming.events import arrived
 from gaugeline.streaming.gate import without_dropped_readings
 from gaugeline.streaming.processor import Outcome, Processor, Step, is_stored
@@ -57,9 +58,13 @@ class SpikeAlerts(Processor):
     state_schema = "sensor_id string, enabled boolean, readings bigint, average double, spread double"
 
     def advance(self, step: Step) -> Outcome:
+        rows = step.along(self._alerts_and_last_rows)
+        return Outcome(rows.where("alerts"), rows.where("closes"))
+
+    def _alerts_and_last_rows(self, timeline: Timeline) -> DataFrame:
         miss = F.col("miss")
         tracked = (
-            without_dropped_readings(step.timeline())
+            without_dropped_readings(timeline)
             .running(readings=total(F.coalesce("readings", is_reading().cast("long"))), next=following(F.col("kind")))
             .with_columns(value=F.coalesce("raw_value", "average"), stored_spread=F.col("spread"))
             .keep("enabled", "readings", "next", "raw_value", "value", "stored_spread")
@@ -70,5 +75,4 @@ class SpikeAlerts(Processor):
         is_warm = F.col("readings") > self.warm_up
         alerts = is_reading() & is_warm & (miss > self.min_miss) & (miss > self.factor * F.col("previous_spread"))
         closes = F.col("next").isNull() & ~is_stored()
-        rows = step.cached(tracked.rows.where(alerts | closes))
-        return Outcome(rows.where(alerts), rows.where(closes))
+        return tracked.with_columns(alerts=alerts, closes=closes).rows.where("alerts OR closes")

@@ -11,6 +11,7 @@ from gaugeline.sources.output import OutputLog
 from gaugeline.sources.sizes import input_bytes
 from gaugeline.sources.tables import KeyedTable
 from gaugeline.streaming import jobs, slices, steps
+from gaugeline.streaming.alerts import SpikeAlerts
 from gaugeline.streaming.averagers import Averager, PerUnitAverager
 from gaugeline.streaming.events import EVENTS, conform, together
 from gaugeline.streaming.holding import HoldingAverager
@@ -161,3 +162,10 @@ def test_quiet_sensors_are_held_by_the_plain_plan_beside_a_hot_one(folder, capsy
         output = first_output(HoldingAverager(timedelta(days=1)), folder, *logs)
         assert windows_by_sensor_alone(output, capsys)
         assert in_seq_order(output, "average") == [10, 15, *[8] * 12, 48]
+
+
+def test_the_average_and_the_spread_of_spike_alerts_share_one_shuffle(spark, folder, capsys):
+    output = first_output(SpikeAlerts(), folder, *Script().update().read(*[8] * 6, 88).frames(spark))
+    output.explain("formatted")
+    assert capsys.readouterr().out.count(") Exchange") == 1
+    assert rows_of(output, "seq", "previous_average", "miss") == [(7, 8, 80)]
