@@ -15,13 +15,15 @@ from gaugeline.operators.codec import QUARANTINE, READING_FORMAT, SENSOR_FORMAT,
 from gaugeline.operators.gate import events, is_reading
 from gaugeline.operators.skew import join_per_sensor
 from gaugeline.schemas import PUBLISHED, READING_COLUMNS, RESULT_COLUMNS, RESULTS, UPDATE_COLUMNS
-from gaugeline.session import materialize, work_folder
+from gaugeline.session import materialize, session_settings, work_folder
 from gaugeline.sources.folder import Folder
 from gaugeline.sources.savepoints import Savepoint, SavepointStore
 from gaugeline.sources.tables import KeyedTable, ReplacedTable
 from gaugeline.streaming.averagers import Averager
 from gaugeline.streaming.events import EVENTS, conform
 from gaugeline.streaming.processor import Step
+from gaugeline.streaming.query import PARTITIONS
+from gaugeline.streaming.steps import partitions_for
 
 
 class Decoded(NamedTuple):
@@ -92,7 +94,8 @@ def bootstrap(
     history = conform(events(readings, updates).where(F.col("arrival") < moment(cutover)), EVENTS)
     averager = Averager()
     no_state = KeyedTable(work_folder(history.sparkSession, "no-state"), averager.state_schema, averager.key)
-    results, final_state = averager.advance(Step(history, no_state, partial(materialize, purpose="history")))
+    with session_settings(history.sparkSession, {PARTITIONS: partitions_for(history, history.count())}):
+        results, final_state = averager.advance(Step(history, no_state, partial(materialize, purpose="history")))
     output.replace(results.select(*RESULT_COLUMNS))
     position = {"last_arrival": (cutover - MICROSECOND).isoformat()}
     return store.write(averager.to_entries(final_state), "batch backfill", position)

@@ -5,11 +5,13 @@ from contextlib import contextmanager
 from datetime import timedelta
 
 from gaugeline import schemas
+from gaugeline.jobs import backfill
 from gaugeline.operators.skew import SEGMENT_ROWS_SETTING
 from gaugeline.session import scratch_folder, session_settings
 from gaugeline.sources.output import OutputLog
+from gaugeline.sources.savepoints import SavepointStore
 from gaugeline.sources.sizes import input_bytes
-from gaugeline.sources.tables import KeyedTable
+from gaugeline.sources.tables import KeyedTable, ReplacedTable
 from gaugeline.streaming import jobs, slices, steps
 from gaugeline.streaming.alerts import SpikeAlerts
 from gaugeline.streaming.averagers import Averager, PerUnitAverager
@@ -169,3 +171,15 @@ def test_the_average_and_the_spread_of_spike_alerts_share_one_shuffle(spark, fol
     output.explain("formatted")
     assert capsys.readouterr().out.count(") Exchange") == 1
     assert rows_of(output, "seq", "previous_average", "miss") == [(7, 8, 80)]
+
+
+def test_a_long_history_is_sorted_in_more_partitions_than_the_session_has(spark, folder, monkeypatch):
+    script, output = Script(), ReplacedTable(folder / "output", schemas.RESULTS)
+    for sensor in range(40):
+        script.update(str(sensor)).read(sensor, sensor=str(sensor))
+    monkeypatch.setattr(steps, "EVENTS_PER_PARTITION", 20)
+    narrow = {PARTITIONS: 1, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, narrow), scratch_folder(folder):
+        backfill.bootstrap(*script.frames(spark), at(hours=1), output, SavepointStore(folder / "savepoints"))
+        assert len(folder.matching("_scratch-*/history-*/*.parquet")) == 4
+    assert in_seq_order(output.read(), "average") == list(range(40))
