@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.smoothing import Smoother
 from gaugeline.functions.validity import is_finite
 from gaugeline.models.daily_cycle import VALUE_ORDER, fit_cycles, swing
-from gaugeline.operators.gate import is_reading, settled_events
+from gaugeline.operators.gate import EVENT_ORDER, events, is_reading
 from gaugeline.operators.settings import current
 from gaugeline.operators.timeline import Timeline, following, latest, overall_max, previous, total
 from gaugeline.streaming.gate import without_dropped_readings
@@ -28,13 +28,16 @@ MIN_HISTORY = 12
 def learn_profiles(readings: DataFrame, updates: DataFrame) -> DataFrame:
     """Each sensor's last settings, with the cycle of its accepted readings in that unit if it has any."""
     last_unit = overall_max(F.when(~is_reading(), F.struct("arrival", "seq", "unit")))
-    comparable = (
-        settled_events(readings, updates)
-        .running(last=last_unit)
-        .where(is_reading() & F.col("enabled") & (F.col("unit") == F.col("last.unit")))
-        .keep("timestamp_ms", "raw_value")
-    )
-    cycles = fit_cycles(comparable.reordered(*VALUE_ORDER))
+
+    def fit(timeline: Timeline) -> DataFrame:
+        comparable = (
+            timeline.running(enabled=latest(F.col("enabled")), unit=latest(F.col("unit")), last=last_unit)
+            .where(is_reading() & F.col("enabled") & (F.col("unit") == F.col("last.unit")))
+            .keep("timestamp_ms", "raw_value")
+        )
+        return fit_cycles(comparable.reordered(*VALUE_ORDER))
+
+    cycles = Timeline.of(events(readings, updates), EVENT_ORDER).in_parts(fit)
     settings = current(updates).select("sensor_id", "enabled", "unit", F.col("unit").alias("cycle_unit"))
     return settings.join(cycles, "sensor_id", "left").withColumn("drift", F.lit(0.0))
 
@@ -67,6 +70,10 @@ class AnomalyScorer(Processor):
     )
 
     def advance(self, step: Step) -> Outcome:
+        rows = step.along(self._scored)
+        return Outcome(rows.where(is_reading()), rows.where(F.col("next_kind").isNull() & ~is_stored()))
+
+    def _scored(self, timeline: Timeline) -> DataFrame:
         unscored = (
             F.when(F.col("readings").isNull(), "no_history")
             .when(F.col("unit") != F.col("cycle_unit"), "other_unit")
@@ -81,7 +88,7 @@ class AnomalyScorer(Processor):
             .when(F.abs(z_score) > self.spike_score, "spike")
         )
         scored = (
-            _with_equal_values(without_dropped_readings(step.timeline(), "unit", *CYCLE))
+            _with_equal_values(without_dropped_readings(timeline, "unit", *CYCLE))
             .with_columns(unscored=unscored, expected=F.when(unscored.isNull(), F.col("level") + swing()))
             .with_columns(z_score=F.try_divide(F.col("raw_value") - F.col("expected"), "noise"))
             .with_columns(pull=F.when(is_scored, limited).otherwise(F.col("drift")))
@@ -89,8 +96,7 @@ class AnomalyScorer(Processor):
             .smoothed(drift=Smoother.weighted("pull", self.drift_weight))
             .with_columns(drift_score=F.when(is_scored, F.col("drift")))
         )
-        rows = step.cached(scored.rows.withColumn("fault", fault))
-        return Outcome(rows.where(is_reading()), rows.where(F.col("next_kind").isNull() & ~is_stored()))
+        return scored.rows.withColumn("fault", fault)
 
 
 def _with_equal_values(timeline: Timeline) -> Timeline:

@@ -6,6 +6,7 @@ from datetime import timedelta
 
 from gaugeline import schemas
 from gaugeline.jobs import backfill
+from gaugeline.models import anomalies
 from gaugeline.operators.skew import SEGMENT_ROWS_SETTING
 from gaugeline.session import scratch_folder, session_settings
 from gaugeline.sources.output import OutputLog
@@ -183,3 +184,10 @@ def test_a_long_history_is_sorted_in_more_partitions_than_the_session_has(spark,
         backfill.bootstrap(*script.frames(spark), at(hours=1), output, SavepointStore(folder / "savepoints"))
         assert len(folder.matching("_scratch-*/history-*/*.parquet")) == 4
     assert in_seq_order(output.read(), "average") == list(range(40))
+
+
+def test_learning_profiles_writes_out_only_the_hot_sensors(folder):
+    with with_a_hot_sensor(folder) as logs:
+        profiles = anomalies.learn_profiles(*logs)
+        assert sorted(rows_of(profiles, "sensor_id", "readings")) == [("hot", 12), ("quiet", 2)]
+        assert reordered_on_disk(folder) == {("hot",)}
